@@ -81,9 +81,9 @@ class Publication:
             raise NotPublishedError(f"no table '{name}' is published at {self.destination}")
         return self._rows(self.tables[name], parts)
 
-    def read_together(self, *names: str) -> DataFrame:
+    def read_together(self, *names: str, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of several tables with their ``table_name``; columns a table lacks are null."""
-        tables = (self.read(name).withColumn("table_name", F.lit(name)) for name in names)
+        tables = (self.read(name, parts).withColumn("table_name", F.lit(name)) for name in names)
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
     def row_counts(self) -> DataFrame:
@@ -164,6 +164,15 @@ class Revision(Publication):
             parts = self._parts_in(written[name], part) if name in written else {}
             self._add(name, Table(StructType([rows.schema[column] for column in names]), parts))
 
+    def compact(self, most_folders: int) -> None:
+        """Rewrite each part that many small appends have scattered over too many folders."""
+        for name, table in list(self.tables.items()):
+            for label, folders in table.parts.items():
+                if len(folders) > most_folders:
+                    rows = self.read(name, [label])
+                    self.clear(name, [label])
+                    self.append(name, rows, F.lit(label))
+
     def commit(self) -> Publication:
         """Make all changes visible at once."""
         tables = {
@@ -173,10 +182,18 @@ class Revision(Publication):
         text = json.dumps({"tables": tables, "notes": self.notes})
         if not _manifest(self.spark, self.destination, self.version).create_text(text):
             raise ConcurrentCommitError(f"{self.destination} already has version {self.version}")
+        return self.snapshot()
+
+    def snapshot(self) -> Publication:
+        """The tables as they stand now, unaffected by further changes."""
         return Publication(
             self.spark, self.destination, self.version, dict(self.tables), dict(self.notes)
         )
 
+    def new_folder(self, label: str) -> str:
+        """A path within the destination that nothing has used."""
+        return f"data/{self.version:08d}-{label}-{uuid4().hex[:12]}"
+
     def _add(self, name: str, added: Table) -> None:
         self.tables[name] = self.tables[name].plus(added) if name in self else added
 
@@ -185,7 +202,7 @@ class Revision(Publication):
             # Rebalancing keeps every task from writing to every part, yet splits a large part.
             rows = rows.withColumn(_PART_COLUMN, part).hint("rebalance", _PART_COLUMN)
             levels = [*levels, _PART_COLUMN]
-        folder = f"data/{self.version:08d}-{label}-{uuid4().hex[:12]}"
+        folder = self.new_folder(label)
         rows.write.partitionBy(levels).parquet(f"{self.destination}/{folder}")
         return folder
 

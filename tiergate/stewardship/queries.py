@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiergate.sales import audited_feed, audited_staging, clean_staging
 from tiergate.sources.tables import read_table
-from tiergate.stewardship import customers, list_prices, product_names, worklists
+from tiergate.stewardship import customers, list_prices, product_names, revisions, worklists
 
 BACKLOG_TIME = datetime(2026, 1, 29)
 
@@ -40,6 +40,13 @@ def stratified_review_sample(spark: SparkSession, data_dir: str, seed: int = 0)
     return worklists.review_sample(audited_staging(spark, data_dir), 100, seed)
 
 
+def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field by field, what merging the feed would change."""
+    return revisions.revision_diff(
+        read_table(spark, data_dir, "raw_sales"), read_table(spark, data_dir, "sales_feed")
+    )
+
+
 def list_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales that are priced far from the list."""
     history = _price_history(spark, data_dir)

@@ -1,0 +1,55 @@
+"""Tables that are kept current by id. An increment touches only the buckets of its own ids."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+from tiergate.operators.lookup import lookup
+from tiergate.operators.skew import sized
+from tiergate.sources.buckets import buckets_touched
+from tiergate.sources.publication import Addition, Revision
+
+
+def first_deliveries(
+    revision: Revision, tables: Sequence[str], delivered: DataFrame, identifier: str, bucket: Column
+) -> DataFrame:
+    """One row for each delivered id that none of the tables holds yet."""
+    unique = delivered.dropDuplicates([identifier])
+    if not all(table in revision for table in tables):
+        return unique
+    stored = revision.read_together(*tables, parts=buckets_touched(delivered, bucket))
+    return unique.join(stored.select(identifier), identifier, "left_anti")
+
+
+def admit(
+    revision: Revision, table: str, delivered: DataFrame, identifier: str, bucket: Column
+) -> Addition:
+    """Add the first deliveries to a ledger table, and return just those."""
+    fresh = first_deliveries(revision, [table], delivered, identifier, bucket)
+    return revision.append(table, fresh, bucket)
+
+
+def history_of(revision: Revision, table: str, touched: Addition, key: str) -> DataFrame:
+    """All rows of a ledger, old and new, for the keys that occur in ``touched``."""
+    keys = touched.rows.select(key).distinct()
+    return sized(lookup(revision.read(table, touched.parts), keys, [key], "left_semi"))
+
+
+def upsert(
+    revision: Revision, table: str, rows: DataFrame, touched: Addition, key: str, bucket: Column
+) -> None:
+    """Replace the stored rows of every key that occurs in ``touched`` by ``rows``."""
+    if table in revision:
+        keys = touched.rows.select(key).distinct()
+        rows = revision.read(table, touched.parts).join(keys, key, "left_anti").unionByName(rows)
+        revision.clear(table, touched.parts)
+    revision.append(table, rows, bucket)
+
+
+def add_counts(revision: Revision, table: str, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """New counts plus those of a stored summary table, for the caller to store in its place."""
+    if table not in revision:
+        return counts
+    amounts = [name for name in counts.columns if name not in keys]
+    together = revision.read(table).select(*counts.columns).unionByName(counts)
+    return together.groupBy(*keys).sum(*amounts).toDF(*keys, *amounts)
