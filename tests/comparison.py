@@ -13,7 +13,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+            # Parquet statistics leave NaN out, and DuckDB would conclude that there is none.
+            scan = f"read_parquet('{files}', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM {scan}")
         return pa.table(connection.sql(statement))
 
 

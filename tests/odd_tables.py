@@ -18,7 +18,8 @@ from tiergate.sources.schemas import SALE_FIELDS, TABLES
 GOOD_NAMES = ["Hub", "Hub", "HUB", "hub ", "Désk 台", "DÉSK 台", "Lamp", "Lamp", "Lamb", "Keyboard"]
 ODD_NAMES = [
     *(None, "", " ", " Hub", "Hub\t", "NULL_PRODUCT", "\\N", "#1", "🎁", "🎁a", "Dsk 台", "Kebyoard"),
-    *('27" a,b', '"', "a\\", "a\nb", "a\r\nb", "a\rb", "x" * 100, "🎁" * 100, "x" * 101, "Keyboards!!"),
+    *('27" a,b', '"', "a\\", "a\nb", "a\r\nb", "a\rb"),
+    *("x" * 100, "🎁" * 100, "x" * 101, "Keyboards!!"),
 ]
 GOOD_ADDRESSES = [
     *["till@shop.example"] * 3,
@@ -26,7 +27,7 @@ GOOD_ADDRESSES = [
 ]
 ODD_ADDRESSES = [
     *(None, "", "n/a", "-", "a.b@x", "a.b@@x.test", "a+b@x.test", "a.b@x.test ", "a.b@x.test\r\n"),
-    *("ab@x.test\n\n", "josé@y.test", "josé＠y.test", "till shop example", "y" * 151),
+    *("ab@x.test\n\n", "jose\u0301@y.test", "josé＠y.test", "till shop example", "y" * 151),
 ]
 PRICES = ["10.00", "10.00", "10.01", "9.99", "7.00", "6.99", "13.00", "13.01", "11.50", "8.25"]
 ODD_PRICES = [None, "0.00", "-0.01", "-10.00", "-10.00", "1000.00", "40.00", "99999.99"]
@@ -57,8 +58,9 @@ FIELD_VARIANTS = {
     4: ["", "nobody", "y" * 150, "y" * 151],
     5: [
         *("", "2025-02-29 00:00:00", "2024-02-29 23:59:59.999999", "2025-01-01 24:00:00"),
-        *("2025-01-01 00:00:60", "2025-01-01T00:00:00", "2025-01-01 00:00:00.1234567", "2025-01-01"),
-        *("0000-01-01 00:00:00", "0001-01-01 00:00:00", "1582-10-10 00:00:00.5", "2025-1-1 00:00:00"),
+        *("2025-01-01 00:00:60", "2025-01-01T00:00:00", "2025-01-01 00:00:00.1234567"),
+        *("2025-01-01", "0000-01-01 00:00:00", "0001-01-01 00:00:00"),
+        *("1582-10-10 00:00:00.5", "2025-1-1 00:00:00"),
     ],
 }
 
@@ -68,12 +70,13 @@ class OddTables:
 
     def __init__(self, seed: int):
         self.random = random.Random(seed)
+        self.one_of = self.random.choice
 
     def pick(self, usual: list, odd: list, odd_share: float):
-        return self.random.choice(odd if self.random.random() < odd_share else usual)
+        return self.one_of(odd if self.random.random() < odd_share else usual)
 
     def near(self, times: list[datetime]) -> datetime:
-        return self.random.choice(times) + timedelta(seconds=self.random.choice(SECONDS))
+        return self.one_of(times) + timedelta(seconds=self.one_of(SECONDS))
 
     def sale_id(self) -> int:
         return self.pick(list(range(100, 400)), [7], 1 / 3)
@@ -105,8 +108,8 @@ class OddTables:
         odd_shares = {"web": 0.01, "till": 0.06, "fax": 0.45}
         rows = []
         for message_id in self.random.sample(range(3000), 600):
-            source, received = self.random.choice(list(odd_shares)), self.near(RECEIPTS)
-            sold = received - timedelta(hours=self.random.choice(DELAY_HOURS))
+            source, received = self.one_of(list(odd_shares)), self.near(RECEIPTS)
+            sold = received - timedelta(hours=self.one_of(DELAY_HOURS))
             sale_id, *details = self.sale(sold, odd_shares[source])
             sale_id = self.pick([sale_id], [5000 + message_id], 0.2)
             batch = self.pick(list(range(0, 3000, 60)), [1], 1 / 3)
@@ -117,14 +120,14 @@ class OddTables:
         sizes = [None, 0, -1, 1, 2, 7, 8, 9, 150]
         amounts = [None, None, Decimal(0), Decimal(90)]
         return [
-            (batch, "web", self.near(RECEIPTS), self.random.choice(sizes), self.pick(amounts, [], 0))
+            (batch, "web", self.near(RECEIPTS), self.one_of(sizes), self.one_of(amounts))
             for batch in range(300, 3300, 60)
         ] + [(1, "web", RECEIPTS[3], 120, None)]
 
     def sales_corrections(self) -> list[tuple]:
         rows = []
         for correction_id in self.random.sample(range(1000), 200):
-            entered = self.near(RECEIPTS) + timedelta(hours=self.random.choice([0, 0, 72, -1]))
+            entered = self.near(RECEIPTS) + timedelta(hours=self.one_of([0, 0, 72, -1]))
             values = [self.pick([value], [None], 0.4) for value in self.sale(DAYS[3])[1:]]
             sale_id = self.pick(list(range(100, 420)), [7], 0.05)
             rows.append((correction_id, entered, sale_id, *values, None))
@@ -132,7 +135,7 @@ class OddTables:
 
     def steward_reviews(self) -> list[tuple]:
         return [
-            (review_id, self.near(DAYS), *self.sale(DAYS[1], 0.4), self.random.choice([0, 1, None, 2]))
+            (review_id, self.near(DAYS), *self.sale(DAYS[1], 0.4), self.one_of([0, 1, None, 2]))
             for review_id in range(150)
         ]
 
@@ -152,14 +155,15 @@ class OddTables:
         return rows
 
     def product_catalog(self) -> list[tuple]:
-        names = ["Hub", "HUB ", "Désk 台", "Lamp", "Lam", "Keyboard", "🎁🎁", "x" * 99, "🎁" * 98 + "ab"]
+        names = ["Hub", "HUB ", "Désk 台", "Lamp", "Lam", "Keyboard", "🎁🎁"]
+        names += ["x" * 99, "🎁" * 98 + "ab"]
         categories = [None, "net", "home", "home", "unknown", "", "gift", "long", "gift"]
         return [(n, *entry) for n, entry in enumerate(zip(names, categories, strict=True))]
 
     def list_prices(self) -> list[tuple]:
         prices = [Decimal(10), Decimal(10), Decimal("9.99"), Decimal(0), Decimal(-5), None]
         return [
-            (price_id, self.random.randrange(-1, 5), self.near(DAYS[1:]), self.random.choice(prices))
+            (price_id, self.random.randrange(-1, 5), self.near(DAYS[1:]), self.one_of(prices))
             for price_id in self.random.sample(range(500), 120)
         ]
 
@@ -196,8 +200,8 @@ class OddTables:
         ]
         files = {
             "all.csv": [HEADER, good, good, None, "", ",,,,,", good + ",", HEADER, *variants],
-            "upper.csv": ["﻿" + HEADER.upper(), good],
-            "two marks.csv": ["﻿﻿" + HEADER, good],
+            "upper.csv": ["\ufeff" + HEADER.upper(), good],
+            "two marks.csv": ["\ufeff\ufeff" + HEADER, good],
             "header only.csv": [HEADER],
             "reordered.csv": [",".join(reversed(SALE_FIELDS)), good],
             "repeated.csv": [HEADER + ",quantity", good],
@@ -226,8 +230,10 @@ class OddTables:
         orders |= others(150, "o_orderstatus o_orderdate o_orderpriority")
         lines = {"l_orderkey": [self.pick(list(range(160)), [9], 1 / 3) for _ in range(400)]}
         lines |= {f"l_{n}": amounts(400) for n in ("quantity", "extendedprice", "discount", "tax")}
-        lines |= others(400, "l_partkey l_suppkey l_linenumber l_returnflag l_linestatus l_shipdate")
-        return {"customer": pa.table(customer), "orders": pa.table(orders), "lineitem": pa.table(lines)}
+        lines |= others(400, "l_partkey l_suppkey l_linenumber")
+        lines |= others(400, "l_returnflag l_linestatus l_shipdate")
+        tables = {"customer": customer, "orders": orders, "lineitem": lines}
+        return {name: pa.table(columns) for name, columns in tables.items()}
 
 
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:

@@ -33,14 +33,16 @@ PHRASES = {
 # Tables that a statement can read besides the inputs.
 AUDITED_TABLES = """
 WITH sales AS NOT MATERIALIZED (
-    SELECT *, $REASON AS rejection_reason, $VALUE AS value, lower(rtrim(product_name, ' ')) AS folded
+    SELECT *, $REASON AS rejection_reason, $VALUE AS value,
+           lower(rtrim(product_name, ' ')) AS folded
     FROM raw_sales
 ), clean AS NOT MATERIALIZED (
     SELECT * FROM sales WHERE rejection_reason IS NULL
 ), quarantine AS NOT MATERIALIZED (
     SELECT * FROM sales WHERE rejection_reason IS NOT NULL
 ), deliveries AS NOT MATERIALIZED (
-    SELECT *, $REASON AS rejection_reason, $VALUE AS value, lower(rtrim(product_name, ' ')) AS folded
+    SELECT *, $REASON AS rejection_reason, $VALUE AS value,
+           lower(rtrim(product_name, ' ')) AS folded
     FROM sales_feed
 ), messages AS NOT MATERIALIZED (
     SELECT DISTINCT * FROM deliveries

@@ -38,13 +38,13 @@ def _measures() -> dict[str, Column]:
 
 def group_profiles(clean: DataFrame) -> DataFrame:
     """Rows, sums and sums of squares for every group of every kind, from one pass."""
-    groups = (F.struct(F.lit(k).alias("kind"), key.alias("key")) for k, key in _groups().items())
-    measured = clean.withColumns({f"log_{name}": value for name, value in _measures().items()})
+    logs = {f"log_{name}": value for name, value in _measures().items()}
+    groups = _groups()
+    members = clean.withColumns(logs | groups).unpivot(list(logs), list(groups), "kind", "key")
     sums = []
     for name in _PRIOR_VARIANCE:
         value = F.col(f"log_{name}")
         sums += [F.sum(value).alias(f"{name}_sum"), F.sum(value * value).alias(f"{name}_squares")]
-    members = measured.select("*", F.inline(F.array(*groups)))
     return members.groupBy("kind", "key").agg(F.count("*").alias("rows"), *sums)
 
 
@@ -54,7 +54,8 @@ def anomaly_scores(clean: DataFrame) -> DataFrame:
     workspace = open_publication(spark, scratch_folder(spark, "profiles")).revise()
     profiles = workspace.replace("profiles", group_profiles(clean), F.col("kind")).rows
     rows = F.col("rows")
-    usual_size = dict(profiles.groupBy("kind").agg(F.sum(rows * F.log(rows)) / F.sum(rows)).collect())
+    mean_log_size = F.sum(rows * F.log(rows)) / F.sum(rows)
+    usual_size = dict(profiles.groupBy("kind").agg(mean_log_size).collect())
 
     sales = clean.select(*SALE_FIELDS)
     for kind, key in _groups().items():
@@ -74,7 +75,10 @@ def anomaly_scores(clean: DataFrame) -> DataFrame:
         "time": rarity("month") + rarity("hour") / 2,
     }
     named = {f"{name}_surprise": F.round(value, 4) for name, value in surprises.items()}
-    ranked = (F.struct(F.col(f"{n}_surprise").alias("size"), F.lit(n).alias("name")) for n in surprises)
+    ranked = (
+        F.struct(F.col(f"{name}_surprise").alias("size"), F.lit(name).alias("name"))
+        for name in surprises
+    )
     return sales.withColumns(named).select(
         *SALE_FIELDS,
         F.round(sum(map(F.col, named)), 4).alias("anomaly_score"),

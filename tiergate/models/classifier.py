@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from math import log
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.sources.files import Location
 from tiergate.sources.publication import Publication, Revision
 from tiergate.sources.scratch import materialize_measuring
 
 Traits = Mapping[str, Column]
 
+SCORECARD = "scorecard"
+
 # A value is learned only if this share of the training rows has it: 500 values per trait at most.
 LEAST_VALUE_SHARE = 0.002
 _SCORE_BINS = 10_000
@@ -40,7 +42,7 @@ class Scorecard:
 
     @classmethod
     def train(cls, rows: DataFrame, traits: Traits, label: Column) -> Scorecard:
-        """Rows that look alike are counted first, so the solver iterates over few weighted cases."""
+        """Rows that look alike are counted first, so the solver sees few, weighted cases."""
         values = F.array(*map(_as_text, traits.values())).alias("values")
         alike, (count, positives) = materialize_measuring(
             rows.groupBy(values, label.cast("int").alias("label")).count(),
@@ -70,19 +72,28 @@ class Scorecard:
 
     @classmethod
     def load(cls, published: Publication) -> Scorecard:
-        file = Location(published.spark, published.destination) / published.notes["model"]
-        return cls(**json.loads(file.read_text()))
+        """Read a saved model back; it has at most 500 rows per trait."""
+        base, points = 0.0, {}
+        for trait, value, earned in published.read(SCORECARD).collect():
+            if trait is None:
+                base = earned
+            else:
+                points.setdefault(trait, {})[value] = earned
+        return cls(base, points)
 
     def save(self, revision: Revision) -> None:
-        """Store the model so that it is committed together with the tables that it scored."""
-        revision.notes["model"] = f"{revision.new_folder('model')}/scorecard.json"
-        file = Location(revision.spark, revision.destination) / revision.notes["model"]
-        file.create_text(json.dumps(asdict(self), indent=2))
+        """Store the model as a table, in which the row without a trait holds the base points."""
+        entries = [{"trait": None, "value": None, "points": self.base}]
+        for trait, points in self.points.items():
+            entries += [{"trait": trait, "value": v, "points": p} for v, p in points.items()]
+        columns = [("trait", pa.string()), ("value", pa.string()), ("points", pa.float64())]
+        table = revision.spark.createDataFrame(pa.Table.from_pylist(entries, pa.schema(columns)))
+        revision.replace(SCORECARD, table.hint("rebalance"))
 
     def chance(self, traits: Traits) -> Column:
         """The chance of a yes as a plain column expression, which is never null."""
         odds = F.lit(self.base)
-        for name, points in self.points.items():
+        for name, points in sorted(self.points.items()):
             table = F.map_from_arrays(F.lit(list(points)), F.lit(list(points.values())))
             odds += F.coalesce(F.try_element_at(table, _as_text(traits[name])), F.lit(0.0))
         return 1 / (1 + F.exp(-odds))

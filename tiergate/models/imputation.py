@@ -16,9 +16,9 @@ from tiergate.functions.clock import date_of, moment
 from tiergate.functions.text import folded
 from tiergate.operators.audit import is_clean
 from tiergate.operators.lookup import lookup
-from tiergate.operators.skew import sized
 from tiergate.sources.publication import Publication, open_publication
 from tiergate.sources.schemas import SALE_FIELDS
+from tiergate.sources.sizing import sized
 
 log = logging.getLogger(__name__)
 
@@ -53,10 +53,10 @@ def product_votes(training: DataFrame, as_of: datetime) -> DataFrame:
     """For each ``cue`` and ``value``: the leading ``product`` and its ``confidence``."""
     age = F.datediff(F.lit(as_of.date()), date_of("transaction_date"))
     vote = F.greatest(F.lit(1), F.floor(_FRESH_VOTE * F.pow(0.5, age / _HALF_LIFE_DAYS)))
-    cues = (F.struct(F.lit(n).alias("cue"), v.alias("value")) for n, v in _cues().items())
+    cues = (value.alias(cue) for cue, value in _cues().items())
     return (
-        training.withColumns({"product": folded("product_name"), "vote": vote})
-        .select("product", "vote", F.inline(F.array(*cues)))
+        training.select(folded("product_name").alias("product"), vote.alias("vote"), *cues)
+        .unpivot(["product", "vote"], None, "cue", "value")
         .groupBy("cue", "value", "product")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("cue", "value")

@@ -53,7 +53,6 @@ def train_recovery_model(
     model = Scorecard.train(training, traits, was_recovered)
     chance = model.chance(traits)
     revision = open_publication(spark, destination).revise()
-    model.save(revision)
 
     def check_on_later_reviews() -> None:
         scored = reviews.where(is_held_out).withColumn(CHANCE, chance)
@@ -65,5 +64,6 @@ def train_recovery_model(
     def score_quarantine() -> None:
         revision.replace(SCORED_QUARANTINE, quarantine.withColumn(CHANCE, chance))
 
-    run_together(spark, lambda step: step(), (check_on_later_reviews, score_quarantine))
+    steps = (check_on_later_reviews, score_quarantine, lambda: model.save(revision))
+    run_together(spark, lambda step: step(), steps)
     return revision.commit()

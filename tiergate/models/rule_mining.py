@@ -7,10 +7,12 @@ have no such form yet and are described in words.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from decimal import ROUND_CEILING, ROUND_FLOOR, Context, Decimal
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +22,19 @@ from tiergate.functions.numbers import MONEY
 from tiergate.functions.text import folded
 from tiergate.plans.configured import rule_of
 from tiergate.session import run_together
-from tiergate.sources.schemas import SALE_DETAILS, TEXT_LIMITS
+from tiergate.sources.schemas import TEXT_LIMITS
 
 NUMBER_FIELDS = ("quantity", "unit_price")
 TEXT_FIELDS = tuple(TEXT_LIMITS)
 
+# Pairs in which the first field might determine the second.
+CANDIDATE_DEPENDENCIES = (
+    ("product_name", "unit_price"),
+    ("product_name", "quantity"),
+    ("customer_email", "product_name"),
+    ("transaction_id", "customer_email"),
+)
+
 _LETTER_OR_NUMBER = r"\p{L}\p{N}"
 _RANK_ACCURACY = 10_000
 
@@ -88,33 +98,46 @@ def _bounds(history: DataFrame, rare: float) -> Iterator[Suggestion]:
 
 
 def _patterns(history: DataFrame, rare: float) -> Iterator[Suggestion]:
-    """For each text, the punctuation that is usual at its start, inside it and at its end."""
+    """For each text, the punctuation that is usual at its start, inside it and at its end.
+
+    In each place the rarest marks are ruled out, for as long as they are rare even together.
+    """
     text, place = F.col("text"), F.col("place")
-    pieces = F.array(F.left(text, F.lit(1)), text, F.right(text, F.lit(1)))
+    inside = F.substring(text, 2, F.length(text) - 2)
+    pieces = F.array(F.left(text, F.lit(1)), inside, F.right(text, F.lit(1)))
     marks = F.regexp_replace("piece", f"[{_LETTER_OR_NUMBER}]+", "")
     each_mark = F.array_union(F.regexp_extract_all("marks", F.lit("(?s)."), 0), F.lit([""]))
     # The empty mark counts every row. There is at most one result row per code point and place.
     counts = (
         history.unpivot([], list(TEXT_FIELDS), "field", "text")
-        .select("field", F.posexplode(pieces).alias("place", "piece"))
-        .groupBy("field", place, marks.alias("marks"))
+        .groupBy("field", text)
         .count()
+        .select("field", "count", F.posexplode(pieces).alias("place", "piece"))
+        .groupBy("field", place, marks.alias("marks"))
+        .agg(F.sum("count").alias("count"))
         .select("field", place, "count", F.explode(each_mark).alias("mark"))
         .groupBy("field", place, "mark")
         .sum("count")
         .collect()
     )
-    rows = {field: count for field, _, mark, count in counts if mark == ""}
-    for name in sorted(rows):
-        classes = [_LETTER_OR_NUMBER] * 3
-        for field, position, mark, count in sorted(counts):
-            if field == name and count >= rare * rows[name]:
-                classes[position] += re.escape(mark)
-        start, inside, end = classes
-        pattern = f"[{start}]([{inside}]*[{end}])?"
+    seen: dict[tuple[str, int], dict[str, int]] = defaultdict(dict)
+    for field, position, mark, count in counts:
+        seen[field, position][mark] = count
+    for name in sorted({field for field, _ in seen}):
+        start, middle, end = (_usual_class(seen[name, position], rare) for position in range(3))
+        pattern = f"{start}(?:{middle}*{end})?"
         yield Suggestion(name, "matches", None, pattern, f"Unusual Characters In {name}")
 
 
+def _usual_class(rows_with_mark: dict[str, int], rare: float) -> str:
+    rarest_first = sorted(rows_with_mark, key=lambda mark: (rows_with_mark[mark], mark))
+    lost = accumulate(rows_with_mark[mark] for mark in rarest_first)
+    affordable = rare * rows_with_mark[""]
+    usual = (mark for mark, rows in zip(rarest_first, lost, strict=True) if rows > affordable)
+    spelled = (re.escape(m) if m.isprintable() else f"\\x{{{ord(m):x}}}" for m in sorted(usual))
+    return f"[{_LETTER_OR_NUMBER}{''.join(spelled)}]"
+
+
 def _try_out(clean: DataFrame, suggestions: list[Suggestion], is_later: Column) -> DataFrame:
     """Apply all suggestions in one pass, exactly as the configured audit would."""
     flags = {f"breaks_{n}": rule_of(s).broken(clean.schema) for n, s in enumerate(suggestions)}
@@ -137,48 +160,46 @@ def _dependencies(clean: DataFrame, most_exceptions: float) -> DataFrame:
     A sale is an exception if it lies outside the commonest value, or for numbers the commonest
     eightfold range, among the sales that share its determining field.
     """
-
-    def ranges(name: str) -> list[Column]:
-        octave = F.floor(F.log2(F.col(name) + 0.01))
-        return [octave - 1, octave, octave + 1]
-
-    product, customer = folded("product_name"), folded("customer_email")
-    candidates = [
-        ("product_name", product, "unit_price", "range_depends_on", ranges("unit_price")),
-        ("product_name", product, "quantity", "range_depends_on", ranges("quantity")),
-        ("customer_email", customer, "product_name", "depends_on", [F.xxhash64(product)]),
-        ("transaction_id", F.col("transaction_id"), "*", "depends_on", [F.xxhash64(*SALE_DETAILS)]),
-    ]
-    votes = [
-        F.struct(F.lit(n).alias("candidate"), F.xxhash64(key).alias("key"), value.alias("value"))
-        for n, (_, key, _, _, values) in enumerate(candidates)
-        for value in values
+    pairs = [
+        F.struct(_code(determinant).alias("key"), _code(field).alias("value")).alias(str(position))
+        for position, (determinant, field) in enumerate(CANDIDATE_DEPENDENCIES)
     ]
-    votes_per_sale = F.lit([len(values) for *_, values in candidates])[F.col("candidate")]
+    candidate = F.col("candidate")
+    reach = F.lit([int(field in NUMBER_FIELDS) for _, field in CANDIDATE_DEPENDENCIES])[candidate]
     groups = (
-        clean.select(F.inline(F.array(*votes)))
-        .groupBy("candidate", "key", "value")
+        clean.select(*pairs)
+        .unpivot([], None, "position", "pair")
+        .groupBy(F.col("position").cast("int").alias("candidate"), "pair.key", "pair.value")
         .count()
+        .withColumn("step", F.explode(F.sequence(-reach, reach)))
+        .groupBy("candidate", "key", F.col("value") + F.col("step"))
+        .agg(
+            F.sum("count").alias("nearby"),
+            F.sum(F.when(F.col("step") == 0, F.col("count"))).alias("own"),
+        )
         .groupBy("candidate", "key")
-        .agg((F.sum("count") / votes_per_sale).cast("long").alias("rows"), F.max("count").alias("usual"))
+        .agg(F.sum("own").alias("rows"), F.max("nearby").alias("usual"))
     )
     totals = groups.groupBy("candidate").agg(
         F.sum("rows").alias("rows"),
         F.sum(F.when(F.col("rows") > 1, F.col("rows") - 1)).alias("testable"),
         F.sum(F.col("rows") - F.col("usual")).alias("exceptions"),
     )
-    described = (
-        _proposal(
-            Suggestion(field, kind, None, None, f"Unlike Other Sales With This {determinant}"),
-            determinant,
-            F.col("exceptions"),
-            F.col("rows"),
-            F.lit(None).cast("double"),
-        )
-        for determinant, _, field, kind, _ in candidates
-    )
+    described = []
+    for determinant, field in CANDIDATE_DEPENDENCIES:
+        kind = "range_depends_on" if field in NUMBER_FIELDS else "depends_on"
+        suggestion = Suggestion(field, kind, None, None, f"Unusual {field} For This {determinant}")
+        figures = F.col("exceptions"), F.col("rows"), F.lit(None).cast("double")
+        described.append(_proposal(suggestion, determinant, *figures))
     holding = totals.where(F.col("exceptions") <= F.col("testable") * most_exceptions)
-    return holding.select(F.array(*described)[F.col("candidate")].alias("row")).select("row.*")
+    return holding.select(F.array(*described)[candidate].alias("row")).select("row.*")
+
+
+def _code(field: str) -> Column:
+    """A field as a whole number: the power of two of an amount, or the hash of anything else."""
+    if field in NUMBER_FIELDS:
+        return F.floor(F.log2(F.col(field).cast("double") + 0.01))
+    return F.xxhash64(folded(field) if field in TEXT_FIELDS else field)
 
 
 def _proposal(

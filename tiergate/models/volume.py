@@ -51,4 +51,5 @@ def volume_forecast(
 
     actual, expected = F.col("actual_rows"), F.col("expected_rows")
     is_alert = (actual < expected * (1 - tolerance)) | (actual > expected * (1 + tolerance))
-    return fitted.where(day >= forecast_from).select(day, actual, expected, is_alert.alias("is_alert"))
+    forecast = fitted.where(day >= forecast_from)
+    return forecast.select(day, actual, expected, is_alert.alias("is_alert"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiergate.operators.ordered import with_previous
-from tiergate.operators.skew import is_small
+from tiergate.sources.sizing import is_small
 
 # Up to this many changes per key, trying a row against each of them beats shuffling the rows.
 MAX_CHANGES_TO_TRY = 64

@@ -27,7 +27,9 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
         open_before = still_open
     done = F.col("done")
     return state.select(
-        "node", F.when(done, F.col("target")).alias("end"), F.when(done, F.col("hops")).alias("hops")
+        "node",
+        F.when(done, F.col("target")).alias("end"),
+        F.when(done, F.col("hops")).alias("hops"),
     )
 
 

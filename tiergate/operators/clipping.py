@@ -6,6 +6,7 @@ too many distinct values for that is clipped by Spark aggregates, one per pass.
 """
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from math import isqrt
@@ -46,14 +47,21 @@ def sigma_clip(counts: DataFrame, key: str, deviations: int = 3) -> DataFrame:
     columns = ", ".join(f"{name} long" for name in _RESULT_COLUMNS)
     schema = f"{key} {counts.schema[key].dataType.simpleString()}, {columns}"
 
-    def clip_in_task(group: pa.Table) -> pa.Table:
-        ordered = group.sort_by("value")
-        figures = _clip(ordered["value"].to_pylist(), ordered["count"].to_pylist(), deviations)
-        return pa.table([group[key][:1], *([n] for n in figures)], names=[key, *_RESULT_COLUMNS])
+    def clip_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            groups = zip(batch["value"], batch["count"], strict=True)
+            figures = [_clip(values.as_py(), times.as_py(), deviations) for values, times in groups]
+            results = map(pa.array, zip(*figures, strict=True))
+            yield pa.record_batch([batch[key], *results], names=[key, *_RESULT_COLUMNS])
 
     hot = hot_key_filter(counts, [key])
     ordinary = counts if hot is None else counts.where(~hot)
-    clipped = ordinary.groupBy(key).applyInArrow(clip_in_task, schema)
+    clipped = (
+        ordinary.groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("sorted"))
+        .select(key, "sorted.value", "sorted.count")
+        .mapInArrow(clip_groups, schema)
+    )
     if hot is None:
         return clipped
     finished = _clip_by_aggregates(counts.where(hot), key, deviations)

@@ -94,4 +94,5 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     half = lookup(links, leaders.toDF("b", "leader_b"), ["b"], "inner")
     # A node appears as ``a`` once per task at most, so this side has no hot keys.
-    return half.join(leaders.toDF("a", "leader_a"), "a").select("leader_a", "leader_b").toDF("a", "b")
+    both = half.join(leaders.toDF("a", "leader_a"), "a")
+    return both.select("leader_a", "leader_b").toDF("a", "b")

@@ -63,7 +63,7 @@ def _with_masks(rows: DataFrame, text: str, shapes: list[tuple[int, int, int, in
     length = F.col("_length") - first_growth - second_growth
 
     def kept(start: Column, stop: Column, shift: Column | int) -> Column:
-        begin, end = (F.floor(segment * length / _SEGMENTS).cast("int") for segment in (start, stop))
+        begin, end = (F.floor(edge * length / _SEGMENTS).cast("int") for edge in (start, stop))
         return F.substring(text, begin + shift + 1, end - begin)
 
     mask = F.xxhash64(

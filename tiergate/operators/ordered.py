@@ -60,7 +60,7 @@ def with_running_sums(
         before = F.coalesce(f"_before_{name}", F.lit(0))
         carried[f"running_{name}"] = (F.col(f"running_{name}") + before).cast(kind)
         carried[f"total_{name}"] = F.col(f"_all_{name}").cast(kind)
-    hot = _with_carry(windowed(sliced, [*keys, _SLICE]), carry, keys).withColumns(carried)
+    hot = _with_carry(windowed(_apart(sliced), [*keys, _SLICE]), carry, keys).withColumns(carried)
     return result.unionByName(hot.select(*result.columns))
 
 
@@ -83,7 +83,7 @@ def with_previous(
         F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias("_last")
     )
     carry = ends.select(*keys, _SLICE, handed_on.alias("_carried"))
-    hot = _with_carry(windowed(sliced, [*keys, _SLICE]), carry, keys)
+    hot = _with_carry(windowed(_apart(sliced), [*keys, _SLICE]), carry, keys)
     hot = hot.withColumn(name, F.coalesce(name, "_carried"))
     return result.unionByName(hot.select(*result.columns))
 
@@ -105,16 +105,24 @@ def _slice_hot_groups(
         return rows, None
     # The input partition is the last sort key, so that even a mass of identical rows is cut up.
     # Range bounds come from a sample, so the slices are stored to give all readers the same ones.
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     ranged = (
         rows.where(hot)
         .withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(slices, *keys, *order, _SLICE)
+        .repartitionByRange(_slice_count(rows), *keys, *order, _SLICE)
         .withColumn(_SLICE, F.spark_partition_id())
     )
     return rows.where(~hot), materialize(ranged)
 
 
+def _slice_count(rows: DataFrame) -> int:
+    return _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _apart(sliced: DataFrame) -> DataFrame:
+    """Hot rows compress so well that adaptive execution would merge their slices again."""
+    return sliced.repartition(_slice_count(sliced), _SLICE)
+
+
 def _with_carry(sliced: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = {name: f"_carry_{name}" for name in (*keys, _SLICE)}
     same = reduce(and_, (F.col(own).eqNullSafe(F.col(other)) for own, other in renamed.items()))

@@ -27,7 +27,8 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> Da
     place = [stratum, "_bucket"]
 
     buckets = hashed.groupBy(*place).agg(F.count("*").alias("_runners"))
-    buckets = buckets.withColumn("stratum_rows", F.sum("_runners").over(Window.partitionBy(stratum)))
+    stratum_rows = F.sum("_runners").over(Window.partitionBy(stratum))
+    buckets = buckets.withColumn("stratum_rows", stratum_rows)
     shares = _race(buckets, [stratum], "_bucket", F.lit(size), size, seed)
     quotas = materialize(shares.groupBy(*place, "stratum_rows").agg(F.count("*").alias("_quota")))
 
@@ -48,7 +49,8 @@ def _race(
 
     one = F.lit(1).cast("long")
     by_best = Window.partitionBy(*race).orderBy(gap_before(one), team)
-    contenders = teams.withColumn("_rank", F.row_number().over(by_best)).where(F.col("_rank") <= most)
+    ranked = teams.withColumn("_rank", F.row_number().over(by_best))
+    contenders = ranked.where(F.col("_rank") <= most)
 
     finishers = F.explode(F.sequence(one, F.least("_runners", winners)))
     in_team = Window.partitionBy(*race, team).orderBy("_finisher")

@@ -1,40 +1,16 @@
-"""Sizing up a table before choosing how to join or order it."""
+"""Finding the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.settings import HOT_KEY_ROWS, shuffle_partitions
-from tiergate.sources.scratch import materialize
+from tiergate.sources.sizing import is_small
 
 # The sample is sized so that the smallest hot key shows up about this many times.
 _SIGHTINGS = 200
 
-# Inputs within this range of bytes per core are spread by a shuffle before they are written.
-_SPREAD_BYTES = (512 * 1024, 16 * 1024 * 1024)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, which comes from file sizes and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def sized(summary: DataFrame) -> DataFrame:
-    """A summary whose size is known, and which is cheap to read again.
-
-    Spark takes a filter or an aggregate to be as large as its input. The summary of a large table
-    is therefore stored, after which it often turns out small enough to broadcast.
-    """
-    return summary if is_small(summary) else materialize(summary)
-
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of oversized keys, or None if there are no such keys.
@@ -57,16 +33,3 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sample_size = seen.pop(None, 0)
     hot = [key for key, count in seen.items() if count * most_keys >= sample_size]
     return key_hash.isin(hot) if hot else None
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a modest scan among the cores; its few row groups would keep most of them idle.
-
-    Large tables split well as they are and are never shuffled here.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    least, most = _SPREAD_BYTES
-    if not 2 * least <= size <= cores * most:
-        return rows
-    return rows.repartition(min(cores, ceil(size / least)))

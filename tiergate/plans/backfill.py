@@ -5,15 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.errors import GateError
 from tiergate.feed import latest_messages
 from tiergate.functions.clock import date_of, moment, month_label
 from tiergate.operators.audit import is_clean, is_rejected, stamp
-from tiergate.operators.skew import spread
 from tiergate.sales import audit_sales
 from tiergate.sources.publication import Publication, open_publication
 from tiergate.sources.schemas import SALE_DETAILS, SALE_FIELDS
-from tiergate.sources.tiers import Tiers, append_to_tiers, replace_tiers
+from tiergate.sources.tiers import Layout, Tiers, append_to_tiers, replace_tiers
 
 UNDATED = "undated"
 
@@ -32,8 +30,7 @@ def publish_by_month(
 ) -> Publication:
     """Audit staging and replace both tiers, with one part for each month of sale."""
     revision = open_publication(staging.sparkSession, destination).revise()
-    replace_tiers(revision, _tier_rows(spread(staging), run_time, False), _month_part())
-    revision.notes.clear()
+    replace_tiers(revision, _tier_rows(staging, run_time, False), Layout.BY_MONTH, _month_part())
     return revision.commit()
 
 
@@ -47,16 +44,13 @@ def backfill_late_sales(
     """
     published = open_publication(feed.sparkSession, destination)
     stored = Tiers.of(published).audited()
-    if "is_late" not in stored.columns:
-        raise GateError(f"the tiers at {destination} were not published by month")
-
     late = (
         latest_messages(feed.where(F.isnotnull("transaction_id")), SALE_DETAILS)
         .where(F.col("transaction_date") < moment(closed_at))
         .join(stored.select("transaction_id").distinct(), "transaction_id", "left_anti")
     )
     revision = published.revise()
-    append_to_tiers(revision, _tier_rows(late, run_time, True), _month_part())
+    append_to_tiers(revision, _tier_rows(late, run_time, True), Layout.BY_MONTH, _month_part())
     return published if revision.tables == published.tables else revision.commit()
 
 

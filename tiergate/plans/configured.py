@@ -14,7 +14,6 @@ from tiergate.errors import GateError
 from tiergate.operators import rules
 from tiergate.operators.audit import REASON, first_broken
 from tiergate.operators.rules import Rule
-from tiergate.operators.skew import spread
 from tiergate.sources.publication import open_publication
 from tiergate.sources.tiers import CLEAN, QUARANTINE, tier_of_row
 
@@ -119,7 +118,7 @@ def audit_with_rule_book(staging: DataFrame, book: RuleBook, destination: str) -
         tables |= {prefix + CLEAN: fields, prefix + QUARANTINE: [*fields, "rule_id", REASON]}
     if tables:
         target = F.concat("table_prefix", tier_of_row())
-        revision.route(_judge(spread(staging), book), target, tables)
+        revision.route(_judge(staging, book), target, tables)
     revision.notes.update(rule_set_tables=list(tables), skipped_rules=book.skipped)
     stored = revision.commit()
 
@@ -127,7 +126,7 @@ def audit_with_rule_book(staging: DataFrame, book: RuleBook, destination: str) -
         return rejected.select(F.lit(rule_set).alias("rule_set"), *fields, "rule_id", REASON)
 
     no_verdict = {"rule_id": F.lit(None).cast("long"), REASON: F.lit(None).cast("string")}
-    rejections = [labelled(name, stored.read(table_prefix(name) + QUARANTINE)) for name in book.sets]
+    rejections = [labelled(s, stored.read(table_prefix(s) + QUARANTINE)) for s in book.sets]
     nothing = labelled("", staging.limit(0).withColumns(no_verdict))
     return reduce(DataFrame.unionByName, rejections, nothing)
 
@@ -137,8 +136,8 @@ def _judge(staging: DataFrame, book: RuleBook) -> DataFrame:
     verdicts = []
     for rule_set, members in book.sets.items():
         broken = first_broken(staging.schema, list(members.values()), list(members))
-        prefix = F.lit(table_prefix(rule_set))
-        verdicts.append(F.struct(prefix.alias("table_prefix"), broken.cast("long").alias("rule_id")))
+        prefix = F.lit(table_prefix(rule_set)).alias("table_prefix")
+        verdicts.append(F.struct(prefix, broken.cast("long").alias("rule_id")))
     reasons = [
         literal
         for members in book.sets.values()

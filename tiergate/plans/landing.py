@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tiergate.functions.numbers import total
 from tiergate.operators.audit import PROCESSED_AT, REASON, stamp
 from tiergate.operators.lookup import lookup
-from tiergate.operators.skew import spread
 from tiergate.sales import audit_sales, sale_value
 from tiergate.sources.landing import check_headers, parse_records
 from tiergate.sources.publication import Publication, Revision, open_publication
@@ -51,13 +50,14 @@ def _records_of_new_files(revision: Revision, lines: DataFrame) -> DataFrame:
     if LOADED_FILES in revision:
         files = files.join(revision.read(LOADED_FILES), "file_name", "left_anti")
     new_files = revision.append(LOADED_FILES, files).rows
-    data_lines = spread(lines.where(F.col("line_no") > 1))
+    data_lines = lines.where(F.col("line_no") > 1)
     return parse_records(lookup(data_lines, new_files, ["file_name"], "inner"))
 
 
 def ingested_lines(published: Publication) -> DataFrame:
     """Every data line that ``ingest_files`` stored, with its sale fields or its problem."""
-    return published.read_together(STAGING_TABLE, REJECTED_LINES).select(*_RECORD_COLUMNS, "problem")
+    stored = published.read_together(STAGING_TABLE, REJECTED_LINES)
+    return stored.select(*_RECORD_COLUMNS, "problem")
 
 
 def file_accounts(published: Publication) -> DataFrame:

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from tiergate.functions.numbers import total
 from tiergate.operators.audit import PROCESSED_AT, REASON, outcome, stamp
 from tiergate.operators.rules import above, at_least, complete
-from tiergate.operators.skew import spread
 from tiergate.plans import backfill, batch_gate, history, landing, staging
 from tiergate.plans.configured import audit_with_rule_book, read_rule_book
 from tiergate.plans.database_gate import DatabaseGate
 from tiergate.plans.dedupe import publish_deduplicated
 from tiergate.plans.gate import audit_staging
-from tiergate.plans.outputs import EXPORT_NAMES, export_tiers, write_report_pack
+from tiergate.plans.outputs import EXPORT_NAMES, export_tiers, refresh_dashboard, write_report_pack
 from tiergate.plans.referential import (
     ForeignKey,
     LinkedTable,
@@ -26,7 +25,7 @@ from tiergate.plans.referential import (
 )
 from tiergate.plans.replay import replay_quarantine
 from tiergate.plans.upsert import current_sales, merge_backlog
-from tiergate.reports.dashboard import read_dashboard
+from tiergate.reports.changes import tier_changes
 from tiergate.sales import (
     INVALID_QUANTITY,
     MISSING_VALUES,
@@ -37,6 +36,7 @@ from tiergate.sales import (
     audited_staging,
 )
 from tiergate.sources.database import Database
+from tiergate.sources.publication import open_publication
 from tiergate.sources.schemas import SALE_FIELDS
 from tiergate.sources.scratch import scratch_folder
 from tiergate.sources.tables import read_staging, read_table, table_path
@@ -97,9 +97,10 @@ def report_pack(spark: SparkSession, data_dir: str, destination: str | None = No
 def health_dashboard(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
-    """Publish an audit and return the dashboard's headline figures for it."""
-    published = _publish_audit(spark, data_dir, destination, numbered=False)
-    return read_dashboard(spark, published).figures
+    """Publish an audit, refresh the dashboard from it, and return the headline figures."""
+    published = _publish_audit(spark, data_dir, None, numbered=False)
+    destination = destination or scratch_folder(spark, "dashboard")
+    return refresh_dashboard(spark, published, destination).figures
 
 
 def csv_export(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -124,7 +125,7 @@ def referential_audit(
 ) -> DataFrame:
     """Publish an audit that also rejects unknown products and customers; return all its rows."""
     audited = check_master_data(
-        audit_sales(spread(read_table(spark, data_dir, "raw_sales"))),
+        audit_sales(read_table(spark, data_dir, "raw_sales")),
         read_table(spark, data_dir, "product_catalog"),
         read_table(spark, data_dir, "customer_accounts"),
     )
@@ -233,6 +234,16 @@ def quarantine_replay(
     return replay_quarantine(read_table(spark, data_dir, "sales_corrections"), published)
 
 
+def replay_change_log(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Publish an audit, replay the corrections, and list what the stored tiers gained and lost."""
+    published = _publish_audit(spark, data_dir, destination, numbered=False)
+    before = open_publication(spark, published)
+    replay_quarantine(read_table(spark, data_dir, "sales_corrections"), published)
+    return tier_changes(before, open_publication(spark, published))
+
+
 def dedupe_clean_sales(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:

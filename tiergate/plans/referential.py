@@ -10,7 +10,6 @@ from tiergate.functions.text import folded
 from tiergate.operators.audit import REASON, classify, is_clean
 from tiergate.operators.lookup import lookup
 from tiergate.operators.rules import Rule
-from tiergate.operators.skew import spread
 from tiergate.sources.publication import Revision, open_publication
 from tiergate.sources.tiers import Tiers, replace_tiers
 
@@ -69,7 +68,7 @@ def audit_linked_tables(tables: Sequence[LinkedTable], destination: str) -> dict
 
 
 def _audit_child(revision: Revision, table: LinkedTable, parents: dict[str, Tiers]) -> Tiers:
-    rows = classify(spread(table.rows), table.rules)
+    rows = classify(table.rows, table.rules)
     columns = rows.columns
     flags = [f"_parent_is_clean_{position}" for position in range(len(table.foreign_keys))]
     for key, flag in zip(table.foreign_keys, flags, strict=True):

@@ -11,7 +11,7 @@ from tiergate.session import run_together
 from tiergate.sources.publication import open_publication
 from tiergate.sources.schemas import SALE_DETAILS, SALE_FIELDS
 from tiergate.sources.scratch import materialize, materialize_measuring
-from tiergate.sources.tiers import CLEAN, QUARANTINE, ROW_IDS, Tiers
+from tiergate.sources.tiers import CLEAN, QUARANTINE, ROW_IDS, Layout, Tiers, require_layout
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def replay_quarantine(corrections: DataFrame, destination: str) -> DataFrame:
     """
     spark = corrections.sparkSession
     published = open_publication(spark, destination)
-    published.require_whole(CLEAN, QUARANTINE)
+    require_layout(published, Layout.WHOLE)
     tiers = Tiers.of(published)
     replayed, (changes,) = materialize_measuring(
         apply_corrections(tiers.quarantine, corrections), F.count_if("changed")

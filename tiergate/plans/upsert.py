@@ -18,10 +18,9 @@ from tiergate.sources.buckets import bucket_of, buckets_touched
 from tiergate.sources.publication import Publication, open_publication
 from tiergate.sources.schemas import FEED, SALE_DETAILS, SALE_FIELDS
 from tiergate.sources.scratch import materialize_measuring, temporary_scratch
-from tiergate.sources.tiers import TIERS, Tiers, append_to_tiers, replace_tiers
+from tiergate.sources.tiers import TIERS, Layout, Tiers, append_to_tiers, layout_of, replace_tiers
 
 _COLUMNS = (*SALE_FIELDS, REASON, PROCESSED_AT, *ARRIVAL_ORDER)
-_IS_BUCKETED = "bucketed_by_sale"
 
 
 def merge_backlog(
@@ -49,7 +48,7 @@ def merge_load(load: DataFrame, destination: str, run_time: datetime | None = No
     spark = load.sparkSession
     published = open_publication(spark, destination)
     revision = published.revise()
-    is_bucketed = published.notes.get(_IS_BUCKETED, False)
+    is_bucketed = layout_of(published) == Layout.BY_SALE
     bucket = bucket_of(revision, _sale_number())
 
     with temporary_scratch(spark):
@@ -67,10 +66,9 @@ def merge_load(load: DataFrame, destination: str, run_time: datetime | None = No
         if is_bucketed:
             for tier in TIERS:
                 revision.clear(tier, changed)
-            append_to_tiers(revision, rows, bucket)
+            append_to_tiers(revision, rows, Layout.BY_SALE, bucket)
         else:
-            replace_tiers(revision, rows, bucket)
-    revision.notes[_IS_BUCKETED] = True
+            replace_tiers(revision, rows, Layout.BY_SALE, bucket)
     revision.commit()
     return merged
 

@@ -42,7 +42,8 @@ def monthly_drift(
             "shares", F.transform("rows", lambda n: (n + 0.5) / (F.col("row_count") + bands / 2))
         )
     )
-    earlier = F.lag(F.struct("month", "shares")).over(Window.partitionBy("field_name").orderBy("month"))
+    in_order = Window.partitionBy("field_name").orderBy("month")
+    earlier = F.lag(F.struct("month", "shares")).over(in_order)
     return (
         months.withColumn("earlier", earlier)
         .where(F.add_months("earlier.month", 1) == F.col("month"))

@@ -65,7 +65,10 @@ def daily_customer_sketches(quarantine: DataFrame) -> DataFrame:
     return (
         quarantine.dropna(subset=["transaction_date", "customer_email"])
         .groupBy(date_of("transaction_date").alias("sale_date"))
-        .agg(F.count("*").alias("rejected_rows"), _sketch(F.lower("customer_email")).alias("sketch"))
+        .agg(
+            F.count("*").alias("rejected_rows"),
+            _sketch(F.lower("customer_email")).alias("sketch"),
+        )
     )
 
 

@@ -8,9 +8,9 @@ from tiergate.functions.text import folded
 from tiergate.operators.clipping import sigma_clip
 from tiergate.operators.lookup import lookup
 from tiergate.operators.quantiles import medians
-from tiergate.operators.skew import sized
 from tiergate.sources.schemas import SALE_FIELDS
 from tiergate.sources.scratch import materialize
+from tiergate.sources.sizing import sized
 
 
 def _price_counts(clean: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def price_outliers(clean: DataFrame, deviations: int = 6, least_rows: int = 20)
     Products whose median deviation is 0 give no scale to measure by and are not judged.
     """
     typical = sized(typical_prices(clean, least_rows).where(F.col("median_deviation") > 0))
-    judged = lookup(clean.withColumn("product", folded("product_name")), typical, ["product"], "inner")
+    named = clean.withColumn("product", folded("product_name"))
+    judged = lookup(named, typical, ["product"], "inner")
     distance = F.abs(F.col("unit_price") - F.col("median_price"))
     outliers = judged.where(distance > F.col("median_deviation") * deviations)
     return outliers.select(*SALE_FIELDS, "median_price", "median_deviation")
@@ -43,7 +44,8 @@ def price_outliers(clean: DataFrame, deviations: int = 6, least_rows: int = 20)
 def clipped_price_bounds(clean: DataFrame, deviations: int = 3, least_rows: int = 20) -> DataFrame:
     """A price range for each product: what is left when extreme prices are discarded repeatedly."""
     cents = to_cents(F.col("unit_price")).alias("value")
-    clipped = sigma_clip(_price_counts(clean).select("product", cents, "count"), "product", deviations)
+    counts = _price_counts(clean).select("product", cents, "count")
+    clipped = sigma_clip(counts, "product", deviations)
     return clipped.where(F.col("kept_rows") + F.col("discarded_rows") >= least_rows).select(
         "product",
         F.col("passes").cast("int").alias("rounds"),

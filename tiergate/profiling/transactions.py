@@ -10,9 +10,9 @@ from tiergate.functions.text import folded, names_where
 from tiergate.operators.audit import is_clean
 from tiergate.operators.lookup import lookup
 from tiergate.operators.ordered import with_previous
-from tiergate.operators.skew import sized
 from tiergate.sales import audit_sales
 from tiergate.sources.schemas import SALE_DETAILS, SALE_FIELDS
+from tiergate.sources.sizing import sized
 
 
 def duplicate_transactions(sales: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiergate.functions.text import ascii_first
 from tiergate.operators.audit import PROCESSED_AT, classify, stamp
 from tiergate.operators.rules import above, complete, matches
 from tiergate.reports import dashboard, deliveries, rule_effects, slices, standard, trends
@@ -22,13 +23,12 @@ from tiergate.sources.scratch import scratch_folder
 from tiergate.sources.tables import read_table
 
 # A tightening under discussion: blank names and free items fail, plus-addresses pass.
+PROPOSED_EMAIL_PATTERN = r"[\p{L}\p{N}_.+-]+@[\p{L}\p{N}_.-]+\.[\p{L}\p{N}_]+\n?"
 PROPOSED_RULES = (
     complete(MISSING_VALUES, SALE_FIELDS, not_blank=["product_name"]),
     above(INVALID_QUANTITY, "quantity", 0),
     above(INVALID_PRICE, "unit_price", 0),
-    matches(
-        MALFORMED_EMAIL, "customer_email", r"[\p{L}\p{N}_.+-]+@[\p{L}\p{N}_.-]+\.[\p{L}\p{N}_]+\n?"
-    ),
+    matches(MALFORMED_EMAIL, "customer_email", ascii_first(PROPOSED_EMAIL_PATTERN)),
 )
 
 

@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiergate.functions.text import ascii_first
 from tiergate.operators.audit import classify, clean_rows, is_rejected
-from tiergate.operators.rules import Rule, above, at_least, complete, matches
+from tiergate.operators.rules import Number, Rule, above, at_least, complete, matches
 from tiergate.sources.schemas import SALE_FIELDS
 from tiergate.sources.tables import read_table
 
@@ -24,7 +25,9 @@ REPORTING_TIME = datetime(2026, 1, 1, 0, 30)
 
 
 def sales_rules(
-    quantity_above: int = 0, lowest_price: int = 0, email_pattern: str = EMAIL_PATTERN
+    quantity_above: Number = 0,
+    lowest_price: Number = 0,
+    email_pattern: str = ascii_first(EMAIL_PATTERN),
 ) -> tuple[Rule, ...]:
     """The four rules of the gate, highest priority first."""
     return (

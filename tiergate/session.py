@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -13,6 +14,8 @@ Result = TypeVar("Result")
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Loading ICU's case tables costs every JVM seconds; Java's own lower-casing gives the same.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,10 +34,13 @@ def run_together(
 ) -> list[Result]:
     """Submit independent Spark actions side by side, so that small ones don't leave cores idle.
 
-    The actions keep the caller's job group and tags. The first failure is raised.
+    The actions keep the caller's job group, tags and scratch space. The first failure is raised.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in pending]
 
 

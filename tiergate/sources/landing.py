@@ -50,7 +50,7 @@ def read_dropped_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _header() -> Column:
     """Line 1 in lower case and without a byte order mark; null for other lines."""
-    return F.when(F.col("line_no") == 1, F.lower(F.regexp_replace("line_text", r"\A﻿", "")))
+    return F.when(F.col("line_no") == 1, F.lower(F.regexp_replace("line_text", r"\A\ufeff", "")))
 
 
 def check_headers(lines: DataFrame) -> DataFrame:

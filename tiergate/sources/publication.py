@@ -23,18 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tiergate.errors import (
-    ConcurrentCommitError,
-    GateError,
-    NotPublishedError,
-    SchemaMismatchError,
-)
+from tiergate.errors import ConcurrentCommitError, NotPublishedError, SchemaMismatchError
 from tiergate.session import run_together
 from tiergate.sources.files import Location
+from tiergate.sources.sizing import is_small
 
 _WHOLE = "all"
 _TABLE_COLUMN = "into_table"
 _PART_COLUMN = "into_part"
+_WRITERS_PER_PART = 8
 
 
 @dataclass(frozen=True)
@@ -93,11 +90,14 @@ class Publication:
         rows = reduce(DataFrame.union, ones, names).toDF("table_name", "row_count")
         return rows.groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
 
-    def require_whole(self, *names: str) -> None:
-        """Refuse tables that are kept in parts, for a job that would not respect their layout."""
-        for name in names:
-            if name in self and self.tables[name].parts.keys() - {_WHOLE}:
-                raise GateError(f"'{name}' at {self.destination} is kept in parts by another job")
+    def apart_from(self, other: Publication) -> Publication:
+        """This version without the folders that it shares with another of the same destination."""
+        tables = {}
+        for name, table in self.tables.items():
+            shared = set(other.tables[name].folders()) if name in other else set()
+            own = [folder for folder in table.folders() if folder not in shared]
+            tables[name] = Table(table.schema, {_WHOLE: own})
+        return Publication(self.spark, self.destination, self.version, tables, self.notes)
 
     def revise(self) -> Revision:
         return Revision(
@@ -190,19 +190,14 @@ class Revision(Publication):
             self.spark, self.destination, self.version, dict(self.tables), dict(self.notes)
         )
 
-    def new_folder(self, label: str) -> str:
-        """A path within the destination that nothing has used."""
-        return f"data/{self.version:08d}-{label}-{uuid4().hex[:12]}"
-
     def _add(self, name: str, added: Table) -> None:
         self.tables[name] = self.tables[name].plus(added) if name in self else added
 
     def _write(self, label: str, rows: DataFrame, levels: list[str], part: Column | None) -> str:
         if part is not None:
-            # Rebalancing keeps every task from writing to every part, yet splits a large part.
-            rows = rows.withColumn(_PART_COLUMN, part).hint("rebalance", _PART_COLUMN)
+            rows = _gathered_by_part(rows.withColumn(_PART_COLUMN, part))
             levels = [*levels, _PART_COLUMN]
-        folder = self.new_folder(label)
+        folder = f"data/{self.version:08d}-{label}-{uuid4().hex[:12]}"
         rows.write.partitionBy(levels).parquet(f"{self.destination}/{folder}")
         return folder
 
@@ -216,6 +211,17 @@ class Revision(Publication):
         return {unquote(n.partition("=")[2]): f"{folder}/{n}" for n in names if "=" in n}
 
 
+def _gathered_by_part(rows: DataFrame) -> DataFrame:
+    """Bring each part to a few tasks, so that not every task writes a file into every part.
+
+    A part starts out with up to eight tasks, and rebalancing splits it further if it is large.
+    """
+    if is_small(rows):
+        return rows.hint("rebalance", _PART_COLUMN)
+    shared = rows.withColumn("_writer", F.spark_partition_id() % _WRITERS_PER_PART)
+    return shared.hint("rebalance", _PART_COLUMN, "_writer").drop("_writer")
+
+
 def _manifest(spark: SparkSession, destination: str, version: int) -> Location:
     return Location(spark, f"{destination}/commits/{version:08d}.json")
 
@@ -249,3 +255,24 @@ def publish(spark: SparkSession, destination: str, tables: Mapping[str, DataFram
     revision = open_publication(spark, destination).revise()
     run_together(spark, lambda name: revision.replace(name, tables[name]), tables)
     return revision.commit()
+
+
+def unused_folders(spark: SparkSession, destination: str, keep: int = 2) -> list[str]:
+    """The data folders that none of the newest ``keep`` versions needs, for a retention job.
+
+    They hold replaced tables or the leftovers of stopped runs. Folders of a version that is not
+    committed yet are never listed, because a job may be writing them.
+    """
+    if keep < 1:
+        raise ValueError("the newest version must be kept")
+    newest = latest_version(spark, destination)
+    needed = set()
+    for version in range(max(1, newest - keep + 1), newest + 1):
+        publication = open_publication(spark, destination, version)
+        paths = [folder for table in publication.tables.values() for folder in table.folders()]
+        needed.update(path.split("/")[1] for path in paths)
+    return [
+        f"{destination}/data/{name}"
+        for name in Location(spark, f"{destination}/data").names()
+        if name not in needed and name[:8].isdigit() and int(name[:8]) <= newest
+    ]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiergate.errors import GateError
 from tiergate.operators.audit import REASON, is_clean
 from tiergate.sources.publication import Publication, Revision, open_publication
 
@@ -16,6 +18,15 @@ TIERS = (CLEAN, QUARANTINE)
 ROW_IDS = {CLEAN: "clean_id", QUARANTINE: "quarantine_id"}
 
 
+class Layout(StrEnum):
+    """How the tiers are divided into parts, which decides what can be updated cheaply."""
+
+    WHOLE = "whole"
+    BY_MONTH = "by month"
+    BY_SALE = "by sale"
+    BY_MESSAGE = "by message"
+
+
 @dataclass(frozen=True)
 class Tiers:
     """Both tables of one audit. Only the quarantine has a rejection reason."""
@@ -24,8 +35,8 @@ class Tiers:
     quarantine: DataFrame
 
     @classmethod
-    def of(cls, publication: Publication, parts: list[str] | None = None, prefix: str = "") -> Tiers:
-        return cls(*(publication.read(prefix + tier, parts) for tier in TIERS))
+    def of(cls, published: Publication, parts: list[str] | None = None, prefix: str = "") -> Tiers:
+        return cls(*(published.read(prefix + tier, parts) for tier in TIERS))
 
     def by_name(self) -> dict[str, DataFrame]:
         return {CLEAN: self.clean, QUARANTINE: self.quarantine}
@@ -56,20 +67,43 @@ def tier_columns(columns: list[str], prefix: str = "") -> dict[str, list[str]]:
     }
 
 
+def layout_of(publication: Publication) -> Layout:
+    return Layout(publication.notes.get("tier_layout", Layout.WHOLE))
+
+
+def require_layout(publication: Publication, layout: Layout) -> None:
+    """Refuse to update tiers that another job has divided differently."""
+    if CLEAN in publication and layout_of(publication) != layout:
+        raise GateError(
+            f"the tiers at {publication.destination} are kept {layout_of(publication)}, "
+            f"but this job needs them {layout}"
+        )
+
+
 def append_to_tiers(
-    revision: Revision, audited: DataFrame, part: Column | None = None, prefix: str = ""
+    revision: Revision,
+    audited: DataFrame,
+    layout: Layout = Layout.WHOLE,
+    part: Column | None = None,
+    prefix: str = "",
 ) -> None:
-    """Send each audited row to its tier, reading the rows once."""
+    """Send each audited row to its tier, and to the ``part`` that the layout gives it."""
+    require_layout(revision, layout)
+    revision.notes["tier_layout"] = layout
     revision.route(audited, tier_of_row(prefix), tier_columns(audited.columns, prefix), part)
 
 
 def replace_tiers(
-    revision: Revision, audited: DataFrame, part: Column | None = None, prefix: str = ""
+    revision: Revision,
+    audited: DataFrame,
+    layout: Layout = Layout.WHOLE,
+    part: Column | None = None,
+    prefix: str = "",
 ) -> None:
     """Replace both tiers, also one that gets no rows."""
     for tier in TIERS:
         revision.drop(prefix + tier)
-    append_to_tiers(revision, audited, part, prefix)
+    append_to_tiers(revision, audited, layout, part, prefix)
 
 
 def publish_tiers(audited: DataFrame, destination: str) -> Tiers:

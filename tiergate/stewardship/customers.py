@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.functions.text import folded, matches_wholly, signature
+from tiergate.functions.text import ascii_first, folded, matches_wholly, signature
 from tiergate.operators.audit import REASON
 from tiergate.operators.chains import follow_chains
 from tiergate.operators.components import connected_components
 from tiergate.operators.lookup import lookup
-from tiergate.operators.skew import sized
 from tiergate.sales import EMAIL_PATTERN, MALFORMED_EMAIL, sale_value
+from tiergate.sources.sizing import sized
 
 PLACEHOLDER_CARDS = ("LC-0000000000",)
 
@@ -23,7 +23,7 @@ def email_repair(audited: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     candidates = (
         accounts.select(F.lower("customer_email").alias("address"))
-        .where(matches_wholly("address", EMAIL_PATTERN))
+        .where(matches_wholly("address", ascii_first(EMAIL_PATTERN)))
         .distinct()
         .groupBy(F.nullif(signature("address"), F.lit("")).alias("signature"))
         .agg(F.count("*").alias("candidates"), F.min("address").alias("address"))

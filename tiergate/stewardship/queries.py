@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiergate.sales import audited_feed, audited_staging, clean_staging
 from tiergate.sources.tables import read_table
-from tiergate.stewardship import customers, list_prices, product_names, revisions, worklists
+from tiergate.stewardship import customers, inputs, list_prices, product_names, revisions, worklists
 
 BACKLOG_TIME = datetime(2026, 1, 29)
 
@@ -85,3 +85,15 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_merge_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account that finally replaced each merged one."""
     return customers.merge_resolution(read_table(spark, data_dir, "customer_accounts"))
+
+
+def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which corrections would help, which do nothing, and which would do harm."""
+    tables = ("sales_corrections", "raw_sales", "sales_feed")
+    return inputs.correction_audit(*(read_table(spark, data_dir, name) for name in tables))
+
+
+def master_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults in the catalog, the price list and the accounts that sales are checked against."""
+    tables = ("product_catalog", "list_prices", "customer_accounts")
+    return inputs.master_data_audit(*(read_table(spark, data_dir, name) for name in tables))

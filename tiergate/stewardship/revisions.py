@@ -7,7 +7,7 @@ from tiergate.feed import latest_messages
 from tiergate.functions.text import names_where
 from tiergate.operators.audit import is_clean
 from tiergate.sales import audit_sales
-from tiergate.sources.schemas import SALE_DETAILS
+from tiergate.sources.schemas import SALE_DETAILS, SALE_FIELDS
 
 # Of several staged rows with one id, the greatest in this order is the old version.
 _STAGED_ORDER = ("transaction_date", "product_name", "quantity", "unit_price", "customer_email")
@@ -20,12 +20,7 @@ def revision_diff(staging: DataFrame, feed: DataFrame) -> DataFrame:
     """
     has_id = F.isnotnull("transaction_id")
     new = latest_messages(feed.where(has_id), SALE_DETAILS)
-    old = (
-        staging.where(has_id)
-        .groupBy("transaction_id")
-        .agg(F.max(F.struct(*_STAGED_ORDER)).alias("greatest"))
-        .select("transaction_id", "greatest.*")
-    )
+    old = _staged_versions(staging.where(has_id))
     both = _version(new, "new", "is_clean").join(
         _version(old, "old", "was_clean"), "transaction_id", "left"
     )
@@ -42,6 +37,19 @@ def revision_diff(staging: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def current_versions(staging: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per id: the latest message if the feed has one, otherwise the staged version."""
+    has_id = F.isnotnull("transaction_id")
+    sent = latest_messages(feed.where(has_id), SALE_DETAILS).select(*SALE_FIELDS)
+    staged = _staged_versions(staging.where(has_id)).join(sent, "transaction_id", "left_anti")
+    return sent.unionByName(staged)
+
+
+def _staged_versions(staging: DataFrame) -> DataFrame:
+    greatest = F.max(F.struct(*_STAGED_ORDER)).alias("greatest")
+    return staging.groupBy("transaction_id").agg(greatest).select("transaction_id", "greatest.*")
+
+
 def _version(sales: DataFrame, values: str, verdict: str) -> DataFrame:
     return audit_sales(sales).select(
         "transaction_id", F.struct(*SALE_DETAILS).alias(values), is_clean().alias(verdict)

@@ -12,9 +12,9 @@ from tiergate.functions.text import signature
 from tiergate.operators.audit import REASON, is_rejected, outcome, quarantined_rows
 from tiergate.operators.ordered import with_running_sums
 from tiergate.operators.sampling import stratified_sample
-from tiergate.operators.skew import sized
 from tiergate.sales import absolute_value
 from tiergate.sources.schemas import SALE_FIELDS
+from tiergate.sources.sizing import sized
 
 # Age bands of open work, each with the age in whole days at which it starts.
 AGE_BANDS = {"0-1": 0, "2-6": 2, "7-13": 7, "14+": 14}
@@ -36,7 +36,7 @@ def review_worklist(audited: DataFrame, cover_percent: int = 80) -> DataFrame:
         {"rows": F.lit(1), "value": value},
     )
     # Narrower types leave Spark room to multiply without giving up decimals.
-    running, whole = (F.col(name).cast("decimal(33,2)") for name in ("running_value", "total_value"))
+    running, whole = (F.col(n).cast("decimal(33,2)") for n in ("running_value", "total_value"))
     return ranked.where((running - value) * 100 < whole * cover_percent).select(
         REASON, F.col("running_rows").alias("review_rank"), "transaction_id", value, "running_value"
     )
@@ -82,14 +82,18 @@ def customer_reject_streaks(audited: DataFrame, least_streak: int = 3) -> DataFr
     A customer is the signature of the address, so most typos stay with their owner. The number of
     clean sales so far is the same throughout a streak, which is what identifies it.
     """
-    sales = audited.select(
+    has_key = F.col("customer_email").rlike(r"[\p{L}\p{N}]")
+    sales = audited.where(has_key & F.isnotnull("transaction_date")).select(
         signature("customer_email").alias("customer_key"),
         "transaction_date",
         is_rejected().alias("rejected"),
-    ).where((F.col("customer_key") != "") & F.isnotnull("transaction_date"))
+    )
     rejected = F.col("rejected")
     counted = with_running_sums(
-        sales, ["customer_key"], ["transaction_date", "rejected"], {"clean": (~rejected).cast("int")}
+        sized(sales),
+        ["customer_key"],
+        ["transaction_date", "rejected"],
+        {"clean": (~rejected).cast("int")},
     )
     stretches = counted.groupBy("customer_key", "running_clean").agg(
         F.count("*").alias("rows"),

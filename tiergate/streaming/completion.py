@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tiergate.functions.clock import duration
 from tiergate.operators.lookup import lookup
 from tiergate.operators.ordered import with_running_sums
-from tiergate.operators.skew import sized
 from tiergate.sources.buckets import bucket_of, buckets_touched
 from tiergate.sources.publication import Addition, Revision, open_publication
-from tiergate.sources.schemas import FEED, empty_table
+from tiergate.sources.schemas import FEED
 from tiergate.sources.scratch import temporary_scratch
-from tiergate.streaming.ledger import admit, history_of, upsert
+from tiergate.sources.sizing import sized
+from tiergate.streaming.ledger import admit, upsert
 from tiergate.streaming.runner import Sink, follow, read_stream
 
 COMPLETION = "batch_completion"
@@ -35,49 +35,55 @@ def track_batch_completion(
     arrived for them.
     """
     declared = batches.where(F.col("declared_rows") > 0)
+    opening = open_publication(spark, sink.destination).revise()
+    bucket = bucket_of(opening, F.col("batch_id"))
 
     def refresh(revision: Revision, touched: Addition) -> None:
-        concerned = declared.join(touched.rows.select("batch_id").distinct(), "batch_id", "left_semi")
-        rows = completion(concerned, history_of(revision, _ARRIVALS, touched, "batch_id"), deadline)
-        bucket = bucket_of(revision, F.col("batch_id"))
-        upsert(revision, COMPLETION, rows, touched, "batch_id", bucket)
+        if touched.parts:
+            ids = touched.rows.select("batch_id").distinct()
+            concerned = declared.join(ids, "batch_id", "left_semi")
+            arrivals = revision.read(_ARRIVALS, touched.parts)
+            rows = _verdicts(_with_progress(concerned, arrivals), deadline)
+            upsert(revision, COMPLETION, rows, touched, "batch_id", bucket)
 
     def update(revision: Revision, increment: DataFrame) -> None:
-        bucket = bucket_of(revision, F.col("batch_id"))
         refresh(revision, admit(revision, _ARRIVALS, increment, "message_id", bucket))
 
-    opening = open_publication(spark, sink.destination).revise()
-    bucket = bucket_of(opening, F.col("batch_id"))
-    with temporary_scratch(spark):
-        if _ARRIVALS in opening:
-            unlisted = declared.join(opening.read(COMPLETION), "batch_id", "left_anti")
+    if _ARRIVALS in opening:
+        unlisted = declared.join(opening.read(COMPLETION), "batch_id", "left_anti")
+        with temporary_scratch(spark):
             refresh(opening, Addition(unlisted, buckets_touched(unlisted, bucket)))
-        else:
-            nothing = empty_table(spark, FEED).limit(0)
-            opening.replace(COMPLETION, completion(declared, nothing, deadline), bucket)
+    else:
+        nothing_yet = declared.withColumns(dict.fromkeys(("rows", "completed_at"), F.lit(None)))
+        opening.replace(COMPLETION, _verdicts(nothing_yet, deadline), bucket)
     opening.commit()
     return follow(read_stream(spark, source, FEED).select(*_ARRIVAL), sink, update)
 
 
-def completion(declared: DataFrame, arrivals: DataFrame, deadline: timedelta) -> DataFrame:
-    """The state of each declared batch, given all its distinct messages so far."""
-    moments = sized(arrivals.groupBy("batch_id", "received_at").count())
-    wanted = lookup(moments, declared.select("batch_id", "declared_rows"), ["batch_id"], "inner")
-    counted = with_running_sums(wanted, ["batch_id"], ["received_at"], {"rows": F.col("count")})
+def _with_progress(declared: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Add each batch's ``rows`` so far, and ``completed_at`` if they reach the declared number."""
+    wanted = lookup(arrivals, declared.select("batch_id", "declared_rows"), ["batch_id"], "inner")
+    moments = sized(wanted.groupBy("batch_id", "declared_rows", "received_at").count())
+    counted = with_running_sums(moments, ["batch_id"], ["received_at"], {"rows": F.col("count")})
     is_complete = F.col("running_rows") >= F.col("declared_rows")
     progress = counted.groupBy("batch_id").agg(
-        F.sum("count").alias("received_rows"),
+        F.sum("count").alias("rows"),
         F.min(F.when(is_complete, F.col("received_at"))).alias("completed_at"),
     )
+    return declared.join(progress, "batch_id", "left")
+
+
+def _verdicts(batches: DataFrame, deadline: timedelta) -> DataFrame:
+    completed_at = F.col("completed_at").cast("timestamp_ntz")
     delivery = (
-        F.when(F.isnull("completed_at"), "incomplete")
-        .when(F.col("completed_at") - F.col("sent_at") <= duration(deadline), "on_time")
+        F.when(completed_at.isNull(), "incomplete")
+        .when(completed_at - F.col("sent_at") <= duration(deadline), "on_time")
         .otherwise("late")
     )
-    return declared.join(progress, "batch_id", "left").select(
+    return batches.select(
         "batch_id",
         "declared_rows",
-        F.coalesce("received_rows", F.lit(0)).alias("received_rows"),
-        "completed_at",
+        F.coalesce("rows", F.lit(0)).cast("long").alias("received_rows"),
+        completed_at.alias("completed_at"),
         delivery.alias("delivery"),
     )

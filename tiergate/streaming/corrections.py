@@ -61,7 +61,8 @@ def track_correction_matches(
             revision.clear(MATCHES, fixes.parts)
 
         answered = revision.append(MATCHES, pairs, F.concat(F.lit("answered-"), bucket)).rows
-        unanswered = waiting.join(answered.select("message_id").distinct(), "message_id", "left_anti")
+        answered_ids = answered.select("message_id").distinct()
+        unanswered = waiting.join(answered_ids, "message_id", "left_anti")
         blanks = dict.fromkeys(("correction_id", "wait_seconds"), F.lit(None).cast("long"))
         revision.append(MATCHES, unanswered.withColumns(blanks).select(*_MATCH), bucket)
 

@@ -12,7 +12,7 @@ from tiergate.sales import SALES_RULES
 from tiergate.sources.buckets import bucket_of
 from tiergate.sources.publication import Revision
 from tiergate.sources.schemas import FEED, SALE_FIELDS
-from tiergate.sources.tiers import TIERS, append_to_tiers
+from tiergate.sources.tiers import TIERS, Layout, append_to_tiers
 from tiergate.streaming.ledger import first_deliveries
 from tiergate.streaming.runner import Sink, follow, read_stream
 
@@ -28,7 +28,7 @@ def route_messages(
     def update(revision: Revision, increment: DataFrame) -> None:
         bucket = bucket_of(revision, F.col("message_id"))
         fresh = first_deliveries(revision, TIERS, increment, "message_id", bucket)
-        append_to_tiers(revision, classify(fresh, rules), bucket)
+        append_to_tiers(revision, classify(fresh, rules), Layout.BY_MESSAGE, bucket)
 
     messages = read_stream(spark, source, FEED).select(
         "message_id", *SALE_FIELDS, F.col("received_at").alias(PROCESSED_AT)

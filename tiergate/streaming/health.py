@@ -104,7 +104,8 @@ def track_status_alerts(spark: SparkSession, source: str, sink: Sink) -> Streami
         bucket = bucket_of(revision, F.col("message_id"))
         fresh = admit(revision, _COUNTED, increment, "message_id", bucket).rows
         counts = add_counts(revision, DAILY_HEALTH, _health_counts(fresh.groupBy(*day)), day)
-        revision.replace(STATUS_ALERTS, _status_changes(revision.replace(DAILY_HEALTH, counts).rows))
+        days = revision.replace(DAILY_HEALTH, counts).rows
+        revision.replace(STATUS_ALERTS, _status_changes(days))
 
     messages = audit_sales(read_stream(spark, source, FEED)).select(
         "message_id",
@@ -116,7 +117,8 @@ def track_status_alerts(spark: SparkSession, source: str, sink: Sink) -> Streami
 
 
 def _health_counts(messages: GroupedData) -> DataFrame:
-    return messages.agg(F.count("*").alias("total_rows"), F.count_if("is_clean").alias("clean_rows"))
+    clean = F.count_if("is_clean")
+    return messages.agg(F.count("*").alias("total_rows"), clean.alias("clean_rows"))
 
 
 def _status_changes(days: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from tiergate.operators.lookup import lookup
-from tiergate.operators.skew import sized
 from tiergate.sources.buckets import buckets_touched
 from tiergate.sources.publication import Addition, Revision
+from tiergate.sources.sizing import sized
 
 
 def first_deliveries(
@@ -29,16 +29,18 @@ def admit(
     return revision.append(table, fresh, bucket)
 
 
-def history_of(revision: Revision, table: str, touched: Addition, key: str) -> DataFrame:
-    """All rows of a ledger, old and new, for the keys that occur in ``touched``."""
-    keys = touched.rows.select(key).distinct()
-    return sized(lookup(revision.read(table, touched.parts), keys, [key], "left_semi"))
+def history_of(revision: Revision, table: str, fresh: Addition, key: str) -> DataFrame:
+    """All rows of a ledger, old and new, for the keys that occur among the fresh ones."""
+    if len(revision.tables[table].folders(fresh.parts)) == len(fresh.parts):
+        return fresh.rows
+    keys = fresh.rows.select(key).distinct()
+    return sized(lookup(revision.read(table, fresh.parts), keys, [key], "left_semi"))
 
 
 def upsert(
     revision: Revision, table: str, rows: DataFrame, touched: Addition, key: str, bucket: Column
 ) -> None:
-    """Replace the stored rows of every key that occurs in ``touched`` by ``rows``."""
+    """Replace the stored row of every key that occurs in ``touched`` by its row in ``rows``."""
     if table in revision:
         keys = touched.rows.select(key).distinct()
         rows = revision.read(table, touched.parts).join(keys, key, "left_anti").unionByName(rows)

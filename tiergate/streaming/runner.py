@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,9 @@ BYTES_PER_CORE = 128 * 1024 * 1024
 # A part that has collected more folders than this from small increments is rewritten as one.
 MAX_FOLDERS_PER_PART = 32
 
+# PySpark sets up its callbacks on first use, which two threads must not do at the same time.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -60,10 +64,6 @@ def follow(
         published = revision.commit()
 
     trigger = {"processingTime": sink.interval} if sink.interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(publish_increment)
-        .option("checkpointLocation", sink.progress)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
+    with _starting:
+        return writer.foreachBatch(publish_increment).start(checkpointLocation=sink.progress)
