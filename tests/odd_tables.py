@@ -18,7 +18,7 @@ from tiergate.sources.schemas import SALE_FIELDS, TABLES
 GOOD_NAMES = ["Hub", "Hub", "HUB", "hub ", "Désk 台", "DÉSK 台", "Lamp", "Lamp", "Lamb", "Keyboard"]
 ODD_NAMES = [
     *(None, "", " ", " Hub", "Hub\t", "NULL_PRODUCT", "\\N", "#1", "🎁", "🎁a", "Dsk 台", "Kebyoard"),
-    *('27" a,b', '"', "a\\", "a\nb", "a\r\nb", "a\rb"),
+    *('27" a,b', '"', "a\\", "a\nb", "a\r\nb", "a\rb", '""', 'a\0"'),
     *("x" * 100, "🎁" * 100, "x" * 101, "Keyboards!!"),
 ]
 GOOD_ADDRESSES = [

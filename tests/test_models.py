@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import audited_rows, fold
 from tests.helpers import RUN_TIME, bag, message, rows_of, sale, sales, table
+from tests.odd_tables import GOOD_ADDRESSES, GOOD_NAMES
 from tiergate.models import anomalies, imputation, queries, recovery, reject_risk, volume
 from tiergate.models.classifier import Scorecard
-from tiergate.plans.configured import audit_with_rule_book, read_rule_book
+from tiergate.operators.audit import classify, quarantined_rows
+from tiergate.plans.configured import audit_with_rule_book, read_rule_book, rule_of
 from tiergate.sales import audit_sales, clean_staging
 from tiergate.sources.publication import open_publication
 from tiergate.sources.schemas import SALE_FIELDS, STAGING
@@ -159,9 +161,21 @@ def test_suggested_rules_reject_what_they_announce(spark, request, destination,
     assert len(checks) == 10 and not book.skipped
     assert [rejected[(n,)] for n in range(10)] == [p.expected_rejections for p in checks]
     assert [later[(n,)] / later_rows for n in range(10)] == [p.held_out_share for p in checks]
+    # A pattern may give up 0.5% of its history in each of its three places; a bound only once.
+    assert max((rejected - later).values()) <= 0.015 * (clean.count() - later_rows)
+
+
+def test_suggested_rules_hold_up_on_later_sales(spark, larger_dir):
+    checks = queries.rule_suggestion(spark, larger_dir).where("depends_on IS NULL").collect()
     assert all(proposal.held_out_share < 0.05 for proposal in checks)
 
 
+def test_suggested_rules_spare_ordinary_sales_amid_much_junk(spark, odd_dir):
+    checks = queries.rule_suggestion(spark, odd_dir).where("depends_on IS NULL").collect()
+    ordinary = (sale(product_name=n, customer_email=a) for n in GOOD_NAMES for a in GOOD_ADDRESSES)
+    assert quarantined_rows(classify(sales(spark, *ordinary), [*map(rule_of, checks)])).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("name", "rows"),
     [

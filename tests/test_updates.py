@@ -132,12 +132,15 @@ def test_every_rule_set_gets_both_tiers_and_bad_rules_are_reported(spark, odd_di
 def test_dropped_files_are_loaded_once(spark, tmp_path, destination):
     def drop_and_load(name, *lines):
         (folder / name).write_text("\r\n".join(lines), encoding="utf-8-sig")
-        return landing.ingest_files(read_dropped_files(spark, str(folder)), destination)
+        pending = landing.pending_lines(spark, str(folder), destination)
+        assert bag(pending, "file_name") == {(name,): len(lines)}
+        landing.ingest_files(pending, destination)
 
     folder, record = tmp_path / "drop", ",".join(RECORD)
     folder.mkdir()
     drop_and_load("a.csv", HEADER, record, "cut,off", record)
-    published = drop_and_load("b.csv", HEADER, record)
+    drop_and_load("b+ 1%.csv", HEADER, record)
+    published = landing.ingest_files(read_dropped_files(spark, str(folder)), destination)
     assert read_staging(spark, destination).count() == 3
     rejected = rows_of(published.read(landing.REJECTED_LINES))
     assert rejected == [("a.csv", 3, "cut,off", "bad_record")]

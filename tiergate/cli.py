@@ -21,7 +21,6 @@ from tiergate.reports.changes import tier_changes
 from tiergate.reports.dashboard import read_dashboard
 from tiergate.session import build_session
 from tiergate.sources.database import Database
-from tiergate.sources.landing import read_dropped_files
 from tiergate.sources.publication import open_publication, publish, unused_folders
 from tiergate.sources.tables import read_checked, read_staging
 from tiergate.streaming import bursts, gate, health, lifecycle
@@ -112,7 +111,7 @@ def export(spark: SparkSession, published: str, output: str) -> None:
 def ingest(spark: SparkSession, drop_folder: str, destination: str, audit: bool = False) -> None:
     """Load the CSV files that are new in a folder."""
     load = landing.gate_files if audit else landing.ingest_files
-    _show(load(read_dropped_files(spark, drop_folder), destination).row_counts())
+    _show(load(landing.pending_lines(spark, drop_folder, destination), destination).row_counts())
 
 
 def merge(spark: SparkSession, feed: str, published: str, loads: int = 1) -> None:

@@ -24,6 +24,9 @@ SCORECARD = "scorecard"
 LEAST_VALUE_SHARE = 0.002
 _SCORE_BINS = 10_000
 
+# Further digits of the points would only reflect the order in which the solver added things up.
+_DECIMALS = 6
+
 
 def _as_text(value: Column) -> Column:
     """A trait's value behind ``=``; a null becomes the empty text, so it is evidence too."""
@@ -67,8 +70,8 @@ class Scorecard:
         names = list(traits)
         points: dict[str, dict[str, float]] = {}
         for (trait, value), weight in zip(common, fitted.coefficients.toArray(), strict=True):
-            points.setdefault(names[trait], {})[value] = float(weight)
-        return cls(fitted.intercept, points)
+            points.setdefault(names[trait], {})[value] = round(float(weight), _DECIMALS)
+        return cls(round(fitted.intercept, _DECIMALS), points)
 
     @classmethod
     def load(cls, published: Publication) -> Scorecard:

@@ -1,13 +1,13 @@
 """Sigma clipping: discard values far from their group's mean, again and again until none is.
 
 The input is a table of counts of whole-number values, and all arithmetic is in integers, so a value
-exactly on the limit stays. An ordinary group is clipped to the end inside one task. A group with
-too many distinct values for that is clipped by Spark aggregates, one per pass.
+exactly on the limit stays. A group with a limited number of distinct values is clipped to the end
+inside one task. Wider groups are clipped by Spark aggregates, one for each pass.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from itertools import accumulate
 from math import isqrt
 
@@ -15,60 +15,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.operators.skew import hot_key_filter
+from tiergate.operators.lookup import lookup
 from tiergate.session import ship_with_tasks
+from tiergate.settings import HOT_KEY_ROWS
+from tiergate.sources.scratch import materialize_measuring
+from tiergate.sources.sizing import is_small
 
 ship_with_tasks(__name__)
 
-_RESULT_COLUMNS = ("passes", "kept_rows", "discarded_rows", "low", "high")
+_FIGURES = ("passes", "kept_rows", "discarded_rows", "low", "high")
 _HALF_WORD = 30
 
 
-@dataclass(frozen=True)
-class _Moments:
-    """Count, sum and sum of squares of the values that remain."""
-
-    rows: int
-    total: int
-    squares: int
-
-    def allowed_range(self, deviations: int) -> tuple[int, int]:
-        """The least and greatest whole numbers within so many standard deviations of the mean."""
-        reach = isqrt(deviations**2 * (self.rows * self.squares - self.total**2))
-        return -((reach - self.total) // self.rows), (self.total + reach) // self.rows
-
-
 def sigma_clip(counts: DataFrame, key: str, deviations: int = 3) -> DataFrame:
     """Clip a stored table of non-null ``key``, ``value`` and ``count``, one row per key and value.
 
     Returns for each key the ``passes`` that discarded something, ``kept_rows``,
     ``discarded_rows``, and the ``low`` and ``high`` kept value.
     """
-    columns = ", ".join(f"{name} long" for name in _RESULT_COLUMNS)
-    schema = f"{key} {counts.schema[key].dataType.simpleString()}, {columns}"
-
-    def clip_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            groups = zip(batch["value"], batch["count"], strict=True)
-            figures = [_clip(values.as_py(), times.as_py(), deviations) for values, times in groups]
-            results = map(pa.array, zip(*figures, strict=True))
-            yield pa.record_batch([batch[key], *results], names=[key, *_RESULT_COLUMNS])
-
-    hot = hot_key_filter(counts, [key])
-    ordinary = counts if hot is None else counts.where(~hot)
-    clipped = (
-        ordinary.groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("sorted"))
-        .select(key, "sorted.value", "sorted.count")
-        .mapInArrow(clip_groups, schema)
+    if is_small(counts):
+        return _clip_in_tasks(counts, key, deviations)
+    groups = counts.groupBy(key).agg(
+        F.count("*").alias("width"),
+        F.sum("count").alias("all_rows"),
+        F.min("value").alias("floor"),
+        F.max("value").alias("ceiling"),
     )
-    if hot is None:
-        return clipped
-    finished = _clip_by_aggregates(counts.where(hot), key, deviations)
-    return clipped.unionByName(counts.sparkSession.createDataFrame(finished, schema))
+    is_wide = F.col("width") > HOT_KEY_ROWS.of(counts.sparkSession)
+    wide, (wide_groups,) = materialize_measuring(groups.where(is_wide), F.count("*"))
+    results = [_clip_in_tasks(lookup(counts, wide, [key], "left_anti"), key, deviations)]
+    if wide_groups:
+        results += _clip_by_aggregates(counts, wide, key, deviations)
+    return reduce(DataFrame.unionByName, results)
+
 
+def _allowed_range(rows: int, total: int, squares: int, deviations: int) -> tuple[int, int]:
+    """The least and greatest whole numbers within so many standard deviations of the mean."""
+    reach = isqrt(deviations**2 * (rows * squares - total**2))
+    return -((reach - total) // rows), (total + reach) // rows
 
-def _clip(values: list[int], counts: list[int], deviations: int) -> tuple[int, ...]:
+
+def _clip_in_tasks(counts: DataFrame, key: str, deviations: int) -> DataFrame:
+    ascending = F.sort_array(F.collect_list(F.struct("value", "count"))).alias("sorted")
+    groups = counts.groupBy(key).agg(ascending).select(key, "sorted.value", "sorted.count")
+    return _per_group(groups, ["value", "count"], partial(_clip, deviations), _FIGURES)
+
+
+def _clip(deviations: int, values: list[int], counts: list[int]) -> tuple[int, ...]:
     """What remains is always a stretch of the sorted values, so prefix sums give its moments."""
     sums = [
         list(accumulate((n * v**power for v, n in zip(values, counts, strict=True)), initial=0))
@@ -76,38 +69,70 @@ def _clip(values: list[int], counts: list[int], deviations: int) -> tuple[int, .
     ]
     start, stop, passes = 0, len(values), 0
     while True:
-        kept = _Moments(*(prefix[stop] - prefix[start] for prefix in sums))
-        low, high = kept.allowed_range(deviations)
+        rows, total, squares = (prefix[stop] - prefix[start] for prefix in sums)
+        low, high = _allowed_range(rows, total, squares, deviations)
         if low <= values[start] and values[stop - 1] <= high:
-            return passes, kept.rows, sums[0][-1] - kept.rows, values[start], values[stop - 1]
+            return passes, rows, sums[0][-1] - rows, values[start], values[stop - 1]
         start, stop = bisect_left(values, low, start, stop), bisect_right(values, high, start, stop)
         passes += 1
 
 
-def _clip_by_aggregates(counts: DataFrame, key: str, deviations: int) -> list[tuple]:
-    """Each pass fetches one row per hot key, and the number of those is bounded."""
+def _clip_by_aggregates(
+    counts: DataFrame, groups: DataFrame, key: str, deviations: int
+) -> list[DataFrame]:
+    """For each pass, the results of the groups from which it discarded nothing."""
     # Values are split in two halves so that their squares add up without overflow.
-    upper = F.shiftright("value", _HALF_WORD)
-    lower = F.col("value").bitwiseAND(2**_HALF_WORD - 1)
-    weight = F.col("count").cast("decimal(38,0)")
-    measures = [F.min("value"), F.max("value"), F.sum("count"), F.sum(weight * F.col("value"))]
-    measures += [F.sum(weight * x * y) for x, y in ((upper, upper), (upper, lower), (lower, lower))]
-    range_schema = f"{key} {counts.schema[key].dataType.simpleString()}, low long, high long"
-
-    finished, all_rows, remaining, passes = [], {}, counts, 0
-    while True:
-        ranges = []
-        for name, least, most, rows, *sums in remaining.groupBy(key).agg(*measures).collect():
-            total, uppers, mixed, lowers = map(int, sums)
-            squares = (uppers << 2 * _HALF_WORD) + (mixed << _HALF_WORD + 1) + lowers
-            low, high = _Moments(rows, total, squares).allowed_range(deviations)
-            discarded = all_rows.setdefault(name, rows) - rows
-            if low <= least and most <= high:
-                finished.append((name, passes, rows, discarded, least, most))
-            else:
-                ranges.append((name, max(low, least), min(high, most)))
-        if not ranges:
-            return finished
-        limits = F.broadcast(counts.sparkSession.createDataFrame(ranges, range_schema))
-        remaining = counts.join(limits, key).where("value BETWEEN low AND high")
-        passes += 1
+    upper, lower = F.shiftright("value", _HALF_WORD), F.col("value").bitwiseAND(2**_HALF_WORD - 1)
+    terms = (F.lit(1), F.col("value"), upper * upper, upper * lower, lower * lower)
+    sums = F.array(*(F.sum(F.col("count").cast("decimal(38,0)") * term) for term in terms))
+    shrinks = (F.col("low") < F.col("floor")) | (F.col("high") > F.col("ceiling"))
+
+    finished: list[DataFrame] = []
+    unfinished = True
+    while unfinished:
+        moments = (
+            lookup(counts, groups.select(key, "all_rows", "floor", "ceiling"), [key], "inner")
+            .where(F.col("value").between(F.col("floor"), F.col("ceiling")))
+            .groupBy(key, "all_rows")
+            .agg(
+                F.sum("count").alias("kept_rows"),
+                F.min("value").alias("low"),
+                F.max("value").alias("high"),
+                sums.alias("sums"),
+            )
+        )
+        ranges = _per_group(moments, ["sums"], partial(_range_of, deviations), ("from", "to"))
+        narrowed = {"floor": F.greatest("from", "low"), "ceiling": F.least("to", "high")}
+        judged, (unfinished,) = materialize_measuring(
+            ranges.withColumns(narrowed), F.count_if(shrinks)
+        )
+        figures = {
+            "passes": F.lit(len(finished)),
+            "discarded_rows": F.col("all_rows") - F.col("kept_rows"),
+        }
+        finished.append(judged.where(~shrinks).withColumns(figures).select(key, *_FIGURES))
+        groups = judged.where(shrinks)
+    return finished
+
+
+def _range_of(deviations: int, sums: list) -> tuple[int, int]:
+    rows, total, uppers, mixed, lowers = map(int, sums)
+    squares = (uppers << 2 * _HALF_WORD) + (2 * mixed << _HALF_WORD) + lowers
+    return _allowed_range(rows, total, squares, deviations)
+
+
+def _per_group(
+    groups: DataFrame, inputs: list[str], calculate: Callable, outputs: tuple[str, ...]
+) -> DataFrame:
+    """Replace columns of a one-row-per-group table by results that need unbounded integers."""
+    kept = [name for name in groups.columns if name not in inputs]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = zip(*batch.select(inputs).columns, strict=True)
+            results = [calculate(*(cell.as_py() for cell in row)) for row in rows]
+            added = [pa.array(column, pa.int64()) for column in zip(*results, strict=True)]
+            yield pa.record_batch(batch.select(kept).columns + added, names=[*kept, *outputs])
+
+    blanks = (F.lit(None).cast("long").alias(name) for name in outputs)
+    return groups.mapInArrow(apply, groups.select(*kept, *blanks).schema)

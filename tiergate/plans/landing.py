@@ -6,14 +6,14 @@ exactly once, however often it is offered and wherever a run stopped.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiergate.functions.numbers import total
 from tiergate.operators.audit import PROCESSED_AT, REASON, stamp
 from tiergate.operators.lookup import lookup
 from tiergate.sales import audit_sales, sale_value
-from tiergate.sources.landing import check_headers, parse_records
+from tiergate.sources.landing import check_headers, parse_records, read_dropped_files
 from tiergate.sources.publication import Publication, Revision, open_publication
 from tiergate.sources.schemas import SALE_FIELDS
 from tiergate.sources.tables import STAGING_TABLE
@@ -26,6 +26,13 @@ _RECORD_COLUMNS = ["file_name", "line_no", *SALE_FIELDS]
 _REJECTS = {REJECTED_LINES: ["file_name", "line_no", "line_text", "problem"]}
 
 
+def pending_lines(spark: SparkSession, drop_folder: str, destination: str) -> DataFrame:
+    """The lines of those dropped files that the destination has not loaded yet."""
+    published = open_publication(spark, destination)
+    loaded = published.read(LOADED_FILES) if LOADED_FILES in published else None
+    return read_dropped_files(spark, drop_folder, loaded)
+
+
 def ingest_files(lines: DataFrame, destination: str) -> Publication:
     """Add the readable records of new files to staging, and their other lines to the rejects."""
     revision = open_publication(lines.sparkSession, destination).revise()

@@ -7,6 +7,7 @@ from pyspark.sql.types import DateType, NumericType, StringType, StructField, Ti
 from tiergate.functions.numbers import MONEY_TOTAL, total_count
 from tiergate.functions.text import matches_wholly, shape
 from tiergate.sales import EMAIL_PATTERN
+from tiergate.sources.schemas import TEXT_LIMITS
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -65,3 +66,17 @@ def email_shape_profile(sales: DataFrame, pattern: str = EMAIL_PATTERN) -> DataF
     )
     well_formed = matches_wholly("shape", pattern).alias("well_formed")
     return shapes.select("shape", well_formed, "row_count", "address_count", "example_email")
+
+
+def over_long_values(feed: DataFrame) -> DataFrame:
+    """Each text that would make staging refuse a delivery, with its message, length and limit."""
+    checks = (
+        F.struct(
+            F.lit(name).alias("field_name"),
+            F.length(name).alias("value_length"),
+            F.lit(limit).alias("length_limit"),
+        )
+        for name, limit in TEXT_LIMITS.items()
+    )
+    measured = feed.select("message_id", "source_system", F.inline(F.array(*checks)))
+    return measured.where(F.col("value_length") > F.col("length_limit")).distinct()

@@ -8,7 +8,7 @@ from tiergate.sales import audited_feed, audited_staging, clean_staging
 from tiergate.sources.landing import schema_drift
 from tiergate.sources.publication import publish
 from tiergate.sources.scratch import scratch_folder
-from tiergate.sources.tables import read_table
+from tiergate.sources.tables import read_checked, read_table, table_path
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,12 @@ def email_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.email_shape_profile(read_table(spark, data_dir, "raw_sales"))
 
 
+def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values in the feed that don't conform to staging, to be taken up with their source."""
+    feed = read_checked(spark, table_path(data_dir, "sales_feed"), "sales_feed")
+    return columns.over_long_values(feed)
+
+
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dropped files depart from the staging schema, and how."""
     return schema_drift(read_table(spark, data_dir, "landing_lines"))

@@ -18,7 +18,8 @@ WITH cells AS (
     GROUP BY field_name, month, band
 )
 SELECT now.field_name, strftime(now.month, '%Y-%m') AS sale_month, now.row_count,
-       sum((now.share - earlier.share) * ln(now.share / earlier.share)) AS stability_index
+       sum((now.share - earlier.share) * ln(now.share / earlier.share) ORDER BY now.band)
+           AS stability_index
 FROM shares AS now
 JOIN shares AS earlier
     ON now.field_name = earlier.field_name AND now.band = earlier.band

@@ -36,6 +36,11 @@ def _processed_on_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited_feed(spark, data_dir).withColumnRenamed("received_at", PROCESSED_AT)
 
 
+def audit_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the gate: every staged sale with the reason it would get. Nothing is written."""
+    return audited_staging(spark, data_dir)
+
+
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging, clean and quarantine counts, which must add up."""
     staging = read_table(spark, data_dir, "raw_sales")

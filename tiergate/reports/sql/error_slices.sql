@@ -7,7 +7,7 @@ WITH described AS (
 )
 SELECT source_system, received_hour, received_weekday, product, count(*) AS message_count,
        count(rejection_reason) AS rejected_count,
-       (rejected_count / message_count) / (max(all_rejected) / max(all_messages)) AS lift
+       (rejected_count * max(all_messages)) / (message_count * max(all_rejected)) AS lift
 FROM described
 GROUP BY CUBE (source_system, received_hour, received_weekday, product)
 HAVING bit_count(grouping(source_system, received_hour, received_weekday, product)) IN (2, 3)

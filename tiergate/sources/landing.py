@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tiergate.functions.text import matches_wholly
 from tiergate.operators.ordered import with_running_sums
 from tiergate.sources.schemas import SALE_FIELDS, SALE_TYPES, fits_staging
+from tiergate.sources.sizing import sized
 
 BAD_HEADER = "bad_header"
 BAD_RECORD = "bad_record"
@@ -35,17 +36,29 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
 _RECORD = ",".join([f"(?:{_FIELD})"] * len(SALE_FIELDS))
 
 
-def read_dropped_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the text files in a folder, numbered from 1 within each file."""
-    lines = spark.read.text(folder).select(
-        F.col("_metadata.file_name").alias("file_name"),
+def read_dropped_files(
+    spark: SparkSession, folder: str, loaded: DataFrame | None = None
+) -> DataFrame:
+    """The lines of the text files in a folder, numbered from 1 within each file.
+
+    Files whose ``file_name`` is in ``loaded`` are not opened.
+    """
+    # Spark reports names as in a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    text = spark.read.text(folder)
+    if loaded is not None:
+        listing = spark.read.format("binaryFile").load(folder).select(name.alias("file_name"))
+        new_files = listing.join(loaded, "file_name", "left_anti").collect()
+        text = text.where(name.isin([file.file_name for file in new_files]))
+    lines = text.select(
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place_in_block"),
         F.col("value").alias("line_text"),
     )
     order = ["block", "place_in_block"]
     numbered = with_running_sums(lines, ["file_name"], order, {"lines": F.lit(1)})
-    return numbered.select("file_name", F.col("running_lines").alias("line_no"), "line_text")
+    return sized(numbered.select("file_name", F.col("running_lines").alias("line_no"), "line_text"))
 
 
 def _header() -> Column:

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tiergate.operators.lookup import lookup
-from tiergate.sources.buckets import buckets_touched
 from tiergate.sources.publication import Addition, Revision
 from tiergate.sources.sizing import sized
 
@@ -13,12 +13,18 @@ from tiergate.sources.sizing import sized
 def first_deliveries(
     revision: Revision, tables: Sequence[str], delivered: DataFrame, identifier: str, bucket: Column
 ) -> DataFrame:
-    """One row for each delivered id that none of the tables holds yet."""
+    """One row for each delivered id that none of the tables holds yet.
+
+    Only the ids of the touched buckets are read, and only from files whose range overlaps.
+    """
     unique = delivered.dropDuplicates([identifier])
     if not all(table in revision for table in tables):
         return unique
-    stored = revision.read_together(*tables, parts=buckets_touched(delivered, bucket))
-    return unique.join(stored.select(identifier), identifier, "left_anti")
+    extent = delivered.agg(F.collect_set(bucket), F.min(identifier), F.max(identifier))
+    buckets, lowest, highest = extent.first()
+    stored = revision.read_together(*tables, parts=buckets).select(identifier)
+    nearby = stored.where(F.col(identifier).between(lowest, highest))
+    return unique.join(nearby, identifier, "left_anti")
 
 
 def admit(
