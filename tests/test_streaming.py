@@ -1,5 +1,6 @@
 """Streams give the batch answer however they are cut, ordered, repeated or interrupted."""
 
+import os
 import random
 from collections import Counter
 from datetime import datetime, timedelta
@@ -36,6 +37,9 @@ class Inbox:
         folder.mkdir(parents=True, exist_ok=True)
         number = len(list(folder.iterdir()))
         pq.write_table(rows, folder / "_incoming")
+        if number:
+            # Copied files often keep an old modification time.
+            os.utime(folder / "_incoming", (0, 0))
         (folder / "_incoming").rename(folder / f"{number}.parquet")
 
     def send(self, *messages):

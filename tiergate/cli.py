@@ -76,13 +76,16 @@ def audit(
 
 
 def audit_database(
-    spark: SparkSession, source: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    source: str | None = None,
+    run_time: datetime | None = None,
+    identity_columns: bool = False,
 ) -> None:
     """Run the gate in the database at TIERGATE_JDBC_URL, first staging a source if one is given."""
     database = Database.from_environment()
     if database is None:
         raise GateError("set TIERGATE_JDBC_URL, and TIERGATE_JDBC_USER and _PASSWORD if needed")
-    in_database = DatabaseGate(spark, database)
+    in_database = DatabaseGate(spark, database, identity_columns=identity_columns)
     if source:
         in_database.stage(read_staging(spark, source))
     _print(in_database.run(run_time))
@@ -240,6 +243,7 @@ OPTIONS = {
     "closed_at": {"type": datetime.fromisoformat, "help": "sales before this time count as late"},
     "through": {"type": date.fromisoformat, "help": "the last day that is finished"},
     "no_row_numbers": {"action": "store_true", "help": "save the second write that numbers rows"},
+    "identity_columns": {"action": "store_true", "help": "the database numbers the tiers' rows"},
     "audit": {"action": "store_true", "help": "go straight to the tiers instead of staging"},
 }
 

@@ -24,7 +24,7 @@ from tiergate.plans.referential import (
     check_master_data,
 )
 from tiergate.plans.replay import replay_quarantine
-from tiergate.plans.upsert import current_sales, merge_backlog
+from tiergate.plans.upsert import current_sales, merge_backlog, publish_by_sale
 from tiergate.reports.changes import tier_changes
 from tiergate.sales import (
     INVALID_QUANTITY,
@@ -202,9 +202,10 @@ def feed_upsert(
     spark: SparkSession, data_dir: str, destination: str | None = None, loads: int = 2
 ) -> DataFrame:
     """Publish an audit, merge the whole feed into it, and return the rows of the final tiers."""
-    published = _publish_audit(spark, data_dir, destination, numbered=False)
-    merge_backlog(read_table(spark, data_dir, "sales_feed"), published, loads)
-    return current_sales(spark, published).select(*SALE_FIELDS, REASON, "message_id")
+    destination = destination or scratch_folder(spark, "tiers")
+    publish_by_sale(read_table(spark, data_dir, "raw_sales"), destination, REPORTING_TIME)
+    merge_backlog(read_table(spark, data_dir, "sales_feed"), destination, loads)
+    return current_sales(spark, destination).select(*SALE_FIELDS, REASON, "message_id")
 
 
 def late_rows_backfill(

@@ -1,7 +1,8 @@
 """Keeping the tiers current from the feed, without a full refresh.
 
-The first merge moves the published tiers into id buckets and replaces their row numbers with the
-message each row came from, null for staged rows. Later merges rewrite only the buckets they change.
+The tiers are kept in id buckets, and a merge rewrites only the buckets that it changes. In place of
+a row number, each row has the message that it came from, which is null for staged rows. Tiers in
+any other layout are converted by their first merge.
 """
 
 from datetime import datetime
@@ -23,6 +24,16 @@ from tiergate.sources.tiers import TIERS, Layout, Tiers, append_to_tiers, layout
 _COLUMNS = (*SALE_FIELDS, REASON, PROCESSED_AT, *ARRIVAL_ORDER)
 
 
+def publish_by_sale(
+    staging: DataFrame, destination: str, run_time: datetime | None = None
+) -> Publication:
+    """Audit staging and replace both tiers, laid out for merging."""
+    revision = open_publication(staging.sparkSession, destination).revise()
+    rows = _mergeable(stamp(audit_sales(staging), run_time))
+    replace_tiers(revision, rows, Layout.BY_SALE, bucket_of(revision, _sale_number()))
+    return revision.commit()
+
+
 def merge_backlog(
     feed: DataFrame, destination: str, loads: int, run_time: datetime | None = None
 ) -> int:
@@ -83,7 +94,10 @@ def _sale_number() -> Column:
 
 
 def _stored(published: Publication, buckets: list[str] | None) -> DataFrame:
-    rows = Tiers.of(published, buckets).audited()
+    return _mergeable(Tiers.of(published, buckets).audited())
+
+
+def _mergeable(rows: DataFrame) -> DataFrame:
     absent = (name for name in ARRIVAL_ORDER if name not in rows.columns)
     blanks = {name: F.lit(None).cast(FEED[name].dataType) for name in absent}
     return rows.withColumns(blanks).select(*_COLUMNS)

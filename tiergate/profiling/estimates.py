@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.functions.clock import date_of, seconds_between
+from tiergate.functions.draws import Draws
 from tiergate.functions.text import mail_domain
 from tiergate.operators.audit import CLEAN_OUTCOME, classify, outcome
 from tiergate.operators.calendar import trailing_days
@@ -81,9 +82,15 @@ def affected_customers(daily_sketches: DataFrame, days: int = 30) -> DataFrame:
 def sampled_outcomes(
     sales: DataFrame, fraction: float, seed: int, rules: Sequence[Rule] = SALES_RULES
 ) -> DataFrame:
-    """Audit only a random sample, and estimate each outcome's share with its standard error."""
+    """Audit only a random sample, and estimate each outcome's share with its standard error.
+
+    ``sales`` must be read from Parquet files. A row is drawn by its place in its file, so copies
+    are drawn independently and the sample is the same on a cluster of any size.
+    """
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    drawn = sales.where(Draws(seed, place).fraction("sample") < fraction)
     outcomes = dict.fromkeys([*(rule.reason for rule in rules), CLEAN_OUTCOME])
-    sample = classify(sales.sample(fraction, seed), rules).select(outcome().alias("outcome"))
+    sample = classify(drawn, rules).select(outcome().alias("outcome"))
     tallies = (
         F.struct(F.lit(name).alias("outcome"), F.count_if(F.col("outcome") == name).alias("rows"))
         for name in outcomes

@@ -42,7 +42,9 @@ def read_stream(
         folder, separator, name = source.rpartition("/")
         source = f"{folder}{separator}{{{name}}}"
     size = increment_bytes or BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", size).parquet(source)
+    # By default Spark would skip a file that is dated over a week before the newest one.
+    reader = spark.readStream.options(maxBytesPerTrigger=size, maxFileAge="36500d")
+    return reader.schema(schema).parquet(source)
 
 
 def follow(
