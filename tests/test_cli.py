@@ -1,7 +1,9 @@
 import json
+import shlex
 
 import pytest
 
+from tests.odd_tables import HEADER, RECORD
 from tiergate.cli import COMMANDS, main
 
 
@@ -10,7 +12,7 @@ def run(spark, tmp_path, odd_dir, capsys):
     """Run a command line in which ``@`` stands for a new folder and ``%`` for the input tables."""
 
     def invoke(line, status=0):
-        words = [w.replace("@", str(tmp_path)).replace("%", odd_dir) for w in line.split()]
+        words = [w.replace("@", str(tmp_path)).replace("%", odd_dir) for w in shlex.split(line)]
         assert main(words) == status
         return capsys.readouterr().out
 
@@ -23,6 +25,7 @@ def test_from_seed_to_export(run, tmp_path):
     assert report["clean_rows"] + report["quarantined_rows"] == 500
     assert "DEGRADED" in run("dashboard --published @/tiers --output @/dashboard")
     assert "2026-02-01" in run("show --published @/tiers --table quarantine")
+    assert "client_" in run("sql --published @/tiers --statement 'SELECT * FROM raw_sales'")
     run("export --published @/tiers --output @/export")
     assert len(list((tmp_path / "export").iterdir())) == 2
 
@@ -35,6 +38,22 @@ def test_updating_published_tiers(run):
     assert len(run("unused --published @/tiers --keep 1").splitlines()) == 3
 
 
+def test_months_and_the_run_log(run):
+    feed = "--feed %/sales_feed.parquet"
+    assert "1900-01" in run("audit-by-month --source %/raw_sales.parquet --destination @/months")
+    assert "2025-12" in run(f"add-late-sales {feed} --published @/months --closed-at 2026-01-01")
+    logged = run(f"log-runs {feed} --destination @/log --through 2026-01-15")
+    assert "2026-01-15" in logged and "2026-01-27" not in logged
+
+
+def test_from_dropped_files_to_reports(run, tmp_path):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "sales.csv").write_text(f"{HEADER}\n{','.join(RECORD)}\n")
+    run("ingest --drop-folder @/drop --destination @/staging")
+    assert json.loads(run("audit --source @/staging --destination @/tiers"))["clean_rows"] == 1
+    assert "top_products" in run("reports --published @/tiers --output @/reports")
+
+
 def test_following_the_feed(run):
     run("follow --job gate --feed %/sales_feed.parquet --destination @/live --progress @/progress")
     assert "quarantine" in run("show --published @/live")
@@ -42,11 +61,16 @@ def test_following_the_feed(run):
 
 def test_running_a_query_by_name(run):
     assert "Invalid Price" in run("query --name reason_frequency --data-dir % --output @/result")
+    run("query --name reason_frequency --data-dir % --destination @/tables", status=1)
+    run("query --name batch_health_gate --data-dir % --destination @/tables")
+    assert "held" in run("show --published @/tables")
 
 
 def test_a_failure_is_explained_and_sets_the_exit_status(run, caplog):
     run("dashboard --published @/nothing", status=1)
     assert "no table 'clean' is published" in caplog.text
+    run("stage --source %/raw_sales.parquet --destination @/staging", status=1)
+    assert "longer than 100" in caplog.text
 
 
 @pytest.mark.parametrize("command", COMMANDS)

@@ -41,7 +41,11 @@ def test_parts_are_read_cleared_and_compacted_separately(spark, destination):
     revision.clear("numbers", ["odd"])
     revision.compact(most_folders=2)
     assert len(revision.tables["numbers"].folders()) == 1
-    assert bag(revision.commit().read("numbers")) == {(0,): 3, (2,): 3}
+    for _ in range(2):
+        revision.append("numbers", spark.range(1), parity())
+    revision.compact(most_folders=1)
+    assert len(revision.tables["numbers"].folders()) == 2
+    assert bag(revision.commit().read("numbers")) == {(0,): 5, (2,): 3}
 
 
 def test_routing_declares_every_table_and_loses_no_row(spark, destination):

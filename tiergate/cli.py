@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +112,12 @@ def export(spark: SparkSession, published: str, output: str) -> None:
     outputs.export_tiers(spark, published, output)
 
 
+def sql(spark: SparkSession, published: str, statement: str, output: str | None = None) -> None:
+    """Run Spark SQL on the views raw_sales, clean_sales and quarantine_sales of an audit."""
+    outputs.create_views(spark, published)
+    _deliver(spark.sql(statement), "result", output)
+
+
 def ingest(spark: SparkSession, drop_folder: str, destination: str, audit: bool = False) -> None:
     """Load the CSV files that are new in a folder."""
     load = landing.gate_files if audit else landing.ingest_files
@@ -207,13 +214,24 @@ def unused(spark: SparkSession, published: str, keep: int = 2) -> None:
         print(folder)
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
-    """Run a ready-made query on a folder of input tables."""
-    _deliver(ready_made_queries()[name](spark, data_dir), name, output)
+def query(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output: str | None = None,
+    destination: str | None = None,
+) -> None:
+    """Run a ready-made query. One that writes tables keeps them only if given a destination."""
+    run = ready_made_queries()[name]
+    if destination:
+        if "destination" not in inspect.signature(run).parameters:
+            raise GateError(f"{name} writes no tables; store its result with --output")
+        run = partial(run, destination=destination)
+    _deliver(run(spark, data_dir), name, output)
 
 
 COMMANDS = (
-    *(seed, stage, ingest, audit, audit_database, reports, dashboard, export),
+    *(seed, stage, ingest, audit, audit_database, reports, dashboard, export, sql),
     *(merge, replay, audit_by_month, add_late_sales, log_runs),
     *(follow, follow_corrections, follow_batches, query, show, changes, unused),
 )
@@ -238,6 +256,7 @@ OPTIONS = {
     "keep": {"type": int, "help": "how many versions must stay readable (default %(default)s)"},
     "version": {"type": int, "help": "an earlier version in place of the newest"},
     "since": {"type": int, "help": "the version to compare the newest with"},
+    "statement": {"help": "a query in Spark SQL"},
     "table": {"help": "name of a table"},
     "run_time": {"type": datetime.fromisoformat, "help": "processing time to record (default now)"},
     "closed_at": {"type": datetime.fromisoformat, "help": "sales before this time count as late"},

@@ -33,6 +33,9 @@ _HALF_LIFE_DAYS = 45
 # Added to the votes of each cue value, so that one seen only once or long ago is not trusted.
 _DOUBT = 32
 
+# The cue that all sales share, which gives a guess when nothing else is known.
+_ANY_SALE = "any_sale"
+
 
 def _cues() -> dict[str, Column]:
     """Each cue as a hash of its values."""
@@ -45,7 +48,6 @@ def _cues() -> dict[str, Column]:
         "price_range": F.xxhash64(F.floor(F.log1p(price) * 25)),
         "customer_price_range": F.xxhash64(customer, F.floor(F.log1p(price) * 4)),
         "quantity": F.xxhash64("quantity"),
-        "any_sale": F.xxhash64(F.lit(0)),
     }
 
 
@@ -53,7 +55,7 @@ def product_votes(training: DataFrame, as_of: datetime) -> DataFrame:
     """For each ``cue`` and ``value``: the leading ``product`` and its ``confidence``."""
     age = F.datediff(F.lit(as_of.date()), date_of("transaction_date"))
     vote = F.greatest(F.lit(1), F.floor(_FRESH_VOTE * F.pow(0.5, age / _HALF_LIFE_DAYS)))
-    cues = (value.alias(cue) for cue, value in _cues().items())
+    cues = (value.alias(cue) for cue, value in (_cues() | {_ANY_SALE: F.lit(0)}).items())
     return (
         training.select(folded("product_name").alias("product"), vote.alias("vote"), *cues)
         .unpivot(["product", "vote"], None, "cue", "value")
@@ -76,7 +78,8 @@ def with_predicted_product(sales: DataFrame, model: Publication) -> DataFrame:
             F.col("value").alias(f"_{cue}"), F.struct("confidence", "product").alias(f"_by_{cue}")
         )
         guessed = lookup(guessed, votes, [f"_{cue}"])
-    best = F.greatest(*(f"_by_{cue}" for cue in cues))
+    best_seller = model.read(PRODUCT_VOTES, [_ANY_SALE]).select(F.struct("confidence", "product"))
+    best = F.greatest(best_seller.scalar(), *(f"_by_{cue}" for cue in cues))
     return guessed.select(*sales.columns, best["product"].alias("predicted_product"))
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiergate.functions.clock import date_of
@@ -14,42 +14,52 @@ def volume_forecast(
     """Actual against expected rows for each date from ``forecast_from`` to ``last``.
 
     The expectation is a straight trend times a weekday factor, fitted to the dates from ``first``
-    up to the forecast. Days far from their weekday's median are left out of the fit, so that past
-    outages don't bend it. Sales are counted per date first; the windows see only those dates.
+    up to the forecast. Sales are counted per date first; the windows see only those dates.
     """
-    day = F.col("sale_date")
-    calendar = sales.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("sale_date"), F.lit(0).alias("rows")
-    )
-    dated = sales.select(date_of("transaction_date").alias("sale_date"), F.lit(1).alias("rows"))
-    days = (
-        dated.where(day.between(first, last))
+    is_known = F.col("sale_date") < forecast_from
+    days = _daily_counts(sales, first, last)
+    fitted = _with_expectation(_with_usual_rows(days, is_known, tolerance))
+    actual, expected = F.col("actual_rows"), F.col("expected_rows")
+    is_alert = (actual < expected * (1 - tolerance)) | (actual > expected * (1 + tolerance))
+    return fitted.where(~is_known).select("sale_date", actual, expected, is_alert.alias("is_alert"))
+
+
+def _daily_counts(sales: DataFrame, first: date, last: date) -> DataFrame:
+    """One row for every date of the range, also those without sales."""
+    dates = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    calendar = sales.sparkSession.range(1).select(dates.alias("sale_date"), F.lit(0).alias("rows"))
+    return (
+        sales.select(date_of("transaction_date").alias("sale_date"), F.lit(1).alias("rows"))
+        .where(F.col("sale_date").between(first, last))
         .unionByName(calendar)
         .groupBy("sale_date")
         .agg(F.sum("rows").alias("actual_rows"))
+        .withColumn("weekday", F.dayofweek("sale_date"))
+        .withColumn("day", F.datediff("sale_date", F.lit(first)))
     )
 
-    weekday, all_days = Window.partitionBy(F.dayofweek(day)), Window.partitionBy()
-    known = F.when(day < forecast_from, F.col("actual_rows"))
-    level, usual, trend = F.col("level"), F.col("usual"), F.col("trend")
-    elapsed = F.datediff(day, F.lit(first))
+
+def _with_usual_rows(days: DataFrame, is_known: Column, tolerance: float) -> DataFrame:
+    """Add each weekday's median ``level``, and as ``usual`` the known counts that lie near it.
+
+    Leaving out the others keeps past outages and double loads from bending the fit.
+    """
+    known, level = F.when(is_known, F.col("actual_rows")), F.col("level")
     chance_spread = 3 * F.sqrt(level + 1)
-    is_usual = F.abs(known - level) <= level * tolerance + chance_spread
-    relative = F.try_divide(usual, level)
-    line = F.regr_intercept(relative, elapsed).over(all_days) + elapsed * F.regr_slope(
-        relative, elapsed
-    ).over(all_days)
-    factor = F.try_divide(
-        F.sum(usual).over(weekday), F.sum(F.when(usual.isNotNull(), trend)).over(weekday)
-    )
-    fitted = (
-        days.withColumn("level", F.percentile(known, 0.5).over(weekday))
-        .withColumn("usual", F.when(is_usual, known))
-        .withColumn("trend", F.greatest(F.coalesce(line, F.lit(1.0)), F.lit(0.0)))
-        .withColumn("expected_rows", F.round(F.coalesce(trend * factor, F.lit(0.0)), 6))
-    )
+    is_near = F.abs(known - level) <= level * tolerance + chance_spread
+    median = F.percentile(known, 0.5).over(Window.partitionBy("weekday"))
+    return days.withColumn("level", median).withColumn("usual", F.when(is_near, known))
 
-    actual, expected = F.col("actual_rows"), F.col("expected_rows")
-    is_alert = (actual < expected * (1 - tolerance)) | (actual > expected * (1 + tolerance))
-    forecast = fitted.where(day >= forecast_from)
-    return forecast.select(day, actual, expected, is_alert.alias("is_alert"))
+
+def _with_expectation(days: DataFrame) -> DataFrame:
+    """Fit one line through all usual days, then scale it to each weekday's usual total."""
+    all_days, weekday = Window.partitionBy(), Window.partitionBy("weekday")
+    relative = F.try_divide("usual", "level")
+    start = F.regr_intercept(relative, "day").over(all_days)
+    slope = F.regr_slope(relative, "day").over(all_days)
+    trend = F.greatest(F.coalesce(start + slope * F.col("day"), F.lit(1.0)), F.lit(0.0))
+
+    trend_of_usual = F.when(F.isnotnull("usual"), F.col("trend"))
+    factor = F.try_divide(F.sum("usual").over(weekday), F.sum(trend_of_usual).over(weekday))
+    expected = F.round(F.coalesce(F.col("trend") * factor, F.lit(0.0)), 6)
+    return days.withColumn("trend", trend).withColumn("expected_rows", expected)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tiergate.feed import latest_messages
 from tiergate.functions.clock import date_of, moment, month_label
 from tiergate.operators.audit import is_clean, is_rejected, stamp
+from tiergate.operators.lookup import lookup
 from tiergate.sales import audit_sales
 from tiergate.sources.publication import Publication, open_publication
 from tiergate.sources.schemas import SALE_DETAILS, SALE_FIELDS
+from tiergate.sources.sizing import sized
 from tiergate.sources.tiers import Layout, Tiers, append_to_tiers, replace_tiers
 
 UNDATED = "undated"
@@ -43,12 +45,13 @@ def backfill_late_sales(
     latest version, and only once, so running this again adds nothing.
     """
     published = open_publication(feed.sparkSession, destination)
-    stored = Tiers.of(published).audited()
-    late = (
-        latest_messages(feed.where(F.isnotnull("transaction_id")), SALE_DETAILS)
-        .where(F.col("transaction_date") < moment(closed_at))
-        .join(stored.select("transaction_id").distinct(), "transaction_id", "left_anti")
-    )
+    stored_ids = Tiers.of(published).audited().select("transaction_id")
+    latest = latest_messages(feed.where(F.isnotnull("transaction_id")), SALE_DETAILS)
+    candidates = sized(latest.where(F.col("transaction_date") < moment(closed_at)))
+    # The tiers are searched for the candidates, so they are not shuffled when those are few.
+    known = lookup(stored_ids, candidates.select("transaction_id"), ["transaction_id"], "left_semi")
+    late = candidates.join(known.distinct(), "transaction_id", "left_anti")
+
     revision = published.revise()
     append_to_tiers(revision, _tier_rows(late, run_time, True), Layout.BY_MONTH, _month_part())
     return published if revision.tables == published.tables else revision.commit()

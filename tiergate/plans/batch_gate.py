@@ -16,7 +16,7 @@ HELD = "held"
 
 
 def gate_batches(feed: DataFrame, destination: str) -> Publication:
-    """Judge each batch, then send its messages to the tiers or, clean ones too, to ``held``.
+    """Rate each batch, then send its messages to the tiers or, clean ones too, to ``held``.
 
     A run replaces all four tables, so a held batch is released once the feed has repaired it.
     """

@@ -118,7 +118,7 @@ def audit_with_rule_book(staging: DataFrame, book: RuleBook, destination: str) -
         tables |= {prefix + CLEAN: fields, prefix + QUARANTINE: [*fields, "rule_id", REASON]}
     if tables:
         target = F.concat("table_prefix", tier_of_row())
-        revision.route(_judge(staging, book), target, tables)
+        revision.route(_verdicts(staging, book), target, tables)
     revision.notes.update(rule_set_tables=list(tables), skipped_rules=book.skipped)
     stored = revision.commit()
 
@@ -131,7 +131,7 @@ def audit_with_rule_book(staging: DataFrame, book: RuleBook, destination: str) -
     return reduce(DataFrame.unionByName, rejections, nothing)
 
 
-def _judge(staging: DataFrame, book: RuleBook) -> DataFrame:
+def _verdicts(staging: DataFrame, book: RuleBook) -> DataFrame:
     """Each row once per rule set, with the id and reason of the first rule it breaks there."""
     verdicts = []
     for rule_set, members in book.sets.items():

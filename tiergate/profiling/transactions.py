@@ -76,9 +76,9 @@ def id_gaps(rows: DataFrame, column: str = "transaction_id") -> DataFrame:
     linked = with_previous(sized(words), [], ["base"], F.col("highest"), "earlier")
     broken = linked.where((F.col("bits") != -1) | (F.col("earlier") + 1 != F.col("base")))
 
-    offsets = F.filter(
-        F.sequence(F.lit(0), F.lit(63)), lambda offset: F.bit_get("bits", offset) == 1
-    )
+    set_bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.bit_get("bits", bit) == 1)
+    only_bit = F.array((F.col("highest") - F.col("base")).cast("int"))
+    offsets = F.when(F.bit_count("bits") == 1, only_bit).otherwise(set_bits)
     ids = broken.withColumn("offsets", offsets).select("*", F.posexplode("offsets"))
     present = F.col("base") + F.col("col")
     before = F.coalesce(F.col("base") + F.get("offsets", F.col("pos") - 1), "earlier")

@@ -29,6 +29,7 @@ from tiergate.sources.files import Location
 from tiergate.sources.sizing import is_small
 
 _WHOLE = "all"
+_PACKED = "packed"
 _TABLE_COLUMN = "into_table"
 _PART_COLUMN = "into_part"
 _WRITERS_PER_PART = 8
@@ -165,13 +166,16 @@ class Revision(Publication):
             self._add(name, Table(StructType([rows.schema[column] for column in names]), parts))
 
     def compact(self, most_folders: int) -> None:
-        """Rewrite each part that many small appends have scattered over too many folders."""
-        for name, table in list(self.tables.items()):
+        """Pack a part's small appends into one folder once there are too many; only once each."""
+        for name, table in self.tables.items():
+            parts = dict(table.parts)
             for label, folders in table.parts.items():
-                if len(folders) > most_folders:
-                    rows = self.read(name, [label])
-                    self.clear(name, [label])
-                    self.append(name, rows, F.lit(label))
+                loose = [folder for folder in folders if f"-{_PACKED}-" not in folder]
+                if len(loose) > most_folders:
+                    rows = self._rows(Table(table.schema, {label: loose})).hint("rebalance")
+                    packed = [folder for folder in folders if folder not in loose]
+                    parts[label] = [*packed, self._write(_PACKED, rows, [], None)]
+            self.tables[name] = Table(table.schema, parts)
 
     def commit(self) -> Publication:
         """Make all changes visible at once."""

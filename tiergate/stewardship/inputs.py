@@ -13,7 +13,7 @@ from tiergate.sales import EMAIL_PATTERN, SALES_RULES
 from tiergate.sources.schemas import SALE_DETAILS, STAGING
 from tiergate.stewardship.revisions import current_versions
 
-# The records of a table with what is needed to judge them, and the condition of each finding.
+# The records of a table with what is needed to check them, and the condition of each finding.
 Checks = tuple[DataFrame, dict[str, Column]]
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tiergate.feed import latest_messages
 from tiergate.functions.text import names_where
 from tiergate.operators.audit import is_clean
+from tiergate.operators.lookup import lookup
 from tiergate.sales import audit_sales
 from tiergate.sources.schemas import SALE_DETAILS, SALE_FIELDS
+from tiergate.sources.sizing import sized
 
 # Of several staged rows with one id, the greatest in this order is the old version.
 _STAGED_ORDER = ("transaction_date", "product_name", "quantity", "unit_price", "customer_email")
@@ -16,11 +18,12 @@ _STAGED_ORDER = ("transaction_date", "product_name", "quantity", "unit_price", "
 def revision_diff(staging: DataFrame, feed: DataFrame) -> DataFrame:
     """For each sale in the feed: whether and where its latest message differs from staging.
 
-    Both sides are reduced to one row per id before they meet, so repeated ids cannot multiply.
+    Both sides are reduced to one row per id before they are compared, so no id can multiply.
     """
     has_id = F.isnotnull("transaction_id")
     new = latest_messages(feed.where(has_id), SALE_DETAILS)
-    old = _staged_versions(staging.where(has_id))
+    sent_ids = sized(feed.select("transaction_id").distinct())
+    old = _staged_versions(lookup(staging, sent_ids, ["transaction_id"], "left_semi"))
     both = _version(new, "new", "is_clean").join(
         _version(old, "old", "was_clean"), "transaction_id", "left"
     )

@@ -14,7 +14,7 @@ from tiergate.sources.scratch import temporary_scratch
 
 BYTES_PER_CORE = 128 * 1024 * 1024
 
-# A part that has collected more folders than this from small increments is rewritten as one.
+# When a part has collected more folders than this from small increments, they are packed into one.
 MAX_FOLDERS_PER_PART = 32
 
 # PySpark sets up its callbacks on first use, which two threads must not do at the same time.
