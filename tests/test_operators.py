@@ -15,7 +15,7 @@ from tiergate.operators.clipping import sigma_clip
 from tiergate.operators.components import connected_components
 from tiergate.operators.edit_distance import one_edit_links, within_two_edits
 from tiergate.operators.lookup import lookup
-from tiergate.operators.numbering import number_rows
+from tiergate.operators.numbering import write_numbered
 from tiergate.operators.ordered import with_previous, with_running_sums
 from tiergate.operators.quantiles import quantile_cuts
 from tiergate.operators.sampling import stratified_sample
@@ -97,12 +97,25 @@ def test_quantile_cuts_are_the_values_at_their_ranks(spark, either_size):
     )
 
 
-def test_row_numbers_do_not_depend_on_how_files_are_split(spark):
+@pytest.mark.parametrize("cluster_shrinks", [False, True])
+def test_row_numbers_have_no_gaps_even_if_the_splits_change(spark, caplog, cluster_shrinks):
+    written = {}
+
+    def write(table, rows):
+        if cluster_shrinks:
+            spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        written[table] = rows_of(materialize(rows))
+
     stored = materialize(spark.range(0, 500, 1, 7))
-    numbered = sorted(rows_of(number_rows(stored, "number", first=11)))
-    assert [number for number, _ in numbered] == list(range(11, 511))
-    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
-        assert sorted(rows_of(number_rows(stored, "number", first=11))) == numbered
+    target = F.when(F.col("id") % 5 == 0, "few").otherwise("many")
+    numbers = dict.fromkeys(["few", "many", "none"], "number")
+    with settings(spark, {"spark.sql.files.minPartitionNum": "7"}):
+        sizes = write_numbered(stored, target, numbers, write, first=11)
+    assert sizes == {"few": 100, "many": 400, "none": 0}
+    assert ("cached copy" in caplog.text) == cluster_shrinks
+    assert sorted(value for rows in written.values() for _, value in rows) == list(range(500))
+    for table, rows in written.items():
+        assert sorted(number for number, _ in rows) == list(range(11, 11 + sizes[table]))
 
 
 def test_components_of_a_long_chain_a_hub_and_scraps(spark, either_size):

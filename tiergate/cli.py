@@ -261,7 +261,7 @@ OPTIONS = {
     "run_time": {"type": datetime.fromisoformat, "help": "processing time to record (default now)"},
     "closed_at": {"type": datetime.fromisoformat, "help": "sales before this time count as late"},
     "through": {"type": date.fromisoformat, "help": "the last day that is finished"},
-    "no_row_numbers": {"action": "store_true", "help": "save the second write that numbers rows"},
+    "no_row_numbers": {"action": "store_true", "help": "scan staging once in place of three times"},
     "identity_columns": {"action": "store_true", "help": "the database numbers the tiers' rows"},
     "audit": {"action": "store_true", "help": "go straight to the tiers instead of staging"},
 }

@@ -17,6 +17,10 @@ class IncompleteLoadError(GateError):
     """A database table does not hold the number of rows that were sent to it."""
 
 
+class UnstableInputError(GateError):
+    """Reading the same table twice gave different rows, or divided them differently."""
+
+
 class NotPublishedError(GateError):
     """A destination does not hold the requested table."""
 

@@ -40,9 +40,9 @@ def seconds_between(start: Column, end: Column) -> Column:
     return quotient(end - start, duration(timedelta(seconds=1)))
 
 
-def time_slot(time: str, length: timedelta) -> Column:
+def time_slot(time: Column, length: timedelta) -> Column:
     """The number of the slot that a time falls in, when all time is cut into equal slots."""
-    return quotient(F.col(time) - moment(datetime.min), duration(length))
+    return quotient(time - moment(datetime.min), duration(length))
 
 
 def hour_boundaries(start: str, end: str) -> Column:

@@ -31,16 +31,17 @@ def _groups() -> dict[str, Column]:
     }
 
 
-def _measures() -> dict[str, Column]:
-    price, quantity = F.log(F.col("unit_price").cast("double") + 0.01), F.log("quantity")
-    return {"price": price, "quantity": quantity, "amount": price + quantity}
+def _with_logarithms(sales: DataFrame) -> DataFrame:
+    """A cent is added to the price so that a free item has a logarithm."""
+    price = F.log(F.col("unit_price").cast("double") + 0.01)
+    logged = sales.withColumns({"log_price": price, "log_quantity": F.log("quantity")})
+    return logged.withColumn("log_amount", F.col("log_price") + F.col("log_quantity"))
 
 
 def group_profiles(clean: DataFrame) -> DataFrame:
     """Rows, sums and sums of squares for every group of every kind, from one pass."""
-    logs = {f"log_{name}": value for name, value in _measures().items()}
-    groups = _groups()
-    members = clean.withColumns(logs | groups).unpivot(list(logs), list(groups), "kind", "key")
+    groups, logs = _groups(), [f"log_{name}" for name in _PRIOR_VARIANCE]
+    members = _with_logarithms(clean).withColumns(groups).unpivot(logs, list(groups), "kind", "key")
     sums = []
     for name in _PRIOR_VARIANCE:
         value = F.col(f"log_{name}")
@@ -74,22 +75,28 @@ def anomaly_scores(clean: DataFrame) -> DataFrame:
         "customer": _departure("customer", "amount") / 2,
         "time": rarity("month") + rarity("hour") / 2,
     }
-    named = {f"{name}_surprise": F.round(value, 4) for name, value in surprises.items()}
+    named = {f"{name}_surprise": _four_decimals(value) for name, value in surprises.items()}
     ranked = (
         F.struct(F.col(f"{name}_surprise").alias("size"), F.lit(name).alias("name"))
         for name in surprises
     )
-    return sales.withColumns(named).select(
+    scored = _with_logarithms(sales).withColumns(named)
+    return scored.select(
         *SALE_FIELDS,
-        F.round(sum(map(F.col, named)), 4).alias("anomaly_score"),
+        _four_decimals(sum(map(F.col, named))).alias("anomaly_score"),
         F.greatest(*ranked)["name"].alias("main_factor"),
         *named,
     )
 
 
+def _four_decimals(score: Column) -> Column:
+    """Several times faster than Spark's general function, which goes through a decimal."""
+    return F.rint(score * 10_000) / 10_000
+
+
 def _departure(kind: str, measure: str) -> Column:
     """Surprise under a heavy-tailed (Student, three degrees) fit to the group's other sales."""
-    value = _measures()[measure]
+    value = F.col(f"log_{measure}")
     others = F.col(f"{kind}.rows") - 1
     others_sum = F.col(f"{kind}.{measure}_sum") - value
     mean = others_sum / others

@@ -4,6 +4,9 @@ A plain window sorts each group in a single task. Here ordinary groups do just t
 groups are cut into consecutive slices by a range shuffle. Each slice is windowed on its own and
 then receives what the slices before it carry over. The carry table has at most one row per slice
 plus one per hot group, so its size follows the number of partitions and not the data.
+
+A large input is read more than once. Pass ``store=True`` if it is a narrow or costly extract of a
+larger table, to have it computed only once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from tiergate.operators.skew import hot_key_filter
 from tiergate.settings import shuffle_partitions
 from tiergate.sources.scratch import materialize
+from tiergate.sources.sizing import is_small
 
 _SLICE = "_slice"
 _SLICES_PER_PARTITION = 3
@@ -24,7 +28,11 @@ Order = Sequence[Column | str]
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    amounts: Mapping[str, Column],
+    store: bool = False,
 ) -> DataFrame:
     """For each non-null amount, add ``running_<name>`` up to this row and ``total_<name>``.
 
@@ -40,7 +48,7 @@ def with_running_sums(
             | {f"total_{name}": F.sum(amount).over(whole) for name, amount in amounts.items()}
         )
 
-    ordinary, sliced = _slice_hot_groups(rows, keys, order)
+    ordinary, sliced = _slice_hot_groups(rows, keys, order, store)
     result = windowed(ordinary, keys)
     if sliced is None:
         return result
@@ -65,7 +73,12 @@ def with_running_sums(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    store: bool = False,
 ) -> DataFrame:
     """Add the last non-null ``value`` among the earlier rows of the group, in ascending order."""
 
@@ -73,7 +86,7 @@ def with_previous(
         earlier = _before(_window(partition, order))
         return frame.withColumn(name, F.last(value, ignorenulls=True).over(earlier))
 
-    ordinary, sliced = _slice_hot_groups(rows, keys, order)
+    ordinary, sliced = _slice_hot_groups(rows, keys, order, store)
     result = windowed(ordinary, keys)
     if sliced is None:
         return result
@@ -97,9 +110,13 @@ def _before(window: WindowSpec) -> WindowSpec:
 
 
 def _slice_hot_groups(
-    rows: DataFrame, keys: Sequence[str], order: Order
+    rows: DataFrame, keys: Sequence[str], order: Order, store: bool
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups with their slice numbers."""
+    if is_small(rows):
+        return rows, None
+    if store:
+        rows = materialize(rows)
     hot = hot_key_filter(rows, keys)
     if hot is None:
         return rows, None

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.settings import HOT_KEY_ROWS, shuffle_partitions
-from tiergate.sources.sizing import is_small
 
 # The sample is sized so that the smallest hot key shows up about this many times.
 _SIGHTINGS = 200
@@ -19,8 +18,6 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     twice as many hot keys as partitions. They are found in a sample; that decides only how the
     work is divided and never affects a result.
     """
-    if is_small(rows):
-        return None
     spark = rows.sparkSession
     least_rows = HOT_KEY_ROWS.of(spark)
     most_keys = 2 * shuffle_partitions(spark)

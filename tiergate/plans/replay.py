@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tiergate.operators.audit import REASON, is_clean, quarantined_rows
 from tiergate.operators.lookup import lookup
-from tiergate.operators.numbering import number_rows
+from tiergate.operators.numbering import numbered_copies
 from tiergate.sales import audit_sales
-from tiergate.session import run_together
 from tiergate.sources.publication import open_publication
 from tiergate.sources.schemas import SALE_DETAILS, SALE_FIELDS
-from tiergate.sources.scratch import materialize, materialize_measuring
+from tiergate.sources.scratch import materialize_measuring
 from tiergate.sources.tiers import CLEAN, QUARANTINE, ROW_IDS, Layout, Tiers, require_layout
 
 
@@ -52,11 +51,8 @@ def replay_quarantine(corrections: DataFrame, destination: str) -> DataFrame:
     if changes:
         revision = published.revise()
         revision.clear(QUARANTINE)
-        writes = (
-            (CLEAN, _as_clean_rows(replayed.where(is_clean()), tiers.clean)),
-            (QUARANTINE, quarantined_rows(replayed).select(*tiers.quarantine.columns)),
-        )
-        run_together(spark, lambda write: revision.append(*write), writes)
+        revision.append(QUARANTINE, quarantined_rows(replayed).select(*tiers.quarantine.columns))
+        revision.append(CLEAN, _as_clean_rows(replayed.where(is_clean()), tiers.clean))
         revision.commit()
     return replayed.select(*SALE_FIELDS, "old_reason", F.col(REASON).alias("new_reason"), "outcome")
 
@@ -68,4 +64,4 @@ def _as_clean_rows(released: DataFrame, clean: DataFrame) -> DataFrame:
     if row_id not in clean.columns:
         return rows
     (highest,) = clean.agg(F.max(row_id)).first()
-    return number_rows(materialize(rows), row_id, first=(highest or 0) + 1)
+    return numbered_copies(rows, F.lit(CLEAN), {CLEAN: row_id}, first=(highest or 0) + 1)[CLEAN]

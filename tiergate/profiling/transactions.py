@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.functions.clock import duration
+from tiergate.functions.clock import duration, time_slot
 from tiergate.functions.text import folded, names_where
 from tiergate.operators.audit import is_clean
 from tiergate.operators.lookup import lookup
@@ -41,13 +41,23 @@ def double_charge_suspects(clean: DataFrame, within: timedelta = timedelta(minut
 
     Texts are compared and shown folded. Copies of a row need no removing: they sort next to each
     other, and all but the first follow a row with their own id.
+
+    A purchase is ordered one time slot at a time, which splits even a till's best seller. Sales
+    near the end of a slot also appear in the next, only to be compared with.
     """
-    texts = {name: folded(name) for name in ("product_name", "customer_email")}
-    purchase = ["customer_email", "product_name", "quantity", "unit_price"]
+    length = max(timedelta(hours=1), within)
+    own_slot = time_slot(F.col("transaction_date"), length)
+    last_slot = time_slot(F.col("transaction_date") + duration(within), length)
+    sales = (
+        clean.select(*SALE_FIELDS)
+        .withColumns({name: folded(name) for name in ("product_name", "customer_email")})
+        .withColumn("slot", F.explode(F.sequence(own_slot, last_slot)))
+    )
+    purchase = ["slot", "customer_email", "product_name", "quantity", "unit_price"]
     order = ["transaction_date", "transaction_id"]
-    sales = clean.select(*SALE_FIELDS).withColumns(texts)
     return (
         with_previous(sales, purchase, order, F.struct(*order), "previous")
+        .where(F.isnotnull("previous") & (F.col("slot") == own_slot))
         .select(
             *SALE_FIELDS,
             F.col("previous.transaction_id").alias("previous_id"),
@@ -73,7 +83,7 @@ def id_gaps(rows: DataFrame, column: str = "transaction_id") -> DataFrame:
             F.max(identifier).alias("highest"),
         )
     )
-    linked = with_previous(sized(words), [], ["base"], F.col("highest"), "earlier")
+    linked = with_previous(words, [], ["base"], F.col("highest"), "earlier", store=True)
     broken = linked.where((F.col("bits") != -1) | (F.col("earlier") + 1 != F.col("base")))
 
     set_bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.bit_get("bits", bit) == 1)

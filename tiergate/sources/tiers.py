@@ -59,6 +59,10 @@ def tier_of_row(prefix: str = "") -> Column:
     return F.when(is_clean(), prefix + CLEAN).otherwise(prefix + QUARANTINE)
 
 
+def as_stored_in(tier: str, audited: DataFrame) -> DataFrame:
+    return audited.drop(REASON) if tier == CLEAN else audited
+
+
 def tier_columns(columns: list[str], prefix: str = "") -> dict[str, list[str]]:
     """The columns of each tier, given those of the audited rows."""
     return {

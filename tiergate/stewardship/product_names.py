@@ -7,7 +7,6 @@ from tiergate.functions.text import folded
 from tiergate.operators.components import connected_components
 from tiergate.operators.edit_distance import one_edit_links, within_two_edits
 from tiergate.operators.lookup import lookup
-from tiergate.operators.numbering import number_rows
 from tiergate.sources.scratch import materialize
 
 
@@ -42,7 +41,9 @@ def product_name_suggestions(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def product_spelling_clusters(sales: DataFrame) -> DataFrame:
     """Spellings joined by chains of single typos, each cluster named by its commonest spelling."""
-    spellings = number_rows(materialize(spelling_counts(sales)), "node")
+    # The ids are arbitrary, and are stored so that every later step sees the same ones.
+    node = F.monotonically_increasing_id()
+    spellings = materialize(spelling_counts(sales).withColumn("node", node))
     components = connected_components(one_edit_links(spellings, "node", "spelling"))
     members = spellings.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")

@@ -14,7 +14,6 @@ from tiergate.operators.ordered import with_running_sums
 from tiergate.operators.sampling import stratified_sample
 from tiergate.sales import absolute_value
 from tiergate.sources.schemas import SALE_FIELDS
-from tiergate.sources.sizing import sized
 
 # Age bands of open work, each with the age in whole days at which it starts.
 AGE_BANDS = {"0-1": 0, "2-6": 2, "7-13": 7, "14+": 14}
@@ -30,10 +29,11 @@ def review_worklist(audited: DataFrame, cover_percent: int = 80) -> DataFrame:
         REASON, "transaction_id", absolute_value().alias("blocked_value")
     )
     ranked = with_running_sums(
-        sized(blocked.where(value > 0)),
+        blocked.where(value > 0),
         [REASON],
         [value.desc(), "transaction_id"],
         {"rows": F.lit(1), "value": value},
+        store=True,
     )
     # Narrower types leave Spark room to multiply without giving up decimals.
     running, whole = (F.col(n).cast("decimal(33,2)") for n in ("running_value", "total_value"))
@@ -90,10 +90,11 @@ def customer_reject_streaks(audited: DataFrame, least_streak: int = 3) -> DataFr
     )
     rejected = F.col("rejected")
     counted = with_running_sums(
-        sized(sales),
+        sales,
         ["customer_key"],
         ["transaction_date", "rejected"],
         {"clean": (~rejected).cast("int")},
+        store=True,
     )
     stretches = counted.groupBy("customer_key", "running_clean").agg(
         F.count("*").alias("rows"),

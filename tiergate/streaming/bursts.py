@@ -54,7 +54,7 @@ def track_reject_bursts(
 
 def _slots(messages: DataFrame, gap: timedelta) -> DataFrame:
     return (
-        messages.groupBy("source_system", time_slot("received_at", gap).alias("slot"))
+        messages.groupBy("source_system", time_slot(F.col("received_at"), gap).alias("slot"))
         .agg(
             F.min("received_at").alias("burst_start"),
             F.max("received_at").alias("burst_end"),

@@ -13,7 +13,6 @@ from tiergate.sources.buckets import bucket_of, buckets_touched
 from tiergate.sources.publication import Addition, Revision, open_publication
 from tiergate.sources.schemas import FEED
 from tiergate.sources.scratch import temporary_scratch
-from tiergate.sources.sizing import sized
 from tiergate.streaming.ledger import admit, upsert
 from tiergate.streaming.runner import Sink, follow, read_stream
 
@@ -63,8 +62,10 @@ def track_batch_completion(
 def _with_progress(declared: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Add each batch's ``rows`` so far, and ``completed_at`` if they reach the declared number."""
     wanted = lookup(arrivals, declared.select("batch_id", "declared_rows"), ["batch_id"], "inner")
-    moments = sized(wanted.groupBy("batch_id", "declared_rows", "received_at").count())
-    counted = with_running_sums(moments, ["batch_id"], ["received_at"], {"rows": F.col("count")})
+    moments = wanted.groupBy("batch_id", "declared_rows", "received_at").count()
+    counted = with_running_sums(
+        moments, ["batch_id"], ["received_at"], {"rows": F.col("count")}, store=True
+    )
     is_complete = F.col("running_rows") >= F.col("declared_rows")
     progress = counted.groupBy("batch_id").agg(
         F.sum("count").alias("rows"),

@@ -77,14 +77,14 @@ def _side(both: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 def _pairs(messages: DataFrame, corrections: DataFrame, patience: timedelta) -> DataFrame:
     """Joined on a time slot as well as the sale, so a busy sale meets only its near corrections."""
-    own_slot = time_slot("corrected_at", patience)
+    received, corrected = F.col("received_at"), F.col("corrected_at")
+    own_slot = time_slot(corrected, patience)
     candidates = lookup(
-        messages.withColumn("slot", time_slot("received_at", patience)),
+        messages.withColumn("slot", time_slot(received, patience)),
         corrections.withColumn("slot", F.explode(F.array(own_slot - 1, own_slot))),
         ["transaction_id", "slot"],
         "inner",
     )
-    received, corrected = F.col("received_at"), F.col("corrected_at")
     return (
         candidates.where((corrected - received).between(duration(timedelta(0)), duration(patience)))
         .withColumn("wait_seconds", seconds_between(received, corrected))
