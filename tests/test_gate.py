@@ -14,6 +14,7 @@ from tests.brute_force import audited_rows
 from tests.helpers import RUN_TIME, bag, rows_of, sale, sales
 from tiergate.errors import LoadRefusedError, NotPublishedError, SchemaMismatchError
 from tiergate.operators.audit import PROCESSED_AT, REASON
+from tiergate.operators.rules import at_most, complete
 from tiergate.plans import queries
 from tiergate.plans.gate import audit_staging, run_gate
 from tiergate.plans.outputs import export_tiers, write_report_pack
@@ -58,6 +59,16 @@ def test_a_run_reports_its_counts_and_lays_out_both_tables(spark, destination):
     assert tiers.quarantine.columns == ["quarantine_id", *SALE_FIELDS, REASON, PROCESSED_AT]
 
 
+@pytest.mark.parametrize("numbered", [True, False])
+def test_the_gate_works_on_any_table(spark, destination, numbered):
+    parcels = spark.sql("SELECT * FROM VALUES (1, 5), (2, 40), (3, NULL) AS t(id, `net.weight`)")
+    rules = [complete("Incomplete"), at_most("Too Heavy", "net.weight", 30)]
+    run_gate(parcels, destination, rules=rules, numbered=numbered)
+    stored = rows_of(read_tiers(spark, destination).audited(), "id", "`net.weight`", REASON)
+    assert sorted(stored) == [(1, 5, None), (2, 40, "Too Heavy"), (3, None, "Incomplete")]
+    assert rows_of(read_dashboard(spark, destination).figures, "active_rules") == [(2,)]
+
+
 def test_empty_staging_changes_nothing_and_a_good_one_empties_the_quarantine(spark, destination):
     run_gate(sales(spark, sale(), sale(), BAD_SALE), destination, RUN_TIME)
     run_gate(sales(spark), destination)

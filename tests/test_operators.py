@@ -162,6 +162,13 @@ def test_one_edit_links_connect_exactly_the_neighbours(spark):
     assert brute_force.clusters(nodes, links) == brute_force.clusters(nodes, near)
 
 
+def test_a_typo_deep_inside_a_very_long_text_is_found(spark):
+    half = "é🎁ab" * 15_000
+    texts = [half + half, half + "x" + half, half + "yyy" + half]
+    links = one_edit_links(frame(spark, "id text", enumerate(texts)), "id", "text")
+    assert rows_of(links) == [(1, 0)]
+
+
 def test_spelling_clusters_take_their_commonest_spelling(spark, odd_dir, either_size):
     names = (brute_force.fold(r["product_name"] or "") for r in brute_force.audited_rows(odd_dir))
     counts = Counter(filter(None, names))

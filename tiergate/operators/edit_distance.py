@@ -20,17 +20,27 @@ def one_edit_links(texts: DataFrame, identifier: str, text: str) -> DataFrame:
 
     A text's masks have a blank in place of one code point, or between two. Texts that share a mask
     are all one edit from each other, so each is linked to the first of them, not to every other.
-    A mask is shared by at most one text per code point, and travels as a 128-bit hash.
+    A mask is shared by at most one text per code point.
+
+    A mask is stood for by 128 bits: the exclusive-or of a hash of each code point with its place.
+    That can be updated from one mask to the next, so the work is linear in the length of a text.
     """
-    spot = F.col("_spot")
-    head = F.left(F.col(text), F.shiftright(spot, 1))
-    tail = F.substr(F.col(text), F.shiftright(spot + 3, 1))
-    masks = texts.withColumn("_spot", F.explode(F.sequence(F.lit(0), F.length(text) * 2))).select(
-        identifier,
-        F.xxhash64(head, tail).alias("mask_high"),
-        F.xxhash64(F.lit(1), tail, head).alias("mask_low"),
-    )
-    first = F.min(identifier).over(Window.partitionBy("mask_high", "mask_low"))
+    with_end = F.array_append(F.split(text, ""), "")
+    points = texts.repartition(identifier).select(identifier, F.posexplode(with_end))
+    in_order = Window.partitionBy(identifier).orderBy("pos")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    replaced, inserted = [], []
+    for half in ("high", "low"):
+        own, moved = (F.xxhash64(F.lit(half), "col", F.col("pos") + step) for step in (0, 1))
+        not_moved = F.coalesce(F.bit_xor(own.bitwiseXOR(moved)).over(before), F.lit(0))
+        replaced.append(F.bit_xor(own).over(whole).bitwiseXOR(own).alias(half))
+        inserted.append(F.bit_xor(moved).over(whole).bitwiseXOR(not_moved).alias(half))
+    both = points.withColumn("masks", F.array(F.struct(*replaced), F.struct(*inserted)))
+    masks = both.select(identifier, "pos", F.inline("masks"))
+
+    first = F.min(identifier).over(Window.partitionBy("high", "low", "pos"))
     return masks.select(identifier, first.alias("first")).where(F.col(identifier) != F.col("first"))
 
 

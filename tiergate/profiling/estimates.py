@@ -26,7 +26,8 @@ def _sketch(value: Column | str) -> Column:
 
 def domain_customers(clean: DataFrame) -> DataFrame:
     """Rows and approximately how many different customers each mail domain has."""
-    customers = clean.select(F.lower(F.rtrim("customer_email", F.lit("\n"))).alias("customer"))
+    without_line_feed = F.substring_index("customer_email", "\n", 1)
+    customers = clean.select(F.lower(without_line_feed).alias("customer"))
     return customers.groupBy(mail_domain("customer").alias("email_domain")).agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_estimate(_sketch("customer")).alias("customer_estimate"),

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from tiergate.errors import ConcurrentCommitError, NotPublishedError, SchemaMismatchError
 from tiergate.session import run_together
 from tiergate.sources.files import Location
+from tiergate.sources.schemas import empty_table
 from tiergate.sources.sizing import is_small
 
 _WHOLE = "all"
@@ -107,6 +108,8 @@ class Publication:
 
     def _rows(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
         paths = [f"{self.destination}/{folder}" for folder in table.folders(parts)]
+        if not paths:
+            return empty_table(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
 

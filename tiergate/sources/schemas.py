@@ -75,7 +75,8 @@ TABLES = {
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet()
+    blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*blanks).limit(0)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
