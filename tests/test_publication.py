@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, rows_of, settings
 from tiergate.errors import ConcurrentCommitError, NotPublishedError, SchemaMismatchError
+from tiergate.sources.placement import is_scattered
 from tiergate.sources.publication import open_publication, publish, unused_folders
 from tiergate.sources.scratch import materialize, temporary_scratch
 
@@ -56,6 +57,13 @@ def test_routing_declares_every_table_and_loses_no_row(spark, destination):
         revision.route(spark.range(3), parity(), {"even": ["id"]})
 
 
+def test_only_rows_out_of_order_count_as_scattered(spark, as_if_large):
+    numbers = spark.range(10_000, numPartitions=10)
+    assert not is_scattered(numbers, F.floor(F.col("id") / 100))
+    assert is_scattered(numbers, F.col("id") % 100)
+    assert not is_scattered(numbers.limit(0), F.col("id"))
+
+
 def test_mistakes_are_explained(spark, destination):
     published = publish(spark, destination, {"numbers": spark.range(2)})
     with pytest.raises(NotPublishedError):

@@ -13,13 +13,15 @@ from tests.brute_force import audited_rows
 from tests.comparison import assert_matches_sql
 from tests.helpers import RUN_TIME, bag, message, rows_of
 from tests.odd_tables import arrow_table
-from tiergate.definitions import sql_definitions
+from tiergate.definitions import sql_definition, sql_definitions
 from tiergate.operators.audit import PROCESSED_AT, REASON
+from tiergate.plans import upsert
 from tiergate.sources.publication import Revision, open_publication
 from tiergate.sources.schemas import SALE_FIELDS
+from tiergate.sources.tables import read_table
 from tiergate.sources.tiers import read_tiers
 from tiergate.streaming import health, queries, runner
-from tiergate.streaming.gate import route_messages
+from tiergate.streaming.gate import merge_messages, route_messages
 from tiergate.streaming.runner import Sink
 
 STATEMENTS = sql_definitions("tiergate.streaming")
@@ -86,6 +88,17 @@ def test_the_gate_stores_each_message_once_even_if_progress_is_lost(
     )
 
 
+def test_a_merging_stream_ends_where_the_batch_merge_does(spark, odd_dir, inbox, destination):
+    upsert.publish_by_sale(read_table(spark, odd_dir, "raw_sales"), destination)
+    sink = Sink(destination, f"{destination}/progress")
+    for thirds in ([0], [1, 2]):
+        for third in thirds:
+            inbox.deliver_third(odd_dir, third)
+        merge_messages(spark, inbox.feed, sink).awaitTermination()
+    merged = upsert.current_sales(spark, destination).select(*SALE_FIELDS, REASON, "message_id")
+    assert_matches_sql(merged, sql_definition("tiergate.plans", "feed_upsert"), odd_dir)
+
+
 @pytest.mark.parametrize("name", ["stream_health_dashboard", "stream_status_alerts"])
 @pytest.mark.parametrize("commits", [False, True], ids=["before commit", "after commit"])
 def test_a_crash_loses_and_doubles_nothing(spark, inbox, destination, monkeypatch, name, commits):

@@ -15,7 +15,7 @@ from tiergate.operators.audit import REASON
 from tiergate.plans import backfill, configured, history, landing, queries, upsert
 from tiergate.plans.gate import run_gate
 from tiergate.plans.replay import replay_quarantine
-from tiergate.sales import INVALID_PRICE, YEAR_END, audit_sales
+from tiergate.sales import INVALID_PRICE, INVALID_QUANTITY, YEAR_END, audit_sales
 from tiergate.sources.landing import read_dropped_files
 from tiergate.sources.publication import latest_version, open_publication
 from tiergate.sources.schemas import SALE_FIELDS, STAGING
@@ -55,6 +55,15 @@ def test_a_merge_moves_a_sale_and_rewrites_only_its_bucket(spark, destination):
     assert changed_parts(rejected, mended, "clean") == {"0"}
 
 
+def test_a_merge_of_new_sales_rewrites_no_file(spark, destination):
+    before = upsert.publish_by_sale(sales(spark, sale(), sale(transaction_id=None)), destination)
+    new = [message(1, RUN_TIME, transaction_id=None), message(2, RUN_TIME, transaction_id=2)]
+    assert upsert.merge_load(table(spark, "sales_feed", new), destination) == 2
+    after = read_tiers(spark, destination).audited()
+    assert set(Tiers.of(before).audited().inputFiles()) < set(after.inputFiles())
+    assert bag(after, "transaction_id") == {(1,): 1, (2,): 1, (None,): 2}
+
+
 def test_a_backfill_touches_only_its_months_and_only_once(spark, destination):
     march, may = datetime(2025, 3, 1), datetime(2025, 5, 1)
     staging = sales(spark, sale(transaction_date=march), sale(transaction_date=may))
@@ -74,8 +83,38 @@ def test_a_backfill_touches_only_its_months_and_only_once(spark, destination):
     months = sorted(rows_of(backfill.month_accounts(after)))
     assert months == [("2025-03", 2, 0, 1), ("2025-05", 1, 0, 0)]
     assert backfill.backfill_late_sales(feed, destination, YEAR_END).version == after.version
-    with pytest.raises(GateError, match="kept by month"):
-        replay_quarantine(table(spark, "sales_corrections", []), destination)
+
+
+def test_a_backfill_refuses_tiers_that_are_not_kept_by_month(spark, destination):
+    upsert.publish_by_sale(sales(spark, sale()), destination)
+    with pytest.raises(GateError, match="kept by sale"):
+        backfill.backfill_late_sales(table(spark, "sales_feed", []), destination, YEAR_END)
+
+
+def test_a_replay_files_a_released_sale_under_its_corrected_month(spark, destination):
+    may = datetime(2025, 5, 1)
+    staging = sales(spark, sale(), sale(transaction_id=2, transaction_date=None))
+    before = backfill.publish_by_month(staging, destination)
+    fix = (1, RUN_TIME, 2, None, None, None, None, may, None)
+    replay_quarantine(table(spark, "sales_corrections", [fix]), destination)
+    after = open_publication(spark, destination)
+    assert changed_parts(before, after, "clean") == {"2025-05"}
+    assert rows_of(Tiers.of(after, ["2025-05"]).audited(), "transaction_id") == [(2,)]
+    assert Tiers.of(after).quarantine.isEmpty()
+
+
+def test_merges_and_replays_take_turns_on_the_same_tiers(spark, destination):
+    def merge(message_id, quantity):
+        load = table(spark, "sales_feed", [message(message_id, RUN_TIME, quantity=quantity)])
+        upsert.merge_load(load, destination)
+        return rows_of(upsert.current_sales(spark, destination), "quantity", REASON)
+
+    upsert.publish_by_sale(sales(spark, sale()), destination)
+    assert merge(1, quantity=0) == [(0, INVALID_QUANTITY)]
+    fix = (1, RUN_TIME, 1, None, 5, None, None, None, None)
+    replay_quarantine(table(spark, "sales_corrections", [fix]), destination)
+    assert merge(1, quantity=0) == [(5, None)]
+    assert merge(2, quantity=7) == [(7, None)]
 
 
 def test_the_run_log_continues_and_never_changes_an_entry(spark, odd_dir, destination):

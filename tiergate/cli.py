@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 QUERY_PACKAGES = "plans reports profiling stewardship streaming models synthetic".split()
 FEED_MONITORS = {
     "gate": gate.route_messages,
+    "merge": gate.merge_messages,
     "source-health": health.track_source_health,
     "health-windows": health.track_health_windows,
     "status-alerts": health.track_status_alerts,

@@ -13,6 +13,16 @@ def each_message_once(feed: DataFrame, *columns: Column | str) -> DataFrame:
     return feed.select("message_id", *columns).distinct()
 
 
+def sale_number() -> Column:
+    """The id of a sale or, if it has none, that of the message which brought it."""
+    return F.coalesce("transaction_id", "message_id")
+
+
+def sale_identity() -> dict[str, Column]:
+    """Two join keys that tell sales apart without bringing all those without an id together."""
+    return {"sale": sale_number(), "has_id": F.isnotnull("transaction_id")}
+
+
 def latest_messages(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The last message of each sale; a message without a transaction id is a sale of its own.
 

@@ -35,3 +35,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     all_salts = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
     repeated = alike.withColumn(_SALT, F.explode(all_salts))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def narrowed_to(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out the rows whose key is not in ``table``, but only if that takes no shuffle.
+
+    This is a shortcut for rows that are about to be aggregated by key and joined to the table.
+    """
+    wanted = table.select(*keys)
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if is_small(wanted) else rows

@@ -2,25 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.feed import latest_messages
 from tiergate.functions.clock import date_of, moment, month_label
 from tiergate.operators.audit import is_clean, is_rejected, stamp
-from tiergate.operators.lookup import lookup
+from tiergate.operators.lookup import narrowed_to
 from tiergate.sales import audit_sales
 from tiergate.sources.publication import Publication, open_publication
 from tiergate.sources.schemas import SALE_DETAILS, SALE_FIELDS
 from tiergate.sources.sizing import sized
 from tiergate.sources.tiers import Layout, Tiers, append_to_tiers, replace_tiers
 
-UNDATED = "undated"
-
-
-def _month_part() -> Column:
-    return F.coalesce(month_label(date_of("transaction_date")), F.lit(UNDATED))
-
 
 def _tier_rows(sales: DataFrame, run_time: datetime | None, is_late: bool) -> DataFrame:
     audited = stamp(audit_sales(sales.select(*SALE_FIELDS)), run_time)
@@ -32,7 +26,7 @@ def publish_by_month(
 ) -> Publication:
     """Audit staging and replace both tiers, with one part for each month of sale."""
     revision = open_publication(staging.sparkSession, destination).revise()
-    replace_tiers(revision, _tier_rows(staging, run_time, False), Layout.BY_MONTH, _month_part())
+    replace_tiers(revision, _tier_rows(staging, run_time, False), Layout.BY_MONTH)
     return revision.commit()
 
 
@@ -48,12 +42,11 @@ def backfill_late_sales(
     stored_ids = Tiers.of(published).audited().select("transaction_id")
     latest = latest_messages(feed.where(F.isnotnull("transaction_id")), SALE_DETAILS)
     candidates = sized(latest.where(F.col("transaction_date") < moment(closed_at)))
-    # The tiers are searched for the candidates, so they are not shuffled when those are few.
-    known = lookup(stored_ids, candidates.select("transaction_id"), ["transaction_id"], "left_semi")
+    known = narrowed_to(stored_ids, candidates, ["transaction_id"])
     late = candidates.join(known.distinct(), "transaction_id", "left_anti")
 
     revision = published.revise()
-    append_to_tiers(revision, _tier_rows(late, run_time, True), Layout.BY_MONTH, _month_part())
+    append_to_tiers(revision, _tier_rows(late, run_time, True), Layout.BY_MONTH)
     return published if revision.tables == published.tables else revision.commit()
 
 

@@ -10,7 +10,7 @@ from tiergate.sales import audit_sales
 from tiergate.sources.publication import open_publication
 from tiergate.sources.schemas import SALE_DETAILS, SALE_FIELDS
 from tiergate.sources.scratch import materialize_measuring
-from tiergate.sources.tiers import CLEAN, QUARANTINE, ROW_IDS, Layout, Tiers, require_layout
+from tiergate.sources.tiers import CLEAN, QUARANTINE, ROW_IDS, Tiers, layout_of, part_of_row
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -36,23 +36,24 @@ def apply_corrections(quarantine: DataFrame, corrections: DataFrame) -> DataFram
 
 
 def replay_quarantine(corrections: DataFrame, destination: str) -> DataFrame:
-    """Update the tiers of a gate run, and return what became of each quarantined row.
+    """Update published tiers of any layout, and return what became of each quarantined row.
 
     Released rows are appended to the clean table, which is not rewritten; the others stay with
     their new values and reasons. If no row changes, as on a second replay, nothing is committed.
     """
     spark = corrections.sparkSession
     published = open_publication(spark, destination)
-    require_layout(published, Layout.WHOLE)
     tiers = Tiers.of(published)
     replayed, (changes,) = materialize_measuring(
         apply_corrections(tiers.quarantine, corrections), F.count_if("changed")
     )
     if changes:
         revision = published.revise()
+        part = part_of_row(revision, layout_of(published))
+        remaining = quarantined_rows(replayed).select(*tiers.quarantine.columns)
         revision.clear(QUARANTINE)
-        revision.append(QUARANTINE, quarantined_rows(replayed).select(*tiers.quarantine.columns))
-        revision.append(CLEAN, _as_clean_rows(replayed.where(is_clean()), tiers.clean))
+        revision.append(QUARANTINE, remaining, part)
+        revision.append(CLEAN, _as_clean_rows(replayed.where(is_clean()), tiers.clean), part)
         revision.commit()
     return replayed.select(*SALE_FIELDS, "old_reason", F.col(REASON).alias("new_reason"), "outcome")
 

@@ -1,25 +1,35 @@
 """Keeping the tiers current from the feed, without a full refresh.
 
-The tiers are kept in id buckets, and a merge rewrites only the buckets that it changes. In place of
-a row number, each row has the message that it came from, which is null for staged rows. Tiers in
-any other layout are converted by their first merge.
+The tiers are kept in id buckets. New sales are appended, and only the buckets that hold a revised
+sale are rewritten. In place of a row number, each row has the message that it came from, which is
+null for staged rows. Tiers in any other layout are converted by their first merge.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiergate.feed import ARRIVAL_ORDER, latest_messages
+from tiergate.feed import ARRIVAL_ORDER, latest_messages, sale_identity
 from tiergate.functions.clock import moment
 from tiergate.operators.audit import PROCESSED_AT, REASON, stamp
-from tiergate.operators.lookup import lookup
+from tiergate.operators.lookup import lookup, narrowed_to
 from tiergate.sales import audit_sales
-from tiergate.sources.buckets import bucket_of, buckets_touched
-from tiergate.sources.publication import Publication, open_publication
+from tiergate.sources.buckets import buckets_touched
+from tiergate.sources.placement import gathered
+from tiergate.sources.publication import Publication, Revision, open_publication
 from tiergate.sources.schemas import FEED, SALE_DETAILS, SALE_FIELDS
 from tiergate.sources.scratch import materialize_measuring, temporary_scratch
-from tiergate.sources.tiers import TIERS, Layout, Tiers, append_to_tiers, layout_of, replace_tiers
+from tiergate.sources.sizing import is_small, sized
+from tiergate.sources.tiers import (
+    TIERS,
+    Layout,
+    Tiers,
+    append_to_tiers,
+    layout_of,
+    part_of_row,
+    replace_tiers,
+)
 
 _COLUMNS = (*SALE_FIELDS, REASON, PROCESSED_AT, *ARRIVAL_ORDER)
 
@@ -29,8 +39,7 @@ def publish_by_sale(
 ) -> Publication:
     """Audit staging and replace both tiers, laid out for merging."""
     revision = open_publication(staging.sparkSession, destination).revise()
-    rows = _mergeable(stamp(audit_sales(staging), run_time))
-    replace_tiers(revision, rows, Layout.BY_SALE, bucket_of(revision, _sale_number()))
+    replace_tiers(revision, _mergeable(stamp(audit_sales(staging), run_time)), Layout.BY_SALE)
     return revision.commit()
 
 
@@ -56,31 +65,33 @@ def merge_load(load: DataFrame, destination: str, run_time: datetime | None = No
     A sale's latest message replaces all its rows in either tier, unless a message at least as new
     is stored. So loads may come in any order, and repeating one changes nothing.
     """
-    spark = load.sparkSession
-    published = open_publication(spark, destination)
-    revision = published.revise()
-    is_bucketed = layout_of(published) == Layout.BY_SALE
-    bucket = bucket_of(revision, _sale_number())
-
-    with temporary_scratch(spark):
-        news = latest_messages(load, SALE_DETAILS)
-        if is_bucketed:
-            news = _newer_than(news, _stored(published, buckets_touched(load, bucket)))
-        news, (merged, changed) = materialize_measuring(news, F.count("*"), F.collect_set(bucket))
-        if not merged:
-            return 0
-
-        stored = _stored(published, list(changed) if is_bucketed else None)
-        revised = news.select("transaction_id").dropna()
+    revision = open_publication(load.sparkSession, destination).revise()
+    with temporary_scratch(load.sparkSession):
+        merged = merge_into(revision, load, run_time)
+    if merged:
+        revision.compact()
+        revision.commit()
+    return merged
+
+
+def merge_into(revision: Revision, load: DataFrame, run_time: datetime | None = None) -> int:
+    """The work of ``merge_load``, for a caller that commits the revision itself."""
+    is_bucketed = layout_of(revision) == Layout.BY_SALE
+    bucket = part_of_row(revision, Layout.BY_SALE)
+    stored = _stored(revision, buckets_touched(load, bucket) if is_bucketed else None)
+    news, (merged, outdated) = materialize_measuring(
+        _news(load, stored), F.count("*"), F.collect_set(F.when(F.col("revises"), bucket))
+    )
+    if not merged:
+        return 0
+
+    revised = sized(news.where("revises").select("transaction_id"))
+    added = stamp(audit_sales(news.drop("revises")), run_time)
+    if is_bucketed:
+        _rewrite_buckets(revision, list(outdated), revised, added)
+    else:
         kept = lookup(stored, revised, ["transaction_id"], "left_anti")
-        rows = kept.unionByName(stamp(audit_sales(news), run_time))
-        if is_bucketed:
-            for tier in TIERS:
-                revision.clear(tier, changed)
-            append_to_tiers(revision, rows, Layout.BY_SALE, bucket)
-        else:
-            replace_tiers(revision, rows, Layout.BY_SALE, bucket)
-    revision.commit()
+        replace_tiers(revision, kept.unionByName(added), Layout.BY_SALE)
     return merged
 
 
@@ -89,10 +100,6 @@ def current_sales(spark: SparkSession, destination: str) -> DataFrame:
     return _stored(open_publication(spark, destination), None)
 
 
-def _sale_number() -> Column:
-    return F.coalesce("transaction_id", "message_id")
-
-
 def _stored(published: Publication, buckets: list[str] | None) -> DataFrame:
     return _mergeable(Tiers.of(published, buckets).audited())
 
@@ -103,18 +110,32 @@ def _mergeable(rows: DataFrame) -> DataFrame:
     return rows.withColumns(blanks).select(*_COLUMNS)
 
 
-def _newer_than(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """The messages that no stored one supersedes. Both sides have one row per sale."""
-    identity = {"sale": _sale_number(), "has_id": F.isnotnull("transaction_id")}
+def _news(load: DataFrame, stored: DataFrame) -> DataFrame:
+    """The latest messages that no stored one supersedes; ``revises`` marks those of known sales."""
+    identity = sale_identity()
+    keys = list(identity)
     arrival = F.struct(*ARRIVAL_ORDER)
-    versions = (
-        stored.where(F.isnotnull("message_id"))
-        .withColumns(identity)
-        .select(*identity, arrival.alias("stored_arrival"))
-    )
+    concerned = narrowed_to(stored.withColumns(identity), load.withColumns(identity), keys)
+    # The arrival of a staged row is a pair of nulls, which sorts before that of any message.
+    versions = concerned.groupBy(*keys).agg(F.max(arrival).alias("stored_arrival"))
+    messages = latest_messages(load, SALE_DETAILS)
     return (
         messages.withColumns(identity)
-        .join(versions, list(identity), "left")
+        .join(versions, keys, "left")
         .where(F.isnull("stored_arrival") | (arrival > F.col("stored_arrival")))
-        .select(*messages.columns)
+        .select(*messages.columns, F.isnotnull("stored_arrival").alias("revises"))
     )
+
+
+def _rewrite_buckets(
+    revision: Revision, buckets: list[str], revised: DataFrame, added: DataFrame
+) -> None:
+    """While the revised ids can be broadcast, the other rows go from file to file unshuffled."""
+    bucket = part_of_row(revision, Layout.BY_SALE)
+    kept = lookup(_stored(revision, buckets), revised, ["transaction_id"], "left_anti")
+    if not is_small(revised):
+        kept = gathered(kept, bucket)
+    for tier in TIERS:
+        revision.clear(tier, buckets)
+    rows = kept.unionByName(gathered(added, bucket))
+    append_to_tiers(revision, rows, Layout.BY_SALE, gather=False)

@@ -26,14 +26,16 @@ from pyspark.sql.types import StructType
 from tiergate.errors import ConcurrentCommitError, NotPublishedError, SchemaMismatchError
 from tiergate.session import run_together
 from tiergate.sources.files import Location
+from tiergate.sources.placement import gathered
 from tiergate.sources.schemas import empty_table
-from tiergate.sources.sizing import is_small
+
+# When a part has collected more folders than this from small appends, they are packed into one.
+MAX_FOLDERS_PER_PART = 32
 
 _WHOLE = "all"
 _PACKED = "packed"
 _TABLE_COLUMN = "into_table"
 _PART_COLUMN = "into_part"
-_WRITERS_PER_PART = 8
 
 
 @dataclass(frozen=True)
@@ -139,7 +141,7 @@ class Revision(Publication):
 
     def append(self, name: str, rows: DataFrame, part: Column | None = None) -> Addition:
         """Add rows to a table, creating it if absent. ``part`` gives each row's non-null label."""
-        folder = self._write(name, rows, [], part)
+        folder = self._write(name, rows, [], part, gather=True)
         added = Table(rows.schema, self._parts_in(folder, part))
         self._add(name, added)
         return Addition(self._rows(added), list(added.parts))
@@ -154,21 +156,23 @@ class Revision(Publication):
         target: Column,
         columns: Mapping[str, Sequence[str]],
         part: Column | None = None,
+        gather: bool = True,
     ) -> None:
         """Append to several tables in one pass over the rows.
 
         ``target`` names each row's table, and ``columns`` lists the columns of every table.
+        Without ``gather`` the rows are not shuffled by part first, but written where they are.
         """
         unused = set(rows.columns).difference(*columns.values())
         routed = rows.withColumn(_TABLE_COLUMN, target).drop(*unused)
-        written = self._subfolders(self._write("routed", routed, [_TABLE_COLUMN], part))
+        written = self._subfolders(self._write("routed", routed, [_TABLE_COLUMN], part, gather))
         if strays := written.keys() - columns.keys():
             raise ValueError(f"rows were routed to undeclared tables: {sorted(strays)}")
         for name, names in columns.items():
             parts = self._parts_in(written[name], part) if name in written else {}
             self._add(name, Table(StructType([rows.schema[column] for column in names]), parts))
 
-    def compact(self, most_folders: int) -> None:
+    def compact(self, most_folders: int = MAX_FOLDERS_PER_PART) -> None:
         """Pack a part's small appends into one folder once there are too many; only once each."""
         for name, table in self.tables.items():
             parts = dict(table.parts)
@@ -177,7 +181,7 @@ class Revision(Publication):
                 if len(loose) > most_folders:
                     rows = self._rows(Table(table.schema, {label: loose})).hint("rebalance")
                     packed = [folder for folder in folders if folder not in loose]
-                    parts[label] = [*packed, self._write(_PACKED, rows, [], None)]
+                    parts[label] = [*packed, self._write(_PACKED, rows, [], None, gather=False)]
             self.tables[name] = Table(table.schema, parts)
 
     def commit(self) -> Publication:
@@ -200,9 +204,11 @@ class Revision(Publication):
     def _add(self, name: str, added: Table) -> None:
         self.tables[name] = self.tables[name].plus(added) if name in self else added
 
-    def _write(self, label: str, rows: DataFrame, levels: list[str], part: Column | None) -> str:
+    def _write(
+        self, label: str, rows: DataFrame, levels: list[str], part: Column | None, gather: bool
+    ) -> str:
         if part is not None:
-            rows = _gathered_by_part(rows.withColumn(_PART_COLUMN, part))
+            rows = (gathered(rows, part) if gather else rows).withColumn(_PART_COLUMN, part)
             levels = [*levels, _PART_COLUMN]
         folder = f"data/{self.version:08d}-{label}-{uuid4().hex[:12]}"
         rows.write.partitionBy(levels).parquet(f"{self.destination}/{folder}")
@@ -218,17 +224,6 @@ class Revision(Publication):
         return {unquote(n.partition("=")[2]): f"{folder}/{n}" for n in names if "=" in n}
 
 
-def _gathered_by_part(rows: DataFrame) -> DataFrame:
-    """Bring each part to a few tasks, so that not every task writes a file into every part.
-
-    A part starts out with up to eight tasks, and rebalancing splits it further if it is large.
-    """
-    if is_small(rows):
-        return rows.hint("rebalance", _PART_COLUMN)
-    shared = rows.withColumn("_writer", F.spark_partition_id() % _WRITERS_PER_PART)
-    return shared.hint("rebalance", _PART_COLUMN, "_writer").drop("_writer")
-
-
 def _manifest(spark: SparkSession, destination: str, version: int) -> Location:
     return Location(spark, f"{destination}/commits/{version:08d}.json")
 

@@ -9,13 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiergate.errors import GateError
+from tiergate.feed import sale_number
+from tiergate.functions.clock import date_of, month_label
 from tiergate.operators.audit import REASON, is_clean
+from tiergate.sources.buckets import bucket_of
+from tiergate.sources.placement import is_scattered
 from tiergate.sources.publication import Publication, Revision, open_publication
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 TIERS = (CLEAN, QUARANTINE)
 ROW_IDS = {CLEAN: "clean_id", QUARANTINE: "quarantine_id"}
+UNDATED = "undated"
 
 
 class Layout(StrEnum):
@@ -75,39 +80,45 @@ def layout_of(publication: Publication) -> Layout:
     return Layout(publication.notes.get("tier_layout", Layout.WHOLE))
 
 
-def require_layout(publication: Publication, layout: Layout) -> None:
-    """Refuse to update tiers that another job has divided differently."""
-    if CLEAN in publication and layout_of(publication) != layout:
-        raise GateError(
-            f"the tiers at {publication.destination} are kept {layout_of(publication)}, "
-            f"but this job needs them {layout}"
-        )
+def part_of_row(revision: Revision, layout: Layout) -> Column | None:
+    """The label of the part that a row belongs to; None for tiers that are kept whole."""
+    match layout:
+        case Layout.BY_MONTH:
+            return F.coalesce(month_label(date_of("transaction_date")), F.lit(UNDATED))
+        case Layout.BY_SALE:
+            return bucket_of(revision, sale_number())
+        case Layout.BY_MESSAGE:
+            return bucket_of(revision, F.col("message_id"))
+    return None
 
 
 def append_to_tiers(
     revision: Revision,
     audited: DataFrame,
     layout: Layout = Layout.WHOLE,
-    part: Column | None = None,
     prefix: str = "",
+    gather: bool = True,
 ) -> None:
-    """Send each audited row to its tier, and to the ``part`` that the layout gives it."""
-    require_layout(revision, layout)
+    """Send each audited row to its tier and part. Tiers that are divided differently refuse."""
+    if CLEAN in revision and layout_of(revision) != layout:
+        raise GateError(
+            f"the tiers at {revision.destination} are kept {layout_of(revision)}, "
+            f"but this job needs them {layout}"
+        )
     revision.notes["tier_layout"] = layout
-    revision.route(audited, tier_of_row(prefix), tier_columns(audited.columns, prefix), part)
+    columns = tier_columns(audited.columns, prefix)
+    revision.route(audited, tier_of_row(prefix), columns, part_of_row(revision, layout), gather)
 
 
 def replace_tiers(
-    revision: Revision,
-    audited: DataFrame,
-    layout: Layout = Layout.WHOLE,
-    part: Column | None = None,
-    prefix: str = "",
+    revision: Revision, audited: DataFrame, layout: Layout = Layout.WHOLE, prefix: str = ""
 ) -> None:
-    """Replace both tiers, also one that gets no rows."""
+    """Replace both tiers, also one that gets no rows. Rows in a fitting order are not shuffled."""
     for tier in TIERS:
         revision.drop(prefix + tier)
-    append_to_tiers(revision, audited, layout, part, prefix)
+    part = part_of_row(revision, layout)
+    gather = part is not None and is_scattered(audited, part)
+    append_to_tiers(revision, audited, layout, prefix, gather)
 
 
 def publish_tiers(audited: DataFrame, destination: str) -> Tiers:

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.feed import latest_messages
+from tiergate.feed import latest_messages, sale_identity
 from tiergate.functions.clock import duration, moment
 from tiergate.functions.numbers import quotient, total
 from tiergate.functions.text import signature
@@ -57,11 +57,7 @@ def quarantine_backlog(audited_feed: DataFrame, corrections: DataFrame, at: date
         .groupBy(F.col("transaction_id").alias("sale"), F.lit(True).alias("has_id"))
         .agg(F.max("corrected_at").alias("corrected_at"))
     )
-    # Messages without an id match nothing; keying them by message keeps them off one partition.
-    identity = {
-        "sale": F.coalesce("transaction_id", "message_id"),
-        "has_id": F.isnotnull("transaction_id"),
-    }
+    identity = sale_identity()
     open_sales = (
         quarantined_rows(latest)
         .withColumns(identity)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiergate.feed import sale_number
 from tiergate.functions.clock import duration, seconds_between, time_slot
 from tiergate.operators.audit import quarantined_rows
 from tiergate.operators.lookup import lookup
@@ -40,7 +41,7 @@ def track_correction_matches(
     """
 
     def update(revision: Revision, increment: DataFrame) -> None:
-        bucket = bucket_of(revision, F.coalesce("transaction_id", "message_id"))
+        bucket = bucket_of(revision, sale_number())
         earlier = revision.snapshot()
         admissions = (
             (_REJECTED, _side(increment, _MESSAGE), "message_id", bucket),

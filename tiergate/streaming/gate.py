@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiergate.operators.audit import PROCESSED_AT, classify
 from tiergate.operators.rules import Rule
+from tiergate.plans.upsert import merge_into
 from tiergate.sales import SALES_RULES
-from tiergate.sources.buckets import bucket_of
 from tiergate.sources.publication import Revision
 from tiergate.sources.schemas import FEED, SALE_FIELDS
-from tiergate.sources.tiers import TIERS, Layout, append_to_tiers
+from tiergate.sources.tiers import TIERS, Layout, append_to_tiers, part_of_row
 from tiergate.streaming.ledger import first_deliveries
 from tiergate.streaming.runner import Sink, follow, read_stream
 
@@ -26,11 +26,16 @@ def route_messages(
     """
 
     def update(revision: Revision, increment: DataFrame) -> None:
-        bucket = bucket_of(revision, F.col("message_id"))
+        bucket = part_of_row(revision, Layout.BY_MESSAGE)
         fresh = first_deliveries(revision, TIERS, increment, "message_id", bucket)
-        append_to_tiers(revision, classify(fresh, rules), Layout.BY_MESSAGE, bucket)
+        append_to_tiers(revision, classify(fresh, rules), Layout.BY_MESSAGE)
 
     messages = read_stream(spark, source, FEED).select(
         "message_id", *SALE_FIELDS, F.col("received_at").alias(PROCESSED_AT)
     )
     return follow(messages, sink, update)
+
+
+def merge_messages(spark: SparkSession, source: str, sink: Sink) -> StreamingQuery:
+    """Keep published tiers current: each arriving version of a sale replaces the one before."""
+    return follow(read_stream(spark, source, FEED), sink, merge_into)

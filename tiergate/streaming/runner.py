@@ -9,14 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tiergate.sources.files import Location
-from tiergate.sources.publication import Revision, open_publication
+from tiergate.sources.publication import MAX_FOLDERS_PER_PART, Revision, open_publication
 from tiergate.sources.scratch import temporary_scratch
 
 BYTES_PER_CORE = 128 * 1024 * 1024
 
-# When a part has collected more folders than this from small increments, they are packed into one.
-MAX_FOLDERS_PER_PART = 32
-
 # PySpark sets up its callbacks on first use, which two threads must not do at the same time.
 _starting = Lock()
 
