@@ -5,6 +5,8 @@ import pytest
 
 from tests.odd_tables import HEADER, RECORD
 from tiergate.cli import COMMANDS, main
+from tiergate.sources.publication import publish
+from tiergate.sources.tiers import read_tiers
 
 
 @pytest.fixture
@@ -28,6 +30,7 @@ def test_from_seed_to_export(run, tmp_path):
     assert "client_" in run("sql --published @/tiers --statement 'SELECT * FROM raw_sales'")
     run("export --published @/tiers --output @/export")
     assert len(list((tmp_path / "export").iterdir())) == 2
+    run("export --published @/tiers --output @/export", status=1)
 
 
 def test_updating_published_tiers(run):
@@ -38,6 +41,18 @@ def test_updating_published_tiers(run):
     assert len(run("unused --published @/tiers --keep 1").splitlines()) == 3
 
 
+def test_every_proposed_correction_releases_its_sale(run, spark, tmp_path):
+    run("audit --source %/raw_sales.parquet --destination @/tiers")
+    assert "list_price" in run("propose --published @/tiers --data-dir % --output @/fixes")
+    outcomes = run("replay --corrections @/fixes --published @/tiers")
+    assert "released" in outcomes and "still_rejected" not in outcomes
+    assert "content" in run("verify --published @/tiers --version 1")
+
+    swapped = {"clean": read_tiers(spark, f"{tmp_path}/tiers").quarantine.drop("quarantine_id")}
+    publish(spark, f"{tmp_path}/tiers", swapped)
+    assert "false" in run("verify --published @/tiers", status=1)
+
+
 def test_months_and_the_run_log(run):
     feed = "--feed %/sales_feed.parquet"
     assert "1900-01" in run("audit-by-month --source %/raw_sales.parquet --destination @/months")

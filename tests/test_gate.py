@@ -7,12 +7,11 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.brute_force import audited_rows
 from tests.helpers import RUN_TIME, bag, rows_of, sale, sales
-from tiergate.errors import LoadRefusedError, NotPublishedError, SchemaMismatchError
+from tiergate.errors import GateError, LoadRefusedError, NotPublishedError, SchemaMismatchError
 from tiergate.operators.audit import PROCESSED_AT, REASON
 from tiergate.operators.rules import at_most, complete
 from tiergate.plans import queries
@@ -155,7 +154,7 @@ def test_an_empty_tier_is_not_exported_and_exports_are_not_replaced(spark, tmp_p
     folder = tmp_path / "export"
     export_tiers(spark, destination, str(folder))
     assert [path.name for path in folder.iterdir()] == ["validated_sales"]
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(GateError, match="already holds validated_sales"):
         export_tiers(spark, destination, str(folder))
 
 

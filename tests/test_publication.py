@@ -25,6 +25,13 @@ def test_changes_are_invisible_until_committed(spark, destination):
     assert open_publication(spark, destination, version=1).read("numbers").count() == 2
 
 
+def test_the_newest_version_is_found_after_every_commit(spark, destination):
+    for version in range(18):
+        published = open_publication(spark, destination)
+        assert published.version == version
+        published.revise().commit()
+
+
 def test_the_second_of_two_rival_commits_fails(spark, destination):
     late = open_publication(spark, destination).revise()
     late.replace("numbers", spark.range(5))

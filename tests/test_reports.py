@@ -90,3 +90,16 @@ def test_revenue_too_large_for_its_type_is_an_error(spark, ansi):
         pytest.raises(SparkRuntimeException, match="does not fit"),
     ):
         standard.revenue_by_tier(audited).collect()
+
+
+@pytest.mark.parametrize(
+    "report", [standard.top_products, standard.product_error_hotspots, standard.top_email_domains]
+)
+def test_spellings_are_kept_apart_on_request(spark, report):
+    rows = [
+        sale(product_name=name, customer_email=address, quantity=quantity)
+        for name, address in (("Hub", "a@b.co"), ("HUB ", "a@B.CO"))
+        for quantity in (0, 1)
+    ]
+    audited = audit_sales(sales(spark, *rows))
+    assert (report(audited).count(), report(audited, compared=F.col).count()) == (1, 2)

@@ -16,6 +16,7 @@ from tiergate.plans import backfill, configured, history, landing, queries, upse
 from tiergate.plans.gate import run_gate
 from tiergate.plans.replay import replay_quarantine
 from tiergate.sales import INVALID_PRICE, INVALID_QUANTITY, YEAR_END, audit_sales
+from tiergate.sources.buckets import bucket_of, buckets_touched, fix_id_layout
 from tiergate.sources.landing import read_dropped_files
 from tiergate.sources.publication import latest_version, open_publication
 from tiergate.sources.schemas import SALE_FIELDS, STAGING
@@ -51,10 +52,20 @@ def test_a_merge_moves_a_sale_and_rewrites_only_its_bucket(spark, destination):
     rejected, mended = merge(1, quantity=0), merge(2)
     assert rows_of(Tiers.of(rejected).quarantine, "transaction_id") == [(1,)]
     assert Tiers.of(mended).quarantine.isEmpty()
-    assert mended.tables["clean"].parts.keys() == {"0", "2"}
+    assert mended.tables["clean"].parts.keys() == {"0", "36"}
     assert changed_parts(rejected, mended, "clean") == {"0"}
 
 
+@pytest.mark.parametrize("rows", [10**7, 10**13])
+def test_recent_ids_have_buckets_of_their_own_at_any_size(spark, destination, rows):
+    revision = open_publication(spark, destination).revise()
+    fix_id_layout(revision, rows)
+    bucket, step = bucket_of(revision, F.col("id")), rows // 10_000
+    old = buckets_touched(spark.range(0, rows * 8 // 10, step), bucket)
+    recent = buckets_touched(spark.range(rows * 9 // 10, rows, step), bucket)
+    assert set(old).isdisjoint(recent)
+
+
 def test_a_merge_of_new_sales_rewrites_no_file(spark, destination):
     before = upsert.publish_by_sale(sales(spark, sale(), sale(transaction_id=None)), destination)
     new = [message(1, RUN_TIME, transaction_id=None), message(2, RUN_TIME, transaction_id=2)]

@@ -23,7 +23,10 @@ from tiergate.reports.dashboard import read_dashboard
 from tiergate.session import build_session
 from tiergate.sources.database import Database
 from tiergate.sources.publication import open_publication, publish, unused_folders
+from tiergate.sources.scratch import materialize
 from tiergate.sources.tables import read_checked, read_staging
+from tiergate.sources.tiers import read_tiers
+from tiergate.stewardship.queries import proposed_corrections
 from tiergate.streaming import bursts, gate, health, lifecycle
 from tiergate.streaming.completion import track_batch_completion
 from tiergate.streaming.corrections import track_correction_matches
@@ -84,15 +87,17 @@ def audit_database(
     identity_columns: bool = False,
 ) -> None:
     """Run the gate in the database at TIERGATE_JDBC_URL, first staging a source if one is given."""
-    database = Database.from_environment()
-    if database is None:
-        raise GateError("set TIERGATE_JDBC_URL, and TIERGATE_JDBC_USER and _PASSWORD if needed")
-    in_database = DatabaseGate(spark, database, identity_columns=identity_columns)
+    in_database = DatabaseGate(spark, _database(), identity_columns=identity_columns)
     if source:
         in_database.stage(read_staging(spark, source))
     _print(in_database.run(run_time))
 
 
+def snapshot_database(spark: SparkSession, destination: str) -> None:
+    """Copy staging and both tiers out of the database, for reports, the dashboard and exports."""
+    _show(DatabaseGate(spark, _database()).snapshot(destination).row_counts())
+
+
 def reports(spark: SparkSession, published: str, output: str, source: str | None = None) -> None:
     """Write the fifteen standard reports of a published audit."""
     _show(outputs.write_report_pack(spark, published, output, source).row_counts())
@@ -113,6 +118,14 @@ def export(spark: SparkSession, published: str, output: str) -> None:
     outputs.export_tiers(spark, published, output)
 
 
+def verify(spark: SparkSession, published: str, version: int | None = None) -> None:
+    """Check published tiers against their staging and the rules; fail if they disagree."""
+    checks = materialize(outputs.verify_publication(spark, published, version))
+    _show(checks)
+    if not checks.where("NOT passed").isEmpty():
+        raise GateError(f"the tiers at {published} did not pass every check")
+
+
 def sql(spark: SparkSession, published: str, statement: str, output: str | None = None) -> None:
     """Run Spark SQL on the views raw_sales, clean_sales and quarantine_sales of an audit."""
     outputs.create_views(spark, published)
@@ -131,6 +144,13 @@ def merge(spark: SparkSession, feed: str, published: str, loads: int = 1) -> Non
     print(json.dumps({"merged_sales": merged}))
 
 
+def propose(spark: SparkSession, published: str, data_dir: str, output: str) -> None:
+    """Write corrections for the rejected sales that the master data can repair, for a replay."""
+    quarantine = read_tiers(spark, published).quarantine
+    proposed_corrections(spark, data_dir, quarantine, datetime.now()).write.parquet(output)
+    _show(spark.read.parquet(output).groupBy("steward_note").count())
+
+
 def replay(spark: SparkSession, corrections: str, published: str) -> None:
     """Apply corrections to the quarantine and release the sales that now pass."""
     fates = replay_quarantine(read_checked(spark, corrections, "sales_corrections"), published)
@@ -232,8 +252,9 @@ def query(
 
 
 COMMANDS = (
-    *(seed, stage, ingest, audit, audit_database, reports, dashboard, export, sql),
-    *(merge, replay, audit_by_month, add_late_sales, log_runs),
+    *(seed, stage, ingest, audit, audit_database, snapshot_database),
+    *(verify, reports, dashboard, export, sql),
+    *(merge, propose, replay, audit_by_month, add_late_sales, log_runs),
     *(follow, follow_corrections, follow_batches, query, show, changes, unused),
 )
 
@@ -298,6 +319,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _database() -> Database:
+    if database := Database.from_environment():
+        return database
+    raise GateError("set TIERGATE_JDBC_URL, and TIERGATE_JDBC_USER and _PASSWORD if needed")
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")
 

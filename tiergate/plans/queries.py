@@ -16,7 +16,13 @@ from tiergate.plans.configured import audit_with_rule_book, read_rule_book
 from tiergate.plans.database_gate import DatabaseGate
 from tiergate.plans.dedupe import publish_deduplicated
 from tiergate.plans.gate import audit_staging
-from tiergate.plans.outputs import EXPORT_NAMES, export_tiers, refresh_dashboard, write_report_pack
+from tiergate.plans.outputs import (
+    EXPORT_NAMES,
+    export_tiers,
+    refresh_dashboard,
+    verify_publication,
+    write_report_pack,
+)
 from tiergate.plans.referential import (
     ForeignKey,
     LinkedTable,
@@ -111,6 +117,13 @@ def csv_export(spark: SparkSession, data_dir: str, destination: str | None = Non
     return records.select(F.col("tier").alias("export_name"), *_TIER_ROW)
 
 
+def tier_verification(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Publish an audit and check that the stored tiers hold the staged rows, rightly judged."""
+    return verify_publication(spark, _publish_audit(spark, data_dir, destination, numbered=True))
+
+
 def configured_rules_audit(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:

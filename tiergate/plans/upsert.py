@@ -15,7 +15,7 @@ from tiergate.functions.clock import moment
 from tiergate.operators.audit import PROCESSED_AT, REASON, stamp
 from tiergate.operators.lookup import lookup, narrowed_to
 from tiergate.sales import audit_sales
-from tiergate.sources.buckets import buckets_touched
+from tiergate.sources.buckets import buckets_touched, fix_id_layout
 from tiergate.sources.placement import gathered
 from tiergate.sources.publication import Publication, Revision, open_publication
 from tiergate.sources.schemas import FEED, SALE_DETAILS, SALE_FIELDS
@@ -39,6 +39,7 @@ def publish_by_sale(
 ) -> Publication:
     """Audit staging and replace both tiers, laid out for merging."""
     revision = open_publication(staging.sparkSession, destination).revise()
+    fix_id_layout(revision, staging.count())
     replace_tiers(revision, _mergeable(stamp(audit_sales(staging), run_time)), Layout.BY_SALE)
     return revision.commit()
 
@@ -77,6 +78,8 @@ def merge_load(load: DataFrame, destination: str, run_time: datetime | None = No
 def merge_into(revision: Revision, load: DataFrame, run_time: datetime | None = None) -> int:
     """The work of ``merge_load``, for a caller that commits the revision itself."""
     is_bucketed = layout_of(revision) == Layout.BY_SALE
+    if not is_bucketed:
+        fix_id_layout(revision, _stored(revision, None).count())
     bucket = part_of_row(revision, Layout.BY_SALE)
     stored = _stored(revision, buckets_touched(load, bucket) if is_bucketed else None)
     news, (merged, outdated) = materialize_measuring(

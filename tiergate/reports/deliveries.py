@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from tiergate.feed import each_message_once
 from tiergate.functions.clock import date_of, duration, minute_of_day, seconds_between
-from tiergate.functions.numbers import total
-from tiergate.sales import sale_value
+from tiergate.functions.health import health_status
+from tiergate.functions.numbers import percent, total
+from tiergate.operators.audit import REASON, is_clean
+from tiergate.sales import MISSING_VALUES, sale_value
+
+# A sale should be available this long after it was made.
+AVAILABILITY_TARGET = timedelta(hours=24)
 
 
 def batch_control_totals(feed: DataFrame, batches: DataFrame) -> DataFrame:
@@ -40,7 +45,7 @@ def batch_control_totals(feed: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def source_freshness(feed: DataFrame, target: timedelta = timedelta(hours=24)) -> DataFrame:
+def source_freshness(feed: DataFrame, target: timedelta = AVAILABILITY_TARGET) -> DataFrame:
     """Per source and day: messages on time, late, future-dated or undated, and the longest silence.
 
     Silences count in whole seconds, so messages are first reduced to one row per second. The
@@ -86,3 +91,54 @@ def source_freshness(feed: DataFrame, target: timedelta = timedelta(hours=24)) -
     overnight = seconds_between(F.lag("last_at").over(source), F.col("first_at"))
     longest = F.greatest("silence", overnight).alias("max_silence_seconds")
     return days.select("source_system", "received_date", *counts, longest)
+
+
+def source_scorecard(
+    audited_feed: DataFrame, batches: DataFrame, target: timedelta = AVAILABILITY_TARGET
+) -> DataFrame:
+    """One row per source that rates it on five dimensions of quality, to take up with its owner.
+
+    Completeness and timeliness are shares of its messages, validity is the clean share of the
+    complete ones, and uniqueness the share of deliveries that were no repeat. ``reconciled_pct`` is
+    the share of its declared batches that arrived as declared. A share of nothing is null.
+    """
+    delay = F.col("received_at") - F.col("transaction_date")
+    virtues = {
+        "complete": ~F.col(REASON).eqNullSafe(MISSING_VALUES),
+        "clean": is_clean(),
+        "timely": delay.between(duration(timedelta(0)), duration(target)),
+    }
+    sent = (
+        audited_feed.withColumns(virtues)
+        .groupBy("source_system", "message_id", *virtues)
+        .count()
+        .groupBy("source_system")
+        .agg(
+            F.sum("count").alias("deliveries"),
+            F.count("*").alias("message_count"),
+            *(F.count_if(name).alias(name) for name in virtues),
+        )
+    )
+    declared = (
+        batches.join(batch_control_totals(audited_feed, batches), "batch_id")
+        .groupBy("source_system")
+        .agg(
+            F.count("*").alias("declared_batches"),
+            F.count_if(F.col("verdict") == "ok").alias("reconciled"),
+        )
+    )
+    shares = {
+        "completeness_pct": ("complete", "message_count"),
+        "validity_pct": ("clean", "complete"),
+        "uniqueness_pct": ("message_count", "deliveries"),
+        "timeliness_pct": ("timely", "message_count"),
+        "reconciled_pct": ("reconciled", "declared_batches"),
+    }
+    sources = sent.join(declared, "source_system", "full").fillna(0)
+    return sources.select(
+        "source_system",
+        "message_count",
+        "declared_batches",
+        *(percent(F.col(part), F.col(whole)).alias(name) for name, (part, whole) in shares.items()),
+        health_status(F.col("clean"), F.col("message_count")).alias("status"),
+    )

@@ -169,6 +169,12 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.source_freshness(read_table(spark, data_dir, "sales_feed"))
 
 
+def source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness, validity, uniqueness, timeliness and reconciliation of each source."""
+    batches = read_table(spark, data_dir, "load_batches")
+    return deliveries.source_scorecard(audited_feed(spark, data_dir), batches)
+
+
 def quality_cube(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish the feed's outcomes by source and category, replacing the last summary."""
     catalog = read_table(spark, data_dir, "product_catalog")

@@ -1,12 +1,13 @@
 """The fifteen standard reports. Each is one pass over the audited rows.
 
 Every ranking has enough sort keys to be reproducible. Names are grouped regardless of case and
-trailing spaces, and a group is shown under its smallest spelling.
+trailing spaces, and a group is shown under its smallest spelling. Pass ``compared=F.col`` to keep
+all spellings apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.functions.clock import date_of, hour_boundaries
@@ -28,6 +29,8 @@ VALIDATED_REVENUE = "Gold Data (Validated Revenue)"
 BLOCKED_REVENUE = "Quarantine Data (Blocked Revenue)"
 NO_PRODUCT = "NULL_PRODUCT"
 
+Comparison = Callable[[str], Column]
+
 
 def tier_counts(audited: DataFrame) -> DataFrame:
     """One row, even without input: ``total_clean``, ``total_quarantine``, ``total_processed``."""
@@ -79,13 +82,13 @@ def revenue_by_tier(audited: DataFrame) -> DataFrame:
     return sums.unpivot([], None, "data_tier", "total_financial_value")
 
 
-def top_products(audited: DataFrame, limit: int = 5) -> DataFrame:
+def top_products(audited: DataFrame, limit: int = 5, compared: Comparison = folded) -> DataFrame:
     """The products with the highest validated revenue."""
     # Summing per spelling first keeps the pass over the sales in a hash aggregate.
     spellings = clean_rows(audited).groupBy("product_name")
     return (
         spellings.agg(F.sum("quantity").alias("units"), F.sum(sale_value()).alias("revenue"))
-        .groupBy(folded("product_name").alias("product"))
+        .groupBy(compared("product_name").alias("product"))
         .agg(
             F.min("product_name").alias("product_name"),
             F.sum("units").alias("total_units_sold"),
@@ -155,14 +158,16 @@ def recoverable_revenue(audited: DataFrame, reason: str = MALFORMED_EMAIL) -> Da
     )
 
 
-def product_error_hotspots(audited: DataFrame, limit: int = 5) -> DataFrame:
+def product_error_hotspots(
+    audited: DataFrame, limit: int = 5, compared: Comparison = folded
+) -> DataFrame:
     """The pairs of product and reason with the most rejections.
 
     Null names get their label only after grouping, so they never merge with a real name.
     """
     spellings = quarantined_rows(audited).groupBy("product_name", REASON).count()
     return (
-        spellings.groupBy(folded("product_name"), REASON)
+        spellings.groupBy(compared("product_name"), REASON)
         .agg(
             F.coalesce(F.min("product_name"), F.lit(NO_PRODUCT)).alias("product"),
             F.sum("count").alias("total_errors"),
@@ -183,12 +188,14 @@ def daily_throughput(audited: DataFrame) -> DataFrame:
     )
 
 
-def top_email_domains(audited: DataFrame, limit: int = 5) -> DataFrame:
+def top_email_domains(
+    audited: DataFrame, limit: int = 5, compared: Comparison = folded
+) -> DataFrame:
     """The mail domains with the most clean sales. ``customer_count`` counts sales, not people."""
     spellings = clean_rows(audited).groupBy(mail_domain("customer_email").alias("domain"))
     return (
         spellings.agg(F.count("*").alias("sales"), F.sum(sale_value()).alias("revenue"))
-        .groupBy(F.lower("domain"))
+        .groupBy(compared("domain"))
         .agg(
             F.min("domain").alias("email_domain"),
             F.sum("sales").alias("customer_count"),

@@ -12,8 +12,9 @@ class Setting:
     key: str
     default: int
 
-    def of(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.key, str(self.default)))
+    def of(self, spark: SparkSession, fitted: int | None = None) -> int:
+        """The session's value; failing that one ``fitted`` to the data, or else the default."""
+        return int(spark.conf.get(self.key, str(fitted or self.default)))
 
 
 # A key with fewer rows than this is never worth splitting over several tasks.

@@ -5,6 +5,8 @@ whole blocks of consecutive ids, where hashing would make every load touch every
 dealt to a fixed number of buckets in turn, which bounds the number of folders for any ids.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +16,25 @@ from tiergate.sources.publication import Revision
 
 NO_ID = "none"
 
+# Shorter blocks would make files too small to be worth opening.
+_SHORTEST_BLOCK = 250_000
+
+
+def fix_id_layout(revision: Revision, rows: int | None = None) -> dict[str, int]:
+    """The block length and number of buckets, which the first call fixes for the destination.
+
+    For a table of a known number of ``rows``, blocks are as short as they can be while it fills at
+    most half of the buckets. Its recent ids then share no bucket with old ones until it doubles.
+    """
+    buckets = ID_BUCKETS.of(revision.spark)
+    fitted = max(_SHORTEST_BLOCK, ceil(2 * rows / buckets)) if rows else None
+    layout = {"ids_per_block": IDS_PER_BLOCK.of(revision.spark, fitted), "buckets": buckets}
+    return revision.notes.setdefault("id_layout", layout)
+
 
 def bucket_of(revision: Revision, identifier: Column) -> Column:
-    """The bucket label of an id. The first use fixes the layout of the destination for good."""
-    spark = revision.spark
-    layout = revision.notes.setdefault(
-        "id_layout", {"ids_per_block": IDS_PER_BLOCK.of(spark), "buckets": ID_BUCKETS.of(spark)}
-    )
+    """The bucket label of an id."""
+    layout = fix_id_layout(revision)
     bucket = F.pmod(quotient(identifier, layout["ids_per_block"]), F.lit(layout["buckets"]))
     return F.coalesce(bucket.cast("string"), F.lit(NO_ID))
 

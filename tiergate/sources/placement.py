@@ -19,9 +19,7 @@ def is_scattered(rows: DataFrame, part: Column) -> bool:
     if is_small(rows):
         return False
     placed = rows.select(F.spark_partition_id().alias("task"), part.alias("part"))
-    files, tasks = placed.agg(
-        F.approx_count_distinct(F.xxhash64("task", "part")), F.approx_count_distinct("task")
-    ).first()
+    files, tasks = placed.distinct().agg(F.count("*"), F.approx_count_distinct("task")).first()
     return files > tasks * MAX_PARTS_PER_TASK
 
 

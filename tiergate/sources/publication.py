@@ -12,6 +12,7 @@ some of them and carry the rest over untouched.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -229,8 +230,15 @@ def _manifest(spark: SparkSession, destination: str, version: int) -> Location:
 
 
 def latest_version(spark: SparkSession, destination: str) -> int:
-    names = Location(spark, f"{destination}/commits").names()
-    return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+    """Found by bisection, since a stream leaves too many manifests to list them every time."""
+
+    def is_free(version: int) -> bool:
+        return not _manifest(spark, destination, version).exists()
+
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
 
 
 def open_publication(

@@ -16,18 +16,22 @@ from tiergate.sources.sizing import sized
 PLACEHOLDER_CARDS = ("LC-0000000000",)
 
 
-def email_repair(audited: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Match each malformed address to the well-formed account addresses with its signature.
-
-    A repair is proposed only when there is exactly one candidate.
-    """
-    candidates = (
+def address_candidates(accounts: DataFrame) -> DataFrame:
+    """Per ``signature``: how many well-formed account addresses are ``candidates``, and one."""
+    return (
         accounts.select(F.lower("customer_email").alias("address"))
         .where(matches_wholly("address", ascii_first(EMAIL_PATTERN)))
         .distinct()
         .groupBy(F.nullif(signature("address"), F.lit("")).alias("signature"))
         .agg(F.count("*").alias("candidates"), F.min("address").alias("address"))
     )
+
+
+def email_repair(audited: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Match each malformed address to the well-formed account addresses with its signature.
+
+    A repair is proposed only when there is exactly one candidate.
+    """
     malformed = audited.where(F.col(REASON) == MALFORMED_EMAIL).select(
         "transaction_id",
         "customer_email",
@@ -35,7 +39,7 @@ def email_repair(audited: DataFrame, accounts: DataFrame) -> DataFrame:
         signature("customer_email").alias("signature"),
     )
     is_certain = F.col("candidates") == 1
-    return lookup(sized(malformed), candidates, ["signature"]).select(
+    return lookup(sized(malformed), address_candidates(accounts), ["signature"]).select(
         "transaction_id",
         "customer_email",
         F.coalesce("candidates", F.lit(0)).alias("candidate_count"),

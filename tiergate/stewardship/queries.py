@@ -4,9 +4,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiergate.sales import audited_feed, audited_staging, clean_staging
+from tiergate.operators.audit import quarantined_rows
+from tiergate.sales import REPORTING_TIME, audited_feed, audited_staging, clean_staging
 from tiergate.sources.tables import read_table
-from tiergate.stewardship import customers, inputs, list_prices, product_names, revisions, worklists
+from tiergate.stewardship import (
+    customers,
+    inputs,
+    list_prices,
+    product_names,
+    proposals,
+    response_times,
+    revisions,
+    worklists,
+)
 
 BACKLOG_TIME = datetime(2026, 1, 29)
 
@@ -30,6 +40,14 @@ def quarantine_backlog(
     return worklists.quarantine_backlog(audited_feed(spark, data_dir), corrections, report_time)
 
 
+def rejection_response_times(
+    spark: SparkSession, data_dir: str, report_time: datetime = BACKLOG_TIME
+) -> DataFrame:
+    """How many rejected sales of the feed are resent or corrected within an hour, a day, a week."""
+    corrections = read_table(spark, data_dir, "sales_corrections")
+    return response_times.response_times(audited_feed(spark, data_dir), corrections, report_time)
+
+
 def customer_reject_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with three or more rejected sales in a row."""
     return worklists.customer_reject_streaks(audited_staging(spark, data_dir))
@@ -77,6 +95,19 @@ def email_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.email_repair(audited_staging(spark, data_dir), accounts)
 
 
+def proposed_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    quarantine: DataFrame | None = None,
+    at: datetime = REPORTING_TIME,
+) -> DataFrame:
+    """Ready-made corrections for a quarantine, by default that of the folder's staged sales."""
+    if quarantine is None:
+        quarantine = quarantined_rows(audited_staging(spark, data_dir))
+    accounts = read_table(spark, data_dir, "customer_accounts")
+    return proposals.proposed_corrections(quarantine, accounts, _price_history(spark, data_dir), at)
+
+
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that belong to the same customer."""
     return customers.identity_clusters(read_table(spark, data_dir, "customer_accounts"))

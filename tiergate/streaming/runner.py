@@ -50,17 +50,18 @@ def follow(
     update: Callable[[Revision, DataFrame], object],
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that applies ``update``, which must be idempotent, to every increment."""
+    """Start a query that applies ``update``, which must be idempotent, to every increment.
+
+    Each increment builds on the newest version, so other jobs may publish in between.
+    """
     spark = stream.sparkSession
-    published = open_publication(spark, sink.destination)
 
     def publish_increment(increment: DataFrame, _number: int) -> None:
-        nonlocal published
-        revision = published.revise()
+        revision = open_publication(spark, sink.destination).revise()
         with temporary_scratch(spark):
             update(revision, increment)
         revision.compact(MAX_FOLDERS_PER_PART)
-        published = revision.commit()
+        revision.commit()
 
     trigger = {"processingTime": sink.interval} if sink.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
