@@ -179,3 +179,11 @@ def test_the_dashboard_delivers_figures_and_both_charts(spark, destination):
     assert rows_of(panels.figures, "reliability_index", "active_rules") == [(75.0, 4)]
     assert rows_of(panels.rows_per_tier) == [("Validated Data", 3), ("Quarantined Data", 1)]
     assert rows_of(panels.rows_per_reason) == [(INVALID_QUANTITY, 1)]
+
+
+def test_a_run_under_the_least_health_publishes_nothing(spark, destination):
+    half_clean = sales(spark, sale(), sale(quantity=0))
+    run_gate(half_clean, destination, least_health=50)
+    with pytest.raises(LoadRefusedError, match="1 of 2 rows are clean"):
+        run_gate(half_clean, destination, least_health=51)
+    assert latest_version(spark, destination) == 1

@@ -30,6 +30,8 @@ def test_the_newest_version_is_found_after_every_commit(spark, destination):
         published = open_publication(spark, destination)
         assert published.version == version
         published.revise().commit()
+    Path(destination, "commits", "00000001.json").unlink()
+    assert open_publication(spark, destination).version == 18
 
 
 def test_the_second_of_two_rival_commits_fails(spark, destination):

@@ -75,9 +75,10 @@ def audit(
     destination: str,
     run_time: datetime | None = None,
     no_row_numbers: bool = False,
+    least_health: int = 0,
 ) -> None:
     """Audit staging and replace the clean and quarantine tables."""
-    _print(audit_staging(spark, source, destination, run_time, numbered=not no_row_numbers))
+    _print(audit_staging(spark, source, destination, run_time, not no_row_numbers, least_health))
 
 
 def audit_database(
@@ -275,6 +276,7 @@ OPTIONS = {
     "rows": {"type": int, "help": "how many sales (default %(default)s)"},
     "seed": {"type": int, "help": "the same seed gives the same sales"},
     "loads": {"type": int, "help": "commit the feed in this many steps"},
+    "least_health": {"type": int, "help": "publish only if this percentage of the rows is clean"},
     "keep": {"type": int, "help": "how many versions must stay readable (default %(default)s)"},
     "version": {"type": int, "help": "an earlier version in place of the newest"},
     "since": {"type": int, "help": "the version to compare the newest with"},

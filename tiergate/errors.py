@@ -10,7 +10,7 @@ class SchemaMismatchError(GateError):
 
 
 class LoadRefusedError(GateError):
-    """A delivery does not fit its table; the table keeps its earlier contents."""
+    """A delivery does not fit its table or is too faulty; the earlier contents stay."""
 
 
 class IncompleteLoadError(GateError):

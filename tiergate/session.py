@@ -36,6 +36,8 @@ def run_together(
 
     The actions keep the caller's job group, tags and scratch space. The first failure is raised.
     """
+    if at_once == 1:
+        return [action(item) for item in items]
     with ThreadPoolExecutor(at_once) as pool:
         pending = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)

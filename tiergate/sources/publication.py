@@ -235,7 +235,13 @@ def latest_version(spark: SparkSession, destination: str) -> int:
     def is_free(version: int) -> bool:
         return not _manifest(spark, destination, version).exists()
 
-    beyond = 1
+    if Location(spark, destination).is_file():
+        return 0
+    if is_free(1):
+        # Either nothing is published yet, or the oldest manifests have been cleared away.
+        names = Location(spark, f"{destination}/commits").names()
+        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+    beyond = 2
     while not is_free(beyond):
         beyond *= 2
     return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
