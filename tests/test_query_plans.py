@@ -8,6 +8,7 @@ from tiergate.cli import ready_made_queries
 from tiergate.operators.lookup import lookup
 from tiergate.plans.gate import run_gate
 from tiergate.reports import queries, standard
+from tiergate.sources.landing import check_headers
 from tiergate.sources.tables import read_table
 from tiergate.sources.tiers import read_tiers
 
@@ -49,5 +50,12 @@ def test_a_report_reads_only_the_tier_and_column_it_needs(spark, sample_dir, des
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<rejection_reason:string>"]
 
 
+def test_headers_are_found_without_the_text_of_other_lines(spark, sample_dir, plan_of):
+    plan = plan_of(check_headers(read_table(spark, sample_dir, "landing_lines")))
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan)
+    (filters,) = (filters for filters, columns in scans if "line_text" in columns)
+    assert "EqualTo(line_no,1)" in filters
+
+
 def test_a_table_that_fails_the_size_check_is_not_broadcast(spark, as_if_large, plan_of):
     assert "Broadcast" not in plan_of(lookup(spark.range(100), spark.range(10), ["id"]))

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import audited_rows
 from tests.comparison import assert_matches_sql
-from tests.helpers import RUN_TIME, bag, message, rows_of
+from tests.helpers import RUN_TIME, bag, message, rows_of, settings
 from tests.odd_tables import arrow_table
 from tiergate.definitions import sql_definition, sql_definitions
 from tiergate.operators.audit import PROCESSED_AT, REASON
@@ -143,3 +143,11 @@ def test_a_late_message_joins_two_runs_across_a_month_end(spark, inbox, destinat
 
     assert bursts_after(-2, -1, 1, 2) == []
     assert bursts_after(0) == [("web", at(-2), at(2), 5, 50)]
+
+
+def test_source_totals_keep_few_state_files_on_a_wide_cluster(spark, inbox, destination):
+    inbox.send(message(1, RUN_TIME))
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        queries.stream_health_dashboard(spark, str(inbox.folder), destination)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert sum(map(str.isdigit, os.listdir(f"{destination}/progress/state/0"))) == 4

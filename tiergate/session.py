@@ -29,6 +29,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A session with the same SQL settings but for ``options``; the caller's stays as it is."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **options}.items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

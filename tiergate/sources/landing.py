@@ -61,15 +61,23 @@ def read_dropped_files(
     return sized(numbered.select("file_name", F.col("running_lines").alias("line_no"), "line_text"))
 
 
-def _header() -> Column:
-    """Line 1 in lower case and without a byte order mark; null for other lines."""
-    return F.when(F.col("line_no") == 1, F.lower(F.regexp_replace("line_text", r"\A\ufeff", "")))
+def _files(lines: DataFrame) -> DataFrame:
+    """Each file's ``line_count``, and as ``header`` its lower-cased line 1 if that has any text.
+
+    The two are read separately, so that the text of the other lines can be skipped in the scan.
+    """
+    without_mark = F.regexp_replace("line_text", r"\A\ufeff", "")
+    headers = lines.where(F.col("line_no") == 1).select(
+        "file_name", F.nullif(F.lower(without_mark), F.lit("")).alias("header")
+    )
+    sizes = lines.groupBy("file_name").agg(F.count("*").alias("line_count"))
+    return sizes.join(headers, "file_name", "left")
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """One row per file: whether it starts with the sale field names in their proper order."""
-    is_expected = _header().eqNullSafe(",".join(SALE_FIELDS))
-    return lines.groupBy("file_name").agg(F.bool_or(is_expected).alias("has_header"))
+    is_expected = F.col("header").eqNullSafe(",".join(SALE_FIELDS))
+    return _files(lines).select("file_name", is_expected.alias("has_header"))
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -125,11 +133,8 @@ def _typed(name: str, text: Column) -> Column:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """For each file, how its header departs from the sale field names, and its length."""
-    files = lines.groupBy("file_name", F.nullif(_header(), F.lit("")).alias("header")).count()
-    files = files.groupBy("file_name").agg(
-        F.coalesce(F.split(F.max("header"), ","), F.array().cast("array<string>")).alias("names"),
-        F.sum("count").alias("line_count"),
-    )
+    no_names = F.array().cast("array<string>")
+    files = _files(lines).withColumn("names", F.coalesce(F.split("header", ","), no_names))
     names, expected = F.col("names"), F.lit(list(SALE_FIELDS))
     verdict = (
         F.when(names == expected, "ok")

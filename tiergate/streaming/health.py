@@ -11,7 +11,7 @@ from tiergate.functions.health import OPTIMAL, health_status, reliability_index
 from tiergate.functions.numbers import percent, total
 from tiergate.operators.audit import REASON, is_clean
 from tiergate.sales import audit_sales, blocked_value
-from tiergate.session import run_together
+from tiergate.session import run_together, sibling_session
 from tiergate.sources.buckets import bucket_of
 from tiergate.sources.publication import Revision
 from tiergate.sources.schemas import FEED
@@ -26,13 +26,17 @@ STATUS_ALERTS = "status_alerts"
 _COUNTED = "counted_messages"
 
 
-def track_source_health(spark: SparkSession, source: str, sink: Sink) -> StreamingQuery:
+def track_source_health(
+    spark: SparkSession, source: str, sink: Sink, state_partitions: int = 4
+) -> StreamingQuery:
     """Keep one row of health figures per source. Every delivery counts, repeated ones too.
 
-    The running totals are one row of operator state per source, which Spark checkpoints.
+    The running totals are one row of operator state per source, which Spark checkpoints. It would
+    save a state file per shuffle partition on every increment, so the query gets only a few.
     """
+    session = sibling_session(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
     totals = (
-        audit_sales(read_stream(spark, source, FEED))
+        audit_sales(read_stream(session, source, FEED))
         .groupBy("source_system")
         .agg(
             F.count_if(is_clean()).alias("total_clean"),
