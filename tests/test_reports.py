@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import RUN_TIME, rows_of, sale, sales, settings
 from tiergate.functions.numbers import display_percent, percent
 from tiergate.operators.audit import REASON, stamp
+from tiergate.profiling.transactions import out_of_sequence
 from tiergate.reports import dashboard, standard
 from tiergate.sales import MISSING_VALUES, audit_sales
 
@@ -103,3 +104,15 @@ def test_spellings_are_kept_apart_on_request(spark, report):
     ]
     audited = audit_sales(sales(spark, *rows))
     assert (report(audited).count(), report(audited, compared=F.col).count()) == (1, 2)
+
+
+def test_dates_are_judged_by_their_neighbours_and_copies_get_no_extra_say(spark):
+    def dated(number, days):
+        return sale(transaction_id=number, transaction_date=RUN_TIME + timedelta(days=days))
+
+    rows = [*(dated(number, 0) for number in range(20)), dated(20, 2), dated(21, 3), dated(999, 50)]
+    found = out_of_sequence(sales(spark, *rows, *[dated(22, -40)] * 100, (None,) * 6))
+    assert sorted(rows_of(found, "transaction_id", "finding", "usual_date")) == [
+        (21, "dated_ahead", RUN_TIME.date()),
+        (22, "booked_late", RUN_TIME.date()),
+    ]

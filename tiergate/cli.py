@@ -44,6 +44,13 @@ FEED_MONITORS = {
     "lifecycles": lifecycle.track_lifecycles,
     "reject-bursts": bursts.track_reject_bursts,
 }
+COMMANDS: list[Callable[..., None]] = []
+
+
+def _command(function: Callable[..., None]) -> Callable[..., None]:
+    """Offer a function under its dashed name, with its docstring as help."""
+    COMMANDS.append(function)
+    return function
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -57,6 +64,7 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+@_command
 def seed(
     spark: SparkSession, destination: str, rows: int = DEFAULT_SEED_ROWS, seed: int = 0
 ) -> None:
@@ -64,11 +72,13 @@ def seed(
     _print(staging.seed_staging(spark, destination, rows, seed))
 
 
+@_command
 def stage(spark: SparkSession, source: str, destination: str) -> None:
     """Replace the contents of a staging table with a Parquet delivery."""
     _print(staging.refresh_staging(spark.read.parquet(source), destination))
 
 
+@_command
 def audit(
     spark: SparkSession,
     source: str,
@@ -81,6 +91,7 @@ def audit(
     _print(audit_staging(spark, source, destination, run_time, not no_row_numbers, least_health))
 
 
+@_command
 def audit_database(
     spark: SparkSession,
     source: str | None = None,
@@ -94,16 +105,19 @@ def audit_database(
     _print(in_database.run(run_time))
 
 
+@_command
 def snapshot_database(spark: SparkSession, destination: str) -> None:
     """Copy staging and both tiers out of the database, for reports, the dashboard and exports."""
     _show(DatabaseGate(spark, _database()).snapshot(destination).row_counts())
 
 
+@_command
 def reports(spark: SparkSession, published: str, output: str, source: str | None = None) -> None:
     """Write the fifteen standard reports of a published audit."""
     _show(outputs.write_report_pack(spark, published, output, source).row_counts())
 
 
+@_command
 def dashboard(spark: SparkSession, published: str, output: str | None = None) -> None:
     """Show the health figures and chart data, and publish them if an output is given."""
     if output:
@@ -114,11 +128,13 @@ def dashboard(spark: SparkSession, published: str, output: str | None = None) ->
         _show(panel)
 
 
+@_command
 def export(spark: SparkSession, published: str, output: str) -> None:
     """Export both tiers as CSV."""
     outputs.export_tiers(spark, published, output)
 
 
+@_command
 def verify(spark: SparkSession, published: str, version: int | None = None) -> None:
     """Check published tiers against their staging and the rules; fail if they disagree."""
     checks = materialize(outputs.verify_publication(spark, published, version))
@@ -127,24 +143,28 @@ def verify(spark: SparkSession, published: str, version: int | None = None) -> N
         raise GateError(f"the tiers at {published} did not pass every check")
 
 
+@_command
 def sql(spark: SparkSession, published: str, statement: str, output: str | None = None) -> None:
     """Run Spark SQL on the views raw_sales, clean_sales and quarantine_sales of an audit."""
     outputs.create_views(spark, published)
     _deliver(spark.sql(statement), "result", output)
 
 
+@_command
 def ingest(spark: SparkSession, drop_folder: str, destination: str, audit: bool = False) -> None:
     """Load the CSV files that are new in a folder."""
     load = landing.gate_files if audit else landing.ingest_files
     _show(load(landing.pending_lines(spark, drop_folder, destination), destination).row_counts())
 
 
+@_command
 def merge(spark: SparkSession, feed: str, published: str, loads: int = 1) -> None:
     """Merge new and revised sales into published tiers."""
     merged = upsert.merge_backlog(read_checked(spark, feed, "sales_feed"), published, loads)
     print(json.dumps({"merged_sales": merged}))
 
 
+@_command
 def propose(spark: SparkSession, published: str, data_dir: str, output: str) -> None:
     """Write corrections for the rejected sales that the master data can repair, for a replay."""
     quarantine = read_tiers(spark, published).quarantine
@@ -152,18 +172,21 @@ def propose(spark: SparkSession, published: str, data_dir: str, output: str) ->
     _show(spark.read.parquet(output).groupBy("steward_note").count())
 
 
+@_command
 def replay(spark: SparkSession, corrections: str, published: str) -> None:
     """Apply corrections to the quarantine and release the sales that now pass."""
     fates = replay_quarantine(read_checked(spark, corrections, "sales_corrections"), published)
     _show(fates.groupBy("outcome").count())
 
 
+@_command
 def audit_by_month(spark: SparkSession, source: str, destination: str) -> None:
     """Audit staging into tiers that are kept by month of sale."""
     published = backfill.publish_by_month(read_staging(spark, source), destination)
     _show(backfill.month_accounts(published).orderBy("sale_month"))
 
 
+@_command
 def add_late_sales(spark: SparkSession, feed: str, published: str, closed_at: datetime) -> None:
     """Add the feed's late sales to tiers that are kept by month."""
     messages = read_checked(spark, feed, "sales_feed")
@@ -171,12 +194,14 @@ def add_late_sales(spark: SparkSession, feed: str, published: str, closed_at: da
     _show(months.orderBy("sale_month"))
 
 
+@_command
 def log_runs(spark: SparkSession, feed: str, destination: str, through: date | None = None) -> None:
     """Append the days of the feed that are not logged yet to the permanent run log."""
     logged = history.log_daily_runs(read_checked(spark, feed, "sales_feed"), destination, through)
     _show(logged.read(history.RUN_LOG).orderBy("run_date", ascending=False))
 
 
+@_command
 def follow(
     spark: SparkSession,
     job: str,
@@ -185,10 +210,11 @@ def follow(
     progress: str,
     interval: str | None = None,
 ) -> None:
-    """Run the gate or a monitor on the feed as a stream."""
+    """Run the gate, the merge or a monitor on the feed as a stream."""
     FEED_MONITORS[job](spark, feed, Sink(destination, progress, interval)).awaitTermination()
 
 
+@_command
 def follow_corrections(
     spark: SparkSession,
     feed: str,
@@ -202,6 +228,7 @@ def follow_corrections(
     track_correction_matches(spark, feed, corrections, sink).awaitTermination()
 
 
+@_command
 def follow_batches(
     spark: SparkSession,
     feed: str,
@@ -216,6 +243,7 @@ def follow_batches(
     track_batch_completion(spark, feed, declared, sink).awaitTermination()
 
 
+@_command
 def show(
     spark: SparkSession, published: str, table: str | None = None, version: int | None = None
 ) -> None:
@@ -224,18 +252,21 @@ def show(
     _show(publication.read(table) if table else publication.row_counts())
 
 
+@_command
 def changes(spark: SparkSession, published: str, since: int, output: str | None = None) -> None:
     """List the sales that the tiers have gained and lost since an earlier version."""
     versions = (open_publication(spark, published, version) for version in (since, None))
     _deliver(tier_changes(*versions), "tier_changes", output)
 
 
+@_command
 def unused(spark: SparkSession, published: str, keep: int = 2) -> None:
     """List the data folders that only older versions need. Nothing is deleted."""
     for folder in unused_folders(spark, published, keep):
         print(folder)
 
 
+@_command
 def query(
     spark: SparkSession,
     name: str,
@@ -252,13 +283,6 @@ def query(
     _deliver(run(spark, data_dir), name, output)
 
 
-COMMANDS = (
-    *(seed, stage, ingest, audit, audit_database, snapshot_database),
-    *(verify, reports, dashboard, export, sql),
-    *(merge, propose, replay, audit_by_month, add_late_sales, log_runs),
-    *(follow, follow_corrections, follow_batches, query, show, changes, unused),
-)
-
 # Every parameter of a command becomes the option of the same name.
 OPTIONS = {
     "source": {"help": "staged sales: Parquet data or a published staging table"},

@@ -31,6 +31,7 @@ from tiergate.plans.referential import (
 )
 from tiergate.plans.replay import replay_quarantine
 from tiergate.plans.upsert import current_sales, merge_backlog, publish_by_sale
+from tiergate.reports import rule_effects
 from tiergate.reports.changes import tier_changes
 from tiergate.sales import (
     INVALID_QUANTITY,
@@ -133,6 +134,13 @@ def configured_rules_audit(
     return audit_with_rule_book(sales, book, destination or scratch_folder(spark, "rule-sets"))
 
 
+def rule_set_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of every stored rule set, to find rules that catch nothing. Nothing is written."""
+    sales = read_table(spark, data_dir, "raw_sales")
+    book = read_rule_book(read_table(spark, data_dir, "quality_rules"), sales.schema)
+    return rule_effects.rule_set_review(sales, book.sets)
+
+
 def referential_audit(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:

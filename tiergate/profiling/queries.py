@@ -47,6 +47,11 @@ def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.id_gaps(read_table(spark, data_dir, "raw_sales"))
 
 
+def out_of_sequence_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose date does not fit their place in the booking order."""
+    return transactions.out_of_sequence(read_table(spark, data_dir, "raw_sales"))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales whose price is implausible for their product."""
     return prices.price_outliers(clean_staging(spark, data_dir))

@@ -1,11 +1,12 @@
-"""Sales that came twice, and sales that never came."""
+"""Sales that came twice, out of turn, or never."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.functions.clock import duration, time_slot
+from tiergate.functions.clock import date_of, duration, time_slot
+from tiergate.functions.numbers import quotient
 from tiergate.functions.text import folded, names_where
 from tiergate.operators.audit import is_clean
 from tiergate.operators.lookup import lookup
@@ -68,6 +69,43 @@ def double_charge_suspects(clean: DataFrame, within: timedelta = timedelta(minut
     )
 
 
+def out_of_sequence(
+    sales: DataFrame, block_ids: int = 128, least_ids: int = 16, grace_days: int = 2
+) -> DataFrame:
+    """Sales dated far from those with neighbouring ids: ``booked_late`` or ``dated_ahead``.
+
+    Ids are given in booking order, so a block of them spans a short time. A date is off if it lies
+    beyond the block's middle half by three times that half's length plus ``grace_days``. Each id
+    counts once, so no block is larger than ``block_ids``; those under ``least_ids`` are not judged.
+    """
+    identifier, day = F.col("transaction_id"), date_of("transaction_date")
+    blocks = (
+        sales.dropna(subset=["transaction_id", "transaction_date"])
+        .groupBy(identifier)
+        .agg(F.min(day).alias("first"), F.max(day).alias("last"))
+        .groupBy(identifier - F.pmod(identifier, F.lit(block_ids)))
+        .agg(F.sort_array(F.collect_list(F.struct("first", "last", identifier))).alias("sales"))
+        .where(F.size("sales") >= least_ids)
+    )
+    quartiles = {
+        name: F.col("sales")[quotient(F.size("sales") * quarters, 4).cast("int")]["first"]
+        for quarters, name in enumerate(("early", "usual_date", "late"), 1)
+    }
+    margin = 3 * F.datediff("late", "early") + grace_days
+    findings = {
+        "booked_late": F.when(F.datediff("early", "first") > margin, F.col("first")),
+        "dated_ahead": F.when(F.datediff("last", "late") > margin, F.col("last")),
+    }
+    return (
+        blocks.withColumns(quartiles)
+        .select(*quartiles, F.inline("sales"))
+        .withColumns(findings)
+        .unpivot(["transaction_id", "usual_date"], list(findings), "finding", "sale_date")
+        .dropna(subset="sale_date")
+        .select("transaction_id", "finding", "sale_date", "usual_date")
+    )
+
+
 def id_gaps(rows: DataFrame, column: str = "transaction_id") -> DataFrame:
     """The ranges of numbers between the smallest and largest id that no row has.
 

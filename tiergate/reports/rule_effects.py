@@ -1,17 +1,25 @@
 """What each rule contributes, and what would happen if the rules changed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tiergate.functions.numbers import total, total_count
 from tiergate.operators.audit import first_broken, flag, outcome
 from tiergate.operators.rules import Rule
 from tiergate.sales import SALES_RULES, absolute_value
+from tiergate.sources.schemas import ID, TEXT, schema_of
 
 SALES_FLAGS = ("breaks_completeness", "breaks_quantity", "breaks_price", "breaks_email")
 
+# The rules of each set in order of priority, under ids that no two sets share.
+RuleSets = Mapping[str, Mapping[int, Rule]]
+
+_TALLIES = ("reached_rows", "rejected_rows", "violating_rows", "sole_rows")
+_STEP = schema_of(rule_set=TEXT, rule_id=ID, rule_name=TEXT, **dict.fromkeys(_TALLIES, ID))
+
 
 def rule_flags(sales: DataFrame, rules: Sequence[Rule] = SALES_RULES) -> DataFrame:
     """Every sale with one flag for each of the four rules, showing all of its faults at once."""
@@ -24,29 +32,43 @@ def rule_funnel(rows: DataFrame, rules: Sequence[Rule] = SALES_RULES) -> DataFra
     A row has one rejection reason, so earlier rules hide part of what later ones would catch;
     ``sole_rows`` is what dropping the rule would release.
     """
-    flags = {f"breaks_{priority}": rule for priority, rule in enumerate(rules, 1)}
+    steps = _funnels(rows, {"": dict(enumerate(rules, 1))})
+    return steps.select(F.col("rule_id").cast("int").alias("priority"), "rule_name", *_TALLIES)
+
+
+def rule_set_review(rows: DataFrame, sets: RuleSets) -> DataFrame:
+    """The funnel of every rule set from one scan, with a ``verdict`` on each rule.
+
+    A rule that ``never_fires`` is broken by no row, a ``shadowed`` one only by rows that earlier
+    rules reject, and a ``redundant`` one only by rows that some other rule would reject too.
+    """
+    verdict = (
+        F.when(F.col("violating_rows") == 0, "never_fires")
+        .when(F.col("rejected_rows") == 0, "shadowed")
+        .when(F.col("sole_rows") == 0, "redundant")
+        .otherwise("needed")
+    )
+    return _funnels(rows, sets).withColumn("verdict", verdict)
+
+
+def _funnels(rows: DataFrame, sets: RuleSets) -> DataFrame:
+    """Rows are counted by the combination of rules they break, and those counts are added up."""
+    flags = {f"breaks_{n}": rule for rules in sets.values() for n, rule in rules.items()}
     combinations = flag(rows, flags).groupBy(*flags).count()
-    faults = sum(F.col(name).cast("int") for name in flags)
+    steps = [step for name, rules in sets.items() for step in _steps(name, rules)]
+    listed = F.array(*steps).cast(ArrayType(_STEP))
+    return combinations.agg(listed.alias("steps")).select(F.inline("steps"))
+
 
-    steps = []
+def _steps(rule_set: str, rules: Mapping[int, Rule]) -> Iterator[Column]:
+    faults = sum(F.col(f"breaks_{rule_id}").cast("int") for rule_id in rules)
     reached = F.lit(True)
-    for priority, (name, rule) in enumerate(flags.items(), 1):
-        broken = F.col(name)
-        tallies = {
-            "reached_rows": reached,
-            "rejected_rows": reached & broken,
-            "violating_rows": broken,
-            "sole_rows": broken & (faults == 1),
-        }
-        steps.append(
-            F.struct(
-                F.lit(priority).alias("priority"),
-                F.lit(rule.reason).alias("rule_name"),
-                *(total_count(F.when(c, F.col("count"))).alias(n) for n, c in tallies.items()),
-            )
-        )
+    for rule_id, rule in rules.items():
+        broken = F.col(f"breaks_{rule_id}")
+        counted = (reached, reached & broken, broken, broken & (faults == 1))
+        tallies = (total_count(F.when(condition, F.col("count"))) for condition in counted)
+        yield F.struct(F.lit(rule_set), F.lit(rule_id), F.lit(rule.reason), *tallies)
         reached = reached & ~broken
-    return combinations.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
 def rule_change_impact(
