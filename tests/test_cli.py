@@ -1,6 +1,7 @@
 import json
 import shlex
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import HEADER, RECORD
@@ -76,6 +77,8 @@ def test_following_the_feed(run):
 
 def test_running_a_query_by_name(run):
     assert "Invalid Price" in run("query --name reason_frequency --data-dir % --output @/result")
+    (folder,) = run("locate --published @/result --table reason_frequency").splitlines()
+    assert pq.read_table(folder).column_names == ["reason", "frequency"]
     run("query --name reason_frequency --data-dir % --destination @/tables", status=1)
     run("query --name batch_health_gate --data-dir % --destination @/tables")
     assert "held" in run("show --published @/tables")

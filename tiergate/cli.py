@@ -252,6 +252,13 @@ def show(
     _show(publication.read(table) if table else publication.row_counts())
 
 
+@_command
+def locate(spark: SparkSession, published: str, table: str, version: int | None = None) -> None:
+    """List the Parquet folders that hold a published table, for other tools to read."""
+    for folder in open_publication(spark, published, version).paths(table):
+        print(folder)
+
+
 @_command
 def changes(spark: SparkSession, published: str, since: int, output: str | None = None) -> None:
     """List the sales that the tiers have gained and lost since an earlier version."""

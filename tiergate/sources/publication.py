@@ -79,9 +79,11 @@ class Publication:
 
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table, or only some of its parts, with its schema even when it is empty."""
-        if name not in self:
-            raise NotPublishedError(f"no table '{name}' is published at {self.destination}")
-        return self._rows(self.tables[name], parts)
+        return self._rows(self._table(name), parts)
+
+    def paths(self, name: str) -> list[str]:
+        """The plain Parquet folders of a table, for tools that don't use this library."""
+        return [f"{self.destination}/{folder}" for folder in self._table(name).folders()]
 
     def read_together(self, *names: str, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of several tables with their ``table_name``; columns a table lacks are null."""
@@ -109,6 +111,11 @@ class Publication:
             self.spark, self.destination, self.version + 1, dict(self.tables), dict(self.notes)
         )
 
+    def _table(self, name: str) -> Table:
+        if name not in self:
+            raise NotPublishedError(f"no table '{name}' is published at {self.destination}")
+        return self.tables[name]
+
     def _rows(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
         paths = [f"{self.destination}/{folder}" for folder in table.folders(parts)]
         if not paths:

@@ -92,13 +92,13 @@ def customer_reject_streaks(audited: DataFrame, least_streak: int = 3) -> DataFr
         {"clean": (~rejected).cast("int")},
         store=True,
     )
-    stretches = counted.groupBy("customer_key", "running_clean").agg(
-        F.count("*").alias("rows"),
-        F.count_if(rejected).alias("streak"),
-        F.min(F.when(rejected, F.col("transaction_date"))).alias("start"),
+    streaks = (
+        counted.where(rejected)
+        .groupBy("customer_key", "total_clean", "running_clean")
+        .agg(F.count("*").alias("streak"), F.min("transaction_date").alias("start"))
     )
-    customers = stretches.groupBy("customer_key").agg(
-        F.sum("rows").alias("total_rows"),
+    customers = streaks.groupBy("customer_key").agg(
+        (F.max("total_clean") + F.sum("streak")).alias("total_rows"),
         F.sum("streak").alias("quarantined_rows"),
         F.max("streak").alias("longest_streak"),
         F.min_by("start", F.struct(-F.col("streak"), "running_clean")).alias("streak_start"),
