@@ -1,7 +1,7 @@
 """A data-quality gate for Spark: audit rows, publish clean and quarantine tiers, report on both."""
 
 from tiergate.errors import GateError
-from tiergate.operators.audit import classify
+from tiergate.operators.audit import Audit, classify
 from tiergate.operators.rules import Rule
 from tiergate.plans.gate import RunReport, audit_staging, run_gate
 from tiergate.sales import SALES_RULES, audit_sales
@@ -10,6 +10,7 @@ from tiergate.sources.tiers import Tiers, read_tiers
 
 __all__ = [
     "SALES_RULES",
+    "Audit",
     "GateError",
     "Rule",
     "RunReport",

@@ -12,20 +12,24 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiergate.errors import GateError
+from tiergate.errors import GateError, RulesMismatchError
+from tiergate.operators.audit import Audit
 from tiergate.plans import backfill, history, landing, outputs, staging, upsert
 from tiergate.plans.database_gate import DatabaseGate
+from tiergate.plans.dedupe import DEDUPLICATING_AUDIT
 from tiergate.plans.gate import audit_staging
+from tiergate.plans.referential import read_referential_audit
 from tiergate.plans.replay import replay_quarantine
 from tiergate.plans.staging import DEFAULT_SEED_ROWS
 from tiergate.reports.changes import tier_changes
 from tiergate.reports.dashboard import read_dashboard
+from tiergate.sales import SALES_AUDIT
 from tiergate.session import build_session
 from tiergate.sources.database import Database
 from tiergate.sources.publication import open_publication, publish, unused_folders
 from tiergate.sources.scratch import materialize
-from tiergate.sources.tables import read_checked, read_staging
-from tiergate.sources.tiers import read_tiers
+from tiergate.sources.tables import noted_staging, read_checked, read_staging
+from tiergate.sources.tiers import read_tiers, was_made_by
 from tiergate.stewardship.queries import proposed_corrections
 from tiergate.streaming import bursts, gate, health, lifecycle
 from tiergate.streaming.completion import track_batch_completion
@@ -158,9 +162,12 @@ def ingest(spark: SparkSession, drop_folder: str, destination: str, audit: bool
 
 
 @_command
-def merge(spark: SparkSession, feed: str, published: str, loads: int = 1) -> None:
-    """Merge new and revised sales into published tiers."""
-    merged = upsert.merge_backlog(read_checked(spark, feed, "sales_feed"), published, loads)
+def merge(
+    spark: SparkSession, feed: str, published: str, loads: int = 1, data_dir: str | None = None
+) -> None:
+    """Merge new and revised sales into published tiers, by the rules that made those."""
+    messages, rules = read_checked(spark, feed, "sales_feed"), _audit_of(spark, published, data_dir)
+    merged = upsert.merge_backlog(messages, published, loads, audit=rules)
     print(json.dumps({"merged_sales": merged}))
 
 
@@ -173,16 +180,20 @@ def propose(spark: SparkSession, published: str, data_dir: str, output: str) ->
 
 
 @_command
-def replay(spark: SparkSession, corrections: str, published: str) -> None:
-    """Apply corrections to the quarantine and release the sales that now pass."""
-    fates = replay_quarantine(read_checked(spark, corrections, "sales_corrections"), published)
+def replay(
+    spark: SparkSession, corrections: str, published: str, data_dir: str | None = None
+) -> None:
+    """Apply corrections to the quarantine and release the sales that now pass the tiers' rules."""
+    fixes = read_checked(spark, corrections, "sales_corrections")
+    fates = replay_quarantine(fixes, published, _audit_of(spark, published, data_dir))
     _show(fates.groupBy("outcome").count())
 
 
 @_command
 def audit_by_month(spark: SparkSession, source: str, destination: str) -> None:
     """Audit staging into tiers that are kept by month of sale."""
-    published = backfill.publish_by_month(read_staging(spark, source), destination)
+    sales, notes = noted_staging(spark, source)
+    published = backfill.publish_by_month(sales, destination, notes=notes)
     _show(backfill.month_accounts(published).orderBy("sale_month"))
 
 
@@ -352,6 +363,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _audit_of(spark: SparkSession, published: str, data_dir: str | None) -> Audit:
+    """Which of the library's own audits made the tiers. The referential one needs master data."""
+    run, known = open_publication(spark, published), [SALES_AUDIT, DEDUPLICATING_AUDIT]
+    if data_dir:
+        known.append(read_referential_audit(spark, data_dir))
+    for candidate in known:
+        if was_made_by(run, candidate):
+            return candidate
+    raise RulesMismatchError(
+        f"the tiers at {published} were made with further rules: name the master data with "
+        "--data-dir, or pass your own rules from Python"
+    )
+
+
 def _database() -> Database:
     if database := Database.from_environment():
         return database

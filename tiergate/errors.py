@@ -13,6 +13,14 @@ class LoadRefusedError(GateError):
     """A delivery does not fit its table or is too faulty; the earlier contents stay."""
 
 
+class RulesMismatchError(GateError):
+    """A job would judge rows by other rules than those that made the tiers; nothing changes."""
+
+
+class IntegrityError(GateError):
+    """Tables that were about to be published do not agree with each other or with their source."""
+
+
 class IncompleteLoadError(GateError):
     """A database table does not hold the number of rows that were sent to it."""
 

@@ -1,10 +1,12 @@
 """The message feed. Delivery is at least once: rows with the same ``message_id`` are copies."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiergate.functions.clock import moment
+
 ARRIVAL_ORDER = ("received_at", "message_id")
 
 
@@ -13,6 +15,17 @@ def each_message_once(feed: DataFrame, *columns: Column | str) -> DataFrame:
     return feed.select("message_id", *columns).distinct()
 
 
+def in_loads(feed: DataFrame, loads: int) -> Iterator[DataFrame]:
+    """The feed in so many stretches of equal duration, the earliest first; none if it is empty."""
+    first, last = feed.agg(F.min("received_at"), F.max("received_at")).first()
+    if first is None:
+        return
+    cuts = [moment(first + (last - first) * step / loads) for step in range(1, loads)]
+    for start, end in zip([None, *cuts], [*cuts, None], strict=True):
+        load = feed if start is None else feed.where(F.col("received_at") > start)
+        yield load if end is None else load.where(F.col("received_at") <= end)
+
+
 def sale_number() -> Column:
     """The id of a sale or, if it has none, that of the message which brought it."""
     return F.coalesce("transaction_id", "message_id")

@@ -1,6 +1,7 @@
-"""Applying an ordered list of rules. Auditing is a projection: no shuffle and no Python."""
+"""Applying an ordered list of rules. Rules are a projection: no shuffle and no Python."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,39 @@ PROCESSED_AT = "processed_at"
 CLEAN_OUTCOME = "Clean"
 
 
+@dataclass(frozen=True)
+class TableCheck:
+    """A demand that a row cannot be judged on alone, since it concerns other rows or tables.
+
+    ``reject`` takes audited rows and the clean table that they are to join, if there is one yet.
+    It gives ``reason`` to those clean ones that fail.
+    """
+
+    reason: str
+    reject: Callable[[DataFrame, DataFrame | None], DataFrame]
+    demand: str
+
+
+@dataclass(frozen=True)
+class Audit:
+    """All that decides a row's tier: the rules, then the table checks, each in their order."""
+
+    rules: Sequence[Rule]
+    checks: Sequence[TableCheck] = ()
+
+    def judge(self, rows: DataFrame, stored_clean: DataFrame | None = None) -> DataFrame:
+        audited = classify(rows, self.rules)
+        for check in self.checks:
+            audited = check.reject(audited, stored_clean)
+        return audited
+
+    def reasons(self) -> list[str]:
+        return [step.reason for step in (*self.rules, *self.checks)]
+
+    def demands(self) -> list[str]:
+        return [step.demand for step in (*self.rules, *self.checks)]
+
+
 def first_broken(
     schema: StructType, rules: Sequence[Rule], labels: Sequence[object] | None = None
 ) -> Column:

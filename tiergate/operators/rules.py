@@ -17,10 +17,14 @@ Number = int | float | Decimal
 
 @dataclass(frozen=True)
 class Rule:
-    """``condition`` builds the violation test from the schema of the table being audited."""
+    """``condition`` builds the violation test from the schema of the table being audited.
+
+    ``demand`` says in words what it asks for, and tells apart rules that give the same reason.
+    """
 
     reason: str
     condition: Callable[[StructType], Column]
+    demand: str = "a custom condition"
 
     def broken(self, schema: StructType) -> Column:
         """Never null: a condition that cannot be decided does not reject the row."""
@@ -51,38 +55,44 @@ def complete(
         gaps += [F.rtrim(_column(name)) == "" for name in not_blank]
         return reduce(or_, gaps)
 
-    return Rule(reason, condition)
+    demands = {"null": columns or ["any column"], "empty": not_empty, "blank": not_blank}
+    listed = (f"not {gap}: {', '.join(names)}" for gap, names in demands.items() if names)
+    return Rule(reason, condition, "; ".join(listed))
 
 
 def above(reason: str, column: str, bound: Number) -> Rule:
-    return Rule(reason, lambda _: _column(column) <= bound)
+    return Rule(reason, lambda _: _column(column) <= bound, f"{column} above {bound}")
 
 
 def at_least(reason: str, column: str, bound: Number) -> Rule:
-    return Rule(reason, lambda _: _column(column) < bound)
+    return Rule(reason, lambda _: _column(column) < bound, f"{column} at least {bound}")
 
 
 def at_most(reason: str, column: str, bound: Number) -> Rule:
-    return Rule(reason, lambda _: _column(column) > bound)
+    return Rule(reason, lambda _: _column(column) > bound, f"{column} at most {bound}")
 
 
 def min_length(reason: str, column: str, bound: Number) -> Rule:
     """At least ``bound`` code points, white space included."""
-    return Rule(reason, lambda _: F.length(_column(column)) < bound)
+    demand = f"{column} of at least {bound} characters"
+    return Rule(reason, lambda _: F.length(_column(column)) < bound, demand)
 
 
 def max_length(reason: str, column: str, bound: Number) -> Rule:
     """At most ``bound`` code points, white space included."""
-    return Rule(reason, lambda _: F.length(_column(column)) > bound)
+    demand = f"{column} of at most {bound} characters"
+    return Rule(reason, lambda _: F.length(_column(column)) > bound, demand)
 
 
 def matches(reason: str, column: str, pattern: str, null_passes: bool = False) -> Rule:
     """The whole text matches a Java regular expression."""
     return Rule(
-        reason, lambda _: ~F.coalesce(matches_wholly(_column(column), pattern), F.lit(null_passes))
+        reason,
+        lambda _: ~F.coalesce(matches_wholly(_column(column), pattern), F.lit(null_passes)),
+        f"{column} {'is null or ' * null_passes}matches {pattern}",
     )
 
 
 def satisfies(reason: str, expression: str) -> Rule:
     """Any condition in Spark SQL. As in a check constraint, a null result passes."""
-    return Rule(reason, lambda _: ~F.expr(expression))
+    return Rule(reason, lambda _: ~F.expr(expression), expression)

@@ -9,11 +9,19 @@ from tiergate.feed import latest_messages
 from tiergate.functions.clock import date_of, moment, month_label
 from tiergate.operators.audit import is_clean, is_rejected, stamp
 from tiergate.operators.lookup import narrowed_to
-from tiergate.sales import audit_sales
+from tiergate.sales import SALES_AUDIT, audit_sales
 from tiergate.sources.publication import Publication, open_publication
 from tiergate.sources.schemas import SALE_DETAILS, SALE_FIELDS
 from tiergate.sources.sizing import sized
-from tiergate.sources.tiers import Layout, Tiers, append_to_tiers, replace_tiers
+from tiergate.sources.tiers import (
+    Layout,
+    Notes,
+    Tiers,
+    append_to_tiers,
+    begin_run,
+    continue_run,
+    replace_tiers,
+)
 
 
 def _tier_rows(sales: DataFrame, run_time: datetime | None, is_late: bool) -> DataFrame:
@@ -22,10 +30,13 @@ def _tier_rows(sales: DataFrame, run_time: datetime | None, is_late: bool) -> Da
 
 
 def publish_by_month(
-    staging: DataFrame, destination: str, run_time: datetime | None = None
+    staging: DataFrame,
+    destination: str,
+    run_time: datetime | None = None,
+    notes: Notes | None = None,
 ) -> Publication:
     """Audit staging and replace both tiers, with one part for each month of sale."""
-    revision = open_publication(staging.sparkSession, destination).revise()
+    revision = begin_run(open_publication(staging.sparkSession, destination), SALES_AUDIT, notes)
     replace_tiers(revision, _tier_rows(staging, run_time, False), Layout.BY_MONTH)
     return revision.commit()
 
@@ -46,6 +57,7 @@ def backfill_late_sales(
     late = candidates.join(known.distinct(), "transaction_id", "left_anti")
 
     revision = published.revise()
+    continue_run(revision, SALES_AUDIT)
     append_to_tiers(revision, _tier_rows(late, run_time, True), Layout.BY_MONTH)
     return published if revision.tables == published.tables else revision.commit()
 

@@ -77,7 +77,8 @@ def read_rule_book(rule_table: DataFrame, schema: StructType) -> RuleBook:
 def rule_of(entry: Row) -> Rule:
     """The rule that a valid row of a rule table describes. A null breaks only ``not_null``."""
     if entry.check_kind == "not_null":
-        return Rule(entry.reason, lambda _: F.isnull(entry.field_name))
+        name = entry.field_name
+        return Rule(entry.reason, lambda _: F.isnull(name), f"not null: {name}")
     if entry.check_kind == "matches":
         return rules.matches(entry.reason, entry.field_name, entry.regex_text, null_passes=True)
     return _LIMIT_CHECKS[entry.check_kind](entry.reason, entry.field_name, entry.limit_value)

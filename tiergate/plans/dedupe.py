@@ -4,37 +4,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.functions.numbers import MONEY_TOTAL
-from tiergate.operators.audit import REASON, is_clean
+from tiergate.operators.audit import REASON, Audit, TableCheck, is_clean
+from tiergate.operators.lookup import lookup, narrowed_to
 from tiergate.operators.ordered import with_running_sums
-from tiergate.sales import sale_value
-from tiergate.sources.tiers import Tiers, publish_tiers
+from tiergate.sales import SALES_RULES, sale_value
+from tiergate.sources.sizing import is_small, sized
 
 DUPLICATE = "Duplicate"
 
+_ID = ["transaction_id"]
 
-def reject_duplicates(audited: DataFrame) -> DataFrame:
+
+def reject_duplicates(audited: DataFrame, stored_clean: DataFrame | None = None) -> DataFrame:
     """Reject all clean rows of a transaction but the latest; ties go to the smallest values.
 
-    The row that stays gets ``dropped_rows`` and ``dropped_value``, which describe the others.
-    Rows that are rejected already neither win nor count.
+    The row that stays gets ``dropped_rows`` and ``dropped_value``, which describe the others among
+    ``audited``. Rows that are rejected already neither win nor count. If ``stored_clean`` has a row
+    of the transaction, that is the one that stays.
+
+    Repeated ids are found from the id column alone. While they can be broadcast, only their clean
+    rows are shuffled; beyond that all clean rows are. Rejected rows never are.
     """
-    order = [F.desc("transaction_date"), "product_name", "quantity", "unit_price", "customer_email"]
-    amounts = {
-        "clean": is_clean().cast("int"),
-        "value": F.when(is_clean(), sale_value()).otherwise(0),
+    if stored_clean is not None:
+        audited = _reject_stored(audited, stored_clean)
+    per_id = audited.where(F.isnotnull(*_ID)).groupBy(_ID).count()
+    repeated = sized(per_id.where(F.col("count") > 1).select(*_ID, F.lit(True).alias("_repeated")))
+    if is_small(repeated):
+        marked = audited.join(F.broadcast(repeated), _ID, "left")
+    else:
+        marked = audited.withColumn("_repeated", F.lit(True))
+
+    is_contested = is_clean() & F.isnotnull("_repeated")
+    nothing_dropped = {
+        "dropped_rows": F.when(is_clean(), 0).cast("long"),
+        "dropped_value": F.when(is_clean(), 0).cast(MONEY_TOTAL),
     }
-    ranked = with_running_sums(audited, ["transaction_id"], order, amounts)
+    others = marked.where(~is_contested).select(*audited.columns).withColumns(nothing_dropped)
+    return others.unionByName(_keep_latest(marked.where(is_contested)).select(*others.columns))
+
+
+DEDUPLICATING_AUDIT = Audit(
+    SALES_RULES, [TableCheck(DUPLICATE, reject_duplicates, "one clean row per transaction_id")]
+)
 
-    is_kept = is_clean() & (F.col("running_clean") == 1)
+
+def _reject_stored(audited: DataFrame, stored_clean: DataFrame) -> DataFrame:
+    taken = narrowed_to(stored_clean, audited, _ID).select(*_ID, F.lit(DUPLICATE).alias("_taken"))
+    matched = lookup(audited, sized(taken.distinct()), _ID)
+    return matched.withColumn(REASON, F.coalesce(REASON, "_taken")).select(*audited.columns)
+
+
+def _keep_latest(clean: DataFrame) -> DataFrame:
+    order = [F.desc("transaction_date"), "product_name", "quantity", "unit_price", "customer_email"]
+    amounts = {"rows": F.lit(1), "value": sale_value()}
+    is_kept = F.col("running_rows") == 1
     others_value = F.col("total_value").cast("decimal(37,2)") - sale_value()
     verdicts = {
-        REASON: F.coalesce(REASON, F.when(~is_kept, DUPLICATE)),
-        "dropped_rows": F.when(is_kept, F.col("total_clean") - 1),
+        REASON: F.when(~is_kept, DUPLICATE),
+        "dropped_rows": F.when(is_kept, F.col("total_rows") - 1),
         "dropped_value": F.when(is_kept, others_value.cast(MONEY_TOTAL)),
     }
-    return ranked.withColumns(verdicts).select(*audited.columns, "dropped_rows", "dropped_value")
-
-
-def publish_deduplicated(audited: DataFrame, destination: str) -> Tiers:
-    """Replace both tiers, with the duplicates in quarantine next to the other rejected rows."""
-    return publish_tiers(reject_duplicates(audited), destination)
+    return with_running_sums(clean, _ID, order, amounts, store=True).withColumns(verdicts)

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tiergate.functions.numbers import total
 from tiergate.operators.audit import PROCESSED_AT, REASON, stamp
 from tiergate.operators.lookup import lookup
-from tiergate.sales import audit_sales, sale_value
+from tiergate.sales import SALES_AUDIT, audit_sales, sale_value
 from tiergate.sources.landing import check_headers, parse_records, read_dropped_files
 from tiergate.sources.publication import Publication, Revision, open_publication
 from tiergate.sources.schemas import SALE_FIELDS
 from tiergate.sources.tables import STAGING_TABLE
-from tiergate.sources.tiers import CLEAN, QUARANTINE, tier_columns, tier_of_row
+from tiergate.sources.tiers import CLEAN, QUARANTINE, continue_run, tier_columns, tier_of_row
 
 LOADED_FILES = "loaded_files"
 REJECTED_LINES = "rejected_lines"
@@ -45,6 +45,7 @@ def ingest_files(lines: DataFrame, destination: str) -> Publication:
 def gate_files(lines: DataFrame, destination: str, run_time: datetime | None = None) -> Publication:
     """Read and audit new files in one pass; each line ends up in a tier or among the rejects."""
     revision = open_publication(lines.sparkSession, destination).revise()
+    continue_run(revision, SALES_AUDIT)
     audited = stamp(audit_sales(_records_of_new_files(revision, lines)), run_time)
     target = F.when(F.isnotnull("problem"), REJECTED_LINES).otherwise(tier_of_row())
     tables = tier_columns([*_RECORD_COLUMNS, REASON, PROCESSED_AT]) | _REJECTS

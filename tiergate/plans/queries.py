@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiergate.functions.numbers import total
-from tiergate.operators.audit import PROCESSED_AT, REASON, outcome, stamp
+from tiergate.operators.audit import PROCESSED_AT, REASON, Audit, outcome, stamp
 from tiergate.operators.rules import above, at_least, complete
 from tiergate.plans import backfill, batch_gate, history, landing, staging
 from tiergate.plans.configured import audit_with_rule_book, read_rule_book
 from tiergate.plans.database_gate import DatabaseGate
-from tiergate.plans.dedupe import publish_deduplicated
+from tiergate.plans.dedupe import DEDUPLICATING_AUDIT
 from tiergate.plans.gate import audit_staging
 from tiergate.plans.outputs import (
     EXPORT_NAMES,
@@ -27,7 +27,7 @@ from tiergate.plans.referential import (
     ForeignKey,
     LinkedTable,
     audit_linked_tables,
-    check_master_data,
+    read_referential_audit,
 )
 from tiergate.plans.replay import replay_quarantine
 from tiergate.plans.upsert import current_sales, merge_backlog, publish_by_sale
@@ -39,15 +39,13 @@ from tiergate.sales import (
     REPORTING_TIME,
     YEAR_END,
     absolute_value,
-    audit_sales,
-    audited_staging,
 )
 from tiergate.sources.database import Database
 from tiergate.sources.publication import open_publication
 from tiergate.sources.schemas import SALE_FIELDS
 from tiergate.sources.scratch import scratch_folder
-from tiergate.sources.tables import read_staging, read_table, table_path
-from tiergate.sources.tiers import publish_tiers, read_tiers
+from tiergate.sources.tables import noted_staging, read_staging, read_table, table_path
+from tiergate.sources.tiers import Tiers, publish_tiers, read_tiers
 
 NEGATIVE_AMOUNT = "Negative Amount"
 
@@ -62,6 +60,14 @@ def _publish_audit(
     return destination
 
 
+def _publish_with(
+    spark: SparkSession, data_dir: str, destination: str | None, audit: Audit
+) -> Tiers:
+    sales, notes = noted_staging(spark, table_path(data_dir, "raw_sales"))
+    audited = stamp(audit.judge(sales), REPORTING_TIME)
+    return publish_tiers(audited, destination or scratch_folder(spark, "tiers"), audit, notes)
+
+
 def audit_run(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Run the gate on the staged sales and return the rows of both published tiers."""
     published = _publish_audit(spark, data_dir, destination, numbered=True)
@@ -145,13 +151,7 @@ def referential_audit(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Publish an audit that also rejects unknown products and customers; return all its rows."""
-    audited = check_master_data(
-        audit_sales(read_table(spark, data_dir, "raw_sales")),
-        read_table(spark, data_dir, "product_catalog"),
-        read_table(spark, data_dir, "customer_accounts"),
-    )
-    destination = destination or scratch_folder(spark, "tiers")
-    tiers = publish_tiers(stamp(audited, REPORTING_TIME), destination)
+    tiers = _publish_with(spark, data_dir, destination, read_referential_audit(spark, data_dir))
     return tiers.audited().select(*SALE_FIELDS, REASON)
 
 
@@ -224,7 +224,8 @@ def feed_upsert(
 ) -> DataFrame:
     """Publish an audit, merge the whole feed into it, and return the rows of the final tiers."""
     destination = destination or scratch_folder(spark, "tiers")
-    publish_by_sale(read_table(spark, data_dir, "raw_sales"), destination, REPORTING_TIME)
+    sales, notes = noted_staging(spark, table_path(data_dir, "raw_sales"))
+    publish_by_sale(sales, destination, REPORTING_TIME, notes=notes)
     merge_backlog(read_table(spark, data_dir, "sales_feed"), destination, loads)
     return current_sales(spark, destination).select(*SALE_FIELDS, REASON, "message_id")
 
@@ -234,7 +235,8 @@ def late_rows_backfill(
 ) -> DataFrame:
     """Publish the year by month, add the feed's late sales, and count each month's rows."""
     destination = destination or scratch_folder(spark, "months")
-    backfill.publish_by_month(read_table(spark, data_dir, "raw_sales"), destination, REPORTING_TIME)
+    sales, notes = noted_staging(spark, table_path(data_dir, "raw_sales"))
+    backfill.publish_by_month(sales, destination, REPORTING_TIME, notes)
     feed = read_table(spark, data_dir, "sales_feed")
     return backfill.month_accounts(backfill.backfill_late_sales(feed, destination, YEAR_END))
 
@@ -270,6 +272,5 @@ def dedupe_clean_sales(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Publish an audit with one clean row per transaction and return those rows."""
-    audited = stamp(audited_staging(spark, data_dir), REPORTING_TIME)
-    tiers = publish_deduplicated(audited, destination or scratch_folder(spark, "tiers"))
+    tiers = _publish_with(spark, data_dir, destination, DEDUPLICATING_AUDIT)
     return tiers.clean.select(*SALE_FIELDS, "dropped_rows", "dropped_value")

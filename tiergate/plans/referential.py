@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiergate.functions.text import folded
-from tiergate.operators.audit import REASON, classify, is_clean
+from tiergate.operators.audit import REASON, Audit, TableCheck, classify, is_clean
 from tiergate.operators.lookup import lookup
 from tiergate.operators.rules import Rule
+from tiergate.sales import SALES_RULES
 from tiergate.sources.publication import Revision, open_publication
+from tiergate.sources.tables import read_table
 from tiergate.sources.tiers import Tiers, replace_tiers
 
 UNKNOWN_PRODUCT = "Unknown Product"
@@ -27,10 +29,24 @@ def require_known(audited: DataFrame, master: DataFrame, column: str, reason: st
     return matched.withColumn(REASON, verdict).select(*audited.columns)
 
 
-def check_master_data(audited: DataFrame, catalog: DataFrame, accounts: DataFrame) -> DataFrame:
+def audit_against_master_data(catalog: DataFrame, accounts: DataFrame) -> Audit:
     """After the usual rules, reject sales of unknown products, then those of unknown customers."""
-    with_products = require_known(audited, catalog, "product_name", UNKNOWN_PRODUCT)
-    return require_known(with_products, accounts, "customer_email", UNKNOWN_CUSTOMER)
+
+    def known(master: DataFrame, column: str, reason: str) -> TableCheck:
+        return TableCheck(
+            reason,
+            lambda audited, _: require_known(audited, master, column, reason),
+            f"{column} is in the master data",
+        )
+
+    products = known(catalog, "product_name", UNKNOWN_PRODUCT)
+    return Audit(SALES_RULES, (products, known(accounts, "customer_email", UNKNOWN_CUSTOMER)))
+
+
+def read_referential_audit(spark: SparkSession, data_dir: str) -> Audit:
+    """That audit, with the catalog and the accounts of a data folder."""
+    tables = ("product_catalog", "customer_accounts")
+    return audit_against_master_data(*(read_table(spark, data_dir, name) for name in tables))
 
 
 @dataclass(frozen=True)

@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.operators.audit import REASON, is_clean, quarantined_rows
+from tiergate.operators.audit import REASON, Audit, is_clean, quarantined_rows
 from tiergate.operators.lookup import lookup
 from tiergate.operators.numbering import numbered_copies
-from tiergate.sales import audit_sales
+from tiergate.sales import SALES_AUDIT
 from tiergate.sources.publication import open_publication
 from tiergate.sources.schemas import SALE_DETAILS, SALE_FIELDS
-from tiergate.sources.scratch import materialize_measuring
-from tiergate.sources.tiers import CLEAN, QUARANTINE, ROW_IDS, Tiers, layout_of, part_of_row
+from tiergate.sources.scratch import materialize, materialize_measuring
+from tiergate.sources.tiers import (
+    CLEAN,
+    QUARANTINE,
+    ROW_IDS,
+    Tiers,
+    continue_run,
+    layout_of,
+    part_of_row,
+)
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -21,41 +29,48 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def apply_corrections(quarantine: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Correct and audit quarantined rows again, adding ``old_reason``, ``outcome``, ``changed``."""
+    """The rows with corrected values, ``old_reason``, ``has_fix`` and whether they ``changed``."""
     corrected = {name: F.coalesce(f"fix.{name}", name) for name in SALE_DETAILS}
     new_values = F.struct(*(value.alias(name) for name, value in corrected.items()))
-    marks = {"old_reason": F.col(REASON), "changed": new_values != F.struct(*SALE_DETAILS)}
+    marks = {
+        "old_reason": F.col(REASON),
+        "has_fix": F.isnotnull("fix"),
+        "changed": new_values != F.struct(*SALE_DETAILS),
+    }
     matched = lookup(quarantine, latest_corrections(corrections), ["transaction_id"])
-    outcome = (
-        F.when(is_clean(), "released")
-        .when(F.isnotnull("fix"), "still_rejected")
-        .otherwise("untouched")
-    )
-    audited = audit_sales(matched.withColumns(corrected | marks))
-    return audited.withColumn("outcome", outcome).drop("fix")
+    return matched.withColumns(corrected | marks).drop("fix")
 
 
-def replay_quarantine(corrections: DataFrame, destination: str) -> DataFrame:
+def replay_quarantine(
+    corrections: DataFrame, destination: str, audit: Audit = SALES_AUDIT
+) -> DataFrame:
     """Update published tiers of any layout, and return what became of each quarantined row.
 
-    Released rows are appended to the clean table, which is not rewritten; the others stay with
-    their new values and reasons. If no row changes, as on a second replay, nothing is committed.
+    ``audit`` must be the one that made the tiers. It judges only the rows that a correction changes
+    and whose reason it checks; all others keep their reason. Released rows are appended to the
+    clean table, which is not rewritten. If no row changes, as on a second replay, nothing is
+    committed.
     """
-    spark = corrections.sparkSession
-    published = open_publication(spark, destination)
-    tiers = Tiers.of(published)
+    published = open_publication(corrections.sparkSession, destination)
+    tiers, revision = Tiers.of(published), published.revise()
+    continue_run(revision, audit)
     replayed, (changes,) = materialize_measuring(
         apply_corrections(tiers.quarantine, corrections), F.count_if("changed")
     )
     if changes:
-        revision = published.revise()
+        is_due = F.col("changed") & F.col("old_reason").isin(audit.reasons())
+        judged = materialize(audit.judge(replayed.where(is_due), tiers.clean))
+        replayed = replayed.where(~is_due).unionByName(judged.select(*replayed.columns))
         part = part_of_row(revision, layout_of(published))
         remaining = quarantined_rows(replayed).select(*tiers.quarantine.columns)
         revision.clear(QUARANTINE)
         revision.append(QUARANTINE, remaining, part)
-        revision.append(CLEAN, _as_clean_rows(replayed.where(is_clean()), tiers.clean), part)
+        revision.append(CLEAN, _as_clean_rows(judged.where(is_clean()), tiers.clean), part)
         revision.commit()
-    return replayed.select(*SALE_FIELDS, "old_reason", F.col(REASON).alias("new_reason"), "outcome")
+
+    outcome = F.when(is_clean(), "released").when(F.col("has_fix"), "still_rejected")
+    fate = F.col(REASON).alias("new_reason"), outcome.otherwise("untouched").alias("outcome")
+    return replayed.select(*SALE_FIELDS, "old_reason", *fate)
 
 
 def _as_clean_rows(released: DataFrame, clean: DataFrame) -> DataFrame:

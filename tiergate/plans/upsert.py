@@ -3,6 +3,8 @@
 The tiers are kept in id buckets. New sales are appended, and only the buckets that hold a revised
 sale are rewritten. In place of a row number, each row has the message that it came from, which is
 null for staged rows. Tiers in any other layout are converted by their first merge.
+
+Messages are judged by the audit that made the tiers; a merge with any other is refused.
 """
 
 from datetime import datetime
@@ -10,11 +12,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiergate.feed import ARRIVAL_ORDER, latest_messages, sale_identity
-from tiergate.functions.clock import moment
-from tiergate.operators.audit import PROCESSED_AT, REASON, stamp
+from tiergate.feed import ARRIVAL_ORDER, in_loads, latest_messages, sale_identity
+from tiergate.operators.audit import PROCESSED_AT, REASON, Audit, stamp
 from tiergate.operators.lookup import lookup, narrowed_to
-from tiergate.sales import audit_sales
+from tiergate.sales import SALES_AUDIT
 from tiergate.sources.buckets import buckets_touched, fix_id_layout
 from tiergate.sources.placement import gathered
 from tiergate.sources.publication import Publication, Revision, open_publication
@@ -24,8 +25,11 @@ from tiergate.sources.sizing import is_small, sized
 from tiergate.sources.tiers import (
     TIERS,
     Layout,
+    Notes,
     Tiers,
     append_to_tiers,
+    begin_run,
+    continue_run,
     layout_of,
     part_of_row,
     replace_tiers,
@@ -35,32 +39,33 @@ _COLUMNS = (*SALE_FIELDS, REASON, PROCESSED_AT, *ARRIVAL_ORDER)
 
 
 def publish_by_sale(
-    staging: DataFrame, destination: str, run_time: datetime | None = None
+    staging: DataFrame,
+    destination: str,
+    run_time: datetime | None = None,
+    audit: Audit = SALES_AUDIT,
+    notes: Notes | None = None,
 ) -> Publication:
     """Audit staging and replace both tiers, laid out for merging."""
-    revision = open_publication(staging.sparkSession, destination).revise()
+    revision = begin_run(open_publication(staging.sparkSession, destination), audit, notes)
     fix_id_layout(revision, staging.count())
-    replace_tiers(revision, _mergeable(stamp(audit_sales(staging), run_time)), Layout.BY_SALE)
+    replace_tiers(revision, _mergeable(stamp(audit.judge(staging), run_time)), Layout.BY_SALE)
     return revision.commit()
 
 
 def merge_backlog(
-    feed: DataFrame, destination: str, loads: int, run_time: datetime | None = None
+    feed: DataFrame,
+    destination: str,
+    loads: int,
+    run_time: datetime | None = None,
+    audit: Audit = SALES_AUDIT,
 ) -> int:
     """Merge a long stretch of the feed in loads of equal duration, so that a stop loses little."""
-    first, last = feed.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
-        return 0
-    cuts = [moment(first + (last - first) * step / loads) for step in range(1, loads)]
-    merged = 0
-    for start, end in zip([None, *cuts], [*cuts, None], strict=True):
-        load = feed if start is None else feed.where(F.col("received_at") > start)
-        load = load if end is None else load.where(F.col("received_at") <= end)
-        merged += merge_load(load, destination, run_time)
-    return merged
+    return sum(merge_load(load, destination, run_time, audit) for load in in_loads(feed, loads))
 
 
-def merge_load(load: DataFrame, destination: str, run_time: datetime | None = None) -> int:
+def merge_load(
+    load: DataFrame, destination: str, run_time: datetime | None = None, audit: Audit = SALES_AUDIT
+) -> int:
     """Merge messages into the published tiers, and return how many sales they added or revised.
 
     A sale's latest message replaces all its rows in either tier, unless a message at least as new
@@ -68,15 +73,21 @@ def merge_load(load: DataFrame, destination: str, run_time: datetime | None = No
     """
     revision = open_publication(load.sparkSession, destination).revise()
     with temporary_scratch(load.sparkSession):
-        merged = merge_into(revision, load, run_time)
+        merged = merge_into(revision, load, run_time, audit)
     if merged:
         revision.compact()
         revision.commit()
     return merged
 
 
-def merge_into(revision: Revision, load: DataFrame, run_time: datetime | None = None) -> int:
+def merge_into(
+    revision: Revision,
+    load: DataFrame,
+    run_time: datetime | None = None,
+    audit: Audit = SALES_AUDIT,
+) -> int:
     """The work of ``merge_load``, for a caller that commits the revision itself."""
+    continue_run(revision, audit)
     is_bucketed = layout_of(revision) == Layout.BY_SALE
     if not is_bucketed:
         fix_id_layout(revision, _stored(revision, None).count())
@@ -89,7 +100,8 @@ def merge_into(revision: Revision, load: DataFrame, run_time: datetime | None =
         return 0
 
     revised = sized(news.where("revises").select("transaction_id"))
-    added = stamp(audit_sales(news.drop("revises")), run_time)
+    # A message replaces all rows of its sale, so it need not be compared with the stored ones.
+    added = _mergeable(stamp(audit.judge(news.drop("revises")), run_time))
     if is_bucketed:
         _rewrite_buckets(revision, list(outdated), revised, added)
     else:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiergate.functions.text import ascii_first
-from tiergate.operators.audit import classify, clean_rows, is_rejected
+from tiergate.operators.audit import Audit, classify, clean_rows, is_rejected
 from tiergate.operators.rules import Number, Rule, above, at_least, complete, matches
 from tiergate.sources.schemas import SALE_FIELDS
 from tiergate.sources.tables import read_table
@@ -39,6 +39,7 @@ def sales_rules(
 
 
 SALES_RULES = sales_rules()
+SALES_AUDIT = Audit(SALES_RULES)
 REASONS = tuple(rule.reason for rule in SALES_RULES)
 
 

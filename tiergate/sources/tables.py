@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiergate.sources.publication import open_publication
+from tiergate.sources.publication import latest_version, open_publication
 from tiergate.sources.schemas import STAGING, TABLES, conform
 
 STAGING_TABLE = "staging"
@@ -29,3 +29,9 @@ def read_staging(spark: SparkSession, source: str, version: int | None = None) -
     if publication.version:
         return conform(publication.read(STAGING_TABLE), STAGING)
     return read_checked(spark, source, "raw_sales")
+
+
+def noted_staging(spark: SparkSession, source: str) -> tuple[DataFrame, dict[str, str | int]]:
+    """The staged sales, and the notes from which later jobs can read the very same ones."""
+    version = latest_version(spark, source)
+    return read_staging(spark, source, version), {"source": source, "source_version": version}

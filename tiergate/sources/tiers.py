@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiergate.errors import GateError
+from tiergate.errors import GateError, RulesMismatchError
 from tiergate.feed import sale_number
 from tiergate.functions.clock import date_of, month_label
-from tiergate.operators.audit import REASON, is_clean
+from tiergate.operators.audit import REASON, Audit, is_clean
+from tiergate.sales import SALES_AUDIT
 from tiergate.sources.buckets import bucket_of
 from tiergate.sources.placement import is_scattered
 from tiergate.sources.publication import Publication, Revision, open_publication
@@ -22,6 +25,8 @@ TIERS = (CLEAN, QUARANTINE)
 ROW_IDS = {CLEAN: "clean_id", QUARANTINE: "quarantine_id"}
 UNDATED = "undated"
 
+Notes = Mapping[str, Any]
+
 
 class Layout(StrEnum):
     """How the tiers are divided into parts, which decides what can be updated cheaply."""
@@ -60,6 +65,36 @@ def read_tiers(spark: SparkSession, destination: str, version: int | None = None
     return Tiers.of(open_publication(spark, destination, version))
 
 
+def begin_run(published: Publication, audit: Audit, notes: Notes | None = None) -> Revision:
+    """The revision of a run that replaces both tiers. No note of the earlier run carries over."""
+    revision = published.revise()
+    revision.notes.clear()
+    revision.notes.update(notes or {}, **_record_of(audit), audit_version=revision.version)
+    return revision
+
+
+def was_made_by(published: Publication, audit: Audit) -> bool:
+    """Whether this is the audit on record. Tiers without a record had the four sales rules."""
+    record = _record_of(SALES_AUDIT) | published.notes
+    return all(record[key] == value for key, value in _record_of(audit).items())
+
+
+def continue_run(revision: Revision, audit: Audit) -> None:
+    """Rows may join tiers only if they are judged like the others. New tiers record their audit."""
+    if CLEAN not in revision:
+        revision.notes.update(_record_of(audit))
+    elif not was_made_by(revision, audit):
+        reasons = ", ".join(revision.notes.get("rules", SALES_AUDIT.reasons()))
+        raise RulesMismatchError(
+            f"the tiers at {revision.destination} were made with other rules ({reasons}); "
+            "run this job with the audit that made them"
+        )
+
+
+def _record_of(audit: Audit) -> dict[str, list[str]]:
+    return {"rules": audit.reasons(), "demands": audit.demands()}
+
+
 def tier_of_row(prefix: str = "") -> Column:
     return F.when(is_clean(), prefix + CLEAN).otherwise(prefix + QUARANTINE)
 
@@ -121,8 +156,10 @@ def replace_tiers(
     append_to_tiers(revision, audited, layout, prefix, gather)
 
 
-def publish_tiers(audited: DataFrame, destination: str) -> Tiers:
-    """Replace the tiers of a destination in one commit and read them back."""
-    revision = open_publication(audited.sparkSession, destination).revise()
+def publish_tiers(
+    audited: DataFrame, destination: str, audit: Audit, notes: Notes | None = None
+) -> Tiers:
+    """Replace the tiers in one commit by rows that ``audit`` has judged, and read them back."""
+    revision = begin_run(open_publication(audited.sparkSession, destination), audit, notes)
     replace_tiers(revision, audited)
     return Tiers.of(revision.commit())

@@ -1,18 +1,19 @@
 """The gate, run continuously on arriving messages."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiergate.operators.audit import PROCESSED_AT, classify
+from tiergate.operators.audit import PROCESSED_AT, Audit, classify
 from tiergate.operators.rules import Rule
 from tiergate.plans.upsert import merge_into
-from tiergate.sales import SALES_RULES
+from tiergate.sales import SALES_AUDIT, SALES_RULES
 from tiergate.sources.publication import Revision
 from tiergate.sources.schemas import FEED, SALE_FIELDS
-from tiergate.sources.tiers import TIERS, Layout, append_to_tiers, part_of_row
+from tiergate.sources.tiers import TIERS, Layout, append_to_tiers, continue_run, part_of_row
 from tiergate.streaming.ledger import first_deliveries
 from tiergate.streaming.runner import Sink, follow, read_stream
 
@@ -26,6 +27,7 @@ def route_messages(
     """
 
     def update(revision: Revision, increment: DataFrame) -> None:
+        continue_run(revision, Audit(rules))
         bucket = part_of_row(revision, Layout.BY_MESSAGE)
         fresh = first_deliveries(revision, TIERS, increment, "message_id", bucket)
         append_to_tiers(revision, classify(fresh, rules), Layout.BY_MESSAGE)
@@ -36,6 +38,8 @@ def route_messages(
     return follow(messages, sink, update)
 
 
-def merge_messages(spark: SparkSession, source: str, sink: Sink) -> StreamingQuery:
+def merge_messages(
+    spark: SparkSession, source: str, sink: Sink, audit: Audit = SALES_AUDIT
+) -> StreamingQuery:
     """Keep published tiers current: each arriving version of a sale replaces the one before."""
-    return follow(read_stream(spark, source, FEED), sink, merge_into)
+    return follow(read_stream(spark, source, FEED), sink, partial(merge_into, audit=audit))

@@ -52,7 +52,8 @@ def follow(
 ) -> StreamingQuery:
     """Start a query that applies ``update``, which must be idempotent, to every increment.
 
-    Each increment builds on the newest version, so other jobs may publish in between.
+    Each increment builds on the newest version, so another job may publish while the stream is
+    stopped. It must not while the stream runs: not every file system notices two racing commits.
     """
     spark = stream.sparkSession
 
