@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiergate.functions.names import spare_name
 from tiergate.operators.skew import hot_key_filter
 from tiergate.settings import shuffle_partitions
 from tiergate.sources.sizing import is_small
 
-_SALT = "_salt"
 _LEAST_SALTS = 64
 
 
@@ -30,11 +30,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     # Salting by input partition separates even identical rows, and unlike a random salt it does
     # not depend on the order in which a retried task meets them.
     salts = max(_LEAST_SALTS, shuffle_partitions(rows.sparkSession))
-    salted = rows.withColumn(_SALT, F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+    salt = spare_name("_salt", rows, table)
+    salted = rows.withColumn(salt, F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     alike = table.withColumns({k: F.col(k).try_cast(rows.schema[k].dataType) for k in keys})
     all_salts = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
-    repeated = alike.withColumn(_SALT, F.explode(all_salts))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    repeated = alike.withColumn(salt, F.explode(all_salts))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def narrowed_to(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
