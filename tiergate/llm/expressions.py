@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiergate.functions.names import spare_name
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, although ``body`` uses it for every element of an array."""
@@ -16,17 +18,9 @@ def unit_draw(seed: int, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53)
 
 
-def spare_name(rows: DataFrame, wanted: str) -> str:
-    """A name for a working column that no column of ``rows`` has."""
-    taken = {name.lower() for name in rows.columns}
-    while wanted in taken:
-        wanted += "_"
-    return wanted
-
-
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns; they replace columns of the same names."""
-    held = spare_name(rows, "_result")
+    held = spare_name("_result", rows)
     widened = rows.withColumn(held, result)
     names = widened.schema[held].dataType.names
     return widened.withColumns({name: F.col(held)[name] for name in names}).drop(held)

@@ -27,8 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiergate.functions.names import spare_name
 from tiergate.llm.execution import identified_texts, map_chunks, store
-from tiergate.llm.expressions import spare_name, unit_draw
+from tiergate.llm.expressions import unit_draw
 from tiergate.llm.parity_sketch import BAND_MASK, Threshold, block_keys, verified_links
 from tiergate.llm.words import Alphabet, Runs, unspaced
 from tiergate.operators.components import connected_components
@@ -116,7 +117,7 @@ def drop_near_duplicates(
     kept = docs.where(F.col("doc_id").isNotNull()).join(
         copies, docs["doc_id"] == copies["doc_id"], "anti"
     )
-    turn = spare_name(docs, "_turn")
+    turn = spare_name("_turn", docs)
     by_id = Window.partitionBy("doc_id").orderBy(F.desc("text"))
     once = kept.withColumn(turn, F.row_number().over(by_id)).where(F.col(turn) == 1).drop(turn)
     return once.union(docs.where(F.col("doc_id").isNull()))

@@ -8,26 +8,28 @@ Everything is built from Spark's own functions. Only word counts are shuffled, n
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiergate.functions.names import spare_name
 from tiergate.llm.execution import store
-from tiergate.llm.expressions import let, spare_name, with_fields
+from tiergate.llm.expressions import let, with_fields
 from tiergate.operators.lookup import lookup
 
 REPEAT_WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 
-_SPACE = r"\x20\x09-\x0D"
+# In Java's patterns this is ASCII white space only.
+_SPACE = r"\s"
 _SYMBOLS = r"#*$%&|<>"
 
 # The character classes, in the order of the histogram: plain letters (all but upper case), white
 # space, each of the marked classes without the earlier ones, and everything else.
 _PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _MARKED_CLASSES = (_SYMBOLS, r"\p{Lu}\p{Lt}", r"\p{N}", r"\p{P}")
-_CLASS_COUNT = len(_MARKED_CLASSES) + 3
 _SPACE_CLASS, _SYMBOL_CLASS = 1, 2
 
 
@@ -65,13 +67,17 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
 def language_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
     """For each non-null ``lang``, the histograms over all of its texts.
 
-    ``class_counts`` is by character class. ``word_counts`` has an entry for each of the language's
-    ``common_words`` (as written; ties go to the word that sorts first) and a last for all others.
+    ``class_shares`` is by character class. It is the square of the mean root of the texts' shares,
+    which follows the typical text where plain sums would follow the junk. ``word_counts`` has an
+    entry for each of the language's ``common_words`` (as written; ties go to the word that sorts
+    first) and a last one for all others.
     """
     texts = docs.select(_language(), _text().alias("text")).where(F.col("lang").isNotNull())
-    classes = texts.select("lang", F.explode(F.array(_class_counts(F.col("text")))).alias("counts"))
-    sums = (F.sum(F.col("counts")[position]) for position in range(_CLASS_COUNT))
-    by_class = classes.groupBy("lang").agg(F.array(*sums).alias("class_counts"))
+    shares = _shares(_class_counts(F.col("text"), _split(F.col("text"))))
+    classes = texts.select("lang", F.posexplode(shares).alias("class", "share"))
+    typical = classes.groupBy("lang", "class").agg((F.avg(F.sqrt("share")) ** 2).alias("share"))
+    in_order = F.sort_array(F.collect_list(F.struct("class", "share")))
+    by_class = typical.groupBy("lang").agg(in_order["share"].alias("class_shares"))
 
     words = texts.select("lang", F.explode(_split(F.col("text"))).alias("word"))
     counts = store(words.where(F.col("word") != "").groupBy("lang", "word").count())
@@ -110,8 +116,8 @@ def assess_quality(
     and the base rules decide alone. Rows are judged one by one, so repeated rows stay repeated and
     an empty table stays empty. Columns with the names of the results are replaced.
     """
-    key, reference = spare_name(docs, "_language"), spare_name(docs, "_reference")
-    histograms = F.struct("class_counts", "common_words", "word_counts").alias(reference)
+    key, reference = spare_name("_language", docs), spare_name("_reference", docs)
+    histograms = F.struct("class_shares", "common_words", "word_counts").alias(reference)
     known = references.select(F.col("lang").alias(key), histograms)
     paired = lookup(docs.withColumn(key, _language()), known, [key])
 
@@ -137,8 +143,8 @@ def _language() -> Column:
 
 
 def _split(text: Column) -> Column:
-    """The words, and empty strings. Splitting at one plain character needs no pattern matching."""
-    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
+    """What lies between single white space characters: the words, and empty strings."""
+    return F.split(text, _SPACE)
 
 
 def _total(numbers: Column) -> Column:
@@ -164,16 +170,22 @@ def _measures(text: Column, reference: Column) -> Column:
         by_word = _word_counts(words, reference["common_words"])
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
-            jensen_shannon_distance(classes, reference["class_counts"]).alias("class_distance"),
+            jensen_shannon_distance(classes, reference["class_shares"]).alias("class_distance"),
             jensen_shannon_distance(by_word, reference["word_counts"]).alias("word_distance"),
         )
 
-    words = F.array_remove(_split(text), "")
-    return let(words, lambda w: let(_class_counts(text), lambda classes: measured(w, classes)))
+    def of_pieces(pieces: Column) -> Column:
+        words, classes = F.array_remove(pieces, ""), _class_counts(text, pieces)
+        return let(words, lambda held: let(classes, partial(measured, held)))
 
+    return let(_split(text), of_pieces)
 
-def _class_counts(text: Column) -> Column:
-    """Each class is removed in turn, the largest first, and counted by how much that shortens."""
+
+def _class_counts(text: Column, pieces: Column) -> Column:
+    """Classes are removed in turn and counted by how much that shortens the text.
+
+    Plain letters and white space go first and together, which leaves little for the others.
+    """
 
     def counted(rest: Column, classes: tuple[str, ...]) -> Column:
         if not classes:
@@ -184,7 +196,11 @@ def _class_counts(text: Column) -> Column:
 
         return let(F.regexp_replace(rest, f"[{classes[0]}]+", ""), removed)
 
-    return counted(text, (_PLAIN_LETTERS, _SPACE, *_MARKED_CLASSES))
+    def parted(spaces: Column, counts: Column) -> Column:
+        return F.concat(F.array(counts[0] - spaces, spaces), F.slice(counts, 2, F.size(counts)))
+
+    together = counted(text, (_SPACE + _PLAIN_LETTERS, *_MARKED_CLASSES))
+    return let(F.size(pieces) - 1, lambda spaces: let(together, partial(parted, spaces)))
 
 
 def _word_counts(words: Column, common: Column) -> Column:
@@ -205,7 +221,7 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together; that is done only for texts that have any."""
+    """Sorting brings equal windows together. Texts whose windows all hash apart are spared it."""
 
     def covered(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -218,10 +234,21 @@ def _repeated_words(words: Column) -> Column:
 
         return let(F.sort_array(F.filter(ordered, has_twin)["start"]), new_words)
 
-    def among(windows: Column) -> Column:
-        entries = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-        return F.when(_surplus(windows) > 0, let(F.sort_array(entries), covered)).otherwise(0)
+    def entry(start: Column) -> Column:
+        window = F.array_join(F.slice(words, start, REPEAT_WINDOW), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    entries = F.transform(F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)), entry)
+    may_repeat = (F.size(words) > REPEAT_WINDOW) & (_surplus(_window_hashes(words)) > 0)
+    return F.when(may_repeat, let(F.sort_array(entries), covered)).otherwise(0)
+
+
+def _window_hashes(words: Column, size: int = REPEAT_WINDOW) -> Column:
+    """For each word a hash of up to ``size`` words from there on, made from those of two halves."""
+    if size == 1:
+        return words
+
+    def joined(halves: Column) -> Column:
+        return F.transform(halves, lambda first, at: F.xxhash64(first, F.get(halves, at + size // 2)))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(firsts, lambda at: F.array_join(F.slice(words, at, REPEAT_WINDOW), " "))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, among)).otherwise(0)
+    return let(_window_hashes(words, size // 2), joined)

@@ -15,8 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiergate.functions.names import spare_name
+from tiergate.functions.numbers import quotient
 from tiergate.llm.execution import store
-from tiergate.llm.expressions import spare_name, unit_draw, with_fields
+from tiergate.llm.expressions import unit_draw, with_fields
 from tiergate.settings import shuffle_partitions
 
 _SLICES_PER_PARTITION = 8
@@ -60,10 +62,10 @@ def interleave(
     position = _number(["slice"], ["fraction", "stratum"]).alias("position")
     ordered = _spaced(ranked, seed, slices).join(overall, "slice").select("row", "total", position)
 
-    shard = _divided(F.col("position") * shards, F.col("total"))
-    first_of_shard = _divided(shard * F.col("total") + shards - 1, F.lit(shards))
+    shard = quotient(F.col("position") * shards, F.col("total"))
+    first_of_shard = quotient(shard * F.col("total") + shards - 1, shards)
     slot = F.col("position") - first_of_shard
-    place = spare_name(docs, "_place")
+    place = spare_name("_place", docs)
     placed = ordered.select(
         "row.*", F.struct(shard.cast("int").alias("shard"), slot.alias("slot")).alias(place)
     )
@@ -91,7 +93,3 @@ def _spaced(ranked: DataFrame, seed: int, slices: int) -> DataFrame:
     fraction = (F.col("rank") + unit_draw(seed, "stratum")) / F.col("total")
     spaced = ranked.withColumns({"fraction": fraction, "slice": F.floor(fraction * slices)})
     return spaced.drop("rank", "total")
-
-
-def _divided(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
