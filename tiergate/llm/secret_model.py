@@ -49,6 +49,13 @@ CODE_WORDS = """
 
 _WORDS_PER_NAME = 3
 
+# Formats of a name (1) with a large number (2) and two small ones (3, 4). Most names have none.
+_NAME_FORMS = (
+    *["%1$s"] * 12,
+    *("%1$s%2$d", "%1$s%3$d", "%1$s_%2$d", "%1$s-v%3$d-%4$d"),
+    *("%2$d-%3$02d-%4$02d_%1$s", "%2$d/%3$02d/%4$02d/%1$s"),
+)
+
 
 @dataclass(frozen=True)
 class SecretModel:
@@ -111,7 +118,7 @@ def _choice(options: Column, *draw: Column) -> Column:
 
 
 def _styled(words: Column, seed: int) -> Column:
-    """Space-separated words as a name; one in four ends in a number."""
+    """Space-separated words as a name; some have a number, a version or a date at one end."""
 
     def joined(text: Column, separator: str) -> Column:
         return F.replace(text, F.lit(" "), F.lit(separator))
@@ -121,8 +128,8 @@ def _styled(words: Column, seed: int) -> Column:
     lower = (joined(words, separator) for separator in ("", "_", "-", "/"))
     upper = (joined(F.upper(words), separator) for separator in ("", "_"))
     name = _choice(F.array(pascal, camel, *lower, *upper), F.lit(seed), words)
-    draw = F.pmod(F.xxhash64(F.lit(seed + 1), words), F.lit(4 * 2100))
-    return F.concat(name, F.when(draw < 2100, draw.cast("string")).otherwise(""))
+    numbers = [F.pmod(F.xxhash64(F.lit(seed + most), words), F.lit(most)) for most in (2100, 13, 32)]
+    return F.printf(_choice(F.lit(list(_NAME_FORMS)), F.lit(seed + 1), words), name, *numbers)
 
 
 def _symbols(token: str) -> np.ndarray:
