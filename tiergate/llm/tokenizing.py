@@ -15,14 +15,14 @@ from tiergate.errors import GateError
 from tiergate.llm.execution import chunks, share, strings, use_small_batches
 from tiergate.llm.words import Runs
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 5 << 20
 _WORDS_PER_CALL = 2_000
 
-# The memory for known words in each Python worker, and what an entry costs besides its content.
-_MEMO_BYTES = 96 << 20
-_ENTRY_BYTES = 120
+# The memory for known words in each Python worker.
+_MEMO_BYTES = 48 << 20
 
-_SPACING_PROBE = " It's  one\ttest,\nof 12 34 (spaced)\r\n\vwords .\f́x "
+_FINAL_MARKS = (".", ",")
+_PROBE = " It's  one\tTest,\nOF 12 34. (spaced)\r\n\vÉté. words!. .\f\u0301x "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,39 +33,76 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+class _WordMemo:
+    """The ids of the words met so far. When it is full, the less used half is forgotten."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._words = pa.array([], pa.string())
+        self._ids = Runs.of_arrays([], np.int32)
+        self._uses = np.zeros(0, np.int32)
+
+    def ids_of(self, words: pa.Array) -> Runs:
+        if self._words.nbytes + self._ids.nbytes() + self._uses.nbytes > _MEMO_BYTES:
+            kept = self._uses.argsort()[len(self._uses) // 2 + 1 :]
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            self._uses = self._uses[kept] // 2
+
+        # The memo is the larger side, so it is the one that probes.
+        wanted = words.dictionary_encode()
+        places = pc.index_in(self._words, wanted.dictionary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        entries = np.full(len(wanted.dictionary), -1)
+        entries[places[known]] = known
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._learn(wanted.dictionary.take(new))
+        self._uses[entries] += 1
+        return self._ids.take(entries[wanted.indices.to_numpy()])
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, lengths = [self._ids.values], [self._ids.lengths()]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, np.int32))
+            lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = Runs.of_lengths(np.concatenate(ids), np.concatenate(lengths))
+        self._uses = np.pad(self._uses, (0, len(words)))
+
+
 class Encoder:
     """Gives each text the ids that the tokenizer gives it, without special ones, then ``end_id``.
 
-    Where white space only parts words and leaves no token, a text's ids are those of its words in
-    a row. Each distinct word is then encoded once and remembered, which is many times faster.
+    Some tokenizers work word by word: they ignore case, part words from punctuation and leave no
+    token for white space. A trial text shows whether this one does. Each distinct word is then
+    encoded once and remembered, which is many times faster than encoding whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
         self._definition = definition
         self._end_id = end_id
         self._tokenizer: Tokenizer | None = None
-        self._by_word = False
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._memo: _WordMemo | None = None
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Runs]]:
         """Each chunk of the rows together with the 32-bit ids of its ``text``; null is empty."""
-        self._load()
+        if self._tokenizer is None:
+            self._load()
+        encode = self._encode_by_word if self._memo else self._encode_whole
         for chunk in chunks(batches, _CHUNK_BYTES):
-            encode = self._encode_by_word if self._by_word else self._encode_whole
             yield chunk, encode(strings(chunk["text"])).appended(self._end_id)
 
     def _load(self) -> None:
-        if self._tokenizer is not None:
-            return
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._memo = _WordMemo(self._tokenizer)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        whole, by_word = self._encode_whole([_SPACING_PROBE]), self._encode_by_word([_SPACING_PROBE])
-        self._by_word = np.array_equal(whole.values, by_word.values) and all(
-            token.split() == [token] for token in added
-        )
+        trial = [_PROBE, *added, *map(str.upper, added)]
+        if not np.array_equal(self._encode_whole(trial).values, self._encode_by_word(trial).values):
+            self._memo = None
 
     def _encode_whole(self, texts: list[str]) -> Runs:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
@@ -74,26 +111,23 @@ class Encoder:
     def _encode_by_word(self, texts: list[str]) -> Runs:
         split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = self._ids_of(distinct).take(words.indices.to_numpy())
+        halves = self._memo.ids_of(_stems_and_marks(words.dictionary))
+        ids = Runs(halves.values, halves.offsets[::2]).take(words.indices.to_numpy())
         return Runs(ids.values, ids.offsets[split.offsets.to_numpy()])
 
-    def _ids_of(self, words: list[str]) -> Runs:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        new = [word for word in words if word not in self._memo]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        packed = list(map(self._memo.__getitem__, words))
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        return Runs.of_lengths(np.frombuffer(b"".join(packed), np.int32), sizes // 4)
-
-    def _learn(self, words: list[str]) -> None:
-        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        ids = Runs.of_lengths(np.array(found.ids, np.int32), counts)
-        self._memo.update(zip(words, map(np.ndarray.tobytes, ids.split()), strict=True))
-        self._memo_bytes += _ENTRY_BYTES * len(words) + sum(map(len, words)) + ids.values.nbytes
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two entries for each word, so that "Word," shares its stem with "word".
+
+    Only Latin letters with at most one final mark are taken apart; any other word is its own stem.
+    """
+    last = pc.utf8_slice_codeunits(words, -1)
+    is_marked = pc.is_in(last, pa.array(_FINAL_MARKS))
+    bare = pc.if_else(is_marked, pc.utf8_slice_codeunits(words, 0, -1), words)
+    is_plain = pc.match_substring_regex(bare, "^[A-Za-zÀ-ÖØ-öø-ž]+$")
+    stems = pc.if_else(is_plain, pc.ascii_lower(bare), words)
+    marks = pc.if_else(pc.and_(is_plain, is_marked), last, "")
+    return pa.concat_arrays([stems, marks]).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Broadcast:

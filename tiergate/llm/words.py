@@ -52,6 +52,9 @@ class Runs(NamedTuple):
         bounds = self.offsets.tolist()
         return [self.values[start:end] for start, end in zip(bounds, bounds[1:])]
 
+    def nbytes(self) -> int:
+        return self.values.nbytes + self.offsets.nbytes
+
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
