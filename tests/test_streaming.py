@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,16 +12,16 @@ from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import audited_rows
 from tests.comparison import assert_matches_sql
-from tests.helpers import RUN_TIME, bag, message, rows_of, settings
+from tests.helpers import RUN_TIME, bag, message, rows_of, settings, table
 from tests.odd_tables import arrow_table
 from tiergate.definitions import sql_definition, sql_definitions
 from tiergate.operators.audit import PROCESSED_AT, REASON
 from tiergate.plans import upsert
-from tiergate.sources.publication import Revision, open_publication
+from tiergate.sources.publication import Publication, Revision, open_publication
 from tiergate.sources.schemas import SALE_FIELDS
 from tiergate.sources.tables import read_table
 from tiergate.sources.tiers import read_tiers
-from tiergate.streaming import health, queries, runner
+from tiergate.streaming import completion, health, queries, runner
 from tiergate.streaming.gate import merge_messages, route_messages
 from tiergate.streaming.runner import Sink
 
@@ -151,3 +152,31 @@ def test_source_totals_keep_few_state_files_on_a_wide_cluster(spark, inbox, dest
         queries.stream_health_dashboard(spark, str(inbox.folder), destination)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
     assert sum(map(str.isdigit, os.listdir(f"{destination}/progress/state/0"))) == 4
+
+
+def test_an_increment_touches_only_the_blocks_of_its_batches(spark, inbox, tmp_path, monkeypatch):
+    def arrive(*batch_ids):
+        sent = ((next(numbers), batch, *message(0, RUN_TIME)[2:]) for batch in batch_ids)
+        inbox.send(*sent)
+        completion.track_batch_completion(spark, inbox.feed, batches, sink).awaitTermination()
+        return open_publication(spark, sink.destination)
+
+    def noting_reads(publication, name, parts=None):
+        read.append((name, parts and list(parts)))
+        return plain_read(publication, name, parts)
+
+    numbers, sink = count(), Sink(str(tmp_path / "batches"), str(tmp_path / "progress"))
+    batches = table(spark, "load_batches", [(n, "web", RUN_TIME, 20, None) for n in range(10_000)])
+    before = arrive(*range(0, 10_000, 100))
+    read, plain_read = [], Publication.read
+    monkeypatch.setattr(Publication, "read", noting_reads)
+    after = arrive(*[9_900] * 19)
+
+    assert {tuple(parts) for name, parts in read if name == "arrivals"} == {("9",)}
+    for name, stored in after.tables.items():
+        changed = [
+            part for part in stored.parts if stored.parts[part] != before.tables[name].parts[part]
+        ]
+        assert (len(stored.parts), changed) == (10, ["9"])
+    complete = after.read(completion.COMPLETION).where("delivery = 'on_time'")
+    assert rows_of(complete, "batch_id", "received_rows") == [(9_900, 20)]

@@ -20,14 +20,17 @@ NO_ID = "none"
 _SHORTEST_BLOCK = 250_000
 
 
-def fix_id_layout(revision: Revision, rows: int | None = None) -> dict[str, int]:
+def fix_id_layout(
+    revision: Revision, rows: int | None = None, shortest: int = _SHORTEST_BLOCK
+) -> dict[str, int]:
     """The block length and number of buckets, which the first call fixes for the destination.
 
     For a table of a known number of ``rows``, blocks are as short as they can be while it fills at
     most half of the buckets. Its recent ids then share no bucket with old ones until it doubles.
+    Lower ``shortest`` if each id stands for many stored rows.
     """
     buckets = ID_BUCKETS.of(revision.spark)
-    fitted = max(_SHORTEST_BLOCK, ceil(2 * rows / buckets)) if rows else None
+    fitted = max(shortest, ceil(2 * rows / buckets)) if rows else None
     layout = {"ids_per_block": IDS_PER_BLOCK.of(revision.spark, fitted), "buckets": buckets}
     return revision.notes.setdefault("id_layout", layout)
 

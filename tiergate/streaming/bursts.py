@@ -11,9 +11,9 @@ from tiergate.functions.numbers import total
 from tiergate.operators.audit import quarantined_rows
 from tiergate.sales import absolute_value, audit_sales
 from tiergate.sources.buckets import bucket_of
+from tiergate.sources.ledger import admit
 from tiergate.sources.publication import Revision
 from tiergate.sources.schemas import FEED
-from tiergate.streaming.ledger import admit
 from tiergate.streaming.runner import Sink, follow, read_stream
 
 BURSTS = "bursts"

@@ -1,6 +1,7 @@
 """Signalling when a declared batch has fully arrived."""
 
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tiergate.functions.clock import duration
 from tiergate.operators.lookup import lookup
 from tiergate.operators.ordered import with_running_sums
-from tiergate.sources.buckets import bucket_of, buckets_touched
+from tiergate.sources.buckets import bucket_of, buckets_touched, fix_id_layout
+from tiergate.sources.ledger import admit, upsert
 from tiergate.sources.publication import Addition, Revision, open_publication
 from tiergate.sources.schemas import FEED
 from tiergate.sources.scratch import temporary_scratch
-from tiergate.streaming.ledger import admit, upsert
 from tiergate.streaming.runner import Sink, follow, read_stream
 
 COMPLETION = "batch_completion"
 _ARRIVALS = "arrivals"
 _ARRIVAL = ("message_id", "batch_id", "received_at")
 
+# A block of batch ids is meant to bring about this many messages.
+_MESSAGES_PER_BLOCK = 20_000
+
 
 def track_batch_completion(
     spark: SparkSession,
@@ -31,17 +35,21 @@ def track_batch_completion(
     """Keep one row per batch with a positive declared size: is it complete, and was it on time?
 
     Batches that were declared since the last start are added first, with whatever has already
-    arrived for them.
+    arrived for them. Both the verdicts and the arrivals are kept in blocks of consecutive batches,
+    sized from the declarations, so an increment reads and rewrites only the blocks that it touches.
     """
     declared = batches.where(F.col("declared_rows") > 0)
     opening = open_publication(spark, sink.destination).revise()
+    count, usual = declared.agg(F.count("*"), F.percentile_approx("declared_rows", 0.5)).first()
+    fix_id_layout(opening, count or 1, shortest=ceil(_MESSAGES_PER_BLOCK / (usual or 1)))
     bucket = bucket_of(opening, F.col("batch_id"))
 
     def refresh(revision: Revision, touched: Addition) -> None:
         if touched.parts:
             ids = touched.rows.select("batch_id").distinct()
-            concerned = declared.join(ids, "batch_id", "left_semi")
-            arrivals = revision.read(_ARRIVALS, touched.parts)
+            nearby = F.col("batch_id").between(*ids.agg(F.min(ids[0]), F.max(ids[0])).first())
+            concerned = declared.where(nearby).join(ids, "batch_id", "left_semi")
+            arrivals = revision.read(_ARRIVALS, touched.parts).where(nearby)
             rows = _verdicts(_with_progress(concerned, arrivals), deadline)
             upsert(revision, COMPLETION, rows, touched, "batch_id", bucket)
 

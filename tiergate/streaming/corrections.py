@@ -13,9 +13,9 @@ from tiergate.operators.lookup import lookup
 from tiergate.sales import audit_sales
 from tiergate.session import run_together
 from tiergate.sources.buckets import bucket_of
+from tiergate.sources.ledger import admit
 from tiergate.sources.publication import Revision
 from tiergate.sources.schemas import CORRECTIONS, FEED
-from tiergate.streaming.ledger import admit
 from tiergate.streaming.runner import Sink, follow, read_stream
 
 MATCHES = "correction_matches"

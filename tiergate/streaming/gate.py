@@ -11,10 +11,10 @@ from tiergate.operators.audit import PROCESSED_AT, Audit, classify
 from tiergate.operators.rules import Rule
 from tiergate.plans.upsert import merge_into
 from tiergate.sales import SALES_AUDIT, SALES_RULES
+from tiergate.sources.ledger import first_deliveries
 from tiergate.sources.publication import Revision
 from tiergate.sources.schemas import FEED, SALE_FIELDS
 from tiergate.sources.tiers import TIERS, Layout, append_to_tiers, continue_run, part_of_row
-from tiergate.streaming.ledger import first_deliveries
 from tiergate.streaming.runner import Sink, follow, read_stream
 
 

@@ -13,9 +13,9 @@ from tiergate.operators.audit import REASON, is_clean
 from tiergate.sales import audit_sales, blocked_value
 from tiergate.session import run_together, sibling_session
 from tiergate.sources.buckets import bucket_of
+from tiergate.sources.ledger import add_counts, admit
 from tiergate.sources.publication import Revision
 from tiergate.sources.schemas import FEED
-from tiergate.streaming.ledger import add_counts, admit
 from tiergate.streaming.runner import Sink, follow, read_stream
 
 SOURCE_HEALTH = "source_health"

@@ -9,9 +9,9 @@ from tiergate.operators.audit import REASON, is_clean, is_rejected, quarantined_
 from tiergate.operators.lookup import lookup
 from tiergate.sales import audit_sales
 from tiergate.sources.buckets import bucket_of
+from tiergate.sources.ledger import admit, history_of, upsert
 from tiergate.sources.publication import Revision
 from tiergate.sources.schemas import FEED
-from tiergate.streaming.ledger import admit, history_of, upsert
 from tiergate.streaming.runner import Sink, follow, read_stream
 
 LIFECYCLES = "lifecycles"
