@@ -1,5 +1,7 @@
 WITH dated AS (
-    SELECT transaction_id, transaction_id - ((transaction_id % 128) + 128) % 128 AS block,
+    SELECT transaction_id,
+           least((row_number() OVER (ORDER BY transaction_id) - 1) // 128,
+                 count(*) OVER () // 128 - 1) AS block,
            min(CAST(transaction_date AS DATE)) AS first_date,
            max(CAST(transaction_date AS DATE)) AS last_date
     FROM raw_sales
@@ -9,7 +11,6 @@ WITH dated AS (
     SELECT block, list(first_date ORDER BY first_date) AS dates, count(*) AS n
     FROM dated
     GROUP BY block
-    HAVING n >= 16
 ), quartiles AS (
     SELECT block, dates[n // 4 + 1] AS early, dates[2 * n // 4 + 1] AS usual_date,
            dates[3 * n // 4 + 1] AS late

@@ -10,7 +10,7 @@ from tiergate.functions.numbers import quotient
 from tiergate.functions.text import folded, names_where
 from tiergate.operators.audit import is_clean
 from tiergate.operators.lookup import lookup
-from tiergate.operators.ordered import with_previous
+from tiergate.operators.ordered import with_previous, with_running_sums
 from tiergate.sales import audit_sales
 from tiergate.sources.schemas import SALE_DETAILS, SALE_FIELDS
 from tiergate.sources.sizing import sized
@@ -69,24 +69,25 @@ def double_charge_suspects(clean: DataFrame, within: timedelta = timedelta(minut
     )
 
 
-def out_of_sequence(
-    sales: DataFrame, block_ids: int = 128, least_ids: int = 16, grace_days: int = 2
-) -> DataFrame:
+def out_of_sequence(sales: DataFrame, block_ids: int = 128, grace_days: int = 2) -> DataFrame:
     """Sales dated far from those with neighbouring ids: ``booked_late`` or ``dated_ahead``.
 
     Ids are given in booking order, so a block of them spans a short time. A date is off if it lies
-    beyond the block's middle half by three times that half's length plus ``grace_days``. Each id
-    counts once, so no block is larger than ``block_ids``; those under ``least_ids`` are not judged.
+    beyond the block's middle half by three times that half's length plus ``grace_days``. Blocks go
+    by rank among the distinct dated ids, so gaps don't matter and every such id is judged. Each has
+    ``block_ids`` of them, and the last takes the remainder too.
     """
-    identifier, day = F.col("transaction_id"), date_of("transaction_date")
-    blocks = (
+    day = date_of("transaction_date")
+    dated = (
         sales.dropna(subset=["transaction_id", "transaction_date"])
-        .groupBy(identifier)
+        .groupBy("transaction_id")
         .agg(F.min(day).alias("first"), F.max(day).alias("last"))
-        .groupBy(identifier - F.pmod(identifier, F.lit(block_ids)))
-        .agg(F.sort_array(F.collect_list(F.struct("first", "last", identifier))).alias("sales"))
-        .where(F.size("sales") >= least_ids)
     )
+    ranked = with_running_sums(dated, [], ["transaction_id"], {"ids": F.lit(1)}, store=True)
+    last_block = quotient(F.col("total_ids"), block_ids) - 1
+    block = F.least(quotient(F.col("running_ids") - 1, block_ids), last_block)
+    members = F.collect_list(F.struct("first", "last", "transaction_id"))
+    blocks = ranked.groupBy(block).agg(F.sort_array(members).alias("sales"))
     quartiles = {
         name: F.col("sales")[quotient(F.size("sales") * quarters, 4).cast("int")]["first"]
         for quarters, name in enumerate(("early", "usual_date", "late"), 1)
