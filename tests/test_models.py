@@ -1,5 +1,6 @@
 """The models are accurate on held-out data, and never see the answers that they are tested on."""
 
+import random
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -13,6 +14,7 @@ from tests.helpers import RUN_TIME, bag, message, rows_of, sale, sales, table
 from tests.odd_tables import GOOD_ADDRESSES, GOOD_NAMES
 from tiergate.models import anomalies, imputation, queries, recovery, reject_risk, volume
 from tiergate.models.classifier import Scorecard
+from tiergate.models.rule_mining import suggest_rules
 from tiergate.operators.audit import classify, quarantined_rows
 from tiergate.plans.configured import audit_with_rule_book, read_rule_book, rule_of
 from tiergate.sales import audit_sales, clean_staging
@@ -74,6 +76,17 @@ def test_reject_risk_of_an_unseen_source_ignores_its_sales(spark, destination, q
     assert scored == [(-2, True, expected), (-1, False, expected)]
 
 
+def test_a_rare_value_with_plenty_of_evidence_is_learned(spark):
+    number = F.col("id")
+    source = F.when(number < 1500, "rare").when(number == 1500, "once")
+    traits = {"source": source.otherwise((number % 7).cast("string")), "hour": number % 23}
+    rows = spark.range(1_000_000)
+    model = Scorecard.train(rows, traits, (number < 1500) | (number % 10 == 0))
+    chances = dict(rows_of(rows.groupBy(traits["source"]).agg(F.avg(model.chance(traits)))))
+    assert chances["rare"] > 0.9 and chances["once"] < 0.3
+    assert chances["3"] == pytest.approx(0.1, abs=0.01)
+
+
 def test_product_guesses_on_later_sales(spark, larger_dir, destination):
     result = rows_of(queries.missing_product_imputation(spark, larger_dir, destination))
     rows, cut = audited_rows(larger_dir), datetime(2025, 12, 1)
@@ -147,7 +160,7 @@ def test_suggested_rules_reject_what_they_announce(spark, request, destination,
     proposals = queries.rule_suggestion(spark, data_dir).collect()
     assert ("unit_price", "product_name") in {(p.field_name, p.depends_on) for p in proposals}
 
-    checks = [proposal for proposal in proposals if proposal.depends_on is None]
+    checks = [p for p in proposals if p.depends_on is None and p.limit_date is None]
     rules = [
         (n, str(n), 1, p.field_name, p.check_kind, p.limit_value, p.regex_text, p.reason)
         for n, p in enumerate(checks)
@@ -165,13 +178,40 @@ def test_suggested_rules_reject_what_they_announce(spark, request, destination,
     assert max((rejected - later).values()) <= 0.015 * (clean.count() - later_rows)
 
 
+def test_date_limits_and_any_planted_dependency_are_suggested(spark):
+    draw, start = random.Random(0), datetime(2025, 1, 10)
+    customers = [draw.randrange(50) for _ in range(2000)]
+    rows = [
+        sale(
+            transaction_id=n,
+            product_name=f"product {draw.randrange(20)}",
+            quantity=16 ** (customer % 4),
+            customer_email=f"{customer}@b.co",
+            transaction_date=start + timedelta(
+                draw.randrange(340)
+            ) if n > 2 else datetime(1900, 1, 1),
+        )
+        for n, customer in enumerate(customers)
+    ]
+    found = suggest_rules(
+        sales(spark, *rows), table(spark, "quality_rules", []), datetime(2025, 11, 1)
+    )
+    shown = ("field_name", "check_kind", "limit_date", "depends_on", "expected_rejections")
+    assert bag(found.where("limit_date IS NOT NULL OR explained_share > 0.5"), *shown).keys() == {
+        ("transaction_date", "not_before", date(2025, 1, 1), None, 3),
+        ("transaction_date", "not_after", date(2025, 12, 31), None, 0),
+        ("quantity", "range_depends_on", None, "customer_email", 0),
+    }
+
+
 def test_suggested_rules_hold_up_on_later_sales(spark, larger_dir):
     checks = queries.rule_suggestion(spark, larger_dir).where("depends_on IS NULL").collect()
     assert all(proposal.held_out_share < 0.05 for proposal in checks)
 
 
 def test_suggested_rules_spare_ordinary_sales_amid_much_junk(spark, odd_dir):
-    checks = queries.rule_suggestion(spark, odd_dir).where("depends_on IS NULL").collect()
+    proposals = queries.rule_suggestion(spark, odd_dir)
+    checks = proposals.where("depends_on IS NULL AND limit_date IS NULL").collect()
     ordinary = (sale(product_name=n, customer_email=a) for n in GOOD_NAMES for a in GOOD_ADDRESSES)
     assert quarantined_rows(classify(sales(spark, *ordinary), [*map(rule_of, checks)])).isEmpty()
 

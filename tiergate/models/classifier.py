@@ -9,7 +9,7 @@ from math import log
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,76 +20,83 @@ Traits = Mapping[str, Column]
 
 SCORECARD = "scorecard"
 
-# A value is learned only if this share of the training rows has it: 500 values per trait at most.
-LEAST_VALUE_SHARE = 0.002
+# The values of a trait are hashed to this many slots, which bounds the model but drops no value.
+SLOTS_PER_TRAIT = 1 << 16
+
+# Points are expected to lie about this far from 0. A value seen in few rows stays close to that,
+# however large the table, and one seen in many earns what its rows show.
+PRIOR_SPREAD = 0.5
+
+# Up to this many slots are searched one by one; more are laid out for direct access.
+_FEW_SLOTS = 64
 _SCORE_BINS = 10_000
 
 # Further digits of the points would only reflect the order in which the solver added things up.
 _DECIMALS = 6
 
 
-def _as_text(value: Column) -> Column:
-    """A trait's value behind ``=``; a null becomes the empty text, so it is evidence too."""
-    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
+def _slot(value: Column) -> Column:
+    """A null has a slot like any value, so it is evidence too."""
+    hashed = F.xxhash64(value.cast("string"), value.isNull())
+    return F.pmod(hashed, F.lit(SLOTS_PER_TRAIT)).cast("int")
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A logistic regression as points, in log-odds, for the common values of each trait.
+    """A logistic regression as points, in log-odds, for the slots of each trait's values.
 
-    Rare and unseen values earn no points. Without any training the answer is always 0.5.
+    Slots that no training row has earn no points. Without any training the answer is always 0.5.
     """
 
     base: float
-    points: Mapping[str, Mapping[str, float]]
+    points: Mapping[str, Mapping[int, float]]
 
     @classmethod
     def train(cls, rows: DataFrame, traits: Traits, label: Column) -> Scorecard:
-        """Rows that look alike are counted first, so the solver sees few, weighted cases."""
-        values = F.array(*map(_as_text, traits.values())).alias("values")
+        """Rows that look alike are counted first, so the solver sees fewer, weighted cases."""
+        slots = (_slot(value) + n * SLOTS_PER_TRAIT for n, value in enumerate(traits.values()))
+        has = F.array(*slots).cast("array<string>").alias("has")
         alike, (count, positives) = materialize_measuring(
-            rows.groupBy(values, label.cast("int").alias("label")).count(),
+            rows.groupBy(has, label.cast("int").alias("label")).count(),
             F.sum("count"),
             F.sum(F.col("count") * F.col("label")),
         )
         if not count:
             return cls(0.0, {})
-        common = _common_values(alike, max(2, count * LEAST_VALUE_SHARE))
-        if not common or positives in (0, count):
+        if positives in (0, count):
             return cls(log((positives + 1) / (count - positives + 1)), {})
 
-        learned = F.lit(json.dumps([{"trait": trait, "value": value} for trait, value in common]))
-        indicators = F.transform(
-            F.from_json(learned, "array<struct<trait: int, value: string>>"),
-            lambda known: (F.col("values")[known["trait"]] == known["value"]).cast("double"),
+        used = sorted(alike.select(F.explode("has")).distinct().toArrow()[0].to_pylist())
+        encoder = CountVectorizerModel.from_vocabulary(used, "has", "features")
+        regression = LogisticRegression(
+            weightCol="count", regParam=PRIOR_SPREAD**-2 / count, standardization=False, tol=1e-4
         )
-        cases = alike.groupBy(indicators.alias("has"), "label").agg(F.sum("count").alias("count"))
-        regression = LogisticRegression(weightCol="count", regParam=0.005, tol=1e-4)
-        fitted = regression.fit(cases.withColumn("features", array_to_vector(F.col("has"))))
+        fitted = regression.fit(encoder.transform(alike))
 
         names = list(traits)
-        points: dict[str, dict[str, float]] = {}
-        for (trait, value), weight in zip(common, fitted.coefficients.toArray(), strict=True):
-            points.setdefault(names[trait], {})[value] = round(float(weight), _DECIMALS)
+        points: dict[str, dict[int, float]] = {}
+        for feature, weight in zip(used, fitted.coefficients.toArray(), strict=True):
+            trait, slot = divmod(int(feature), SLOTS_PER_TRAIT)
+            points.setdefault(names[trait], {})[slot] = round(float(weight), _DECIMALS)
         return cls(round(fitted.intercept, _DECIMALS), points)
 
     @classmethod
     def load(cls, published: Publication) -> Scorecard:
-        """Read a saved model back; it has at most 500 rows per trait."""
+        """Read a saved model back; it has at most one row per trait and slot."""
         base, points = 0.0, {}
-        for trait, value, earned in published.read(SCORECARD).collect():
+        for trait, slot, earned in published.read(SCORECARD).collect():
             if trait is None:
                 base = earned
             else:
-                points.setdefault(trait, {})[value] = earned
+                points.setdefault(trait, {})[slot] = earned
         return cls(base, points)
 
     def save(self, revision: Revision) -> None:
         """Store the model as a table, in which the row without a trait holds the base points."""
-        entries = [{"trait": None, "value": None, "points": self.base}]
+        entries = [{"trait": None, "slot": None, "points": self.base}]
         for trait, points in self.points.items():
-            entries += [{"trait": trait, "value": v, "points": p} for v, p in points.items()]
-        columns = [("trait", pa.string()), ("value", pa.string()), ("points", pa.float64())]
+            entries += [{"trait": trait, "slot": s, "points": p} for s, p in points.items()]
+        columns = [("trait", pa.string()), ("slot", pa.int32()), ("points", pa.float64())]
         table = revision.spark.createDataFrame(pa.Table.from_pylist(entries, pa.schema(columns)))
         revision.replace(SCORECARD, table.hint("rebalance"))
 
@@ -97,14 +104,16 @@ class Scorecard:
         """The chance of a yes as a plain column expression, which is never null."""
         odds = F.lit(self.base)
         for name, points in sorted(self.points.items()):
-            table = F.map_from_arrays(F.lit(list(points)), F.lit(list(points.values())))
-            odds += F.coalesce(F.try_element_at(table, _as_text(traits[name])), F.lit(0.0))
+            odds += F.coalesce(_earned(points, _slot(traits[name])), F.lit(0.0))
         return 1 / (1 + F.exp(-odds))
 
 
-def _common_values(alike: DataFrame, least_rows: float) -> list[tuple[int, str]]:
-    counts = alike.select(F.posexplode("values"), "count").groupBy("pos", "col").sum("count")
-    return sorted(counts.where(F.col("sum(count)") >= least_rows).select("pos", "col").collect())
+def _earned(points: Mapping[int, float], slot: Column) -> Column:
+    if len(points) <= _FEW_SLOTS:
+        table = F.map_from_arrays(F.lit(list(points)), F.lit(list(points.values())))
+        return F.try_element_at(table, slot)
+    by_slot = json.dumps([points.get(number, 0) for number in range(SLOTS_PER_TRAIT)])
+    return F.get(F.from_json(F.lit(by_slot), "array<double>"), slot)
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,7 @@ CHANCE = "recovery_chance"
 def recovery_traits() -> dict[str, Column]:
     """What is wrong with a sale, how much it is worth, and whether its customer can be traced.
 
-    Of the addresses only those that many sales share, such as a till's, end up in the model.
+    Of the addresses only those that many sales share, such as a till's, come to carry weight.
     """
     return {
         "reason": first_broken(STAGING, SALES_RULES),

@@ -2,38 +2,34 @@
 
 Bounds, lengths and patterns are learned from the sales before a date and then tried on all clean
 sales, so a steward sees what a rule would cost and whether that holds up on later data. They are
-stated like rows of the rule table and can be added to it as they are. Dependencies between fields
-have no such form yet and are described in words.
+stated like rows of the rule table and can be added to it as they are. Limits on dates and
+dependencies between fields have no such form, and are stated in ``limit_date`` and ``depends_on``.
+What is tried for a field follows from its type.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import date, datetime
 from decimal import ROUND_CEILING, ROUND_FLOOR, Context, Decimal
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiergate.functions.clock import moment
+from tiergate.functions.clock import date_of, moment
 from tiergate.functions.numbers import MONEY
 from tiergate.functions.text import folded
+from tiergate.operators.rules import Rule, satisfies
 from tiergate.plans.configured import rule_of
 from tiergate.session import run_together
-from tiergate.sources.schemas import TEXT_LIMITS
+from tiergate.sources.schemas import AMOUNT, INTEGER, SALE_FIELDS, SALE_TYPES, TEXT, TIME
 
-NUMBER_FIELDS = ("quantity", "unit_price")
-TEXT_FIELDS = tuple(TEXT_LIMITS)
-
-# Pairs in which the first field might determine the second.
-CANDIDATE_DEPENDENCIES = (
-    ("product_name", "unit_price"),
-    ("product_name", "quantity"),
-    ("customer_email", "product_name"),
-    ("transaction_id", "customer_email"),
-)
+# Ids are whole numbers too, but have no usual size.
+NUMBER_FIELDS = tuple(name for name, kind in SALE_TYPES.items() if kind in (INTEGER, AMOUNT))
+TEXT_FIELDS = tuple(name for name, kind in SALE_TYPES.items() if kind == TEXT)
+TIME_FIELDS = tuple(name for name, kind in SALE_TYPES.items() if kind == TIME)
 
 _LETTER_OR_NUMBER = r"\p{L}\p{N}"
 _RANK_ACCURACY = 10_000
@@ -48,6 +44,15 @@ class Suggestion:
     limit_value: Decimal | None
     regex_text: str | None
     reason: str
+    limit_date: date | None = None
+
+    def rule(self) -> Rule:
+        if self.limit_date is None:
+            return rule_of(self)
+        relation = {"not_before": ">=", "not_after": "<="}[self.check_kind]
+        return satisfies(
+            self.reason, f"date({self.field_name}) {relation} DATE '{self.limit_date}'"
+        )
 
 
 def suggest_rules(
@@ -61,15 +66,18 @@ def suggest_rules(
 
     Values and characters count as abnormal when under the share ``rare`` of the history has them.
     A dependency is proposed if at most the share ``most_exceptions`` of the sales that could break
-    it do. ``existing_rule_ids`` lists stored rules with the same field and kind of check.
+    it do. Its ``explained_share`` says how much of the field's variety it accounts for, and is near
+    0 if the field hardly varies anyway. ``existing_rule_ids`` lists stored rules with the same
+    field and kind of check.
     """
     is_later = F.col("transaction_date") >= moment(held_out_from)
     history = clean.where(~is_later)
-    learners = (_bounds, _patterns)
-    learned = run_together(clean.sparkSession, lambda learn: list(learn(history, rare)), learners)
+    learners = _bounds(history, rare), _patterns(history, rare), _date_bounds(clean, rare)
+    learned = run_together(clean.sparkSession, list, learners)
     proposals = _dependencies(clean, most_exceptions)
     if suggestions := [suggestion for batch in learned for suggestion in batch]:
-        proposals = _try_out(clean, suggestions, is_later).unionByName(proposals)
+        tried = _try_out(clean, suggestions, is_later)
+        proposals = tried.unionByName(proposals, allowMissingColumns=True)
 
     existing = rule_table.groupBy("field_name", "check_kind").agg(
         F.concat_ws(",", F.sort_array(F.collect_list("rule_id")).cast("array<string>")).alias("ids")
@@ -97,6 +105,19 @@ def _bounds(history: DataFrame, rare: float) -> Iterator[Suggestion]:
             yield Suggestion(name, "max_length", high, None, f"Unusually Long {name}")
 
 
+def _date_bounds(clean: DataFrame, rare: float) -> Iterator[Suggestion]:
+    """Limits at the outer quantiles of each date, widened to whole months.
+
+    These are learned from all sales, since the history ends on a chosen day and not a telling one.
+    """
+    for name in TIME_FIELDS:
+        ends = F.percentile_approx(date_of(name), [rare, 1 - rare], _RANK_ACCURACY)
+        first, last = clean.agg(F.trunc(ends[0], "month"), F.last_day(ends[1])).first()
+        if first is not None:
+            yield Suggestion(name, "not_before", None, None, f"Unusually Early {name}", first)
+            yield Suggestion(name, "not_after", None, None, f"Unusually Late {name}", last)
+
+
 def _patterns(history: DataFrame, rare: float) -> Iterator[Suggestion]:
     """For each text, the punctuation that is usual at its start, inside it and at its end.
 
@@ -140,7 +161,7 @@ def _usual_class(rows_with_mark: dict[str, int], rare: float) -> str:
 
 def _try_out(clean: DataFrame, suggestions: list[Suggestion], is_later: Column) -> DataFrame:
     """Apply all suggestions in one pass, exactly as the configured audit would."""
-    flags = {f"breaks_{n}": rule_of(s).broken(clean.schema) for n, s in enumerate(suggestions)}
+    flags = {f"breaks_{n}": s.rule().broken(clean.schema) for n, s in enumerate(suggestions)}
     combinations = clean.withColumns(flags).groupBy(*flags, is_later.alias("is_later")).count()
 
     def rows_where(condition: Column) -> Column:
@@ -150,67 +171,78 @@ def _try_out(clean: DataFrame, suggestions: list[Suggestion], is_later: Column)
     for flag, suggestion in zip(flags, suggestions, strict=True):
         broken, later = F.col(flag), F.col("is_later")
         later_share = F.try_divide(rows_where(broken & later), rows_where(later))
-        trials.append(_proposal(suggestion, None, rows_where(broken), F.sum("count"), later_share))
+        trials.append(_proposal(suggestion, rows_where(broken), F.sum("count"), later_share))
     return combinations.agg(F.array(*trials).alias("trials")).select(F.inline("trials"))
 
 
 def _dependencies(clean: DataFrame, most_exceptions: float) -> DataFrame:
-    """Fields that nearly determine another one.
+    """Fields that nearly determine another one, among all ordered pairs of fields.
 
     A sale is an exception if it lies outside the commonest value, or for numbers the commonest
-    eightfold range, among the sales that share its determining field.
+    eightfold range, among the sales that share its determining field. Pairing a field with itself
+    stands for having no determining field, which shows how many sales are exceptions anyway.
     """
-    pairs = [
-        F.struct(_code(determinant).alias("key"), _code(field).alias("value")).alias(str(position))
-        for position, (determinant, field) in enumerate(CANDIDATE_DEPENDENCIES)
-    ]
-    candidate = F.col("candidate")
-    reach = F.lit([int(field in NUMBER_FIELDS) for _, field in CANDIDATE_DEPENDENCIES])[candidate]
+    determinant, field = F.col("determinant"), F.col("field")
+    reach = F.lit([int(name in NUMBER_FIELDS) for name in SALE_FIELDS])[field]
     groups = (
-        clean.select(*pairs)
-        .unpivot([], None, "position", "pair")
-        .groupBy(F.col("position").cast("int").alias("candidate"), "pair.key", "pair.value")
+        clean.select(F.array(*map(_code, SALE_FIELDS)).alias("codes"))
+        .select("codes", F.posexplode("codes").alias("determinant", "key"))
+        .select(determinant, "key", F.posexplode("codes").alias("field", "value"))
+        .withColumn("key", F.when(determinant != field, F.col("key")))
+        .groupBy(determinant, field, "key", "value")
         .count()
         .withColumn("step", F.explode(F.sequence(-reach, reach)))
-        .groupBy("candidate", "key", F.col("value") + F.col("step"))
+        .groupBy(determinant, field, "key", F.col("value") + F.col("step"))
         .agg(
             F.sum("count").alias("nearby"),
             F.sum(F.when(F.col("step") == 0, F.col("count"))).alias("own"),
         )
-        .groupBy("candidate", "key")
+        .groupBy(determinant, field, "key")
         .agg(F.sum("own").alias("rows"), F.max("nearby").alias("usual"))
     )
-    totals = groups.groupBy("candidate").agg(
+    totals = groups.groupBy(determinant, field).agg(
         F.sum("rows").alias("rows"),
         F.sum(F.when(F.col("rows") > 1, F.col("rows") - 1)).alias("testable"),
         F.sum(F.col("rows") - F.col("usual")).alias("exceptions"),
     )
-    described = []
-    for determinant, field in CANDIDATE_DEPENDENCIES:
-        kind = "range_depends_on" if field in NUMBER_FIELDS else "depends_on"
-        suggestion = Suggestion(field, kind, None, None, f"Unusual {field} For This {determinant}")
-        figures = F.col("exceptions"), F.col("rows"), F.lit(None).cast("double")
-        described.append(_proposal(suggestion, determinant, *figures))
-    holding = totals.where(F.col("exceptions") <= F.col("testable") * most_exceptions)
-    return holding.select(F.array(*described)[candidate].alias("row")).select("row.*")
+    share = F.col("exceptions") / F.col("testable")
+    anyway = F.max(F.when(determinant == field, share)).over(Window.partitionBy(field))
+    explained = F.greatest(1 - F.try_divide(share, anyway), F.lit(0.0))
+    holding = totals.withColumn("explained_share", explained).where(
+        (determinant != field) & (share <= most_exceptions)
+    )
+
+    names = F.lit(list(SALE_FIELDS))
+    figures = F.col("exceptions"), F.col("rows"), F.lit(None).cast("double")
+    blank = _proposal(Suggestion("", "", None, None, ""), *figures).alias("row")
+    described = {
+        "field_name": names[field],
+        "check_kind": F.when(reach > 0, "range_depends_on").otherwise("depends_on"),
+        "reason": F.format_string("Unusual %s For This %s", names[field], names[determinant]),
+        "depends_on": names[determinant],
+    }
+    rows = holding.select("*", blank).select(determinant, field, "row.*", "explained_share")
+    return rows.withColumns(described).drop("determinant", "field")
 
 
 def _code(field: str) -> Column:
-    """A field as a whole number: the power of two of an amount, or the hash of anything else."""
+    """A field as a whole number: the power of two of an amount, or the hash of anything else.
+
+    Texts count folded, and times by their day.
+    """
     if field in NUMBER_FIELDS:
         return F.floor(F.log2(F.col(field).cast("double") + 0.01))
+    if field in TIME_FIELDS:
+        return F.xxhash64(date_of(field))
     return F.xxhash64(folded(field) if field in TEXT_FIELDS else field)
 
 
-def _proposal(
-    suggestion: Suggestion, depends_on: str | None, rejected: Column, rows: Column, later: Column
-) -> Column:
-    texts = asdict(suggestion) | {"depends_on": depends_on}
+def _proposal(suggestion: Suggestion, rejected: Column, rows: Column, later: Column) -> Column:
+    texts = asdict(suggestion) | {"depends_on": None}
+    types = {"limit_value": MONEY, "limit_date": "date"}
     return F.struct(
         *(
-            F.lit(None if value is None else str(value))
-            .cast(MONEY if name == "limit_value" else "string")
-            .alias(name)
+            F.lit(None if value is None else str(value)).cast(types.get(name, "string")).alias(name)
             for name, value in texts.items()
         ),
         rejected.alias("expected_rejections"),
