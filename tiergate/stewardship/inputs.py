@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tiergate.functions.text import folded, matches_wholly
 from tiergate.operators.audit import first_broken
 from tiergate.operators.lookup import lookup
-from tiergate.operators.ordered import with_previous
 from tiergate.sales import EMAIL_PATTERN, SALES_RULES
 from tiergate.sources.schemas import SALE_DETAILS, STAGING
+from tiergate.stewardship.list_prices import with_suspect_prices
 from tiergate.stewardship.revisions import current_versions
 
 # The records of a table with what is needed to check them, and the condition of each finding.
@@ -50,15 +50,16 @@ def correction_audit(corrections: DataFrame, staging: DataFrame, feed: DataFrame
 
 
 def master_data_audit(
-    catalog: DataFrame, prices: DataFrame, accounts: DataFrame, largest_step: int = 5
+    catalog: DataFrame, prices: DataFrame, accounts: DataFrame, clean: DataFrame
 ) -> DataFrame:
     """One row per fault in the master data, as ``table_name``, ``record_id`` and ``finding``.
 
-    A price jumps if it is over ``largest_step`` times the product's previous one, or as far below.
+    A price jumps if it is far from its product's usual one, which the ``clean`` sales help to tell.
     """
+    marked = with_suspect_prices(catalog, prices, clean)
     findings = (
         _findings("product_catalog", "product_id", *_catalog_checks(catalog, prices)),
-        _findings("list_prices", "price_id", *_price_checks(catalog, prices, largest_step)),
+        _findings("list_prices", "price_id", *_price_checks(catalog, marked)),
         _findings("customer_accounts", "account_id", *_account_checks(accounts)),
     )
     return reduce(DataFrame.unionByName, findings)
@@ -85,17 +86,15 @@ def _catalog_checks(catalog: DataFrame, prices: DataFrame) -> Checks:
     }
 
 
-def _price_checks(catalog: DataFrame, prices: DataFrame, largest_step: int) -> Checks:
-    price, before = F.col("list_price"), F.col("previous.list_price")
-    entry = F.when(price > 0, F.struct("valid_from", "list_price"))
-    ordered = with_previous(prices, ["product_id"], ["valid_from", "price_id"], entry, "previous")
-    rows = lookup(ordered, catalog.select("product_id", "product_name"), ["product_id"])
-    is_far = (price > before * largest_step) | (before > price * largest_step)
-    return rows, {
+def _price_checks(catalog: DataFrame, prices: DataFrame) -> Checks:
+    price, start = F.col("list_price"), ["product_id", "valid_from"]
+    first_entered = prices.groupBy(start).agg(F.min("price_id").alias("first_id"))
+    named = lookup(prices, catalog.select("product_id", "product_name"), ["product_id"])
+    return lookup(named, first_entered, start), {
         "unknown_product": F.isnull("product_name"),
         "no_positive_price": price.isNull() | (price <= 0),
-        "same_start_as_previous": F.col("valid_from") == F.col("previous.valid_from"),
-        "price_jump": (price > 0) & is_far,
+        "same_start_as_previous": F.col("price_id") != F.col("first_id"),
+        "price_jump": F.col("is_suspect"),
     }
 
 

@@ -7,9 +7,14 @@ from tiergate.functions.text import folded
 from tiergate.operators.as_of import with_value_as_of
 from tiergate.operators.audit import REASON
 from tiergate.operators.lookup import lookup
+from tiergate.operators.quantiles import medians
 from tiergate.sales import audit_sales
 from tiergate.sources.schemas import SALE_FIELDS
 from tiergate.sources.scratch import materialize
+from tiergate.sources.sizing import sized
+
+# From this many list prices on, the good ones of a product outvote a mistyped one.
+_ENOUGH_ENTRIES = 3
 
 
 def price_history(catalog: DataFrame, prices: DataFrame) -> DataFrame:
@@ -20,6 +25,37 @@ def price_history(catalog: DataFrame, prices: DataFrame) -> DataFrame:
     return materialize(named.groupBy("product", "valid_from").agg(latest))
 
 
+def with_suspect_prices(
+    catalog: DataFrame, prices: DataFrame, clean: DataFrame, factor: int = 5
+) -> DataFrame:
+    """Add ``is_suspect`` for a price that is off its product's usual one by over ``factor``.
+
+    The usual price is the median of the product's positive list prices. With fewer than three, it
+    is the median that its ``clean`` sales were paid, if there are any.
+    """
+    listed = prices.where(F.col("list_price") > 0).groupBy("product_id", "list_price").count()
+    by_list = sized(medians(listed, ["product_id"], "list_price", "usual_listed"))
+    product = folded("product_name").alias("product")
+    paid = sized(clean.where(F.col("unit_price") > 0).groupBy(product, "unit_price").count())
+    by_name = sized(medians(paid, ["product"], "unit_price", "usual_paid"))
+    by_sales = lookup(catalog.select("product_id", product), by_name, ["product"], "inner")
+
+    fallback = F.when(F.col("total_rows") < _ENOUGH_ENTRIES, F.col("usual_paid"))
+    both = by_list.join(by_sales.select("product_id", "usual_paid"), "product_id", "left")
+    usual_prices = both.select("product_id", F.coalesce(fallback, "usual_listed").alias("usual"))
+    price, usual = F.col("list_price"), F.col("usual")
+    is_far = (price > 0) & ((price > usual * factor) | (usual > price * factor))
+    compared = lookup(prices, sized(usual_prices), ["product_id"])
+    return compared.select(*prices.columns, F.coalesce(is_far, F.lit(False)).alias("is_suspect"))
+
+
+def trusted_price_history(catalog: DataFrame, prices: DataFrame, clean: DataFrame) -> DataFrame:
+    """The price history with 0 for each suspect price, so that its period has no usable one."""
+    trusted = F.when(F.col("is_suspect"), 0).otherwise(F.col("list_price"))
+    marked = with_suspect_prices(catalog, prices, clean)
+    return price_history(catalog, marked.withColumn("list_price", trusted))
+
+
 def with_list_price(sales: DataFrame, history: DataFrame) -> DataFrame:
     """The sale fields and the ``list_price`` at the time of sale, null if there was none."""
     named = sales.select(*SALE_FIELDS, folded("product_name").alias("product"))

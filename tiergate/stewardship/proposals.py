@@ -23,7 +23,8 @@ def proposed_corrections(
 
     A missing or negative price takes the positive list price of its time, and a malformed address
     the only registered one with its signature. ``steward_note`` names what was filled in, and the
-    id of the sale doubles as that of its correction.
+    id of the sale doubles as that of its correction. Pass a ``trusted_price_history``, so that
+    sales from the period of a mistyped list price are left to the stewards.
     """
     price, address = F.col("unit_price"), F.col("customer_email")
     mistyped = F.when(~matches_wholly(address, EMAIL_PATTERN), signature(address))

@@ -20,6 +20,8 @@ from tiergate.stewardship import (
 
 BACKLOG_TIME = datetime(2026, 1, 29)
 
+_MASTER_DATA = ("product_catalog", "list_prices", "customer_accounts")
+
 
 def _price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_prices.price_history(
@@ -104,8 +106,9 @@ def proposed_corrections(
     """Ready-made corrections for a quarantine, by default that of the folder's staged sales."""
     if quarantine is None:
         quarantine = quarantined_rows(audited_staging(spark, data_dir))
-    accounts = read_table(spark, data_dir, "customer_accounts")
-    return proposals.proposed_corrections(quarantine, accounts, _price_history(spark, data_dir), at)
+    catalog, prices, accounts = (read_table(spark, data_dir, name) for name in _MASTER_DATA)
+    history = list_prices.trusted_price_history(catalog, prices, clean_staging(spark, data_dir))
+    return proposals.proposed_corrections(quarantine, accounts, history, at)
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,5 +129,5 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faults in the catalog, the price list and the accounts that sales are checked against."""
-    tables = ("product_catalog", "list_prices", "customer_accounts")
-    return inputs.master_data_audit(*(read_table(spark, data_dir, name) for name in tables))
+    tables = (read_table(spark, data_dir, name) for name in _MASTER_DATA)
+    return inputs.master_data_audit(*tables, clean_staging(spark, data_dir))

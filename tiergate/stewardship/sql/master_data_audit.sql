@@ -7,21 +7,15 @@ WITH products AS (
            'never_priced', NULL)
     ]) AS finding
     FROM product_catalog
-), steps AS (
-    SELECT *, lag(if(list_price > 0, valid_from, NULL) IGNORE NULLS) OVER history AS earlier_start,
-           lag(if(list_price > 0, CAST(list_price AS DECIMAL(29,2)), NULL) IGNORE NULLS) OVER history
-               AS earlier_price
-    FROM list_prices
-    WINDOW history AS (PARTITION BY product_id ORDER BY valid_from, price_id)
 ), prices AS (
     SELECT 'list_prices', price_id, unnest([
         if(product_id NOT IN (SELECT product_id FROM product_catalog), 'unknown_product', NULL),
         if(list_price > 0, NULL, 'no_positive_price'),
-        if(valid_from = earlier_start, 'same_start_as_previous', NULL),
-        if(list_price > 0 AND list_price NOT BETWEEN 0.2 * earlier_price AND 5 * earlier_price,
-           'price_jump', NULL)
+        if(price_id > min(price_id) OVER (PARTITION BY product_id, valid_from),
+           'same_start_as_previous', NULL),
+        if(price_id IN (${_suspect_prices}), 'price_jump', NULL)
     ])
-    FROM steps
+    FROM list_prices
 ), accounts AS (
     SELECT 'customer_accounts', account_id, unnest([
         CASE WHEN coalesce(rtrim(customer_email, ' '), '') = '' THEN 'no_address'

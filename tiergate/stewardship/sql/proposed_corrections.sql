@@ -7,7 +7,11 @@ WITH candidates AS (
 ), sole_versions AS (
     SELECT * FROM (SELECT DISTINCT * FROM quarantine WHERE transaction_id IS NOT NULL)
     QUALIFY count(*) OVER (PARTITION BY transaction_id) = 1
+), trusted_prices AS (
+    SELECT * REPLACE (if(price_id IN (${_suspect_prices}), 0, list_price) AS list_price)
+    FROM list_prices
 ), priced AS (
+    WITH list_prices AS (FROM trusted_prices)
     SELECT *, (${_list_price}) AS listed_price FROM sole_versions
 ), fixes AS (
     SELECT $SALE_FIELDS,
