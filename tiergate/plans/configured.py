@@ -14,14 +14,12 @@ from tiergate.errors import GateError
 from tiergate.operators import rules
 from tiergate.operators.audit import REASON, first_broken
 from tiergate.operators.rules import Rule
+from tiergate.settings import MAX_RULES
 from tiergate.sources.publication import open_publication
 from tiergate.sources.tiers import CLEAN, QUARANTINE, tier_of_row
 
 log = logging.getLogger(__name__)
 
-# Rules become expressions of one query plan, so a table with more of them is refused.
-MAX_RULES = 10_000
-
 # The kinds of check that take a limit, and the type of column that each kind applies to.
 _LIMIT_CHECKS = {
     "above": rules.above,
@@ -55,13 +53,14 @@ def read_rule_book(rule_table: DataFrame, schema: StructType) -> RuleBook:
     compiles = F.try_reflect(
         F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("regex_text")
     ).isNotNull()
+    most = MAX_RULES.of(rule_table.sparkSession)
     entries = (
         rule_table.withColumn("regex_compiles", compiles)
         .orderBy("rule_set", "priority", "rule_id")
-        .take(MAX_RULES + 1)
+        .take(most + 1)
     )
-    if len(entries) > MAX_RULES:
-        raise GateError(f"a rule table may hold at most {MAX_RULES} rules")
+    if len(entries) > most:
+        raise GateError(f"the rule table holds over {most} rules; raise {MAX_RULES.key}")
 
     sets: dict[str, dict[int, Rule]] = {entry.rule_set: {} for entry in entries}
     skipped = {}

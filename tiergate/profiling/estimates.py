@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from math import ceil
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,10 +86,10 @@ def sampled_outcomes(
 ) -> DataFrame:
     """Audit only a random sample, and estimate each outcome's share with its standard error.
 
-    ``sales`` must be read from Parquet files. A row is drawn by its place in its file, so copies
-    are drawn independently and the sample is the same on a cluster of any size.
+    ``sales`` must be read from Parquet files. A row is drawn by its place in the table, so copies
+    are drawn independently and the sample is the same on any cluster and under any root folder.
     """
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    place = F.xxhash64(_path_within_table(sales), "_metadata.row_index")
     drawn = sales.where(Draws(seed, place).fraction("sample") < fraction)
     outcomes = dict.fromkeys([*(rule.reason for rule in rules), CLEAN_OUTCOME])
     sample = classify(drawn, rules).select(outcome().alias("outcome"))
@@ -104,3 +105,11 @@ def sampled_outcomes(
         share.alias("share_estimate"),
         F.sqrt(F.try_divide(share * (1 - share), F.col("sampled"))).alias("standard_error"),
     )
+
+
+def _path_within_table(rows: DataFrame) -> Column:
+    """A row's file below the folder of all files. Names alone repeat across partition folders."""
+    files = rows.inputFiles()
+    shared = commonprefix(files).count("/")
+    depth = max((file.count("/") - shared for file in files), default=0) + 1
+    return F.substring_index("_metadata.file_path", "/", -depth)

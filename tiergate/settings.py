@@ -27,6 +27,9 @@ LINKS_PER_TASK = Setting("spark.tiergate.linksPerTask", 250_000)
 IDS_PER_BLOCK = Setting("spark.tiergate.idsPerBlock", 4_000_000)
 ID_BUCKETS = Setting("spark.tiergate.idBuckets", 1024)
 
+# Stored rules become expressions of one query plan, so a table with more of them is refused.
+MAX_RULES = Setting("spark.tiergate.maxRules", 10_000)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

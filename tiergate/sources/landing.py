@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiergate.functions.text import matches_wholly
+from tiergate.operators.lookup import lookup
 from tiergate.operators.ordered import with_running_sums
 from tiergate.sources.schemas import SALE_FIELDS, SALE_TYPES, fits_staging
 from tiergate.sources.sizing import sized
@@ -41,21 +42,27 @@ def read_dropped_files(
 ) -> DataFrame:
     """The lines of the text files in a folder, numbered from 1 within each file.
 
-    Files whose ``file_name`` is in ``loaded`` are not opened.
+    Files whose ``file_name`` is in ``loaded`` are left out. They are not even opened, unless both
+    their names and their times lie among those of the new files.
     """
     # Spark reports names as in a URI, where a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     text = spark.read.text(folder)
     if loaded is not None:
-        listing = spark.read.format("binaryFile").load(folder).select(name.alias("file_name"))
-        new_files = listing.join(loaded, "file_name", "left_anti").collect()
-        text = text.where(name.isin([file.file_name for file in new_files]))
+        changed = F.unix_micros("_metadata.file_modification_time")
+        listing = spark.read.format("binaryFile").load(folder).select(name, changed)
+        new_files = listing.toDF("file_name", "changed").join(loaded, "file_name", "left_anti")
+        extent = new_files.agg(F.min("file_name"), F.max("file_name"), F.min("changed"))
+        first, last, since = extent.first()
+        text = text.where(name.between(first, last) & (changed >= since))
     lines = text.select(
         name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place_in_block"),
         F.col("value").alias("line_text"),
     )
+    if loaded is not None:
+        lines = lookup(lines, sized(new_files.select("file_name")), ["file_name"], "left_semi")
     order = ["block", "place_in_block"]
     numbered = with_running_sums(lines, ["file_name"], order, {"lines": F.lit(1)})
     return sized(numbered.select("file_name", F.col("running_lines").alias("line_no"), "line_text"))

@@ -13,9 +13,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder, with its declared schema if it has one."""
-    reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    """A table of a data folder. One with a declared schema must hold it, and has nothing else."""
+    path = table_path(data_dir, name)
+    return read_checked(spark, path, name) if name in TABLES else spark.read.parquet(path)
 
 
 def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
