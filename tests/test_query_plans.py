@@ -44,6 +44,13 @@ def test_reports_on_early_reasons_skip_the_address_pattern(spark, sample_dir, pl
     assert "RLIKE" not in plan_of(queries.missing_value_records(spark, sample_dir))
 
 
+def test_reports_on_one_reason_push_its_rule_into_the_scan(spark, sample_dir, plan_of, as_if_large):
+    assert "LessThanOrEqual(quantity,0)" in plan_of(queries.boundary_violations(spark, sample_dir))
+    incomplete = queries.missing_value_records(spark, sample_dir)
+    assert "IsNull(transaction_id)" in plan_of(incomplete)
+    assert all("raw_sales" in file for file in incomplete.inputFiles())
+
+
 def test_a_report_reads_only_the_tier_and_column_it_needs(spark, sample_dir, destination, plan_of):
     run_gate(read_table(spark, sample_dir, "raw_sales"), destination)
     plan = plan_of(standard.rejection_breakdown(read_tiers(spark, destination).audited()))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiergate.functions.text import ascii_first
-from tiergate.operators.audit import PROCESSED_AT, classify, quarantined_rows, stamp
+from tiergate.operators.audit import PROCESSED_AT, stamp
 from tiergate.operators.rules import above, complete, matches
 from tiergate.reports import dashboard, deliveries, rule_effects, slices, standard, trends
 from tiergate.sales import (
@@ -15,12 +15,11 @@ from tiergate.sales import (
     audit_sales,
     audited_feed,
     audited_staging,
-    rules_through,
+    rejected_for,
 )
 from tiergate.sources.publication import publish
 from tiergate.sources.schemas import SALE_FIELDS
 from tiergate.sources.scratch import scratch_folder
-from tiergate.sources.sizing import sized
 from tiergate.sources.tables import read_table
 
 # A tightening under discussion: blank names and free items fail, plus-addresses pass.
@@ -76,7 +75,7 @@ def malformed_email_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def boundary_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lowest-priced sales with an invalid quantity or price."""
     staging = read_table(spark, data_dir, "raw_sales")
-    return standard.boundary_violations(classify(staging, rules_through(INVALID_PRICE)))
+    return standard.boundary_violations(rejected_for(staging, INVALID_QUANTITY, INVALID_PRICE))
 
 
 def processing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +116,7 @@ def top_blocked_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_value_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales with a missing value."""
     staging = read_table(spark, data_dir, "raw_sales")
-    incomplete = quarantined_rows(classify(staging, rules_through(MISSING_VALUES)))
-    # A full sort reads its input twice, which should not mean scanning all of staging twice.
-    return standard.missing_value_records(sized(incomplete))
+    return standard.missing_value_records(rejected_for(staging, MISSING_VALUES))
 
 
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

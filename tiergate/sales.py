@@ -1,13 +1,14 @@
 """What makes a sale good, and what a sale is worth."""
 
-from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiergate.functions.text import ascii_first
-from tiergate.operators.audit import Audit, classify, clean_rows, is_rejected
+from tiergate.operators.audit import REASON, Audit, classify, clean_rows, is_rejected
 from tiergate.operators.rules import Number, Rule, above, at_least, complete, matches
 from tiergate.sources.schemas import SALE_FIELDS
 from tiergate.sources.tables import read_table
@@ -43,9 +44,13 @@ SALES_AUDIT = Audit(SALES_RULES)
 REASONS = tuple(rule.reason for rule in SALES_RULES)
 
 
-def rules_through(reason: str) -> Sequence[Rule]:
-    """The rules up to a reason: all it takes to find the rows rejected for it or before it."""
-    return SALES_RULES[: REASONS.index(reason) + 1]
+def rejected_for(sales: DataFrame, *reasons: str) -> DataFrame:
+    """The audited sales that get one of these reasons. Later rules are not evaluated."""
+    places = [REASONS.index(reason) for reason in reasons]
+    # The plain conditions reach the Parquet scan, which a filter on the reason does not.
+    suspect = reduce(or_, (SALES_RULES[place].condition(sales.schema) for place in places))
+    audited = classify(sales.where(suspect), SALES_RULES[: max(places) + 1])
+    return audited.where(F.col(REASON).isin(*reasons))
 
 
 def audit_sales(sales: DataFrame) -> DataFrame:
