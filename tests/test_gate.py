@@ -1,6 +1,7 @@
 """The gate and the jobs around it: staging, exports, report pack and dashboard."""
 
 import csv
+import os
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -22,6 +23,7 @@ from tiergate.reports.dashboard import read_dashboard
 from tiergate.sales import INVALID_QUANTITY, REPORTING_TIME
 from tiergate.sources.publication import latest_version
 from tiergate.sources.schemas import SALE_FIELDS
+from tiergate.sources.scratch import materialize
 from tiergate.sources.tables import read_staging, read_table
 from tiergate.sources.tiers import read_tiers
 
@@ -182,8 +184,22 @@ def test_the_dashboard_delivers_figures_and_both_charts(spark, destination):
 
 
 def test_a_run_under_the_least_health_publishes_nothing(spark, destination):
-    half_clean = sales(spark, sale(), sale(quantity=0))
+    half_clean = materialize(sales(spark, sale(), sale(quantity=0)))
     run_gate(half_clean, destination, least_health=50)
     with pytest.raises(LoadRefusedError, match="1 of 2 rows are clean"):
         run_gate(half_clean, destination, least_health=51)
     assert latest_version(spark, destination) == 1
+    assert len(os.listdir(f"{destination}/data")) == 1
+
+
+def test_a_numbered_run_reads_staging_twice(spark, sample_dir, destination):
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    rows_read = spark.sparkContext.accumulator(0)
+    staging = materialize(read_table(spark, sample_dir, "raw_sales").repartition(3))
+    report = run_gate(staging.mapInArrow(counting, staging.schema), destination)
+    assert rows_read.value == 2 * report.extracted_rows
+    assert_numbered_from_one(read_tiers(spark, destination).audited(), "tier")
