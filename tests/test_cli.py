@@ -54,6 +54,20 @@ def test_every_proposed_correction_releases_its_sale(run, spark, tmp_path):
     assert "false" in run("verify --published @/tiers", status=1)
 
 
+def test_updates_find_the_audit_of_the_tiers(run, caplog):
+    run("query --name referential_audit --data-dir % --destination @/tiers")
+    replay = "replay --corrections %/sales_corrections.parquet --published @/tiers"
+    run(replay, status=1)
+    assert "--data-dir" in caplog.text
+    assert "untouched" in run(f"{replay} --data-dir %")
+    assert "products" in run("load-mart --published @/tiers --data-dir % --destination @/mart")
+
+
+def test_the_history_of_versions(run):
+    assert "sale_versions" in run("load-versions --feed %/sales_feed.parquet --destination @/past")
+    assert "quarantine" in run("as-of --published @/past --time 2026-01-20")
+
+
 def test_months_and_the_run_log(run):
     feed = "--feed %/sales_feed.parquet"
     assert "1900-01" in run("audit-by-month --source %/raw_sales.parquet --destination @/months")

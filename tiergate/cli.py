@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiergate.errors import GateError, RulesMismatchError
 from tiergate.operators.audit import Audit
-from tiergate.plans import backfill, history, landing, outputs, staging, upsert
+from tiergate.plans import backfill, history, landing, mart, outputs, staging, upsert, versions
 from tiergate.plans.database_gate import DatabaseGate
 from tiergate.plans.dedupe import DEDUPLICATING_AUDIT
 from tiergate.plans.gate import audit_staging
@@ -23,12 +23,13 @@ from tiergate.plans.replay import replay_quarantine
 from tiergate.plans.staging import DEFAULT_SEED_ROWS
 from tiergate.reports.changes import tier_changes
 from tiergate.reports.dashboard import read_dashboard
+from tiergate.reports.verification import control_totals
 from tiergate.sales import SALES_AUDIT
 from tiergate.session import build_session
 from tiergate.sources.database import Database
 from tiergate.sources.publication import open_publication, publish, unused_folders
 from tiergate.sources.scratch import materialize
-from tiergate.sources.tables import noted_staging, read_checked, read_staging
+from tiergate.sources.tables import noted_staging, read_checked, read_staging, read_table
 from tiergate.sources.tiers import read_tiers, was_made_by
 from tiergate.stewardship.queries import proposed_corrections
 from tiergate.streaming import bursts, gate, health, lifecycle
@@ -101,14 +102,23 @@ def audit_database(
     source: str | None = None,
     run_time: datetime | None = None,
     identity_columns: bool = False,
+    limit_texts: bool = False,
 ) -> None:
     """Run the gate in the database at TIERGATE_JDBC_URL, first staging a source if one is given."""
-    in_database = DatabaseGate(spark, _database(), identity_columns=identity_columns)
+    in_database = DatabaseGate(
+        spark, _database(), identity_columns=identity_columns, limit_texts=limit_texts
+    )
     if source:
         in_database.stage(read_staging(spark, source))
     _print(in_database.run(run_time))
 
 
+@_command
+def report_database(spark: SparkSession, output: str) -> None:
+    """Deliver the reports, the dashboard and the CSV exports straight from the database."""
+    _show(control_totals(DatabaseGate(spark, _database()).report(output)))
+
+
 @_command
 def snapshot_database(spark: SparkSession, destination: str) -> None:
     """Copy staging and both tiers out of the database, for reports, the dashboard and exports."""
@@ -189,6 +199,27 @@ def replay(
     _show(fates.groupBy("outcome").count())
 
 
+@_command
+def load_mart(spark: SparkSession, published: str, data_dir: str, destination: str) -> None:
+    """Load the clean sales of published tiers into a star schema for BI tools."""
+    master = (
+        read_table(spark, data_dir, name) for name in ("product_catalog", "customer_accounts")
+    )
+    _show(mart.load_sales_mart(read_tiers(spark, published), *master, destination).row_counts())
+
+
+@_command
+def load_versions(spark: SparkSession, feed: str, destination: str) -> None:
+    """Merge feed messages into the history of all versions of each sale."""
+    _show(versions.load_versions(read_checked(spark, feed, "sales_feed"), destination).row_counts())
+
+
+@_command
+def as_of(spark: SparkSession, published: str, time: datetime, output: str | None = None) -> None:
+    """Show from the history of versions each sale's values and tier at a past time."""
+    _deliver(versions.versions_at(open_publication(spark, published), time), "sales", output)
+
+
 @_command
 def audit_by_month(spark: SparkSession, source: str, destination: str) -> None:
     """Audit staging into tiers that are kept by month of sale."""
@@ -326,9 +357,11 @@ OPTIONS = {
     "table": {"help": "name of a table"},
     "run_time": {"type": datetime.fromisoformat, "help": "processing time to record (default now)"},
     "closed_at": {"type": datetime.fromisoformat, "help": "sales before this time count as late"},
+    "time": {"type": datetime.fromisoformat, "help": "the moment to look back to"},
     "through": {"type": date.fromisoformat, "help": "the last day that is finished"},
-    "no_row_numbers": {"action": "store_true", "help": "scan staging once in place of three times"},
+    "no_row_numbers": {"action": "store_true", "help": "scan staging once in place of twice"},
     "identity_columns": {"action": "store_true", "help": "the database numbers the tiers' rows"},
+    "limit_texts": {"action": "store_true", "help": "declare and enforce the lengths of texts"},
     "audit": {"action": "store_true", "help": "go straight to the tiers instead of staging"},
 }
 

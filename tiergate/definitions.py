@@ -10,6 +10,16 @@ from importlib.resources import files
 
 # Phrases that a statement can use by name, each over a row with the six sale fields.
 PHRASES = {
+    "$MASTER_DATA_REASON": """coalesce($REASON,
+        CASE WHEN lower(rtrim(product_name, ' ')) NOT IN (
+                 SELECT lower(rtrim(known.product_name, ' ')) FROM product_catalog AS known
+             ) THEN 'Unknown Product'
+             WHEN lower(rtrim(customer_email, ' ')) NOT IN (
+                 SELECT lower(rtrim(known.customer_email, ' '))
+                 FROM customer_accounts AS known
+                 WHERE known.customer_email IS NOT NULL
+             ) THEN 'Unknown Customer'
+        END)""",
     "$REASON": """
         CASE WHEN transaction_id IS NULL OR product_name IS NULL OR quantity IS NULL
                   OR unit_price IS NULL OR customer_email IS NULL OR transaction_date IS NULL

@@ -8,15 +8,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiergate.feed import in_loads
 from tiergate.functions.numbers import total
 from tiergate.operators.audit import PROCESSED_AT, REASON, Audit, outcome, stamp
 from tiergate.operators.rules import above, at_least, complete
-from tiergate.plans import backfill, batch_gate, history, landing, staging
+from tiergate.plans import backfill, batch_gate, history, landing, mart, staging, versions
 from tiergate.plans.configured import audit_with_rule_book, read_rule_book
+from tiergate.plans.cycle import run_cycle
 from tiergate.plans.database_gate import DatabaseGate
 from tiergate.plans.dedupe import DEDUPLICATING_AUDIT
 from tiergate.plans.gate import audit_staging
 from tiergate.plans.outputs import (
+    CHART_TABLES,
     EXPORT_NAMES,
     export_tiers,
     refresh_dashboard,
@@ -33,6 +36,7 @@ from tiergate.plans.replay import replay_quarantine
 from tiergate.plans.upsert import current_sales, merge_backlog, publish_by_sale
 from tiergate.reports import rule_effects
 from tiergate.reports.changes import tier_changes
+from tiergate.reports.verification import control_totals
 from tiergate.sales import (
     INVALID_QUANTITY,
     MISSING_VALUES,
@@ -42,7 +46,7 @@ from tiergate.sales import (
 )
 from tiergate.sources.database import Database
 from tiergate.sources.publication import open_publication
-from tiergate.sources.schemas import SALE_FIELDS
+from tiergate.sources.schemas import SALE_FIELDS, fits_staging
 from tiergate.sources.scratch import scratch_folder
 from tiergate.sources.tables import noted_staging, read_staging, read_table, table_path
 from tiergate.sources.tiers import Tiers, publish_tiers, read_tiers
@@ -90,6 +94,21 @@ def audit_run_database(
     )
 
 
+def database_reporting_run(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    database: Database | None = None,
+) -> DataFrame:
+    """Audit the sales that fit a database, deliver all outputs from it, and total each of them."""
+    database = database or Database.from_environment() or Database.in_process(spark)
+    gate = DatabaseGate(spark, database, limit_texts=True)
+    gate.stage(read_table(spark, data_dir, "raw_sales").where(fits_staging()))
+    gate.run(REPORTING_TIME)
+    outputs = gate.report(destination or scratch_folder(spark, "outputs"))
+    return control_totals({name: outputs[name] for name in outputs if name not in CHART_TABLES})
+
+
 def seed_staging(
     spark: SparkSession, data_dir: str, destination: str | None = None, seed: int = 0
 ) -> DataFrame:
@@ -274,3 +293,47 @@ def dedupe_clean_sales(
     """Publish an audit with one clean row per transaction and return those rows."""
     tiers = _publish_with(spark, data_dir, destination, DEDUPLICATING_AUDIT)
     return tiers.clean.select(*SALE_FIELDS, "dropped_rows", "dropped_value")
+
+
+def stewardship_cycle(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Publish, merge and replay with the master data checked throughout; total each phase."""
+    sales, notes = noted_staging(spark, table_path(data_dir, "raw_sales"))
+    phases = run_cycle(
+        sales,
+        read_table(spark, data_dir, "sales_feed"),
+        read_table(spark, data_dir, "sales_corrections"),
+        destination or scratch_folder(spark, "tiers"),
+        read_referential_audit(spark, data_dir),
+        REPORTING_TIME,
+        notes,
+    )
+    judged = outcome().alias("outcome"), absolute_value().alias("value")
+    rows = (t.audited().select(F.lit(name).alias("phase"), *judged) for name, t in phases.items())
+    outcomes = reduce(DataFrame.union, rows).groupBy("phase", "outcome")
+    return outcomes.agg(F.count("*").alias("row_count"), total("value").alias("total_value"))
+
+
+def sales_mart_load(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Publish an audit, load its clean sales into a star schema, and return the fact table."""
+    loaded = mart.load_sales_mart(
+        read_tiers(spark, _publish_audit(spark, data_dir, None, numbered=False)),
+        read_table(spark, data_dir, "product_catalog"),
+        read_table(spark, data_dir, "customer_accounts"),
+        destination or scratch_folder(spark, "mart"),
+    )
+    return loaded.read(mart.FACTS)
+
+
+def sale_version_history(
+    spark: SparkSession, data_dir: str, destination: str | None = None, loads: int = 2
+) -> DataFrame:
+    """Load the whole feed into the history of sales, and return every version with its period."""
+    feed = read_table(spark, data_dir, "sales_feed")
+    destination = destination or scratch_folder(spark, "versions")
+    for load in [*in_loads(feed, loads)] or [feed]:
+        versions.load_versions(load, destination)
+    return open_publication(spark, destination).read(versions.VERSIONS)

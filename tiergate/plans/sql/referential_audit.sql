@@ -1,11 +1 @@
-SELECT $SALE_FIELDS,
-       CASE WHEN sales.rejection_reason IS NOT NULL THEN sales.rejection_reason
-            WHEN folded NOT IN (SELECT lower(rtrim(product_name, ' ')) FROM product_catalog)
-                THEN 'Unknown Product'
-            WHEN lower(rtrim(customer_email, ' ')) NOT IN (
-                SELECT lower(rtrim(customer_email, ' '))
-                FROM customer_accounts
-                WHERE customer_email IS NOT NULL
-            ) THEN 'Unknown Customer'
-       END AS rejection_reason
-FROM sales
+SELECT $SALE_FIELDS, $MASTER_DATA_REASON AS rejection_reason FROM raw_sales
