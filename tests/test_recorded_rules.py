@@ -38,7 +38,9 @@ def publish(spark, destination, audit, *rows):
 
 
 def reasons(spark, destination):
-    return sorted(rows_of(read_tiers(spark, destination).audited(), "transaction_id", REASON), key=str)
+    return sorted(
+        rows_of(read_tiers(spark, destination).audited(), "transaction_id", REASON), key=str
+    )
 
 
 @pytest.fixture
@@ -64,7 +66,9 @@ def test_a_replay_releases_no_orphan(spark, destination, referential, either_siz
 
 def test_a_replay_keeps_one_clean_row_per_transaction(spark, destination, either_size):
     rejected = (sale(transaction_id=number, quantity=0) for number in (2, 3, 3))
-    publish(spark, destination, DEDUPLICATING_AUDIT, sale(), sale(), sale(transaction_id=2), *rejected)
+    publish(
+        spark, destination, DEDUPLICATING_AUDIT, sale(), sale(), sale(transaction_id=2), *rejected
+    )
     fixes = corrections(spark, sale_2={"quantity": 1}, sale_3={"quantity": 1})
     replay_quarantine(fixes, destination, DEDUPLICATING_AUDIT)
     assert reasons(spark, destination) == [(n, why) for n in (1, 2, 3) for why in (DUPLICATE, None)]
