@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tiergate.llm.execution import identified_texts
 from tiergate.llm.tokenizing import Encoder, shared_encoder
+from tiergate.settings import shuffle_partitions
 
 ID_BYTES = 4
 
@@ -129,7 +130,10 @@ def pack_sequences(
                 yield pa.RecordBatch.from_pylist(rows, _SEQUENCES)
             next_id += len(placed)
 
-    dealt = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
+    # Pools go to the tasks in turn; hashing so few would load some tasks several times over.
+    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int")
+    tasks = min(pools, shuffle_partitions(docs.sparkSession))
+    dealt = texts.withColumn("pool", pool).repartitionById(tasks, "pool")
     return dealt.groupBy("pool").applyInArrow(pack_pool, from_arrow_schema(_SEQUENCES))
 
 
