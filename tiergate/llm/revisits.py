@@ -32,7 +32,7 @@ def resolve_revisits(
 
     A full response has status 200, is not truncated and was captured strictly earlier; of several
     at one time, that with the greatest record id counts. The row has ``record_id``, ``url``,
-    ``canonical_url``, ``captured_at``, ``original_id``, ``original_captured_at`` and an ``outcome``:
+    ``canonical_url``, ``captured_at``, ``original_id``, ``original_captured_at`` and ``outcome``:
 
     - ``validated``: the entity tags agree or, if either has none, the modification dates do;
     - ``unvalidated``: the two have no validator in common, so only the time links them;
@@ -44,9 +44,9 @@ def resolve_revisits(
     ``http_headers`` with the permitted ones replaced by the revisit's; the others have nulls.
     Repeated revisits stay repeated, repeated responses multiply nothing, and no rows give no rows.
     """
-    revisits = store(_with_originals(store(_captures(records))))
     own, stored = F.col("http_headers"), F.col("original.http_headers")
-    judged = revisits.withColumn("outcome", _outcome(own, stored))
+    revisits = _with_originals(store(_captures(records)))
+    judged = store(revisits.withColumn("outcome", _outcome(own, stored)))
     accepted = F.col("outcome").isin(*_ACCEPTED)
     resolved = judged.select(
         *("record_id", "url", "canonical_url", "captured_at"),
@@ -58,7 +58,10 @@ def resolve_revisits(
     )
     payloads = records.where(_is_full_response()).select(_payload_key(), "payload")
     once = payloads.dropDuplicates(["payload_key"])
-    return lookup(resolved, once, ["payload_key"]).drop("payload_key")
+    has_payload = F.isnotnull("payload_key")
+    restored = lookup(resolved.where(has_payload), once, ["payload_key"])
+    together = restored.unionByName(resolved.where(~has_payload), allowMissingColumns=True)
+    return together.drop("payload_key")
 
 
 def _is_full_response() -> Column:
@@ -87,7 +90,7 @@ def _captures(records: DataFrame) -> DataFrame:
 
 
 def _with_originals(captures: DataFrame) -> DataFrame:
-    """The revisits, each with the ``original`` that precedes it. At equal times revisits go first."""
+    """The revisits, each with the ``original`` before it. At equal times revisits go first."""
     usable = F.col("is_response") & F.isnotnull("canonical_url") & F.isnotnull("captured_at")
     response = F.struct("record_id", "captured_at", "http_headers", "digest", "payload_key")
     order = ["captured_at", "is_response", "record_id", "payload_key"]
