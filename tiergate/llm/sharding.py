@@ -7,7 +7,7 @@ which keeps sources of very few rows from all meeting in the middle.
 
 Both rankings are over numbers that are spread evenly from 0 to 1. They are made in parallel: rows
 are numbered within narrow slices of that range, and the rows of earlier slices are added. No task
-ever sorts a whole source or a whole shard.
+ever sorts a whole source or a whole shard, and each ends up with one run of the final order.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,7 @@ from tiergate.llm.execution import store
 from tiergate.llm.expressions import unit_draw, with_fields
 from tiergate.settings import shuffle_partitions
 
-_SLICES_PER_PARTITION = 8
+_SLICES_PER_TASK = 8
 
 
 def interleave(
@@ -41,13 +41,13 @@ def interleave(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    tasks = shuffle_partitions(docs.sparkSession)
     drawn = docs.select(
         F.struct("*").alias("row"),
         F.xxhash64(source).alias("stratum"),
         unit_draw(seed, *keys).alias("draw"),
         F.xxhash64(*keys).alias("tie_break"),
-    ).withColumn("slice", F.floor(F.col("draw") * slices))
+    ).withColumn("slice", F.floor(F.col("draw") * _SLICES_PER_TASK * tasks))
 
     by_source = store(_with_rows_before(drawn.groupBy("stratum", "slice").count(), "stratum"))
     rank = _number(["stratum", "slice"], ["draw", "tie_break"]).alias("rank")
@@ -55,12 +55,12 @@ def interleave(
 
     # How many rows each slice of the final order holds follows from the counts alone.
     ranks = F.sequence("before", F.col("before") + F.col("count") - 1)
-    all_ranks = by_source.repartition(shuffle_partitions(docs.sparkSession), "slice").select(
-        "stratum", "total", F.explode(ranks).alias("rank")
-    )
-    overall = store(_with_rows_before(_spaced(all_ranks, seed, slices).groupBy("slice").count()))
+    all_ranks = by_source.repartition(tasks, "slice").withColumn("rank", F.explode(ranks))
+    overall = store(_with_rows_before(_spaced(all_ranks, seed, tasks).groupBy("slice").count()))
+    runs = _spaced(ranked, seed, tasks).repartitionById(tasks, "slice")
     position = _number(["slice"], ["fraction", "stratum"]).alias("position")
-    ordered = _spaced(ranked, seed, slices).join(overall, "slice").select("row", "total", position)
+    # The broadcast has one row per task.
+    ordered = runs.join(F.broadcast(overall), "slice").select("row", "total", position)
 
     shard = quotient(F.col("position") * shards, F.col("total"))
     first_of_shard = quotient(shard * F.col("total") + shards - 1, shards)
@@ -73,9 +73,11 @@ def interleave(
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Write interleaved rows to a new folder per shard; its files, by name, are in slot order."""
-    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    """Write what ``interleave`` returned to a new folder per shard, without a further shuffle.
+
+    A shard's files, taken by name, hold its rows in slot order.
+    """
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _with_rows_before(counts: DataFrame, *group: str) -> DataFrame:
@@ -91,5 +93,6 @@ def _number(within: Sequence[str], order: Sequence[str]) -> Column:
 
 def _spaced(ranked: DataFrame, seed: int, slices: int) -> DataFrame:
     fraction = (F.col("rank") + unit_draw(seed, "stratum")) / F.col("total")
-    spaced = ranked.withColumns({"fraction": fraction, "slice": F.floor(fraction * slices)})
+    own_slice = F.least(F.floor(fraction * slices), F.lit(slices - 1)).cast("int")
+    spaced = ranked.withColumns({"fraction": fraction, "slice": own_slice})
     return spaced.drop("rank", "total")
