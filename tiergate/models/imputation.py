@@ -72,12 +72,12 @@ def product_votes(training: DataFrame, as_of: datetime) -> DataFrame:
 def with_predicted_product(sales: DataFrame, model: Publication) -> DataFrame:
     """Add ``predicted_product``; the sale's own name is not looked at."""
     cues = _cues()
-    guessed = sales.withColumns({f"_{cue}": value for cue, value in cues.items()})
+    guessed = cued = sales.withColumns({f"_{cue}": value for cue, value in cues.items()})
     for cue in cues:
         votes = model.read(PRODUCT_VOTES, [cue]).select(
             F.col("value").alias(f"_{cue}"), F.struct("confidence", "product").alias(f"_by_{cue}")
         )
-        guessed = lookup(guessed, votes, [f"_{cue}"])
+        guessed = lookup(guessed, votes, [f"_{cue}"], probe=cued)
     best_seller = model.read(PRODUCT_VOTES, [_ANY_SALE]).select(F.struct("confidence", "product"))
     best = F.greatest(best_seller.scalar(), *(f"_by_{cue}" for cue in cues))
     return guessed.select(*sales.columns, best["product"].alias("predicted_product"))

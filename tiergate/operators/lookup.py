@@ -13,17 +13,26 @@ from tiergate.sources.sizing import is_small
 _LEAST_SALTS = 64
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    probe: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``table`` with few rows per key.
 
     A table that passes the size check is broadcast. Otherwise both sides are shuffled, the rows of
     hot keys are salted over many tasks, and the table's entries for those keys are repeated for
     each salt. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+    Finding hot keys computes ``rows`` once more. In a chain of lookups, pass as ``probe`` the rows
+    that it began with.
     """
     keys = list(keys)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = hot_key_filter(rows, keys)
+    hot = hot_key_filter(rows if probe is None else probe, keys)
     if hot is None:
         return rows.join(table, keys, how)
 

@@ -70,5 +70,6 @@ def _facts(clean: DataFrame, catalog: DataFrame, accounts: DataFrame) -> DataFra
     sale_date = date_of("transaction_date").alias("sale_date")
     revenue = sale_value().alias("revenue")
     sales = clean.select("transaction_id", sale_date, product, address, "quantity", revenue)
-    tied = lookup(lookup(sales, materialize(survivors), ["address"]), sized(products), ["product"])
+    with_accounts = lookup(sales, materialize(survivors), ["address"])
+    tied = lookup(with_accounts, sized(products), ["product"], probe=sales)
     return tied.select("transaction_id", "sale_date", *_REFERENCES, "quantity", "revenue")
