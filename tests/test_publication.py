@@ -53,8 +53,10 @@ def test_parts_are_read_cleared_and_compacted_separately(spark, destination):
     assert len(revision.tables["numbers"].folders()) == 1
     for _ in range(2):
         revision.append("numbers", spark.range(1), parity())
+    revision.compact(most_folders=2)
+    assert len(revision.tables["numbers"].folders()) == 3
     revision.compact(most_folders=1)
-    assert len(revision.tables["numbers"].folders()) == 2
+    assert len(revision.tables["numbers"].folders()) == 1
     assert bag(revision.commit().read("numbers")) == {(0,): 5, (2,): 3}
 
 
@@ -98,3 +100,12 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_files_go(spark, tmp_
         with temporary_scratch(spark):
             assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
     assert [path.name for path in tmp_path.iterdir()] == ["not ours"]
+
+
+def test_packs_are_packed_again_so_that_folders_stay_few(spark, destination):
+    revision = open_publication(spark, destination).revise()
+    for number in range(9):
+        revision.append("numbers", spark.range(2 * number, 2 * number + 2), parity())
+        revision.compact(most_folders=2)
+    assert list(map(len, revision.tables["numbers"].parts.values())) == [1, 1]
+    assert sorted(rows_of(revision.read("numbers", ["odd"]))) == [(n,) for n in range(1, 18, 2)]

@@ -12,6 +12,7 @@ some of them and carry the rest over untouched.
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -53,6 +54,17 @@ class Table:
     def without(self, parts: Collection[str]) -> Table:
         return Table(self.schema, {k: v for k, v in self.parts.items() if k not in parts})
 
+    def crowded(self, level: int, most_folders: int) -> dict[str, list[str]]:
+        """By part, the folders that have been packed ``level`` times, where there are too many."""
+        alike = {k: [f for f in v if _times_packed(f) == level] for k, v in self.parts.items()}
+        return {label: folders for label, folders in alike.items() if len(folders) > most_folders}
+
+    def minus(self, other: Table) -> Table:
+        gone = set(other.folders())
+        return Table(
+            self.schema, {k: [f for f in v if f not in gone] for k, v in self.parts.items()}
+        )
+
     def plus(self, other: Table) -> Table:
         if {(f.name, f.dataType) for f in self.schema} != {
             (f.name, f.dataType) for f in other.schema
@@ -181,16 +193,21 @@ class Revision(Publication):
             self._add(name, Table(StructType([rows.schema[column] for column in names]), parts))
 
     def compact(self, most_folders: int = MAX_FOLDERS_PER_PART) -> None:
-        """Pack a part's small appends into one folder once there are too many; only once each."""
-        for name, table in self.tables.items():
-            parts = dict(table.parts)
-            for label, folders in table.parts.items():
-                loose = [folder for folder in folders if f"-{_PACKED}-" not in folder]
-                if len(loose) > most_folders:
-                    rows = self._rows(Table(table.schema, {label: loose})).hint("rebalance")
-                    packed = [folder for folder in folders if folder not in loose]
-                    parts[label] = [*packed, self._write(_PACKED, rows, [], None, gather=False)]
-            self.tables[name] = Table(table.schema, parts)
+        """Pack a part's small appends into one folder once there are too many; packs likewise.
+
+        Rows are rewritten a logarithmic number of times. One write serves all parts of a table.
+        """
+        for name in self.tables:
+            level = 0
+            while crowded := self.tables[name].crowded(level, most_folders):
+                level += 1
+                table = self.tables[name]
+                loose = Table(table.schema, crowded)
+                parts = (self._rows(loose, [k]).withColumn(_PART_COLUMN, F.lit(k)) for k in crowded)
+                rows, part = reduce(DataFrame.union, parts), F.col(_PART_COLUMN)
+                folder = self._write(f"{_PACKED}{level}", rows, [], part, gather=True)
+                packed = Table(table.schema, self._parts_in(folder, part))
+                self.tables[name] = table.minus(loose).plus(packed)
 
     def commit(self) -> Publication:
         """Make all changes visible at once."""
@@ -232,6 +249,11 @@ class Revision(Publication):
         return {unquote(n.partition("=")[2]): f"{folder}/{n}" for n in names if "=" in n}
 
 
+def _times_packed(folder: str) -> int:
+    found = re.match(rf"data/\d+-{_PACKED}(\d*)-", folder)
+    return int(found[1] or 1) if found else 0
+
+
 def _manifest(spark: SparkSession, destination: str, version: int) -> Location:
     return Location(spark, f"{destination}/commits/{version:08d}.json")
 
