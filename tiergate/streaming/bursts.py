@@ -10,7 +10,7 @@ from tiergate.functions.clock import date_of, duration, month_label, time_slot
 from tiergate.functions.numbers import total
 from tiergate.operators.audit import quarantined_rows
 from tiergate.sales import absolute_value, audit_sales
-from tiergate.sources.buckets import bucket_of
+from tiergate.sources.buckets import bucket_of, buckets_touched
 from tiergate.sources.ledger import admit
 from tiergate.sources.publication import Revision
 from tiergate.sources.schemas import FEED
@@ -66,12 +66,12 @@ def _slots(messages: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _reopen(revision: Revision, fresh: DataFrame, gap: timedelta) -> DataFrame:
-    """Take out the stored runs of those months in which a run could reach a fresh message."""
-    reach = (F.min("received_at") - duration(gap)).cast("date")
-    (earliest,) = fresh.agg(month_label(reach)).first()
-    tables = (BURSTS, _SHORT_RUNS)
-    stored = {month for table in tables for month in revision.tables[table].parts}
-    months = [month for month in stored if earliest is not None and month >= earliest]
+    """Take out the stored runs of the months that have a run within reach of the fresh messages."""
+    tables, month = (BURSTS, _SHORT_RUNS), month_label(date_of("burst_end"))
+    reach = F.min("received_at") - duration(gap), F.max("received_at") + duration(gap)
+    first, last = fresh.agg(*(end.cast("date") for end in reach)).first()
+    reached = (date_of("burst_end") >= first) & (date_of("burst_start") <= last)
+    months = buckets_touched(revision.read_together(*tables).where(reached), month)
     runs = revision.read_together(*tables, parts=months).drop("table_name")
     for table in tables:
         revision.clear(table, months)
