@@ -114,5 +114,6 @@ def test_dates_are_judged_by_their_neighbours_and_copies_get_no_extra_say(spark)
     found = out_of_sequence(sales(spark, *rows, *[dated(22, -40)] * 100, (None,) * 6))
     assert sorted(rows_of(found, "transaction_id", "finding", "usual_date")) == [
         (21, "dated_ahead", RUN_TIME.date()),
+        (999, "dated_ahead", RUN_TIME.date()),
         (22, "booked_late", RUN_TIME.date()),
     ]
