@@ -1,20 +1,21 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
-works on all rows that the stage before it kept. All but the last return the columns they were given.
-An empty table passes through every stage as an empty table.
+works on all rows that the stage before it kept. All but the last return the columns that they were
+given. An empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiergate.functions.names import spare_name
 from tiergate.llm.decontamination import drop_contaminated
-from tiergate.llm.execution import store
 from tiergate.llm.jaccard_join import drop_near_duplicates
 from tiergate.llm.language import keep_identified, train_language_model
 from tiergate.llm.queries import packed_pieces
 from tiergate.llm.secret_model import SecretModel, labelled_samples
 from tiergate.llm.secret_scan import SecretScanner, redact_secrets
+from tiergate.sources.scratch import scratch_folder, temporary_scratch
 from tiergate.sources.tables import read_table
 
 
@@ -40,9 +41,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and bring ``n_chars`` up to date. Every row stays."""
+    """Replace secrets by a placeholder and recount ``n_chars``; other rows stay as they are."""
     scanner = SecretScanner(SecretModel.train(labelled_samples(docs)))
-    return redact_secrets(docs, scanner).withColumn("n_chars", F.length("text").cast("long"))
+    original = spare_name("_original", docs)
+    redacted = redact_secrets(docs.withColumn(original, F.col("text")), scanner)
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +66,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each result is written to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_folder(spark, name)}/rows"
+        with temporary_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
