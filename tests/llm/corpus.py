@@ -65,7 +65,9 @@ def stored(data_dir: str, name: str = "documents") -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def made_up_words(count: int, seed: int, syllables: str = "ka lo mi ne su ta ri vo pe du") -> list[str]:
+def made_up_words(
+    count: int, seed: int, syllables: str = "ka lo mi ne su ta ri vo pe du"
+) -> list[str]:
     draw = random.Random(seed)
     return ["".join(draw.choices(syllables.split(), k=draw.randint(2, 5))) for _ in range(count)]
 

@@ -57,7 +57,9 @@ def test_exact_reformatted_edited_and_partial_copies(spark, either_size):
     ]
     innocent = [" ".join(words[10:22]), " ".join(sorted(words)), ""]
     texts = [amid(passage, seed) for seed, passage in enumerate(copies + innocent)]
-    found = sorted(find_contamination(numbered(spark, texts), benchmark(spark, (7, ITEM))).collect())
+    found = sorted(
+        find_contamination(numbered(spark, texts), benchmark(spark, (7, ITEM))).collect()
+    )
     assert [texts[row.doc_id][row.start : row.end] for row in found] == copies
     assert [row.points for row in found] == [80, 80, 53, 68, 26]
     assert [row.score for row in found] == [row.points / 80 for row in found]
@@ -83,7 +85,10 @@ def test_an_item_that_fills_the_corpus_is_still_found(spark, either_size):
 
 def test_the_sample_documents_match_a_plain_search(spark, larger_dir):
     def plain(name, key):
-        return {row[key]: re.sub(r"\W+", " ", f" {row['text']} ".lower()) for row in stored(larger_dir, name)}
+        return {
+            row[key]: re.sub(r"\W+", " ", f" {row['text']} ".lower())
+            for row in stored(larger_dir, name)
+        }
 
     texts, items = plain("documents", "doc_id"), plain("benchmark", "item_id")
     expected = [(n, i) for n, text in texts.items() for i, item in items.items() if item in text]

@@ -52,11 +52,13 @@ def components(texts, size, similarity):
 
 
 def hard_corpus():
-    """Groups around the threshold, a chain, shared boilerplate, tiny sets and sizes at band edges."""
+    """Groups around the threshold, a chain, boilerplate, tiny sets and sizes at band edges."""
     draw = random.Random(0)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "two words", "É", "é"]
     for seed, length in enumerate((12, 30, 64, 66, 130, 258, 700)):
-        texts += [edited(prose(length, seed), draw.randint(0, 2 + length // 25), n) for n in range(14)]
+        texts += [
+            edited(prose(length, seed), draw.randint(0, 2 + length // 25), n) for n in range(14)
+        ]
     texts += [edited(prose(100, 20), draw.randint(0, 6), 100 + n) for n in range(120)]
     chain = prose(400, 21).split()
     texts += [" ".join(chain[at : at + 60]) for at in range(0, 120, 3)]
@@ -67,7 +69,9 @@ def hard_corpus():
     return {n - 50: text for n, text in enumerate(texts)}
 
 
-@given(st.integers(1, 600), st.integers(0, 70), st.integers(0, 70), st.sampled_from([0.3, 0.8, 0.9, 1]))
+@given(
+    st.integers(1, 600), st.integers(0, 70), st.integers(0, 70), st.sampled_from([0.3, 0.8, 0.9, 1])
+)
 @settings(deadline=None, max_examples=500)
 def test_linked_sets_stay_within_every_bound(shared, only_a, only_b, similarity):
     threshold = Threshold.at(similarity)

@@ -25,14 +25,19 @@ def model(spark):
 
 
 def features(word, size):
+    if not size:
+        return [word]
     framed = f" {word} " if size > 1 else word
-    return [framed[at : at + size] for at in range(max(len(framed) - size + 1, 1))] if size else [word]
+    return [framed[at : at + size] for at in range(max(len(framed) - size + 1, 1))]
 
 
 def word_scores(word):
     """Log frequencies by language at the first level that knows any feature of the word."""
     for size in (0, 4, 3, 2, 1):
-        counts = [Counter(f for w in text.split() for f in features(w, size)) for text in TRAINING.values()]
+        counts = [
+            Counter(f for w in text.split() for f in features(w, size))
+            for text in TRAINING.values()
+        ]
         unseen = 0.1 / max(own.total() for own in counts)
         if known := [f for f in features(word, size) if any(own[f] for own in counts)]:
             return [np.mean([log(own[f] / own.total() or unseen) for f in known]) for own in counts]
@@ -59,13 +64,17 @@ def test_held_out_accuracy(spark, larger_dir):
 
 def test_held_out_labels_and_all_sources_change_nothing(spark, sample_dir, tmp_path):
     forged = F.expr("if(crc32(cast(doc_id AS string)) % 4 = 2, 'xx', lang)")
-    docs = read_table(spark, sample_dir, "documents").withColumns({"lang": forged, "source": F.lit("")})
+    docs = read_table(spark, sample_dir, "documents").withColumns(
+        {"lang": forged, "source": F.lit("")}
+    )
     docs.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
-    assert bag(document_languages(spark, str(tmp_path))) == bag(document_languages(spark, sample_dir))
+    assert bag(document_languages(spark, str(tmp_path))) == bag(
+        document_languages(spark, sample_dir)
+    )
 
 
 def test_odd_long_tied_and_repeated_rows(spark, model):
-    mostly_bb = f"{prose(1000, 1, syllables=SYLLABLES['aa'])} {prose(200_000, 1, syllables=SYLLABLES['bb'])}"
+    mostly_bb = f"{TRAINING['aa'] * 3} {prose(200_000, 1, syllables=SYLLABLES['bb'])}"
     texts = [None, "", "12 🎁 ́ _", "ωω", "KALO, MILO!", "KALO, MILO!", mostly_bb]
     docs = with_clashing_columns(documents(spark, [(None, text, None, None) for text in texts]))
     result = identify_languages(docs, model)

@@ -43,7 +43,9 @@ def test_the_tree_finds_the_tightest_window(case):
 
 def test_the_sample_documents_are_packed_whole_and_tightly(spark, larger_dir, ids_of):
     pieces = packed_documents(spark, larger_dir)
-    expected = [p for row in stored(larger_dir) for p in cut(row["doc_id"], ids_of(row["text"]), 2048)]
+    expected = [
+        p for row in stored(larger_dir) for p in cut(row["doc_id"], ids_of(row["text"]), 2048)
+    ]
     assert bag(pieces, "doc_id", "start", "doc_tokens", "length", "ids_crc32") == Counter(
         (*piece, len(ids) // 4, zlib.crc32(ids)) for *piece, ids in expected
     )

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.helpers import bag, rows_of
@@ -12,6 +13,7 @@ from tests.llm.corpus import (
     documents,
     edited,
     numbered,
+    physical_plan,
     prose,
     untouched,
     with_clashing_columns,
@@ -39,7 +41,9 @@ def test_only_clean_text_reaches_the_sequences(spark, data_dir, ids_of):
     }
     documents(spark, (clean | planted).items()).write.parquet(f"{data_dir}/documents.parquet")
     packed = {}
-    for doc_id, _, ids in sorted(rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "start", "token_ids")):
+    for doc_id, _, ids in sorted(
+        rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "start", "token_ids")
+    ):
         packed.setdefault(doc_id, []).extend(np.frombuffer(ids, "<u4").tolist())
     expected = clean | {35: f"{prose(60, 52)} password = [REDACTED]"}
     assert packed == {doc_id: ids_of(text) for doc_id, text in expected.items()}
@@ -60,9 +64,12 @@ def test_each_stage_on_odd_long_and_repeated_rows(spark, data_dir, name):
     assert result.dtypes == docs.dtypes and untouched(result)
 
 
-def test_redaction_keeps_the_character_count_true(spark, data_dir):
-    redacted = corpus_pipeline.redact(spark, numbered(spark, ["é secret=made-up", None]), data_dir)
-    assert rows_of(redacted, "text", "n_chars") == [("é secret=[REDACTED]", 19), (None, None)]
+def test_redaction_recounts_only_the_texts_that_it_changes(spark, data_dir):
+    docs = numbered(spark, ["é secret=made-up", "clean", None]).withColumn("n_chars", F.lit(-1))
+    redacted = corpus_pipeline.redact(spark, docs, data_dir)
+    expected = [("é secret=[REDACTED]", 19), ("clean", -1), (None, -1)]
+    assert rows_of(redacted, "text", "n_chars") == expected
+    assert physical_plan(redacted).count("by_chunk(") == 1
 
 
 def test_no_documents(spark, data_dir):

@@ -67,7 +67,9 @@ def test_base_statistics_of_odd_long_and_repetitive_texts(spark, either_size):
         f"{prose(100_000, 2)} {prose(20_000, 2)}",
     ]
     result = assessed(with_clashing_columns(documents(spark, [(None, text) for text in texts])))
-    assert Counter(rows_of(result, "text", *BASE)) == Counter((t, *base_statistics(t)) for t in texts)
+    assert Counter(rows_of(result, "text", *BASE)) == Counter(
+        (t, *base_statistics(t)) for t in texts
+    )
     assert result.where("kept IS NULL OR (kept AND base_failed)").isEmpty()
     assert untouched(result, "n_words", "kept")
 
@@ -95,10 +97,16 @@ def test_the_sample_documents_match_brute_force_and_their_labels(spark, larger_d
         for row in own:
             expected = distance(histogram(Counter(words_of(row["text"]))), histogram(everywhere))
             assert found[row["doc_id"]]["word_distance"] == pytest.approx(expected)
-            assert tuple(found[row["doc_id"]][name] for name in BASE) == base_statistics(row["text"])
+            assert tuple(
+                found[row["doc_id"]][name] for name in BASE
+            ) == base_statistics(row["text"])
 
-    labels = [row for row in stored(larger_dir, "labels") if not found[row["doc_id"]]["base_failed"]]
-    kept = {q: [found[row["doc_id"]]["kept"] for row in labels if row["quality"] == q] for q in (0, 1)}
+    labels = [
+        row for row in stored(larger_dir, "labels") if not found[row["doc_id"]]["base_failed"]
+    ]
+    kept = {
+        q: [found[row["doc_id"]]["kept"] for row in labels if row["quality"] == q] for q in (0, 1)
+    }
     assert np.mean(kept[1]) > 0.99 and np.mean(kept[0]) < 0.15
 
 
@@ -120,7 +128,9 @@ def test_junk_diverges_but_short_or_unlabelled_text_is_not_judged(spark, larger_
     docs = documents(spark, [(n, text, language) for n, (text, language, _) in enumerate(cases)])
     result = assess_quality(docs, language_references(read_table(spark, larger_dir, "documents")))
     assert sorted(rows_of(result, "doc_id", "kept")) == [(n, c[2]) for n, c in enumerate(cases)]
-    assert rows_of(result.where("doc_id >= 8"), "class_distance", "word_distance") == [(None, None)] * 2
+    assert rows_of(result.where("doc_id >= 8"), "class_distance", "word_distance") == [
+        (None, None)
+    ] * 2
 
 
 def test_references_sort_characters_into_classes_and_break_ties_by_word(spark):

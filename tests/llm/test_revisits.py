@@ -16,7 +16,12 @@ PROFILES = "http://netpreserve.org/warc/1.1/revisit"
 
 def record(kind, name, minute, status, headers=(), body=b"", url=URL, extra=()):
     block = "\r\n".join([f"HTTP/1.1 {status} Text", *headers, "", ""]).encode() + body
-    lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"Content-Length: {len(block)}", *extra]
+    lines = [
+        f"WARC-Type: {kind}",
+        f"WARC-Record-ID: {name}",
+        f"Content-Length: {len(block)}",
+        *extra,
+    ]
     lines += [f"WARC-Target-URI: {url}"] if url else []
     lines += [f"WARC-Date: 2026-03-08T07:{minute:02d}:00Z"] if minute is not None else []
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n"
@@ -89,7 +94,10 @@ def test_only_the_latest_earlier_whole_response_counts(spark):
         revisit("respelled", 5, url="HTTP://EXAMPLE.com:80/a?utm_source=feed#top"),
         revisit("same payload", 5, profile="identical-payload-digest"),
         response("same time", 5),
-    ) == [("before any", None, "no_original", None), ("respelled", "tie b", "unvalidated", b"tie b")]
+    ) == [
+        ("before any", None, "no_original", None),
+        ("respelled", "tie b", "unvalidated", b"tie b"),
+    ]
 
 
 def test_validators(spark):
@@ -156,13 +164,20 @@ def test_nulls_repeats_and_extreme_payloads(spark):
 def test_a_hot_url_matches_brute_force(spark, either_size):
     draw = random.Random(1)
     captures = [
-        (draw.random() < 0.1, f"{URL}{max(0, draw.randint(-10, 10))}", draw.randrange(60), f"{n:03d}")
+        (
+            draw.random() < 0.1,
+            f"{URL}{max(0, draw.randint(-10, 10))}",
+            draw.randrange(60),
+            f"{n:03d}",
+        )
         for n in range(400)
     ]
     records = [(response if full else revisit)(n, at, url=url) for full, url, at, n in captures]
 
     def original(url, minute):
-        earlier = [(at, n) for full, other, at, n in captures if full and other == url and at < minute]
+        earlier = [
+            (at, n) for full, other, at, n in captures if full and other == url and at < minute
+        ]
         return max(earlier)[1].encode() if earlier else None
 
     resolved = resolve_revisits(with_clashing_columns(parsed(spark, records)))

@@ -25,12 +25,18 @@ from tiergate.llm.secret_model import KEY_ALPHABETS, SecretModel, labelled_sampl
 from tiergate.llm.secret_scan import SecretScanner, find_secrets, redact_secrets
 from tiergate.sources.tables import read_table
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
 RANDOM_TOKEN = "q7ZxK2mVw9RtL4nBc8YdJ3hF"
 IDENTIFIERS = (
     *("getUserAccountBalance", "AbstractSingletonProxyFactoryBean", "MAXIMUM_RETRY_ATTEMPTS_2024"),
-    *("internationalization", "Donaudampfschifffahrtsgesellschaft", "usr/local/share/fonts/truetype"),
+    *(
+        "internationalization",
+        "Donaudampfschifffahrtsgesellschaft",
+        "usr/local/share/fonts/truetype",
+    ),
     *("convert_utf8_to_latin1", "XMLHttpRequestUpload", "4000123412341234", "-" * 60, "z" * 40),
     *("the-quick-brown-fox-jumps-over-the-lazy-dog", "2025-12-31_backup_final"),
 )
@@ -82,12 +88,16 @@ def test_held_out_random_strings_are_found_and_identifiers_are_not(scanner):
     for alphabet in KEY_ALPHABETS:
         keys = ["".join(draw.choices(alphabet, k=draw.randint(24, 60))) for _ in range(300)]
         assert np.mean([bool(found) for found in scanner.spans(keys)]) > 0.9, alphabet
-    assert [name for name, found in zip(IDENTIFIERS, scanner.spans(list(IDENTIFIERS))) if found] == []
+    assert [
+        name for name, found in zip(IDENTIFIERS, scanner.spans(list(IDENTIFIERS))) if found
+    ] == []
 
 
 def test_the_model_follows_its_labels(spark):
     def trained(*rows):
-        return SecretModel.train(spark.createDataFrame(list(rows), "sample string, is_secret boolean"))
+        return SecretModel.train(
+            spark.createDataFrame(list(rows), "sample string, is_secret boolean")
+        )
 
     forwards, backwards = string.ascii_lowercase, string.ascii_lowercase[::-1]
     model = trained((forwards, True), (backwards, False), (None, True), ("é🎁", True), ("ba", None))
@@ -100,7 +110,9 @@ def test_odd_long_and_repeated_rows(spark, scanner):
     long = f"🎁 {prose(200_000, 0)} "
     rows = [*((None, text, None, None) for text in ODD_TEXTS), *[(1, long + RANDOM_TOKEN)] * 2]
     result = find_secrets(with_clashing_columns(documents(spark, rows)), scanner)
-    spans = [[tuple(span.values())[:3] for span in found] for (found,) in rows_of(result, "secrets")]
+    spans = [
+        [tuple(span.values())[:3] for span in found] for (found,) in rows_of(result, "secrets")
+    ]
     assert spans == [[]] * len(ODD_TEXTS) + [[("random", len(long), len(long) + 24)]] * 2
     assert untouched(result, "secrets")
 

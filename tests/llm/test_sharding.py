@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, rows_of, settings
-from tests.llm.corpus import ODD_TEXTS, documents, numbered, stored, untouched, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    numbered,
+    stored,
+    untouched,
+    with_clashing_columns,
+)
 from tiergate.llm.expressions import unit_draw
 from tiergate.llm.queries import document_shards
 from tiergate.llm.sharding import interleave, write_shards

@@ -45,7 +45,13 @@ def test_the_sample_documents_round_trip_in_order(spark, sample_dir, destination
 
 
 def test_odd_long_and_repeated_rows(spark, destination, vocabulary, ids_of):
-    rows = [(None, "no id"), *enumerate(ODD_TEXTS), (50, prose(200_000, 0)), *[(60, "a")] * 2, (60, "b")]
+    rows = [
+        (None, "no id"),
+        *enumerate(ODD_TEXTS),
+        (50, prose(200_000, 0)),
+        *[(60, "a")] * 2,
+        (60, "b"),
+    ]
     docs = with_clashing_columns(documents(spark, reversed(rows)))
     found = write_token_store(docs, destination, vocabulary, 1).documents().orderBy("start")
     assert rows_of(found, "doc_id", "token_ids") == [(n, ids_of(text)) for n, text in rows]

@@ -65,6 +65,11 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, ids_of, text
     assert encoded(encoder, texts) == [ids_of(text) for text in texts]
 
 
+def test_a_final_mark_after_any_character(encoder, ids_of):
+    texts = [f"A{chr(point)}. {chr(point)}," for point in range(0x3000)]
+    assert encoded(encoder, texts) == [ids_of(text) for text in texts]
+
+
 def test_forgetting_words_changes_no_ids(encoder, ids_of, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 1000)
     monkeypatch.setattr(tokenizing, "_CHUNK_BYTES", 500)

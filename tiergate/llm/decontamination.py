@@ -99,7 +99,9 @@ def _row_key(row_id: Column, text: Column) -> Column:
 def _copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     texts = identified_texts(docs).where(F.col("text").isNotNull())
     item_text = F.col("text").cast("string")
-    keyed = benchmark.select(_row_key(F.col("item_id"), item_text).alias("item"), "item_id", item_text)
+    keyed = benchmark.select(
+        _row_key(F.col("item_id"), item_text).alias("item"), "item_id", item_text
+    )
     items = store(keyed.distinct())
     seeds = store(_rare_ngrams(items, texts, sensitivity))
     suspects = store(_suspects(texts, seeds, sensitivity.seed_words))
@@ -153,7 +155,7 @@ def _rare_ngrams(items: DataFrame, texts: DataFrame, sensitivity: Sensitivity) -
 
 
 def _word_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``count`` of each wanted ``word`` in all texts; a null word has the count of all words."""
+    """The ``count`` of each wanted ``word`` in all texts; a null word has that of all words."""
     cells = texts.sparkSession.sparkContext.broadcast(bloom_filter(wanted))
     alphabet = Alphabet(letters_and_digits)
 

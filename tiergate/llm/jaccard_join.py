@@ -24,7 +24,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiergate.functions.names import spare_name
@@ -56,8 +56,8 @@ class JaccardJoin:
         """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to."""
         labels = connected_components(self.links.select("doc_a", "doc_b"))
         least = store(labels.groupBy("component").agg(F.min("node").alias("least")))
-        named = lookup(labels, least, ["component"]).select(F.col("node").alias("class_id"), "least")
-        found = lookup(self.documents, store(named), ["class_id"])
+        named = lookup(labels, least, ["component"]).select("node", "least")
+        found = lookup(self.documents, store(named.toDF("class_id", "least")), ["class_id"])
         component = F.coalesce("least", "class_id").alias("component_id")
         return found.select("doc_id", "n_shingles", component)
 
@@ -196,7 +196,7 @@ def _count_blocks(texts: DataFrame, sketcher: _Sketcher) -> tuple[DataFrame, Dat
     return own, shared.toDF("block", "holders")
 
 
-def _band():
+def _band() -> Column:
     return F.col("block").bitwiseAND(BAND_MASK)
 
 

@@ -139,10 +139,12 @@ def _balanced_sample(rows: DataFrame, sample_bytes: int, seed: int) -> DataFrame
     """The texts with the lowest draws of each language, up to its share of the bytes."""
     drawn = rows.withColumns({"draw": unit_draw(seed, "text"), "bytes": F.octet_length("text")})
     sizes = store(drawn.select("lang", "draw", "bytes").distinct())
-    totals = store(sizes.groupBy("lang").agg(F.sum("bytes").alias("all"), F.min("draw").alias("min")))
+    totals = store(
+        sizes.groupBy("lang").agg(F.sum("bytes").alias("all"), F.min("draw").alias("min"))
+    )
     share = sample_bytes / max(totals.count(), 1)
 
-    # Thinning to about twice the share comes first, so the window below never sees a whole language.
+    # Thinning to about twice the share comes first, so the window never sees a whole language.
     likely = sizes.join(totals, "lang").where(
         F.col("draw") <= F.greatest(2 * share / F.col("all"), "min")
     )

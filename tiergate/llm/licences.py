@@ -66,7 +66,7 @@ def _has_keyword(text: Column, keywords: Sequence[str]) -> Column:
 
 def _normalised(sentence: Column) -> Column:
     """Lower-case words, each between single spaces; this also drops comment markers."""
-    spaced = F.concat(F.lit(" "), F.replace(F.lower(sentence), F.lit("©"), F.lit(" © ")), F.lit(" "))
+    spaced = F.format_string(" %s ", F.replace(F.lower(sentence), F.lit("©"), F.lit(" © ")))
     words = F.regexp_replace(spaced, r"[^\p{L}\p{N}©]+", " ")
     return reduce(lambda text, pair: F.regexp_replace(text, *pair), EQUIVALENT_PHRASES, words)
 
@@ -76,7 +76,9 @@ def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
 
     def located(text: Column) -> Column:
         places = (
-            F.struct(F.regexp_instr(text, F.lit(f" {pattern} ")).alias("at"), F.lit(name).alias("id"))
+            F.struct(
+                F.regexp_instr(text, F.lit(f" {pattern} ")).alias("at"), F.lit(name).alias("id")
+            )
             for name, pattern in sentences.items()
         )
         return F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))["id"]
@@ -121,5 +123,7 @@ def _verdict(ids: Column, numbers: Column, rules: Sequence[LicenceRule]) -> Colu
     return F.struct(
         ids.alias("sentence_ids"),
         F.array_distinct(F.transform(numbers, lambda n: names[n])).alias("licences"),
-        F.coalesce(strictest, F.when(any_known, "unrecognised").otherwise("none")).alias("category"),
+        F.coalesce(
+            strictest, F.when(any_known, "unrecognised").otherwise("none")
+        ).alias("category"),
     )

@@ -107,7 +107,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens, and give each piece's place and checksum."""
+    """Pack all documents into sequences of 2048 tokens; give each piece's place and checksum."""
     return packed_pieces(read_table(spark, data_dir, "documents")).drop("token_ids")
 
 
@@ -118,11 +118,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of the documents as packed for training, with their ids and a checksum of those."""
-    sequences = pack_sequences(docs, tokenizer_file(TOKENIZER), END_ID)
-    return pieces_of(sequences).withColumn("ids_crc32", F.crc32("token_ids")).select(
-        *("doc_id", "start", "length", "ids_crc32", "doc_tokens"),
-        *("sequence_id", "offset", "token_ids"),
+    """The pieces of the documents as packed for training, with their ids and a checksum."""
+    pieces = pieces_of(pack_sequences(docs, tokenizer_file(TOKENIZER), END_ID))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids"
     )
 
 

@@ -25,7 +25,7 @@ _PARTS = "part int, part_start long, part_tokens long"
 
 @dataclass(frozen=True)
 class Layout:
-    """How ids are encoded and divided. ``dictionary`` suits text, ``delta`` ids that run in order."""
+    """How ids are encoded and divided. ``dictionary`` suits text, ``delta`` ordered ids."""
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
     row_group_bytes: int = 16 << 20

@@ -21,6 +21,8 @@ _WORDS_PER_CALL = 2_000
 # The memory for known words in each Python worker.
 _MEMO_BYTES = 48 << 20
 
+# Latin letters, but for the dotted capital I, whose lower case ends in a mark and not in a letter.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-ž]+$"
 _FINAL_MARKS = (".", ",")
 _PROBE = " It's  one\tTest,\nOF 12 34. (spaced)\r\n\vÉté. words!. .\f\u0301x "
 
@@ -119,12 +121,12 @@ class Encoder:
 def _stems_and_marks(words: pa.Array) -> pa.Array:
     """Two entries for each word, so that "Word," shares its stem with "word".
 
-    Only Latin letters with at most one final mark are taken apart; any other word is its own stem.
+    Only a plain word with at most one final mark is taken apart; any other is its own stem.
     """
     last = pc.utf8_slice_codeunits(words, -1)
     is_marked = pc.is_in(last, pa.array(_FINAL_MARKS))
     bare = pc.if_else(is_marked, pc.utf8_slice_codeunits(words, 0, -1), words)
-    is_plain = pc.match_substring_regex(bare, "^[A-Za-zÀ-ÖØ-öø-ž]+$")
+    is_plain = pc.match_substring_regex(bare, _PLAIN_WORD)
     stems = pc.if_else(is_plain, pc.ascii_lower(bare), words)
     marks = pc.if_else(pc.and_(is_plain, is_marked), last, "")
     return pa.concat_arrays([stems, marks]).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())

@@ -4,8 +4,6 @@ Headers are arrays of ``name`` and ``value``, which keeps their order and repeat
 in lower case.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,10 @@ from tiergate.llm.expressions import let
 _TRACKING_PARAMETER = r"(?i)^(utm_\w+|gclid|fbclid|msclkid)(=|$)"
 
 # Scheme, user, host, port, path and query of an absolute URL (after RFC 3986, appendix B).
-_URL = r"(?s)^([A-Za-z][\w+.-]*)://([^/?#]*@)?([^/?#]*?)\.?(?::0*(\d*))?(/[^?#]*)?(?:\?([^#]*))?(#.*)?$"
+_URL = (
+    r"(?s)^([A-Za-z][\w+.-]*)://([^/?#]*@)?([^/?#]*?)\.?(?::0*(\d*))?"
+    r"(/[^?#]*)?(?:\?([^#]*))?(#.*)?$"
+)
 _DEFAULT_PORTS = ("http:80", "https:443")
 _UNRESERVED_ESCAPE = r"(?i)^%(2[de]|3\d|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 
@@ -34,7 +35,9 @@ def canonical_url(url: Column) -> Column:
     """
 
     def rebuilt(text: Column) -> Column:
-        scheme, user, host, port, path, query = (F.regexp_extract(text, _URL, n) for n in range(1, 7))
+        scheme, user, host, port, path, query = (
+            F.regexp_extract(text, _URL, n) for n in range(1, 7)
+        )
         is_default = F.concat_ws(":", F.lower(scheme), port).isin(*_DEFAULT_PORTS)
         wanted = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING_PARAMETER))
         canonical = F.concat(
