@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.llm.expressions import let
+from tiergate.llm.expressions import let, unit_draw
 
 # The characters of tokens, by class. Any other character counts as one more symbol.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_=-")
@@ -98,18 +98,26 @@ def labelled_samples(
     places = F.sequence(F.lit(1), (20 + F.col("id") % 25).cast("int"))
     characters = let(
         F.split(alphabet, ""),
-        lambda symbols: F.transform(places, lambda at: _choice(symbols, F.lit(seed), F.col("id"), at)),
+        lambda symbols: F.transform(
+            places, lambda at: _choice(symbols, F.lit(seed), F.col("id"), at)
+        ),
     )
     secrets = numbers.select(F.array_join(characters, "").alias("sample"))
 
     turns = F.sequence(F.lit(1), F.lit(_WORDS_PER_NAME))
-    from_code = F.transform(turns, lambda at: _choice(F.lit(CODE_WORDS), F.lit(seed), F.col("id"), at))
-    texts = docs.select(F.col("text").cast("string")).dropna()
-    sampled = texts.orderBy(F.xxhash64(F.lit(seed), "text")).limit(documents).distinct()
+    from_code = F.transform(
+        turns, lambda at: _choice(F.lit(CODE_WORDS), F.lit(seed), F.col("id"), at)
+    )
+    # Thinning comes first, or every task would send its own first documents to a single one.
+    texts, draw = docs.select(F.col("text").cast("string")), unit_draw(seed, "text")
+    thinned = texts.where(draw * docs.count() < 2 * documents).distinct()
+    sampled = thinned.orderBy(draw).limit(documents)
     phrase = " ".join(["[a-z]+"] * _WORDS_PER_NAME)
     phrases = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(phrase), 0))
-    words = numbers.select(F.array_join(from_code, " ").alias("words")).union(sampled.select(phrases))
-    names = words.select(_styled(F.col("words"), seed).alias("sample"))
+    words = numbers.select(F.array_join(from_code, " ").alias("words"))
+    names = words.union(sampled.select(phrases)).select(
+        _styled(F.col("words"), seed).alias("sample")
+    )
     return secrets.withColumn("is_secret", F.lit(True)).union(names.select("sample", F.lit(False)))
 
 
@@ -128,7 +136,9 @@ def _styled(words: Column, seed: int) -> Column:
     lower = (joined(words, separator) for separator in ("", "_", "-", "/"))
     upper = (joined(F.upper(words), separator) for separator in ("", "_"))
     name = _choice(F.array(pascal, camel, *lower, *upper), F.lit(seed), words)
-    numbers = [F.pmod(F.xxhash64(F.lit(seed + most), words), F.lit(most)) for most in (2100, 13, 32)]
+    numbers = [
+        F.pmod(F.xxhash64(F.lit(seed + most), words), F.lit(most)) for most in (2100, 13, 32)
+    ]
     return F.printf(_choice(F.lit(list(_NAME_FORMS)), F.lit(seed + 1), words), name, *numbers)
 
 
