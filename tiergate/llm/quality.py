@@ -9,6 +9,7 @@ Everything is built from Spark's own functions. Only word counts are shuffled, n
 
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ _SYMBOLS = r"#*$%&|<>"
 
 # The character classes, in the order of the histogram: plain letters (all but upper case), white
 # space, each of the marked classes without the earlier ones, and everything else.
-_PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _MARKED_CLASSES = (_SYMBOLS, r"\p{Lu}\p{Lt}", r"\p{N}", r"\p{P}")
 _SPACE_CLASS, _SYMBOL_CLASS = 1, 2
 
@@ -73,7 +74,7 @@ def language_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
     first) and a last one for all others.
     """
     texts = docs.select(_language(), _text().alias("text")).where(F.col("lang").isNotNull())
-    shares = _shares(_class_counts(F.col("text"), _split(F.col("text"))))
+    shares = _shares(_class_counts(F.col("text")))
     classes = texts.select("lang", F.posexplode(shares).alias("class", "share"))
     typical = classes.groupBy("lang", "class").agg((F.avg(F.sqrt("share")) ** 2).alias("share"))
     in_order = F.sort_array(F.collect_list(F.struct("class", "share")))
@@ -174,17 +175,14 @@ def _measures(text: Column, reference: Column) -> Column:
             jensen_shannon_distance(by_word, reference["word_counts"]).alias("word_distance"),
         )
 
-    def of_pieces(pieces: Column) -> Column:
-        words, classes = F.array_remove(pieces, ""), _class_counts(text, pieces)
-        return let(words, lambda held: let(classes, partial(measured, held)))
+    words = F.array_remove(_split(text), "")
+    return let(words, lambda held: let(_class_counts(text), partial(measured, held)))
 
-    return let(_split(text), of_pieces)
 
-
-def _class_counts(text: Column, pieces: Column) -> Column:
+def _class_counts(text: Column) -> Column:
     """Classes are removed in turn and counted by how much that shortens the text.
 
-    Plain letters and white space go first and together, which leaves little for the others.
+    Blanks and a to z go first. Spelled out, they are matched by a table, and leave little behind.
     """
 
     def counted(rest: Column, classes: tuple[str, ...]) -> Column:
@@ -192,20 +190,26 @@ def _class_counts(text: Column, pieces: Column) -> Column:
             return F.array(F.length(rest))
 
         def removed(shorter: Column) -> Column:
-            return F.array_prepend(counted(shorter, classes[1:]), F.length(rest) - F.length(shorter))
+            return F.array_prepend(
+                counted(shorter, classes[1:]), F.length(rest) - F.length(shorter)
+            )
 
         return let(F.regexp_replace(rest, f"[{classes[0]}]+", ""), removed)
 
-    def parted(spaces: Column, counts: Column) -> Column:
-        return F.concat(F.array(counts[0] - spaces, spaces), F.slice(counts, 2, F.size(counts)))
+    def regrouped(blanks: Column, counts: Column) -> Column:
+        first_two = F.array(counts[0] - blanks + counts[1], blanks + counts[2])
+        return F.concat(first_two, F.slice(counts, 4, F.size(counts)))
 
-    together = counted(text, (_SPACE + _PLAIN_LETTERS, *_MARKED_CLASSES))
-    return let(F.size(pieces) - 1, lambda spaces: let(together, partial(parted, spaces)))
+    steps = counted(text, (f" {ascii_lowercase}", _PLAIN_LETTERS, _SPACE, *_MARKED_CLASSES))
+    blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return let(blanks, lambda held: let(steps, partial(regrouped, held)))
 
 
 def _word_counts(words: Column, common: Column) -> Column:
     def counted(ranks: Column) -> Column:
-        each = F.transform(common, lambda _, at: F.size(ranks) - F.size(F.array_remove(ranks, at + 1)))
+        each = F.transform(
+            common, lambda _, at: F.size(ranks) - F.size(F.array_remove(ranks, at + 1))
+        )
         return F.array_append(each, F.size(words) - F.size(ranks))
 
     ranks = F.transform(words, lambda word: F.array_position(common, word).cast("int"))
@@ -249,6 +253,8 @@ def _window_hashes(words: Column, size: int = REPEAT_WINDOW) -> Column:
         return words
 
     def joined(halves: Column) -> Column:
-        return F.transform(halves, lambda first, at: F.xxhash64(first, F.get(halves, at + size // 2)))
+        return F.transform(
+            halves, lambda first, at: F.xxhash64(first, F.get(halves, at + size // 2))
+        )
 
     return let(_window_hashes(words, size // 2), joined)
