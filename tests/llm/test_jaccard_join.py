@@ -22,7 +22,13 @@ from tests.llm.corpus import (
     untouched,
     with_clashing_columns,
 )
-from tiergate.llm.jaccard_join import TILE_DOCUMENTS, drop_near_duplicates, jaccard_join
+from tiergate.llm.bucket_links import (
+    TILE_DOCUMENTS,
+    _compare_with_anchors,
+    _edit_meetings,
+    _families,
+)
+from tiergate.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tiergate.llm.parity_sketch import Threshold, block_keys, folded
 from tiergate.llm.queries import near_duplicate_groups
 from tiergate.llm.words import Runs, mix
@@ -126,6 +132,40 @@ def test_a_large_group_of_close_copies_takes_one_link_each(spark):
     assert set(rows_of(joined.components(), "component_id")) == {(0,)}
 
 
+def family_of(count):
+    """Edited copies of one text, some of them edited further."""
+    draw, texts = random.Random(0), [prose(110, 0)]
+    for seed in range(count):
+        parent = texts[0] if seed % 3 else draw.choice(texts)
+        texts.append(edited(parent, draw.randint(1, 6), seed))
+    return dict(enumerate(texts))
+
+
+def test_a_large_family_matches_brute_force(spark):
+    texts = family_of(900)
+    with helpers.settings(spark, {TILE_DOCUMENTS.key: "20"}):
+        found = jaccard_join(documents(spark, texts.items())).components()
+    assert sorted(rows_of(found)) == components(texts, 5, 0.8)
+
+
+@pytest.mark.parametrize(("size", "similarity"), [(3, 0.9), (1, 0.96)])
+def test_few_pairs_meet_by_their_edits_but_all_that_link(spark, size, similarity):
+    sets = {n: set(map(hash, shingles(text, size))) for n, text in family_of(1200).items()}
+    stored_sets = spark.createDataFrame([(n, [*sets[n]]) for n in sets], ["doc_id", "shingles"])
+    members = stored_sets.selectExpr("doc_id", "0L AS leader", "1 AS typicality")
+    threshold = Threshold.at(similarity)
+    placed = _compare_with_anchors(members, stored_sets, threshold)
+    with helpers.settings(spark, {TILE_DOCUMENTS.key: "40"}):
+        divided, meetings = _edit_meetings(placed, _families(placed), threshold)
+
+    facing = meetings.selectExpr("doc_id AS partner", "party AS other", "other AS party")
+    met = set(rows_of(meetings.join(facing, ["party", "other"]), "doc_id", "partner"))
+    core = {n for (n,) in rows_of(placed.where("is_core"), "doc_id")}
+    needed = {(a, b) for a, b, _ in all_links(sets, similarity) if not {a, b} <= core}
+    assert rows_of(divided) == [(0,)]
+    assert len(needed) > 100 and needed <= met and len(met) < len(sets) ** 2 / 20
+
+
 def test_one_row_of_each_group_stays(spark):
     long, other = prose(100_000, 0), prose(40, 1)
     staying = [(1, long), (3, other), (5, "z"), (6, None), (7, ""), (8, ""), *[(None, other)] * 2]

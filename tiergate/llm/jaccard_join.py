@@ -9,11 +9,8 @@ those blocks, within bands of set size:
 2. Equal sets become one. Sketches have blocks to spare, and each leaves out its most frequent ones,
    so common phrases and boilerplate bring no candidates. Linked sketches still share a block,
    because all leave them out in the same order.
-3. Each document is compared with its anchor, the most typical document that it shares a block with.
-   Those that link to one anchor are its core. They are connected already, so even a huge group of
-   close copies costs one comparison per document.
-4. Whatever else shares a block is compared in tiles of bounded size: by Hamming distance first,
-   and exactly if that allows a link.
+3. The documents that share a block are compared by Hamming distance and then exactly, in a way that
+   copes with huge buckets (see ``bucket_links``).
 
 Nothing is capped or sampled. Shingles are compared by 64-bit hashes.
 """
@@ -28,29 +25,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiergate.functions.names import spare_name
+from tiergate.llm.bucket_links import link_buckets
 from tiergate.llm.execution import identified_texts, map_chunks, store
 from tiergate.llm.expressions import unit_draw
-from tiergate.llm.parity_sketch import BAND_MASK, Threshold, block_keys, verified_links
+from tiergate.llm.parity_sketch import BAND_MASK, Threshold, block_keys
 from tiergate.llm.words import Alphabet, Runs, unspaced
 from tiergate.operators.components import connected_components
 from tiergate.operators.lookup import lookup
-from tiergate.settings import Setting, shuffle_partitions
-
-# One side of a tile holds about this many documents, or fewer if they are long.
-TILE_DOCUMENTS = Setting("spark.tiergate.tileDocuments", 1_000)
-_SHINGLES_PER_DOCUMENT = 1_000
-
-_LINKS = pa.schema({"doc_a": pa.int64(), "doc_b": pa.int64(), "similarity": pa.float64()})
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The outcome of the join. Documents with equal sets form a class, named by its least id."""
+    """The outcome of the join. Documents with equal sets form a class, named by its least id.
+
+    ``documents`` has every ``doc_id`` with its ``n_shingles`` and ``class_id``. ``links`` has
+    ``doc_a``, the greater ``doc_b`` and the exact ``similarity`` of linked classes.
+    """
 
     documents: DataFrame
-    """``doc_id``, ``n_shingles`` and ``class_id`` of every document."""
     links: DataFrame
-    """``doc_a``, the greater ``doc_b`` and the exact ``similarity`` of linked classes."""
 
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to."""
@@ -91,17 +84,7 @@ def jaccard_join(
     distinct = unsettled.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "semi")
     members = _bucket_members(distinct, shared_blocks)
     sets = unsettled.select("doc_id", "shingles")
-    placed = _compare_with_anchors(members, sets, sketcher.threshold)
-    tiles = _tiles(_meetings(members, placed, all_links), sets)
-    links = tiles.groupBy("tile").applyInArrow(
-        lambda tile: _link_tile(tile, sketcher.threshold, all_links),
-        "doc_a long, doc_b long, similarity double",
-    )
-    if not all_links:
-        spokes = placed.where(F.col("core") & (F.col("doc_id") != F.col("anchor")))
-        ends = F.least("doc_id", "anchor"), F.greatest("doc_id", "anchor")
-        links = links.union(spokes.select(*ends, "similarity"))
-    return JaccardJoin(documents, store(links))
+    return JaccardJoin(documents, link_buckets(members, sets, sketcher.threshold, all_links))
 
 
 def drop_near_duplicates(
@@ -230,76 +213,3 @@ def _bucket_members(sketches: DataFrame, shared_blocks: DataFrame) -> DataFrame:
     )
     leaders = store(buckets.where("members > 1").drop("members"))
     return store(lookup(kept.drop("typicality"), leaders, ["block"], "inner"))
-
-
-def _compare_with_anchors(members: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each document's ``anchor``, its ``similarity`` to it, and whether it is of its ``core``."""
-    anchors = store(members.groupBy("doc_id").agg(F.max_by("leader", "typicality").alias("anchor")))
-    pairs = lookup(anchors, sets.toDF("anchor", "theirs"), ["anchor"], "inner").join(sets, "doc_id")
-    measured = pairs.select(
-        "doc_id",
-        "anchor",
-        F.size("shingles").alias("n_shingles"),
-        (F.size("shingles").cast("long") + F.size("theirs")).alias("sizes"),
-        F.size(F.array_intersect("shingles", "theirs")).cast("long").alias("overlap"),
-    )
-    overlap, sizes = F.col("overlap"), F.col("sizes")
-    verdict = {"core": threshold.is_met(overlap, sizes), "similarity": overlap / (sizes - overlap)}
-    return store(measured.withColumns(verdict).drop("overlap", "sizes"))
-
-
-def _meetings(members: DataFrame, placed: DataFrame, all_links: bool) -> DataFrame:
-    """Each document with every ``other`` party that it shares a block with.
-
-    A party is the core of an anchor, or the rest of that anchor's documents.
-    """
-    parties = placed.select("doc_id", "n_shingles", F.struct("anchor", "core").alias("party"))
-    holders = store(members.select("block", "doc_id").join(parties, "doc_id"))
-    present = holders.select("block", F.col("party").alias("other")).distinct()
-    met = lookup(holders, present, ["block"], "inner")
-    if not all_links:
-        met = met.where((F.col("party") != F.col("other")) | ~F.col("party.core"))
-    return store(met.drop("block").distinct())
-
-
-def _tiles(meetings: DataFrame, sets: DataFrame) -> DataFrame:
-    """Divide both sides of each meeting into bounded parts; two parts that meet are a ``tile``."""
-    spark = meetings.sparkSession
-    load = F.greatest(F.count("*"), F.sum("n_shingles") / _SHINGLES_PER_DOCUMENT)
-    parts = F.least(F.ceil(load / TILE_DOCUMENTS.of(spark)), F.count("*"))
-    sides = meetings.groupBy("party", "other").agg(parts.alias("parts"), F.count("*").alias("size"))
-    worthwhile = sides.where((F.col("party") != F.col("other")) | (F.col("size") > 1)).drop("size")
-    facing = worthwhile.join(worthwhile.toDF("other", "party", "other_parts"), ["party", "other"])
-
-    divided = lookup(meetings, store(facing), ["party", "other"], "inner").join(sets, "doc_id")
-    other_parts = F.sequence(F.lit(0), F.col("other_parts") - 1)
-    dealt = divided.withColumn("other_part", F.explode(other_parts))
-    mine = F.struct("party", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
-    theirs = F.struct(F.col("other").alias("party"), F.col("other_part").alias("part"))
-    tiles = dealt.select(
-        F.struct(F.least(mine, theirs), F.greatest(mine, theirs)).alias("tile"),
-        (mine <= theirs).alias("is_left"),
-        "party.core",
-        "doc_id",
-        "shingles",
-    )
-    return tiles.repartition(shuffle_partitions(spark), "tile")
-
-
-def _link_tile(tile: pa.Table, threshold: Threshold, all_links: bool) -> pa.Table:
-    """Links across the two sides of a tile, or within its only side."""
-    tile = tile.select(["doc_id", "is_left", "core", "shingles"]).sort_by("doc_id")
-    ids, is_left, core = (tile[name].to_numpy() for name in ("doc_id", "is_left", "core"))
-    fewer, more = sorted([np.flatnonzero(is_left), np.flatnonzero(~is_left)], key=len)
-    if len(fewer):
-        candidates = ((one, more) for one in fewer)
-    else:
-        candidates = ((one, more[one + 1 :]) for one in more)
-    # The core documents of one side are connected through their anchor.
-    connected = None if all_links else np.where(core, -1 - is_left, np.arange(len(ids)))
-    sets = Runs.of_arrow(tile["shingles"].combine_chunks())
-    links = [
-        {"doc_a": ids[min(one, other)], "doc_b": ids[max(one, other)], "similarity": similarity}
-        for one, other, similarity in verified_links(sets, candidates, threshold, connected)
-    ]
-    return pa.Table.from_pylist(links, _LINKS)
