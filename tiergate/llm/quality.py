@@ -168,7 +168,9 @@ def _measures(text: Column, reference: Column) -> Column:
             "n_dup_lines": _duplicate_lines(text),
             "n_repeat_words": _repeated_words(words),
         }
-        by_word = _word_counts(words, reference["common_words"])
+        # Copied out of the row once, the common words need no decoding for each comparison.
+        common = F.transform(reference["common_words"], lambda word: word)
+        by_word = let(common, partial(_word_counts, words))
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
             jensen_shannon_distance(classes, reference["class_shares"]).alias("class_distance"),
