@@ -20,7 +20,7 @@ from tiergate.llm.execution import identified_texts
 from tiergate.llm.tokenizing import Encoder, shared_encoder
 
 _TOKENS = "part int, doc_id long, start_in_part long, n_tokens long, token_ids array<int>"
-_PARTS = "part int, part_start long, part_tokens long"
+_PARTS = "part int, part_start long, part_tokens long, longest long"
 
 
 @dataclass(frozen=True)
@@ -73,10 +73,15 @@ class TokenStore:
         overlapping = self._table("parts", _PARTS).where(
             (F.col("part_start") < stop) & (F.col("part_start") + F.col("part_tokens") > start)
         )
-        bounds = overlapping.agg(F.min("part"), F.max("part"), F.min("part_start")).fillna(-1)
-        first_part, last_part, before = bounds.first()
+        ends = (end(name) for end in (F.min, F.max) for name in ("part", "part_start"))
+        bounds = overlapping.agg(*ends, F.max("longest")).fillna(-1)
+        first, first_start, last, last_start, longest = bounds.first()
+        # Plain bounds on stored columns, so that the page index can skip to the span.
+        part, place = F.col("part"), F.col("start_in_part")
         near = self._table("tokens", _TOKENS).where(
-            F.col("part").between(first_part, last_part) & (F.col("start_in_part") < stop - before)
+            part.between(first, last)
+            & ((part > first) | (place > start - first_start - longest))
+            & ((part < last) | (place < stop - last_start))
         )
         low = F.greatest("start", F.lit(start))
         high = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
@@ -115,9 +120,12 @@ def write_token_store(
     tokens.write.options(**options).parquet(f"{path}/tokens")
 
     written = spark.read.schema(_TOKENS).parquet(f"{path}/tokens")
-    sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
+    sizes = written.groupBy("part").agg(
+        F.sum("n_tokens").alias("part_tokens"), F.max("n_tokens").alias("longest")
+    )
+    # This window is over one row per file.
     before = F.sum("part_tokens").over(Window.orderBy("part")) - F.col("part_tokens")
-    sizes.select("part", before.alias("part_start"), "part_tokens").write.parquet(f"{path}/parts")
+    sizes.withColumn("part_start", before).write.parquet(f"{path}/parts")
     return TokenStore(spark, path)
 
 
