@@ -31,17 +31,19 @@ _MARGIN = 3
 
 @dataclass(frozen=True)
 class Sensitivity:
-    """What counts as a seed and as a copy. An alignment's worth is in words that match unbroken."""
+    """What counts as a seed and as a copy.
+
+    An n-gram of ``seed_words`` is a seed if its chance at a given place is at most ``seed_chance``,
+    or if it is in the rarer half of its item. An alignment is a copy if it has the points of
+    ``sure_words`` unbroken words, or of the whole item, or of both ``item_share`` of the item and
+    ``least_words``.
+    """
 
     seed_words: int = 3
     seed_chance: float = 1e-9
-    """An n-gram is a seed if it is this unlikely at a given place, or of its item's rarer half."""
+    sure_words: int = 13
     item_share: float = 0.4
-    """A copy is worth at least this share of its item's words ..."""
     least_words: int = 8
-    """... and this many, unless it is the whole item."""
-    sure_words: int = 13
-    """An alignment that is worth this many words is a copy, however long the item."""
 
     def is_copy(self, points: Column, item_words: Column) -> Column:
         wanted = F.greatest(item_words * self.item_share, F.lit(self.least_words))

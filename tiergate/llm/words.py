@@ -95,14 +95,15 @@ class Runs(NamedTuple):
 
 
 class Words(NamedTuple):
-    """The words of some texts."""
+    """The words of some texts.
+
+    ``hashes`` has a list for each text. For each word, ``spellings`` has its character codes, which
+    are above 0, and ``starts`` the code points before it in its text.
+    """
 
     hashes: Runs
-    """One list for each text."""
     spellings: Runs
-    """One list of character codes, all above 0, for each word."""
     starts: np.ndarray
-    """For each word, the code points before it in its text."""
 
 
 class Alphabet:
