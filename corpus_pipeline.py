@@ -5,6 +5,9 @@ works on all rows that the stage before it kept. All but the last return the col
 given. An empty table passes through every stage as an empty table.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from tiergate.llm.language import keep_identified, train_language_model
 from tiergate.llm.queries import packed_pieces
 from tiergate.llm.secret_model import SecretModel, labelled_samples
 from tiergate.llm.secret_scan import SecretScanner, redact_secrets
+from tiergate.session import build_session
 from tiergate.sources.scratch import scratch_folder, temporary_scratch
 from tiergate.sources.tables import read_table
 
@@ -72,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus")
+    run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
