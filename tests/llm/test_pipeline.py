@@ -74,4 +74,5 @@ def test_redaction_recounts_only_the_texts_that_it_changes(spark, data_dir):
 
 def test_no_documents(spark, data_dir):
     numbered(spark, []).write.parquet(f"{data_dir}/documents.parquet")
-    assert corpus_pipeline.run(spark, data_dir).isEmpty()
+    corpus_pipeline.main([data_dir, f"{data_dir}/packed"])
+    assert spark.read.parquet(f"{data_dir}/packed").isEmpty()
