@@ -18,8 +18,8 @@ from tiergate.llm.words import Runs
 _CHUNK_BYTES = 5 << 20
 _WORDS_PER_CALL = 2_000
 
-# The memory for known words in each Python worker.
-_MEMO_BYTES = 48 << 20
+# The size of each Python worker's memo of words. Growing and halving it takes a few times as much.
+_MEMO_BYTES = 32 << 20
 
 # Latin letters, but for the dotted capital I, whose lower case ends in a mark and not in a letter.
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-ž]+$"

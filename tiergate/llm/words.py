@@ -70,8 +70,9 @@ class Runs(NamedTuple):
         """The lists with these numbers, in this order."""
         starts = self.offsets[lists]
         lengths = self.offsets[lists + 1] - starts
-        shifts = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-        return self.of_lengths(self.values[shifts + np.arange(len(shifts))], lengths)
+        places = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+        places += np.arange(len(places))
+        return self.of_lengths(self.values.take(places), lengths)
 
     def appended(self, value: int) -> Self:
         values = np.insert(self.values, self.offsets[1:], value)
