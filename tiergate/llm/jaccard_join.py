@@ -16,7 +16,6 @@ Nothing is capped or sampled. Shingles are compared by 64-bit hashes.
 """
 
 from dataclasses import dataclass
-from functools import partial
 from hashlib import blake2b
 
 import numpy as np

@@ -6,6 +6,7 @@ a string is positive if the model of secrets explains it better than that of ide
 
 import string
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -93,32 +94,28 @@ def labelled_samples(
     The secrets are seeded random ``keys`` in the usual alphabets. The identifiers are made of words
     from code and from a seeded sample of at most so many ``documents``, in the usual naming styles.
     """
-    numbers = docs.sparkSession.range(keys)
-    alphabet = _choice(F.lit(list(KEY_ALPHABETS)), F.lit(seed), F.col("id"))
-    places = F.sequence(F.lit(1), (20 + F.col("id") % 25).cast("int"))
-    characters = let(
-        F.split(alphabet, ""),
-        lambda symbols: F.transform(
-            places, lambda at: _choice(symbols, F.lit(seed), F.col("id"), at)
-        ),
-    )
-    secrets = numbers.select(F.array_join(characters, "").alias("sample"))
-
-    turns = F.sequence(F.lit(1), F.lit(_WORDS_PER_NAME))
-    from_code = F.transform(
-        turns, lambda at: _choice(F.lit(CODE_WORDS), F.lit(seed), F.col("id"), at)
-    )
+    numbers, own = docs.sparkSession.range(keys), (F.lit(seed), F.col("id"))
+
+    def drawn(count: Column, options: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), count), lambda at: _choice(options, *own, at))
+
+    alphabet = F.split(_choice(F.lit(list(KEY_ALPHABETS)), *own), "")
+    characters = let(alphabet, partial(drawn, (20 + F.col("id") % 25).cast("int")))
+    secrets = numbers.select(F.array_join(characters, ""), F.lit(True))
+
+    from_code = numbers.select(F.array_join(drawn(F.lit(_WORDS_PER_NAME), F.lit(CODE_WORDS)), " "))
+    phrases = from_code.union(_sampled_phrases(docs, documents, seed))
+    names = phrases.select(_styled(phrases[0], seed), F.lit(False))
+    return secrets.union(names).toDF("sample", "is_secret")
+
+
+def _sampled_phrases(docs: DataFrame, documents: int, seed: int) -> DataFrame:
     # Thinning comes first, or every task would send its own first documents to a single one.
     texts, draw = docs.select(F.col("text").cast("string")), unit_draw(seed, "text")
     thinned = texts.where(draw * docs.count() < 2 * documents).distinct()
-    sampled = thinned.orderBy(draw).limit(documents)
-    phrase = " ".join(["[a-z]+"] * _WORDS_PER_NAME)
-    phrases = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(phrase), 0))
-    words = numbers.select(F.array_join(from_code, " ").alias("words"))
-    names = words.union(sampled.select(phrases)).select(
-        _styled(F.col("words"), seed).alias("sample")
-    )
-    return secrets.withColumn("is_secret", F.lit(True)).union(names.select("sample", F.lit(False)))
+    phrase = F.lit(" ".join(["[a-z]+"] * _WORDS_PER_NAME))
+    phrases = F.regexp_extract_all(F.lower("text"), phrase, 0)
+    return thinned.orderBy(draw).limit(documents).select(F.explode(phrases))
 
 
 def _choice(options: Column, *draw: Column) -> Column:
