@@ -25,9 +25,10 @@ from tests.llm.corpus import (
 from tiergate.llm.bucket_links import (
     TILE_DOCUMENTS,
     _compare_with_anchors,
+    _crowded,
     _edit_meetings,
-    _families,
 )
+from tiergate.llm.execution import store
 from tiergate.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tiergate.llm.parity_sketch import Threshold, block_keys, folded
 from tiergate.llm.queries import near_duplicate_groups
@@ -148,24 +149,63 @@ def test_a_large_family_matches_brute_force(spark):
     assert sorted(rows_of(found)) == components(texts, 5, 0.8)
 
 
-@pytest.mark.parametrize(("size", "similarity"), [(3, 0.9), (1, 0.96)])
-def test_few_pairs_meet_by_their_edits_but_all_that_link(spark, size, similarity):
-    sets = {n: set(map(hash, shingles(text, size))) for n, text in family_of(1200).items()}
+def meeting_by_edits(spark, sets, similarity, role):
+    """The pairs that meet when all sets are divided by their edits of set 0, and the core."""
     stored_sets = spark.createDataFrame([(n, [*sets[n]]) for n in sets], ["doc_id", "shingles"])
-    members = stored_sets.selectExpr("doc_id", "0L AS leader", "1 AS typicality")
+    crowd = stored_sets.selectExpr(
+        "doc_id", "doc_id AS hub", "0L AS meeting", "0L AS anchor", f"{role} AS role"
+    )
     threshold = Threshold.at(similarity)
-    placed = _compare_with_anchors(members, stored_sets, threshold)
+    compared = store(_compare_with_anchors(crowd, stored_sets, threshold))
+    attending = compared.selectExpr("*", "IF(role = 0, NOT is_core, role < 0) AS is_active")
     with helpers.settings(spark, {TILE_DOCUMENTS.key: "40"}):
-        divided, meetings = _edit_meetings(placed, _families(placed), threshold)
-
+        divided, meetings = _edit_meetings(compared, _crowded(attending), threshold)
+    assert rows_of(divided) == [(0,)]
     facing = meetings.selectExpr("doc_id AS partner", "party AS other", "other AS party")
     met = set(rows_of(meetings.join(facing, ["party", "other"]), "doc_id", "partner"))
-    core = {n for (n,) in rows_of(placed.where("is_core"), "doc_id")}
+    return met, {n for (n,) in rows_of(compared.where("is_core"), "doc_id")}
+
+
+@pytest.mark.parametrize(("size", "similarity"), [(3, 0.9), (1, 0.96)])
+def test_few_pairs_meet_by_their_edits_but_all_that_link(spark, size, similarity):
+    sets = {n: set(map(hash, shingles(text, size))) for n, text in family_of(1200).items()}
+    met, core = meeting_by_edits(spark, sets, similarity, role="0")
     needed = {(a, b) for a, b, _ in all_links(sets, similarity) if not {a, b} <= core}
-    assert rows_of(divided) == [(0,)]
     assert len(needed) > 100 and needed <= met and len(met) < len(sets) ** 2 / 20
 
 
+def rival_groups(count, bridges):
+    """Close copies of two texts that just fail to link, at even and odd ids.
+
+    The last ``bridges`` are copies of texts that lie between the two.
+    """
+    words = prose(200, 0).split()
+
+    def with_changes(changes):
+        places = range(10, 10 + 30 * changes, 30)
+        return " ".join(f"y{at}" if at in places else word for at, word in enumerate(words))
+
+    steps = [(0, 6)[n % 2] for n in range(count)] + [(2, 5, 4, 3)[n % 4] for n in range(bridges)]
+    return {n: edited(with_changes(step), min(n, 1), n) for n, step in enumerate(steps)}
+
+
+def test_few_hosts_meet_guests_but_all_that_link(spark):
+    sets = {n: set(map(hash, shingles(text, 5))) for n, text in rival_groups(1200, 24).items()}
+    met, core = meeting_by_edits(spark, sets, 0.8, role="IF(doc_id % 2 = 0, 1, -1)")
+    needed = {(a, b) for a, b, _ in all_links(sets, 0.8) if (a + b) % 2 and not {a, b} <= core}
+    assert len(needed) > 100 and needed <= met and len(met) < len(sets) ** 2 / 20
+    assert all((a + b) % 2 for a, b in met)
+
+
+@pytest.mark.parametrize(("bridges", "groups"), [(0, 2), (4, 1)])
+def test_two_large_groups_join_only_by_a_bridge(spark, bridges, groups):
+    texts = rival_groups(500, bridges)
+    with helpers.settings(spark, {TILE_DOCUMENTS.key: "20"}):
+        found = sorted(rows_of(jaccard_join(documents(spark, texts.items())).components()))
+    assert found == components(texts, 5, 0.8)
+    assert len({component for *_, component in found}) == groups
+
+
 def test_one_row_of_each_group_stays(spark):
     long, other = prose(100_000, 0), prose(40, 1)
     staying = [(1, long), (3, other), (5, "z"), (6, None), (7, ""), (8, ""), *[(None, other)] * 2]

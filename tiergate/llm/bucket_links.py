@@ -2,21 +2,22 @@
 
 Each document is first compared with its *anchor*, the most typical leader of its buckets. The
 documents of one anchor are a *family*, and those that link to it the family's *core*. The core is
-connected already, so even a huge group of close copies costs one comparison per document.
+connected already, so even a huge group of close copies costs one comparison per document. Where
+many fail to link they try a second anchor, so that a neighbouring group gets a family of its own.
 
 What is left is arranged as meetings of *parties*. The rest of a family meets itself and its core,
 and the family meets its guests: all documents of smaller families that it shares a bucket with. The
 two sides of a meeting are cut into tiles of bounded size, in which sets are compared by the Hamming
 distance of their sketches and, where that allows a link, exactly.
 
-Within a large family that would still mean very many tiles. But sketches are linear: XOR with the
-anchor's leaves just a document's *edits*, and one that is too far from the anchor can only link to
-a document with which it shares edits. So such a family is put into buckets again, by rare edits.
+A crowded meeting would still take very many tiles. But sketches are linear: XOR with the anchor's
+leaves just a document's *edits*, and one that is too far from the anchor can only link to a
+document with which it shares edits. So such a meeting is put into buckets again, by rare edits.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,8 +31,14 @@ from tiergate.settings import Setting, shuffle_partitions
 TILE_DOCUMENTS = Setting("spark.tiergate.tileDocuments", 1_000)
 _SHINGLES_PER_DOCUMENT = 1_000
 
-# A family that fills less than this share of a tile's side is not worth dividing by its edits.
-_LARGE_FAMILY_SHARE = 0.25
+# Documents that fill more than this share of a tile's side are a crowd, which is worth dividing.
+_CROWDED_SHARE = 0.25
+
+# Families in one bucket all meet each other, so a crowd may split into this many at most.
+_MOST_NEW_FAMILIES = 32
+
+# The role of a document in a meeting. It is compared with the documents of the negated role.
+_KIN, _HOST, _GUEST = 0, 1, -1
 
 _LINKS = pa.schema({"doc_a": pa.int64(), "doc_b": pa.int64(), "similarity": pa.float64()})
 
@@ -44,33 +51,58 @@ def link_buckets(
     ``members`` has a bucket's ``block``, its ``leader`` and that one's ``typicality`` for each
     ``doc_id`` in it. ``sets`` has the ``shingles`` of these documents.
     """
-    placed = _compare_with_anchors(members, sets, threshold)
-    families = _families(placed)
-    meetings = _party_meetings(members, lookup(placed, families, ["anchor"], "inner"))
+    placed = _place_in_families(members, sets, threshold)
+    meetings = _party_meetings(members, placed)
     if all_links:
         return store(_link(meetings, sets, threshold, all_links))
 
-    meetings = meetings.where(~_both_passive())
-    least_size = TILE_DOCUMENTS.of(sets.sparkSession) * _LARGE_FAMILY_SHARE
-    large = families.where((F.col("size") > least_size) & (F.col("whole") > 0))
-    if not large.isEmpty():
-        divided, by_edits = _edit_meetings(placed, store(large), threshold)
-        own = F.isnotnull("anchor")
-        undivided = lookup(meetings.where(own), divided, ["anchor"], "left_anti")
-        meetings = meetings.where(~own).unionByName(undivided).drop("anchor").unionByName(by_edits)
-    found = _link(meetings, sets, threshold, all_links)
-    spokes = placed.where(F.col("doc_id") != F.col("hub"))
-    ends = F.least("doc_id", "hub"), F.greatest("doc_id", "hub")
-    return store(found.union(spokes.select(*ends, "similarity")).distinct())
-
-
-def _compare_with_anchors(members: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each document's ``anchor`` and how it differs. Its ``hub`` is that anchor if they link."""
-    anchors = store(members.groupBy("doc_id").agg(F.max_by("leader", "typicality").alias("anchor")))
-    pairs = lookup(anchors, sets.toDF("anchor", "theirs"), ["anchor"], "inner").join(sets, "doc_id")
+    meetings, spokes = meetings.where("NOT (party.passive AND other.passive)"), _spokes(placed)
+    is_active = (~F.col("party.passive")).alias("is_active")
+    attending = meetings.select("meeting", "anchor", "doc_id", "hub", "role", is_active).distinct()
+    crowded = _crowded(attending)
+    if not crowded.isEmpty():
+        crowds = store(lookup(attending, crowded, ["meeting"], "left_semi"))
+        compared = store(_compare_with_anchors(crowds, sets, threshold))
+        divided, by_edits = _edit_meetings(compared, crowded, threshold)
+        undivided = lookup(meetings, divided, ["meeting"], "left_anti")
+        meetings = undivided.select(by_edits.columns).union(by_edits)
+        spokes = spokes.union(_spokes(compared))
+    return store(_link(meetings, sets, threshold, all_links).union(spokes).distinct())
+
+
+def _place_in_families(members: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each document as compared with its ``anchor``. The choice affects only the amount of work."""
+
+    def tried(anchors: DataFrame) -> DataFrame:
+        unlinked = store(anchors).withColumn("hub", F.col("doc_id"))
+        return store(_compare_with_anchors(unlinked, sets, threshold).drop("added", "removed"))
+
+    placed = tried(members.groupBy("doc_id").agg(F.max_by("leader", "typicality").alias("anchor")))
+    strays = placed.where(~F.col("is_core")).select("doc_id", F.col("anchor").alias("former"))
+    counted = strays.groupBy("former").agg(F.count("*").alias("strays"))
+    crowds = store(counted.where(_is_crowd(F.col("strays"), sets.sparkSession)))
+    if crowds.isEmpty():
+        return placed
+
+    offers = members.join(lookup(strays, crowds, ["former"], "inner"), "doc_id")
+    by_stray = offers.where("leader != former").groupBy("doc_id", "former", "strays")
+    retried = tried(by_stray.agg(F.mode("leader", deterministic=True).alias("anchor")))
+    linked = retried.where("is_core")
+    sizes = linked.groupBy("former", "strays", "anchor").count()
+    large = store(sizes.where(F.col("count") * _MOST_NEW_FAMILIES >= F.col("strays")))
+    moved = lookup(linked, large, ["former", "anchor"], "left_semi").select(placed.columns)
+    return store(placed.join(moved, "doc_id", "anti").unionByName(moved))
+
+
+def _is_crowd(documents: Column, spark: SparkSession) -> Column:
+    return documents > TILE_DOCUMENTS.of(spark) * _CROWDED_SHARE
+
+
+def _compare_with_anchors(rows: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Add how each document differs from its ``anchor``, which becomes its ``hub`` if they link."""
+    pairs = lookup(rows, sets.toDF("anchor", "theirs"), ["anchor"], "inner").join(sets, "doc_id")
     compared = pairs.select(
-        "doc_id",
-        "anchor",
+        *rows.columns,
         F.size("shingles").cast("long").alias("n_shingles"),
         F.size("theirs").cast("long").alias("anchor_shingles"),
         F.array_except("shingles", "theirs").alias("added"),
@@ -81,10 +113,16 @@ def _compare_with_anchors(members: DataFrame, sets: DataFrame, threshold: Thresh
     is_core = threshold.is_met(overlap, sizes)
     verdict = {
         "is_core": is_core,
-        "hub": F.when(is_core, F.col("anchor")).otherwise(F.col("doc_id")),
+        "hub": F.when(is_core, F.col("anchor")).otherwise(F.col("hub")),
         "similarity": overlap / (sizes - overlap),
     }
-    return store(compared.withColumns(verdict))
+    return compared.withColumns(verdict)
+
+
+def _spokes(compared: DataFrame) -> DataFrame:
+    """The links from documents to the anchors that they were compared with."""
+    linked = compared.where(F.col("is_core") & (F.col("doc_id") != F.col("anchor")))
+    return linked.select(F.least("doc_id", "anchor"), F.greatest("doc_id", "anchor"), "similarity")
 
 
 def _party(key: Column, passive: Column) -> Column:
@@ -92,95 +130,118 @@ def _party(key: Column, passive: Column) -> Column:
     return F.struct(key.alias("key"), passive.alias("passive"))
 
 
-def _both_passive() -> Column:
-    return F.col("party.passive") & F.col("other.passive")
-
-
 def _party_meetings(members: DataFrame, placed: DataFrame) -> DataFrame:
-    """Each document with its ``party`` and the ``other``; ``anchor`` is null across families."""
-    family = F.struct("size", "anchor").alias("family")
-    documents = placed.select("doc_id", "n_shingles", "hub", family, "is_core")
+    """Each document's ``role``, ``party`` and the ``other`` in a ``meeting`` at an ``anchor``."""
+    sizes = store(placed.groupBy("anchor").count())
+    family = F.struct("count", "anchor").alias("family")
+    documents = lookup(placed, sizes, ["anchor"], "inner").select(
+        "doc_id", "n_shingles", "hub", family, "is_core"
+    )
     holders = store(members.select("block", "doc_id").join(documents, "doc_id"))
     present = holders.select("block", F.struct("family", "is_core").alias("met")).distinct()
 
     mine, theirs = F.col("family"), F.col("met.family")
-    anchor = F.when(mine == theirs, mine["anchor"]).alias("anchor")
-    key = F.coalesce(anchor, F.xxhash64(F.greatest(mine, theirs)))
-    party = _party(key, F.when(mine == theirs, F.col("is_core")).otherwise(mine > theirs))
-    other = _party(key, F.when(mine == theirs, F.col("met.is_core")).otherwise(theirs > mine))
-    met = lookup(holders, present, ["block"], "inner")
-    sides = party.alias("party"), other.alias("other")
-    return store(met.select("doc_id", "n_shingles", "hub", anchor, *sides).distinct())
+    are_kin, anchor = mine == theirs, F.greatest(mine, theirs)["anchor"]
+    meeting = F.xxhash64(anchor, are_kin)
+    places = {
+        "meeting": meeting,
+        "anchor": anchor,
+        "role": F.when(are_kin, _KIN).when(mine > theirs, _HOST).otherwise(_GUEST),
+        "party": _party(meeting, F.when(are_kin, F.col("is_core")).otherwise(mine > theirs)),
+        "other": _party(meeting, F.when(are_kin, F.col("met.is_core")).otherwise(theirs > mine)),
+    }
+    met = lookup(holders, present, ["block"], "inner").withColumns(places)
+    return store(met.select("doc_id", "n_shingles", "hub", *places).distinct())
 
 
-def _tile_rows(is_active: Column, side: int) -> Column:
-    """Aggregate: the tile rows that it takes to compare the active documents with all."""
-    size, active = F.count("*"), F.count_if(is_active)
-    return size * F.ceil(active / side) + active * F.ceil(size / side)
+def _sides() -> tuple[Column, Column]:
+    """Aggregates: how many documents are active, and how many they are compared with."""
+    is_active = F.col("is_active")
+    return F.count_if(is_active), F.count_if(~is_active | (F.col("role") == _KIN))
+
 
+def _tile_rows(spark: SparkSession) -> Column:
+    """Aggregate: the tile rows that it takes to compare the two sides."""
+    active, partners = _sides()
+    tile_side = TILE_DOCUMENTS.of(spark)
+    return partners * F.ceil(active / tile_side) + active * F.ceil(partners / tile_side)
 
-def _families(placed: DataFrame) -> DataFrame:
-    """For each ``anchor`` the ``size`` of its family, and the tile rows it takes as a ``whole``."""
-    whole = _tile_rows(~F.col("is_core"), TILE_DOCUMENTS.of(placed.sparkSession))
-    return store(placed.groupBy("anchor").agg(F.count("*").alias("size"), whole.alias("whole")))
+
+def _crowded(attending: DataFrame) -> DataFrame:
+    """Each ``meeting`` with two large sides, and the tile rows that it takes as a ``whole``."""
+    spark = attending.sparkSession
+    measured = attending.groupBy("meeting").agg(
+        _is_crowd(F.least(*_sides()), spark).alias("is_crowded"), _tile_rows(spark).alias("whole")
+    )
+    return store(measured.where("is_crowded").drop("is_crowded"))
 
 
 def _edit_meetings(
-    placed: DataFrame, large: DataFrame, threshold: Threshold
+    compared: DataFrame, crowded: DataFrame, threshold: Threshold
 ) -> tuple[DataFrame, DataFrame]:
-    """The large families that take fewer tile rows when divided by edits, and their meetings.
+    """The meetings that take fewer tile rows when divided by edits, and what they divide into.
 
     Edits with the same holders, such as the shingles of one changed word, make one bucket.
     """
-    edits = store(_telling_edits(lookup(placed, large, ["anchor"], "left_semi"), threshold))
+    edits, key = store(_telling_edits(compared, threshold)), ["meeting", "role", "edit"]
     is_active = F.col("is_active")
-    holders = edits.groupBy("anchor", "edit").agg(
+    holders = edits.groupBy(key).agg(
         F.bit_xor(F.xxhash64("doc_id", is_active)).alias("bucket"),
-        _tile_rows(is_active, TILE_DOCUMENTS.of(placed.sparkSession)).alias("rows"),
-        ((F.count("*") > 1) & ~F.bool_and("is_core") & F.bool_or(is_active)).alias("matters"),
+        _tile_rows(compared.sparkSession).alias("rows"),
+        ((F.count("*") > 1) & ~F.bool_and("is_core")).alias("matters"),
     )
-    buckets = store(holders.where("matters").dropDuplicates(["bucket"]))
-    costs = large.join(buckets.groupBy("anchor").agg(F.sum("rows").alias("rows")), "anchor", "left")
-    divided = store(costs.where("rows IS NULL OR rows < whole").select("anchor"))
-
-    chosen = store(lookup(buckets, divided, ["anchor"], "left_semi"))
-    both = F.array(*(_party(F.col("bucket"), F.lit(passive)) for passive in (False, True)))
-    met = lookup(edits, chosen, ["anchor", "edit"], "inner").select(
+    buckets = store(holders.where("matters AND rows > 0").dropDuplicates(["bucket"]))
+    costs = buckets.groupBy("meeting").agg(F.sum("rows").alias("rows"))
+    cheaper = crowded.join(costs, "meeting", "left").where("rows IS NULL OR rows < whole")
+    divided = store(cheaper.select("meeting"))
+
+    chosen = store(lookup(buckets, divided, ["meeting"], "left_semi"))
+    own, opposite = (_party(F.col("bucket"), passive) for passive in (~is_active, is_active))
+    meets_own = is_active & (F.col("role") == _KIN)
+    met = lookup(edits, chosen, key, "inner").select(
         *("doc_id", "n_shingles", "hub"),
-        _party(F.col("bucket"), ~is_active).alias("party"),
-        F.explode(both).alias("other"),
+        own.alias("party"),
+        F.explode(F.array_compact(F.array(opposite, F.when(meets_own, own)))).alias("other"),
     )
-    return divided, store(met.where(~_both_passive()))
+    return divided, store(met)
 
 
-def _telling_edits(family: DataFrame, threshold: Threshold) -> DataFrame:
+def _telling_edits(compared: DataFrame, threshold: Threshold) -> DataFrame:
     """Each ``edit`` by which a document could meet a partner, if one of the two is not of the core.
 
     For a threshold ``s / t``, a removed shingle weighs ``t`` and an added one ``s``; the core is
     what weighs no more than a ``slack`` of ``t - s`` per shingle of the anchor. Two documents link
     exactly if ``(s + t) * common edits >= both weights - slack``. If a link takes ``n`` common
     edits, a document can set aside its ``n - 1`` most frequent ones. The lighter of the two needs
-    more, and so keeps fewer: those are marked ``is_active``.
+    more, and so keeps fewer: those are marked ``is_active``. ``role`` is that of the lighter one.
     """
     s, t = threshold
     weight = s * F.size("added").cast("long") + t * F.size("removed").cast("long")
     slack = (t - s) * F.col("anchor_shingles")
-    edits = family.select(
-        *("doc_id", "n_shingles", "hub", "anchor", "is_core"),
+    role, carried = F.col("role"), ("doc_id", "n_shingles", "hub", "meeting", "is_core")
+    edits = compared.select(
+        *carried,
+        role,
         (weight + F.greatest(weight - slack, F.lit(1))).alias("as_lighter"),
         (weight - slack).alias("as_heavier"),
         F.concat("added", "removed").alias("edit"),
     ).withColumn("edit", F.explode("edit"))
-    common = store(edits.groupBy("anchor", "edit").count().where(F.col("count") > 1))
-    by_frequency = Window.partitionBy("doc_id").orderBy(F.desc("count"), "edit")
-    rank = F.row_number().over(by_frequency).cast("long")
+    holders = edits.groupBy("meeting", "edit").agg(
+        F.count("*").alias("count"), (F.min(role) == -F.max(role)).alias("on_both_sides")
+    )
+    common = store(holders.where("count > 1 AND on_both_sides"))
+    by_frequency = Window.partitionBy("meeting", "doc_id").orderBy(F.desc("count"), "edit")
+    ranked = lookup(edits, common, ["meeting", "edit"], "inner").withColumn(
+        "rank", F.row_number().over(by_frequency).cast("long")
+    )
+    seeks = F.col("rank") * (s + t) >= F.col("as_lighter")
     # A common edit adds at least ``s`` to the partner's weight, so it gains the pair ``t`` at most.
-    roles = {
-        "is_active": rank * (s + t) >= F.col("as_lighter"),
-        "is_reachable": ~F.col("is_core") & (rank * t >= F.col("as_heavier")),
-    }
-    ranked = lookup(edits, common, ["anchor", "edit"], "inner").withColumns(roles)
-    return ranked.where(F.col("is_active") | F.col("is_reachable"))
+    is_sought = ~F.col("is_core") & (F.col("rank") * t >= F.col("as_heavier"))
+    # Active kin meet each other, so they need not be passive as well.
+    parts = F.array(F.when(seeks, True), F.when(is_sought & ~(seeks & (role == _KIN)), False))
+    telling = ranked.withColumn("is_active", F.explode(F.array_compact(parts)))
+    lighter = F.when(F.col("is_active"), role).otherwise(-role)
+    return telling.select(*carried, "edit", "is_active", lighter.alias("role"))
 
 
 def _link(meetings: DataFrame, sets: DataFrame, threshold: Threshold, all_links: bool) -> DataFrame:
