@@ -78,6 +78,20 @@ def test_many_edited_copies_match_aligning_every_pair(spark):
     assert set(rows_of(found, "doc_id", "item_id", "points")) == expected and len(expected) > 50
 
 
+def test_a_copy_is_whole_wherever_it_lies(spark):
+    texts = [f"{prose(before, 0)} {ITEM} {prose(200, 1)}" for before in range(0, 1200, 9)]
+    found = find_contamination(numbered(spark, texts), benchmark(spark, (1, ITEM)))
+    expected = [(n, 1.0, text.index(ITEM)) for n, text in enumerate(texts)]
+    assert sorted(rows_of(found, "doc_id", "score", "start")) == expected
+
+
+def test_the_first_best_of_distant_copies_is_reported(spark):
+    part = " ".join(ITEM.split()[:20])
+    text = f" {prose(20_000, 0)} ".join([part, ITEM, part, ITEM])
+    found = find_contamination(numbered(spark, [text]), benchmark(spark, (1, ITEM)))
+    assert rows_of(found, "points", "start") == [(80, text.index(ITEM))]
+
+
 def test_an_item_that_fills_the_corpus_is_still_found(spark, either_size):
     docs = numbered(spark, [ITEM] * 200 + [prose(30, 1)])
     assert rows_of(drop_contaminated(docs, benchmark(spark, (1, ITEM))), "doc_id") == [(200,)]

@@ -25,8 +25,11 @@ from tiergate.operators.lookup import lookup
 # Alignment points for an equal word, and the penalties for a replaced and a missing or added one.
 MATCH, MISMATCH, GAP = 2, 1, 1
 
-# A passage extends this many times the item's length beyond its outermost seeds.
-_MARGIN = 3
+# In lengths of the item: the seeds within one stretch of a document share a passage, which extends
+# by the margin beyond the outermost of them. So a long document never makes a long passage.
+_STRETCH, _MARGIN = 12, 3
+
+_PAIR = ["document", "doc_id", "item", "item_id"]
 
 
 @dataclass(frozen=True)
@@ -105,29 +108,35 @@ def _copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) ->
         _row_key(F.col("item_id"), item_text).alias("item"), "item_id", item_text
     )
     items = store(keyed.distinct())
-    seeds = store(_rare_ngrams(items, texts, sensitivity))
+    stretches = items.select("item", (_STRETCH * F.length("text").cast("long")).alias("stretch"))
+    seeds = store(_rare_ngrams(items, texts, sensitivity).join(stretches, "item"))
     suspects = store(_suspects(texts, seeds, sensitivity.seed_words))
-
-    sightings = suspects.select("document", F.inline(F.arrays_zip("ngram", "at")))
-    seeded = lookup(sightings, seeds, ["ngram"], "inner").groupBy("document", "item")
-    pairs = store(seeded.agg(F.min("at").alias("first"), F.max("at").alias("last")))
-    named = lookup(pairs, items.withColumnRenamed("text", "item_text"), ["item"], "inner")
-    margin = _MARGIN * F.length("item_text")
-    offset = F.greatest(F.col("first") - margin, F.lit(0)).cast("int")
-    passage = F.substring("text", offset + 1, (F.col("last") + margin - offset).cast("int"))
-    passages = named.join(suspects, "document").select(
-        "document", "doc_id", "item_id", "item_text", offset.alias("offset"), passage.alias("text")
-    )
-
-    carried = passages.select("document", "doc_id", "item_id").schema.toDDL()
+    passages = _passages(suspects, seeds, items)
     aligned = map_chunks(
         passages,
         partial(_align, Alphabet(letters_and_digits)),
-        f"{carried}, item_words long, points long, start long, end long",
+        f"{passages[_PAIR].schema.toDDL()}, item_words long, points long, start long, end long",
     )
     copies = aligned.where(sensitivity.is_copy(F.col("points"), F.col("item_words")))
     score = (F.col("points") / (MATCH * F.col("item_words"))).alias("score")
-    return copies.select("document", "doc_id", "item_id", "points", score, "start", "end")
+    merit = F.struct("points", -F.col("end"), "start")
+    best = F.max_by(F.struct("points", score, "start", "end"), merit).alias("best")
+    return copies.groupBy(_PAIR).agg(best).select("document", "doc_id", "item_id", "best.*")
+
+
+def _passages(suspects: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``text`` around neighbouring seeds of an item, its ``offset``, and the ``item_text``."""
+    sightings = suspects.select("document", F.inline(F.arrays_zip("ngram", "at")))
+    seeded = lookup(sightings, seeds, ["ngram"], "inner")
+    nearby = seeded.groupBy("document", "item", F.floor(F.col("at") / F.col("stretch")).alias("n"))
+    sites = store(nearby.agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    named = lookup(sites, items.withColumnRenamed("text", "item_text"), ["item"], "inner")
+    margin = _MARGIN * F.length("item_text")
+    offset = F.greatest(F.col("first") - margin, F.lit(0)).cast("int")
+    passage = F.substring("text", offset + 1, (F.col("last") + margin - offset).cast("int"))
+    return named.join(suspects, "document").select(
+        *_PAIR, "item_text", offset.alias("offset"), passage.alias("text")
+    )
 
 
 def _rare_ngrams(items: DataFrame, texts: DataFrame, sensitivity: Sensitivity) -> DataFrame:
@@ -199,7 +208,7 @@ def _align(alphabet: Alphabet, chunk: pa.RecordBatch) -> pa.RecordBatch:
     word_ends = passages.starts + passages.spellings.lengths()
     return pa.record_batch(
         {
-            **{name: chunk[name] for name in ("document", "doc_id", "item_id")},
+            **{name: chunk[name] for name in _PAIR},
             "item_words": items.lengths(),
             "points": points,
             "start": offset + passages.starts[words_before + first],
