@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, rows_of
 from tests.llm.corpus import (
@@ -18,6 +19,7 @@ from tests.llm.corpus import (
     untouched,
     with_clashing_columns,
 )
+from tiergate.llm.bloom import may_be_among
 from tiergate.llm.decontamination import drop_contaminated, find_contamination, smith_waterman
 from tiergate.llm.queries import benchmark_leaks
 
@@ -109,7 +111,7 @@ def test_the_sample_documents_match_a_plain_search(spark, larger_dir):
     assert bag(benchmark_leaks(spark, larger_dir), "doc_id", "item_id") == Counter(expected) != {}
 
 
-def test_odd_long_tied_and_repeated_rows(spark):
+def test_odd_long_tied_and_repeated_rows(spark, either_size):
     long = f"{prose(200_000, 0)} "
     dirty = [*[(1, f"{ITEM} and {ITEM}")] * 2, (None, long + ITEM), (2, "Just three words!")]
     clean = [*((None, text) for text in ODD_TEXTS), (1, "shares only an id")]
@@ -125,3 +127,10 @@ def test_odd_long_tied_and_repeated_rows(spark):
 def test_no_documents_or_no_items(spark):
     assert find_contamination(numbered(spark, []), benchmark(spark, (1, ITEM))).isEmpty()
     assert drop_contaminated(numbered(spark, [ITEM]), benchmark(spark)).count() == 1
+
+
+def test_the_largest_filter_passes_all_of_its_keys_and_few_others(spark):
+    keys, key = 600_000, F.xxhash64("id")
+    passed = spark.range(3 * keys).where(may_be_among(key, spark.range(keys).select(key)))
+    own, total = passed.select(F.count_if(F.col("id") < keys), F.count("*")).first()
+    assert own == keys and total - own < keys / 1000

@@ -3,6 +3,7 @@
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +18,8 @@ _CELL_SHIFT = 6 * _BITS_PER_KEY
 def bloom_filter(hashes: DataFrame) -> np.ndarray:
     """The cells of a filter for a single column of well-mixed 64-bit hashes."""
     size = min(_CELLS_PER_KEY << hashes.count().bit_length(), _MOST_CELLS)
-    key = hashes[0]
-    places = (F.shiftrightunsigned(key, 6 * turn).bitwiseAND(63) for turn in range(_BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
-    cell = F.shiftrightunsigned(key, _CELL_SHIFT).bitwiseAND(size - 1).alias("cell")
-    filled = hashes.groupBy(cell).agg(F.bit_or(reduce(Column.bitwiseOR, bits)).alias("bits"))
-    found = filled.toArrow()
+    by_cell = hashes.groupBy(_cell(hashes[0], size).alias("cell"))
+    found = by_cell.agg(F.bit_or(_bits(hashes[0])).alias("bits")).toArrow()
     cells = np.zeros(size, np.uint64)
     cells[found["cell"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return cells
@@ -35,3 +32,20 @@ def may_contain(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     for turn in range(_BITS_PER_KEY):
         passed &= found >> ((hashes >> 6 * turn) & 63)
     return passed.astype(bool)
+
+
+def may_be_among(key: Column, hashes: DataFrame) -> Column:
+    """The same test as a condition on rows, which Spark evaluates without Python."""
+    cells = bloom_filter(hashes)
+    held = hashes.sparkSession.createDataFrame(pa.table({"cells": [cells.view(np.int64)]})).scalar()
+    return held[_cell(key, len(cells))].bitwiseAND(_bits(key)) == _bits(key)
+
+
+def _cell(key: Column, cells: int) -> Column:
+    return F.shiftrightunsigned(key, _CELL_SHIFT).bitwiseAND(cells - 1).cast("int")
+
+
+def _bits(key: Column) -> Column:
+    places = (F.shiftrightunsigned(key, 6 * turn).bitwiseAND(63) for turn in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    return reduce(Column.bitwiseOR, bits)

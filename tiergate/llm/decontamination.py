@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiergate.llm.bloom import bloom_filter, may_contain
+from tiergate.llm.bloom import bloom_filter, may_be_among, may_contain
 from tiergate.llm.execution import identified_texts, map_chunks, store
 from tiergate.llm.words import Alphabet, Runs, letters_and_digits
 from tiergate.operators.lookup import lookup
+from tiergate.sources.sizing import is_small
 
 # Alignment points for an equal word, and the penalties for a replaced and a missing or added one.
 MATCH, MISMATCH, GAP = 2, 1, 1
@@ -72,9 +73,17 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()
 ) -> DataFrame:
-    """The rows, unchanged, in which ``find_contamination`` finds nothing; ids may be anything."""
+    """The rows, unchanged, in which ``find_contamination`` finds nothing; ids may be anything.
+
+    If the findings are too many to broadcast, only the rows that may be among them are shuffled.
+    """
     found = store(_copies(docs, benchmark, sensitivity).select("document").distinct())
-    return docs.join(found, _row_key(docs["doc_id"], docs["text"]) == found["document"], "anti")
+    key = _row_key(docs["doc_id"], docs["text"])
+    if is_small(found):
+        return docs.join(F.broadcast(found), key == found["document"], "anti")
+    suspect = may_be_among(F.xxhash64(key), found.select(F.xxhash64("document")))
+    cleared = docs.where(suspect).join(found, key == found["document"], "anti")
+    return docs.where(~suspect).union(cleared)
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
