@@ -49,7 +49,7 @@ def base_spans(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     )
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in forms
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -83,6 +83,14 @@ def test_the_sample_documents_match_brute_force(spark, larger_dir):
     assert not found
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    texts = [f"🎁 API_KEY = '{'0123abcd' * 3}' token:{ACCESS_KEY} secret=short"]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:37,hex:13:37,assign:39:65,access:45:65"
+    (result,) = document_secrets(spark, str(tmp_path)).collect()
+    assert result[1:6] == (2, 1, 1, sha256(listed.encode()).hexdigest(), listed)
+
+
 def test_held_out_random_strings_are_found_and_identifiers_are_not(scanner):
     draw = random.Random(5)
     for alphabet in KEY_ALPHABETS:
