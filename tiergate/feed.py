@@ -42,9 +42,16 @@ def latest_messages(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     Returns ``transaction_id``, the arrival columns and ``columns``. This is an aggregate, so a
     sale that is sent very often is reduced before the shuffle.
     """
-    stand_in = F.when(F.isnull("transaction_id"), F.col("message_id"))
+    return latest_by_identity(feed, columns).drop(*sale_identity())
+
+
+def latest_by_identity(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The latest messages with their ``sale_identity``, on which they join without a shuffle."""
+    identity = sale_identity()
+    own_id = F.when(F.col("has_id"), F.col("sale")).cast(feed.schema["transaction_id"].dataType)
     return (
-        feed.groupBy("transaction_id", stand_in.alias("_stand_in"))
+        feed.withColumns(identity)
+        .groupBy(*identity)
         .agg(F.max(F.struct(*ARRIVAL_ORDER, *columns)).alias("latest"))
-        .select("transaction_id", "latest.*")
+        .select(*identity, own_id.alias("transaction_id"), "latest.*")
     )

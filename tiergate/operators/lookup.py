@@ -1,16 +1,20 @@
 """Joining many rows to a table of facts about their keys, however the keys are distributed."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.functions.names import spare_name
 from tiergate.operators.skew import hot_key_filter
-from tiergate.settings import shuffle_partitions
-from tiergate.sources.sizing import is_small
+from tiergate.settings import FILTER_WORDS, shuffle_partitions
+from tiergate.sources.scratch import materialize
+from tiergate.sources.sizing import is_small, sized
 
 _LEAST_SALTS = 64
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
 
 
 def lookup(
@@ -47,6 +51,46 @@ def lookup(
     return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``left`` or ``left_anti`` lookup in a table that most rows have no entry in.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is sent in its place. Rows
+    that it rules out stay where they are. The others are joined exactly and then regrouped by the
+    task that they came from, so that a table in order of id or time is not scattered.
+    """
+    table = sized(table)
+    if is_small(table) or is_small(rows):
+        return lookup(rows, table, keys, how)
+    candidates, unmatched = _screened(rows, table, keys)
+    origin = spare_name("_origin", rows, table)
+    tagged = candidates.withColumn(origin, F.spark_partition_id())
+    joined = lookup(tagged, table, keys, how, candidates).hint("rebalance", origin).drop(origin)
+    return unmatched.unionByName(joined, allowMissingColumns=True).select(*joined.columns)
+
+
+def _screened(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the table, and those whose key is certainly not."""
+    words = min(table.count() // _KEYS_PER_WORD + 1, FILTER_WORDS.of(rows.sparkSession))
+    word, bits = spare_name("_word", rows), spare_name("_bits", rows)
+    key_hash = F.xxhash64(*keys)
+    place = F.shiftrightunsigned(key_hash, 6 * _BITS_PER_KEY) % words
+    mask = F.lit(0)
+    for n in range(_BITS_PER_KEY):
+        position = F.shiftright(key_hash, 6 * n).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
+
+    alike = table.select(*(F.col(k).try_cast(rows.schema[k].dataType).alias(k) for k in keys))
+    filled = reduce(DataFrame.where, map(F.isnotnull, keys), alike)
+    bloom = filled.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
+    probed = rows.join(F.broadcast(materialize(bloom)), place == F.col(word), "left")
+    may_match = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(may_match).drop(word, bits), probed.where(~may_match).drop(word, bits)
+
+
 def narrowed_to(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Leave out the rows whose key is not in ``table``, but only if that takes no shuffle.
 

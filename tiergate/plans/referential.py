@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tiergate.functions.text import folded
 from tiergate.operators.audit import REASON, Audit, TableCheck, classify, is_clean
-from tiergate.operators.lookup import lookup
+from tiergate.operators.lookup import lookup, sparse_lookup
 from tiergate.operators.rules import Rule
 from tiergate.sales import SALES_RULES
 from tiergate.sources.publication import Revision, open_publication
+from tiergate.sources.sizing import is_small
 from tiergate.sources.tables import read_table
 from tiergate.sources.tiers import Tiers, replace_tiers
 
@@ -22,10 +23,20 @@ PARENT_QUARANTINED = "Parent Quarantined"
 
 
 def require_known(audited: DataFrame, master: DataFrame, column: str, reason: str) -> DataFrame:
-    """Reject the clean rows whose folded ``column`` is not in that column of the master data."""
+    """Reject the clean rows whose folded ``column`` is not in that column of the master data.
+
+    Master data that is too large to broadcast meets only the distinct values, and then only the
+    rows with an unknown one are shuffled. ``audited`` must give the same rows each time it is read.
+    """
     known = master.select(folded(column).alias("_key"), F.lit(True).alias("_known")).distinct()
-    matched = lookup(audited.withColumn("_key", folded(column)), known, ["_key"])
-    verdict = F.coalesce(REASON, F.when(F.isnull("_known"), reason))
+    keyed = audited.withColumn("_key", F.when(is_clean(), folded(column)))
+    if is_small(known):
+        matched, is_unknown = lookup(keyed, known, ["_key"]), F.isnull("_known")
+    else:
+        unknown = keyed.select("_key").distinct().join(known, "_key", "left_anti")
+        matched = sparse_lookup(keyed, unknown.withColumn("_unknown", F.lit(True)), ["_key"])
+        is_unknown = F.isnull("_key") | F.isnotnull("_unknown")
+    verdict = F.coalesce(REASON, F.when(is_unknown, reason))
     return matched.withColumn(REASON, verdict).select(*audited.columns)
 
 

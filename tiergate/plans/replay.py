@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.operators.audit import REASON, Audit, is_clean, quarantined_rows
-from tiergate.operators.lookup import lookup
+from tiergate.operators.lookup import sparse_lookup
 from tiergate.operators.numbering import numbered_copies
 from tiergate.sales import SALES_AUDIT
 from tiergate.sources.publication import open_publication
@@ -37,7 +37,7 @@ def apply_corrections(quarantine: DataFrame, corrections: DataFrame) -> DataFram
         "has_fix": F.isnotnull("fix"),
         "changed": new_values != F.struct(*SALE_DETAILS),
     }
-    matched = lookup(quarantine, latest_corrections(corrections), ["transaction_id"])
+    matched = sparse_lookup(quarantine, latest_corrections(corrections), ["transaction_id"])
     return matched.withColumns(corrected | marks).drop("fix")
 
 

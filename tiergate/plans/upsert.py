@@ -12,16 +12,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiergate.feed import ARRIVAL_ORDER, in_loads, latest_messages, sale_identity
+from tiergate.feed import ARRIVAL_ORDER, in_loads, latest_by_identity, sale_identity
 from tiergate.operators.audit import PROCESSED_AT, REASON, Audit, stamp
-from tiergate.operators.lookup import lookup, narrowed_to
+from tiergate.operators.lookup import narrowed_to, sparse_lookup
 from tiergate.sales import SALES_AUDIT
 from tiergate.sources.buckets import buckets_touched, fix_id_layout
 from tiergate.sources.placement import gathered
 from tiergate.sources.publication import Publication, Revision, open_publication
 from tiergate.sources.schemas import FEED, SALE_DETAILS, SALE_FIELDS
 from tiergate.sources.scratch import materialize_measuring, temporary_scratch
-from tiergate.sources.sizing import is_small, sized
+from tiergate.sources.sizing import sized
 from tiergate.sources.tiers import (
     TIERS,
     Layout,
@@ -105,7 +105,7 @@ def merge_into(
     if is_bucketed:
         _rewrite_buckets(revision, list(outdated), revised, added)
     else:
-        kept = lookup(stored, revised, ["transaction_id"], "left_anti")
+        kept = sparse_lookup(stored, revised, ["transaction_id"], "left_anti")
         replace_tiers(revision, kept.unionByName(added), Layout.BY_SALE)
     return merged
 
@@ -133,23 +133,21 @@ def _news(load: DataFrame, stored: DataFrame) -> DataFrame:
     concerned = narrowed_to(stored.withColumns(identity), load.withColumns(identity), keys)
     # The arrival of a staged row is a pair of nulls, which sorts before that of any message.
     versions = concerned.groupBy(*keys).agg(F.max(arrival).alias("stored_arrival"))
-    messages = latest_messages(load, SALE_DETAILS)
+    messages = latest_by_identity(load, SALE_DETAILS)
     return (
-        messages.withColumns(identity)
-        .join(versions, keys, "left")
+        messages.join(versions, keys, "left")
         .where(F.isnull("stored_arrival") | (arrival > F.col("stored_arrival")))
         .select(*messages.columns, F.isnotnull("stored_arrival").alias("revises"))
+        .drop(*keys)
     )
 
 
 def _rewrite_buckets(
     revision: Revision, buckets: list[str], revised: DataFrame, added: DataFrame
 ) -> None:
-    """While the revised ids can be broadcast, the other rows go from file to file unshuffled."""
+    """The rows of sales that are not revised go from file to file, nearly all unshuffled."""
     bucket = part_of_row(revision, Layout.BY_SALE)
-    kept = lookup(_stored(revision, buckets), revised, ["transaction_id"], "left_anti")
-    if not is_small(revised):
-        kept = gathered(kept, bucket)
+    kept = sparse_lookup(_stored(revision, buckets), revised, ["transaction_id"], "left_anti")
     for tier in TIERS:
         revision.clear(tier, buckets)
     rows = kept.unionByName(gathered(added, bucket))

@@ -20,6 +20,9 @@ class Setting:
 # A key with fewer rows than this is never worth splitting over several tasks.
 HOT_KEY_ROWS = Setting("spark.tiergate.hotKeyRows", 100_000)
 
+# The largest Bloom filter that spares rows a shuffle, in 64-bit words. Each serves about 8 keys.
+FILTER_WORDS = Setting("spark.tiergate.filterWords", 1_000_000)
+
 # How many links one task holds in memory while clusters are being found.
 LINKS_PER_TASK = Setting("spark.tiergate.linksPerTask", 250_000)
 
