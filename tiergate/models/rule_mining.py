@@ -21,16 +21,21 @@ from pyspark.sql import functions as F
 from tiergate.functions.clock import date_of, moment
 from tiergate.functions.numbers import MONEY
 from tiergate.functions.text import folded
+from tiergate.operators.agreement import CONSTANT, agreements
 from tiergate.operators.rules import Rule, satisfies
 from tiergate.plans.configured import rule_of
 from tiergate.session import run_together
 from tiergate.sources.schemas import AMOUNT, INTEGER, SALE_FIELDS, SALE_TYPES, TEXT, TIME
+from tiergate.sources.scratch import materialize_measuring
 
 # Ids are whole numbers too, but have no usual size.
 NUMBER_FIELDS = tuple(name for name, kind in SALE_TYPES.items() if kind in (INTEGER, AMOUNT))
 TEXT_FIELDS = tuple(name for name, kind in SALE_TYPES.items() if kind == TEXT)
 TIME_FIELDS = tuple(name for name, kind in SALE_TYPES.items() if kind == TIME)
 
+# The fields whose values grow in number with the sales, those with the most values first.
+_MANY_VALUED = ("transaction_id", "customer_email", "product_name")
+
 _LETTER_OR_NUMBER = r"\p{L}\p{N}"
 _RANK_ACCURACY = 10_000
 
@@ -131,11 +136,9 @@ def _patterns(history: DataFrame, rare: float) -> Iterator[Suggestion]:
     # The empty mark counts every row. There is at most one result row per code point and place.
     counts = (
         history.unpivot([], list(TEXT_FIELDS), "field", "text")
-        .groupBy("field", text)
-        .count()
-        .select("field", "count", F.posexplode(pieces).alias("place", "piece"))
+        .select("field", F.posexplode(pieces).alias("place", "piece"))
         .groupBy("field", place, marks.alias("marks"))
-        .agg(F.sum("count").alias("count"))
+        .count()
         .select("field", place, "count", F.explode(each_mark).alias("mark"))
         .groupBy("field", place, "mark")
         .sum("count")
@@ -179,62 +182,49 @@ def _dependencies(clean: DataFrame, most_exceptions: float) -> DataFrame:
     """Fields that nearly determine another one, among all ordered pairs of fields.
 
     A sale is an exception if it lies outside the commonest value, or for numbers the commonest
-    eightfold range, among the sales that share its determining field. Pairing a field with itself
-    stands for having no determining field, which shows how many sales are exceptions anyway.
+    eightfold range, among the sales that share its determining field. A constant stands for having
+    no determining field, which shows how many sales are exceptions anyway.
     """
-    determinant, field = F.col("determinant"), F.col("field")
-    reach = F.lit([int(name in NUMBER_FIELDS) for name in SALE_FIELDS])[field]
-    groups = (
-        clean.select(F.array(*map(_code, SALE_FIELDS)).alias("codes"))
-        .select("codes", F.posexplode("codes").alias("determinant", "key"))
-        .select(determinant, "key", F.posexplode("codes").alias("field", "value"))
-        .withColumn("key", F.when(determinant != field, F.col("key")))
-        .groupBy(determinant, field, "key", "value")
-        .count()
-        .withColumn("step", F.explode(F.sequence(-reach, reach)))
-        .groupBy(determinant, field, "key", F.col("value") + F.col("step"))
-        .agg(
-            F.sum("count").alias("nearby"),
-            F.sum(F.when(F.col("step") == 0, F.col("count"))).alias("own"),
-        )
-        .groupBy(determinant, field, "key")
-        .agg(F.sum("own").alias("rows"), F.max("nearby").alias("usual"))
+    codes, (sales,) = materialize_measuring(
+        clean.select(*(_code(name).alias(name) for name in SALE_FIELDS)), F.count("*")
     )
-    totals = groups.groupBy(determinant, field).agg(
-        F.sum("rows").alias("rows"),
-        F.sum(F.when(F.col("rows") > 1, F.col("rows") - 1)).alias("testable"),
-        F.sum(F.col("rows") - F.col("usual")).alias("exceptions"),
+    agreeing = agreements(codes, _MANY_VALUED, NUMBER_FIELDS)
+    determinant, field, by_field = F.col("determinant"), F.col("field"), F.col("by_field")
+    # All sales agree on the constant, so its count is that of the sales which could disagree.
+    testable = by_field[CONSTANT]
+    totals = (
+        agreeing.groupBy(determinant)
+        .agg(F.map_from_entries(F.collect_list(F.struct(field, "agreeing"))).alias("by_field"))
+        .withColumn("field", F.explode(F.lit(list(SALE_FIELDS))))
+        .withColumn("exceptions", testable - F.coalesce(by_field[field], F.lit(0)))
     )
-    share = F.col("exceptions") / F.col("testable")
-    anyway = F.max(F.when(determinant == field, share)).over(Window.partitionBy(field))
+    share = F.col("exceptions") / testable
+    anyway = F.max(F.when(determinant == CONSTANT, share)).over(Window.partitionBy(field))
     explained = F.greatest(1 - F.try_divide(share, anyway), F.lit(0.0))
     holding = totals.withColumn("explained_share", explained).where(
-        (determinant != field) & (share <= most_exceptions)
+        ~determinant.isin(field, CONSTANT) & (share <= most_exceptions)
     )
 
-    names = F.lit(list(SALE_FIELDS))
-    figures = F.col("exceptions"), F.col("rows"), F.lit(None).cast("double")
+    figures = F.col("exceptions"), F.lit(sales), F.lit(None).cast("double")
     blank = _proposal(Suggestion("", "", None, None, ""), *figures).alias("row")
+    is_number = field.isin(*NUMBER_FIELDS)
     described = {
-        "field_name": names[field],
-        "check_kind": F.when(reach > 0, "range_depends_on").otherwise("depends_on"),
-        "reason": F.format_string("Unusual %s For This %s", names[field], names[determinant]),
-        "depends_on": names[determinant],
+        "field_name": field,
+        "check_kind": F.when(is_number, "range_depends_on").otherwise("depends_on"),
+        "reason": F.format_string("Unusual %s For This %s", field, determinant),
+        "depends_on": determinant,
     }
     rows = holding.select("*", blank).select(determinant, field, "row.*", "explained_share")
     return rows.withColumns(described).drop("determinant", "field")
 
 
 def _code(field: str) -> Column:
-    """A field as a whole number: the power of two of an amount, or the hash of anything else.
-
-    Texts count folded, and times by their day.
-    """
+    """A field as a whole number: an amount's power of two, a time's day, a folded text's hash."""
     if field in NUMBER_FIELDS:
         return F.floor(F.log2(F.col(field).cast("double") + 0.01))
     if field in TIME_FIELDS:
-        return F.xxhash64(date_of(field))
-    return F.xxhash64(folded(field) if field in TEXT_FIELDS else field)
+        return F.unix_date(date_of(field)).cast("long")
+    return F.xxhash64(folded(field)) if field in TEXT_FIELDS else F.col(field).cast("long")
 
 
 def _proposal(suggestion: Suggestion, rejected: Column, rows: Column, later: Column) -> Column:
